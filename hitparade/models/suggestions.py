@@ -2,24 +2,27 @@
 
 from functools import reduce
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitparade.functions.domains import is_mobile
 from hitparade.models.logistic import learn_and_score
 from hitparade.operators.pages import identified, mark_blocked, viewed
 from hitparade.schemas import PAGE
 from hitparade.storage import materialize
 
-TOKEN_BUCKETS = 1024
+# Rarer words have too few blocked pages to learn from. The bound keeps the model small.
+MIN_WORD_SHARE, MAX_WORDS = 0.005, 1000
 
 _MEASURES = [
-    "ln(count_views)",
     "ln(row_count)",
+    "ln(count_views / row_count)",
     "peak_views / count_views",
-    "ln(1 + length(page_title))",
-    "ln(title_views)",
+    "double(is_mobile)",
+    "ln(title_rows / title_pages / row_count)",
     "ln(title_pages)",
     "double(title_pages = 1)",
     "double(blocked_elsewhere > 0)",
@@ -36,17 +39,14 @@ _TOKENS = r"""
 def suggest_entries(counts: DataFrame, blocklist: DataFrame, folds: int = 2) -> DataFrame:
     """Every viewed page with ``is_blocked`` and a ``block_score`` between 0 and 1.
 
-    The score is learned from the words of the title, the page's traffic, and whether the title is
-    blocked in other domains. Titles are dealt into folds, and each fold is scored by a model of the
+    The score is learned from the words of the title, the page's platform and traffic, and whether
+    the title is blocked in other domains. Titles are dealt into folds, and each fold is scored by a model of the
     others. All pages of a title share a fold, so a page's label cannot reach its own score even
     through the features of its siblings.
     """
     pages = materialize(_describe_pages(counts, blocklist), "page-traits")
-    words = HashingTF(inputCol="tokens", outputCol="words", numFeatures=TOKEN_BUCKETS, binary=True)
-    assembler = VectorAssembler(inputCols=["words", "measures"], outputCol="features")
-    examples = assembler.transform(
-        words.transform(pages).withColumn("measures", array_to_vector("measures"))
-    )
+    pages = pages.withColumn("measures", array_to_vector("measures"))
+    examples = _feature_steps().fit(pages).transform(pages)
     fold = F.pmod(F.xxhash64("page_title"), F.lit(folds))
     scored = [
         learn_and_score(
@@ -58,6 +58,16 @@ def suggest_entries(counts: DataFrame, blocklist: DataFrame, folds: int = 2) ->
     return everything.select(*PAGE, "count_views", "is_blocked", "block_score")
 
 
+def _feature_steps() -> Pipeline:
+    """Turns ``tokens`` and ``measures`` into ``features``, without a look at the labels."""
+    words = CountVectorizer(
+        inputCol="tokens", outputCol="words", minDF=MIN_WORD_SHARE, vocabSize=MAX_WORDS, binary=True
+    )
+    measures = VectorSizeHint(inputCol="measures", size=len(_MEASURES), handleInvalid="optimistic")
+    together = VectorAssembler(inputCols=["words", "measures"], outputCol="features")
+    return Pipeline(stages=[words, measures, together])
+
+
 def _describe_pages(counts: DataFrame, blocklist: DataFrame) -> DataFrame:
     traffic = (
         identified(viewed(counts))
@@ -72,10 +82,11 @@ def _describe_pages(counts: DataFrame, blocklist: DataFrame) -> DataFrame:
     titles = pages.groupBy("page_title").agg(
         F.count("*").alias("title_pages"),
         F.count_if("is_blocked").alias("title_blocks"),
-        F.sum("count_views").alias("title_views"),
+        F.sum("row_count").alias("title_rows"),
     )
     return (
         pages.join(titles, "page_title")
+        .withColumn("is_mobile", is_mobile())
         .withColumn("blocked_elsewhere", F.expr("title_blocks - int(is_blocked)"))
         .selectExpr(
             *PAGE,

@@ -18,8 +18,9 @@ from hitparade.operators.calendar import delivered_hours, in_hours, period_table
 from hitparade.plans.top_pages import TIE_RULES, top_pages
 from hitparade.sinks.reports import mark_finished, write_reports
 from hitparade.sources.blocklist import read_blocklist
-from hitparade.sources.landing import Landing, MissingInput
+from hitparade.sources.landing import MissingInput
 from hitparade.sources.reports import finished_periods, listed_markers, read_reports
+from hitparade.sources.web import open_landing
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,11 @@ class RunSummary:
     incomplete: list[datetime]
     missing_hours: list[datetime]
 
+    @property
+    def held_back(self) -> list[datetime]:
+        """The incomplete periods that got no report."""
+        return sorted(set(self.incomplete).difference(self.written))
+
 
 class Publisher:
     """Publishes the top pages of hours or days under an output root.
@@ -46,8 +52,9 @@ class Publisher:
     A period that lacks an hour is held back. With ``allow_incomplete`` it gets a provisional report
     from the hours that are there, but no marker, so a later run does it again.
 
-    ``blocklist`` is a path or a DataFrame of pairs. ``grain``, ``k``, ``force`` and all times may
-    be text; ``InvalidSetting`` is raised if they cannot be read.
+    A source root is a folder or a web address, and ``blocklist`` a path, a web address or a
+    DataFrame of pairs. ``grain``, ``k``, ``force`` and all times may be text; ``InvalidSetting`` is
+    raised if they cannot be read.
     """
 
     def __init__(
@@ -80,15 +87,15 @@ class Publisher:
     def report(self, source_root: str, time: datetime | str) -> RunSummary:
         """Publish the period that holds ``time``. Raises ``MissingInput`` if it is held back."""
         period = self.grain.start_of(settings.parse_time(time))
-        summary = self._publish_files(self._landing(source_root), [period])
-        if summary.incomplete and not summary.written:
+        summary = self._publish_files(source_root, [period])
+        if summary.held_back:
             raise MissingInput(summary.missing_hours)
         return summary
 
     def backfill(self, source_root: str, start: datetime | str, end: datetime | str) -> RunSummary:
         """Publish every period of ``[start, end)``. One that lacks a file stops no other."""
         periods = self.grain.periods(settings.parse_time(start), settings.parse_time(end))
-        return self._publish_files(self._landing(source_root), periods)
+        return self._publish_files(source_root, periods)
 
     def catch_up(self, source_root: str, listing: DataFrame | None = None) -> RunSummary:
         """Publish every period that has a file, as after a stopped backfill.
@@ -96,10 +103,9 @@ class Publisher:
         ``listing`` is an inventory of the output root, such as object stores export. Periods whose
         marker it lists count as finished without a request to the storage.
         """
-        landing = self._landing(source_root)
-        periods = {self.grain.start_of(hour) for hour in landing.hours()}
+        periods = set(map(self.grain.start_of, open_landing(self.spark, source_root).hours()))
         listed = [] if listing is None else self._listed_as_finished(periods, listing)
-        return self._publish_files(landing, periods, listed)
+        return self._publish_files(source_root, periods, listed)
 
     def backfill_archive(self, counts: DataFrame) -> RunSummary:
         """Publish every period that a typed table spans. An hour is there if it has any row."""
@@ -143,12 +149,10 @@ class Publisher:
         """The stored reports of some periods, or all finished ones."""
         return read_reports(self.spark, self.out_root, self.grain, periods)
 
-    def _landing(self, source_root: str) -> Landing:
-        return Landing(self.spark, source_root, self.literal_quotes)
-
     def _publish_files(
-        self, landing: Landing, periods: Iterable[datetime], known_finished: Iterable[datetime] = ()
+        self, source_root: str, periods: Iterable[datetime], known_finished: Iterable[datetime] = ()
     ) -> RunSummary:
+        landing = open_landing(self.spark, source_root, self.literal_quotes)
         return self.publish(periods, landing.hours, landing.read, known_finished)
 
     def _hours_of(self, periods: list[datetime]) -> list[datetime]:

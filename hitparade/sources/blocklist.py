@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from hitparade import schemas
 from hitparade.functions import lines
+from hitparade.sources import web
 
 
 def read_blocklist(
     spark: SparkSession, source: str | DataFrame, literal_quotes: bool = False
 ) -> DataFrame:
-    """The pairs in a text file or a folder of them. A DataFrame of pairs is passed through."""
+    """The pairs in a text file, a folder of them or a URL. A DataFrame is passed through."""
     if isinstance(source, DataFrame):
         return source
+    if web.is_web_address(source):
+        return parse_blocklist(web.download_lines(spark, "", [source]), literal_quotes)
     return parse_blocklist(spark.read.schema(schemas.LINES).text(str(source)), literal_quotes)
 
 

@@ -50,11 +50,11 @@ def read_reports(
     if periods is None:
         periods = finished_periods(spark, out_root, grain)
     levels = ", ".join(f"{level} INT" for level in grain.folder_levels)
-    reports = (
-        spark.read.schema(f"{schemas.REPORT}, {levels}")
-        .options(basePath=f"{out_root}/{grain.root}", **csv_dialect.READ_OPTIONS)
-        .csv([f"{out_root}/{grain.report_folder(period)}" for period in periods])
-    )
+    folders = [f"{out_root}/{grain.report_folder(period)}" for period in periods]
+    reader = spark.read.schema(f"{schemas.REPORT}, {levels}").options(**csv_dialect.READ_OPTIONS)
+    if folders:
+        reader = reader.option("basePath", f"{out_root}/{grain.root}")
+    reports = reader.csv(folders)
     clock_hour = F.col("hour") if grain is Grain.HOUR else 0
     start = clock.hour_of_day(F.make_date("year", "month", "day"), clock_hour)
     return reports.select(start.alias("period_start"), *schemas.REPORT_FIELDS)
