@@ -47,8 +47,8 @@ def backfill(spark: SparkSession, options: Options) -> None:
 def watch(spark: SparkSession, options: Options) -> None:
     """Publish each hour as soon as its file appears in a folder."""
     landing = Landing(spark, options.source_root, options.literal_quotes)
-    job = ReportsOnArrival(_publisher(spark, options))
-    job.start(landing.stream_lines(options.files_per_batch), options.every).awaitTermination()
+    job = ReportsOnArrival(_publisher(spark, options), landing)
+    job.start(landing.stream(options.files_per_batch), options.every).awaitTermination()
 
 
 def export(spark: SparkSession, options: Options) -> None:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from hitparade.settings import INTEGER_PATTERN
 
-# A space, then a field: quoted, opened and never closed, or plain.
-_FIELD = r' ("[^"]*"(?= |\z)|"[^"]*\z|[^ ]*)'
-_QUOTED = r'\A"([^"]*)"?\z'
+# A space, then a field: the text after a quote that is closed at the field's end or never,
+# or else all text up to the next space.
+_FIELD = r' "?((?<=")[^"]*+(?=" |"\z|\z)|(?<= )[^ ]*)'
 
 
 def is_blank(line: Column) -> Column:
@@ -27,8 +27,7 @@ def split_fields(line: Column, literal_quotes: bool = False) -> Column:
     plain = F.split(line, " ")
     if literal_quotes:
         return plain
-    fields = F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(_FIELD), 1)
-    unquoted = F.transform(fields, lambda field: F.regexp_replace(field, _QUOTED, "$1"))
+    unquoted = F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(_FIELD), 1)
     return F.when(line.contains('"'), unquoted).otherwise(plain)
 
 

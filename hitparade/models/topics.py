@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hitparade.functions.aggregates import sums_by_slot
 from hitparade.functions.clock import view_date
+from hitparade.functions.vectors import dot
 from hitparade.operators.calendar import time_span
 from hitparade.operators.clustering import cluster_centres, refine_clusters
 from hitparade.operators.pages import identified, sum_views, unblocked_totals, viewed
@@ -17,6 +18,9 @@ from hitparade.storage import materialize
 DAYS_BEFORE, DAYS_AFTER, SLOTS_PER_DAY = 1, 2, 4
 SLOTS = (DAYS_BEFORE + 1 + DAYS_AFTER) * SLOTS_PER_DAY
 
+# Mean curves this close, a cosine of about 0.9, are one topic.
+SAME_TOPIC_DISTANCE = 0.45
+
 TITLE_DAY = ["view_date", "page_title"]
 TOPIC = ["view_date", "cluster_id"]
 
@@ -44,7 +48,7 @@ def co_trending_topics(
     entries = _surging_entries(rows, blocklist, k, min_views, min_rise, first_day)
     entries = materialize(entries, "surging-entries")
     curves = materialize(_curves(rows, entries), "title-curves")
-    curves = refine_clusters(curves, "view_date", SLOTS, max_passes)
+    curves = refine_clusters(curves, "view_date", SLOTS, max_passes, SAME_TOPIC_DISTANCE)
     members = materialize(entries.join(curves, TITLE_DAY), "topic-members")
 
     by_views = Window.partitionBy("view_date").orderBy(F.desc("topic_views"), "topic_title")
@@ -65,7 +69,7 @@ def co_trending_topics(
         .when(F.expr(f"{_day_share('centre', 1)} >= 0.1 * {_day_share('centre', 0)}"), "fading")
         .otherwise("flash")
     )
-    cosine = F.expr(f"{_dot('vector', 'centre')} / sqrt({_dot('centre', 'centre')})")
+    cosine = F.expr(f"{dot('vector', 'centre')} / sqrt({dot('centre', 'centre')})")
     return members.join(topics, TOPIC).select(
         "view_date",
         "topic_id",
@@ -133,8 +137,4 @@ def _day_slots(curve: str, offset: int) -> str:
 
 
 def _day_share(vector: str, offset: int) -> str:
-    return _dot(_day_slots(vector, offset), _day_slots(vector, offset))
-
-
-def _dot(left: str, right: str) -> str:
-    return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (total, x) -> total + x)"
+    return dot(_day_slots(vector, offset), _day_slots(vector, offset))

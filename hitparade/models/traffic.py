@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hitparade.functions import clock
 from hitparade.functions.aggregates import sums_by_slot
+from hitparade.functions.vectors import dot
 from hitparade.layout import Grain
 from hitparade.operators.calendar import delivered_hours
 from hitparade.operators.clustering import refine_clusters
@@ -163,7 +164,7 @@ def _forecast(hourly: DataFrame, past: list[datetime], future: list[datetime]) -
         for hour, values in zip(future, basis[len(past) :].tolist())
     ]
     steps = F.from_json(F.lit(json.dumps(ahead)), f"ARRAY<STRUCT<{_BASIS_ROW}>>")
-    level = "aggregate(zip_with(weights, basis, (w, x) -> w * x), 0D, (total, x) -> total + x)"
+    level = dot("weights", "basis")
     return models.select("domain_code", "weights", F.inline(steps)).selectExpr(
         "domain_code", "hour_ts", f"round(expm1(greatest({level}, 0)), 6) AS predicted_views"
     )

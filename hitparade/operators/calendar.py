@@ -70,16 +70,9 @@ def touched_days(rows: DataFrame) -> list[date]:
     return sorted({hour.date() for hour in delivered_hours(rows)})
 
 
-def split_by_arrival(counts: DataFrame, parts: int) -> list[DataFrame]:
-    """Successive parts with about equally many deliveries. Equal ``arrived_at`` stay together."""
-    if parts == 1:
-        return [counts]
-    shares = [step / parts for step in range(1, parts)]
+def arrival_batch(counts: DataFrame, batches: int) -> Column:
+    """A row's batch, from 0, if about equally many successive deliveries go into each."""
+    shares = [step / batches for step in range(1, batches + 1)]
     deliveries = counts.select("arrived_at").distinct()
-    cuts = deliveries.agg(F.percentile_approx("arrived_at", shares)).first()[0] or []
-    split, rest = [], counts
-    for cut in cuts:
-        is_due = F.col("arrived_at") <= clock.moment(cut)
-        split.append(rest.where(is_due))
-        rest = counts.where(~is_due)
-    return [*split, rest]
+    ends = deliveries.agg(F.percentile_approx("arrived_at", shares)).first()[0] or []
+    return sum(((F.col("arrived_at") > clock.moment(end)).cast("int") for end in ends), F.lit(0))

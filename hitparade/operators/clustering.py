@@ -3,12 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_NEAREST_CENTRE = """
-    array_min(transform(centres, c -> struct(
-        aggregate(zip_with(vector, c.centre, (a, b) -> (a - b) * (a - b)), 0D, (s, x) -> s + x),
-        c.cluster_id AS cluster_id
-    ))).cluster_id
-"""
+from hitparade.functions.vectors import squared_distance
 
 
 def cluster_centres(points: DataFrame, group: str, dimensions: int) -> DataFrame:
@@ -17,28 +12,36 @@ def cluster_centres(points: DataFrame, group: str, dimensions: int) -> DataFrame
     return points.groupBy(group, "cluster_id").agg(F.expr(f"array({means}) AS centre"))
 
 
-def refine_clusters(points: DataFrame, group: str, dimensions: int, max_passes: int) -> DataFrame:
+def refine_clusters(
+    points: DataFrame, group: str, dimensions: int, max_passes: int, merge_within: float = 0.0
+) -> DataFrame:
     """Improve ``cluster_id`` within each group by moving every ``vector`` to the nearest centre.
 
     No pass raises the sum of squared distances, so the result is at least as good as the grouping
-    passed in, which MLlib's randomly started k-means cannot promise. ``points`` is read once per
-    pass and should be a stored table. Only the centres leave the executors, one per group and
-    first cluster, so the caller must bound both.
+    passed in, which MLlib's randomly started k-means cannot promise. ``merge_within`` trades that
+    for fewer clusters: of two centres that are closer, the second is given up.
+
+    ``points`` is read once per pass and should be a stored table. Only the centres leave the
+    executors, one per group and first cluster, so the caller must bound both.
     """
+    is_close = f"{squared_distance('c.centre', 'other.centre')} < {merge_within**2}"
+    is_surplus = f"exists(centres, other -> other.cluster_id < c.cluster_id AND {is_close})"
+    choices = f"transform(centres, c -> ({squared_distance('vector', 'c.centre')}, c.cluster_id))"
     unassigned, previous = points.drop("cluster_id"), None
     for _ in range(max_passes):
         per_group = (
             cluster_centres(points, group, dimensions)
             .groupBy(group)
             .agg(F.expr("sort_array(collect_list(struct(cluster_id, centre))) AS centres"))
+            .withColumn("centres", F.expr(f"filter(centres, c -> NOT {is_surplus})"))
         )
         centres = per_group.toArrow().sort_by(group)
         if centres.num_rows == 0 or centres == previous:
             break
-        local = points.sparkSession.createDataFrame(centres, per_group.schema)
+        one_per_group = points.sparkSession.createDataFrame(centres, per_group.schema)
         points = (
-            unassigned.join(F.broadcast(local), group)
-            .withColumn("cluster_id", F.expr(_NEAREST_CENTRE))
+            unassigned.join(F.broadcast(one_per_group), group)
+            .withColumn("cluster_id", F.expr(f"array_min({choices}).cluster_id"))
             .drop("centres")
         )
         previous = centres

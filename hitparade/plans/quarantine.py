@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitparade.functions import lines, paths
+from hitparade.functions import lines
 from hitparade.schemas import COUNT_FIELDS
+from hitparade.sources.landing import hourly_files
 
 _FIRST_FAULT = """
     CASE WHEN hour_ts IS NULL THEN 'stray_file'
@@ -18,11 +19,12 @@ _FIRST_FAULT = """
 
 def validate_lines(file_lines: DataFrame, literal_quotes: bool = False) -> DataFrame:
     """Every line that is not blank, with its hour, its typed fields and its first fault, if any."""
-    line = F.col("line_text")
+    line, one_per_hour = F.col("line_text"), hourly_files(file_lines)
     return (
         file_lines.where(~lines.is_blank(line))
+        .join(F.broadcast(one_per_hour), "file_path", "left")
         .withColumn("fields", lines.split_fields(line, literal_quotes))
-        .select("*", paths.source_hour("file_path").alias("hour_ts"), *lines.count_columns("fields"))
+        .select("*", *lines.count_columns("fields"))
         .withColumn("reason", F.expr(_FIRST_FAULT))
         .drop("fields")
     )

@@ -123,7 +123,7 @@ def _with_snapshots(written: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def _rank_snapshots(written: DataFrame, counts: DataFrame, blocklist: DataFrame) -> DataFrame:
-    snapshot_hours = written.where("request_id = snapshot_id").select(
+    snapshot_hours = written.where("request_id = snapshot_id AND deepest_rank > 0").select(
         "snapshot_id", "deepest_rank", "as_of", F.explode(clock.period_hours()).alias("hour_ts")
     )
     rows = counts.join(snapshot_hours, "hour_ts").where("arrived_at <= as_of")

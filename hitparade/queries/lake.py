@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitparade.operators.calendar import split_by_arrival
+from hitparade.operators.calendar import arrival_batch
 from hitparade.operators.pages import unblocked_totals
 from hitparade.plans import quarantine
 from hitparade.plans.lake import CountLake, DailyTotals, export_page_series, store_rollups
@@ -32,8 +32,10 @@ def lake_merge_republished(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of daily page totals from three successive batches of deliveries."""
     totals = DailyTotals(spark, scratch_folder(spark, "daily-totals"))
-    for batch_id, batch in enumerate(split_by_arrival(Warehouse(spark, data_dir).view_counts, 3)):
-        totals.apply(batch, batch_id)
+    counts = Warehouse(spark, data_dir).view_counts
+    batch = arrival_batch(counts, 3)
+    for batch_id in range(3):
+        totals.apply(counts.where(batch == batch_id), batch_id)
     return totals.read()
 
 

@@ -18,9 +18,9 @@ def stream_reports_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     landing = Landing(spark, restore_landing(tables.dump_lines))
     blocklist = restore_text(tables.blocklist_lines)
-    job = ReportsOnArrival(Publisher(spark, blocklist, scratch_folder(spark, "reports")))
+    job = ReportsOnArrival(Publisher(spark, blocklist, scratch_folder(spark, "reports")), landing)
     half_of_the_files = max(1, (len(landing.hours()) + 1) // 2)
-    job.catch_up(landing.stream_lines(files_per_batch=half_of_the_files))
+    job.catch_up(landing.stream(files_per_batch=half_of_the_files))
     return job.result().withColumnRenamed("period_start", "hour_ts")
 
 

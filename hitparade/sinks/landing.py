@@ -1,32 +1,34 @@
 """Restoring text files from tables that archive them line by line."""
 
-from urllib.parse import unquote
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitparade.functions.clock import hour_number, view_date
+from hitparade.layout import source_name
+from hitparade.sources.landing import hourly_lines
 from hitparade.storage import Folder, in_parallel, scratch_folder
 
-# Gzip files whose path cannot leave the folder they are restored to.
-_PLAIN_GZIP_PATH = r"\A([A-Za-z0-9][\w.-]*/)*[A-Za-z0-9][\w.-]*\.gz\z"
-
 
 def restore_landing(file_lines: DataFrame) -> str:
-    """Lay the archived gzip files out by ``file_path`` in a new source root, and return it."""
+    """Lay the archived hourly files out as gzip files in a new source root, and return it."""
     spark = file_lines.sparkSession
     work = Folder(spark, scratch_folder(spark, "landing"))
     (
-        file_lines.where(F.col("file_path").rlike(_PLAIN_GZIP_PATH))
-        .repartition(spark.sparkContext.defaultParallelism, "file_path")
-        .write.partitionBy("file_path")
+        hourly_lines(file_lines)
+        .repartitionById(spark.sparkContext.defaultParallelism, hour_number())
+        .select(view_date(), F.hour("hour_ts").alias("hour"), "line_text")
+        .write.option("maxRecordsPerFile", 0)
+        .partitionBy("view_date", "hour")
         .text(work.path("parts"), compression="gzip")
     )
 
     def put_in_place(part: str) -> None:
-        file_path = unquote(part.split("/")[1].removeprefix("file_path="))
-        work.move_in(work.path(part), f"files/{file_path}")
+        hour = datetime.strptime(part.rsplit("/", 1)[0], "parts/view_date=%Y-%m-%d/hour=%H")
+        work.move_in(work.path(part), f"files/{source_name(hour)}")
 
-    in_parallel(put_in_place, work.files("parts/file_path=*/part-*"))
+    in_parallel(put_in_place, work.files("parts/view_date=*/hour=*/part-*"))
     return work.path("files")
 
 

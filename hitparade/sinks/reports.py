@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade import csv_dialect
+from hitparade.functions.clock import hour_number
 from hitparade.functions.paths import folder_values
 from hitparade.layout import MARKER, Grain
 from hitparade.operators.calendar import period_table
@@ -46,14 +47,16 @@ def write_reports(
     headers = period_table(spark, periods).withColumn("is_header", F.lit(True))
     rows = ranking.select("period_start", *REPORT_FIELDS, F.lit(False).alias("is_header"))
     cells = [f"if(is_header, '{name}', string({name})) AS {name}" for name in REPORT_FIELDS]
+    tasks = min(len(periods), spark.sparkContext.defaultParallelism)
+    period_number = (hour_number("period_start") / grain.hour_count).cast("int")
     (
         rows.unionByName(headers, allowMissingColumns=True)
-        .repartition(min(len(periods), spark.sparkContext.defaultParallelism), "period_start")
+        .repartitionById(tasks, period_number)
         .withColumns(folder_values("period_start"))
         .sortWithinPartitions(*grain.folder_levels, F.desc("is_header"), *report_order())
         .selectExpr(*grain.folder_levels, *cells)
         .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", **csv_dialect.WRITE_OPTIONS)
+        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0, **csv_dialect.WRITE_OPTIONS)
         .partitionBy(*grain.folder_levels)
         .csv(f"{out_root}/{grain.root}", header=False, compression=compression)
     )

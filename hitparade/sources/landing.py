@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import posixpath
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,20 +73,27 @@ class Landing:
     def read_all_files(self) -> DataFrame:
         """``file_path`` and ``line_text`` of every file under the root, hourly or not."""
         reader = self.spark.read.schema(schemas.LINES).option("recursiveFileLookup", True)
-        return reader.text(self._folder.root).select(self._relative_path(), "line_text")
+        name = self._relative_path("_metadata.file_path").alias("file_path")
+        return reader.text(self._folder.root).select(name, "line_text")
 
-    def stream_lines(self, files_per_batch: int) -> DataFrame:
-        """``hour_ts`` and ``line_text`` of hourly files as they appear, however late."""
-        files = (
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """``file_uri`` and ``line_text`` of count files as they appear, however old they are."""
+        return (
             self.spark.readStream.schema(schemas.LINES)
             .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
             .text(self._folder.path(layout.SOURCE_GLOB))
+            .selectExpr("_metadata.file_path AS file_uri", "line_text")
         )
-        return hourly_lines(files.select(self._relative_path(), "line_text"))
 
-    def _relative_path(self) -> Column:
-        location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        return F.substr(location, F.lit(len(self._folder.root) + 2)).alias("file_path")
+    def hours_in(self, batch: DataFrame) -> dict[datetime, str]:
+        """The hourly files in a batch of ``stream``, by their hours."""
+        hour = paths.source_hour(self._relative_path("file_uri"))
+        files = batch.select("file_uri").distinct().withColumn("hour_ts", hour).collect()
+        return {file.hour_ts: file.file_uri for file in files if file.hour_ts}
+
+    def _relative_path(self, uri: str) -> Column:
+        location = F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
+        return F.substr(location, F.lit(len(self._folder.root) + 2))
 
     def _file_sizes(self, hours: Iterable[datetime] | None) -> dict[datetime, int]:
         """One listing per month asked for, so that a short run does not list the whole history."""
@@ -101,16 +110,33 @@ class Landing:
         }
 
     def _text(self, hours: list[datetime]) -> DataFrame:
-        files = [self._folder.path(layout.source_name(hour)) for hour in hours]
-        stamp = F.substring_index("_metadata.file_name", "-", -2)
-        text = self.spark.read.schema(schemas.LINES).text(files)
-        return text.select(paths.stamped_hour(stamp).alias("hour_ts"), "line_text")
+        files = {hour: self._folder.path(layout.source_name(hour)) for hour in hours}
+        text = self.spark.read.schema(schemas.LINES).text(list(files.values()))
+        names = {hour: posixpath.basename(path) for hour, path in files.items()}
+        return label_hours(text.select("_metadata.file_name", "line_text"), "file_name", names)
+
+
+def label_hours(file_lines: DataFrame, column: str, files: Mapping[datetime, str]) -> DataFrame:
+    """``hour_ts`` and ``line_text`` of the lines whose ``column`` names one of the hours' files."""
+    one_per_hour = file_lines.sparkSession.createDataFrame(
+        pa.table({"hour_ts": list(files), column: list(files.values())}),
+        f"hour_ts TIMESTAMP_NTZ, {column} STRING",
+    )
+    return file_lines.join(F.broadcast(one_per_hour), column).select("hour_ts", "line_text")
+
+
+def hourly_files(file_lines: DataFrame) -> DataFrame:
+    """``file_path`` and ``hour_ts`` of the hourly files in a table of lines, one row per hour."""
+    files = file_lines.select("file_path").distinct()
+    # As a filter, the test would be pushed below the distinct and repeated for every line.
+    hour = F.explode(F.array_compact(F.array(paths.source_hour("file_path"))))
+    return files.withColumn("hour_ts", hour)
 
 
 def hourly_lines(file_lines: DataFrame) -> DataFrame:
     """``hour_ts`` and ``line_text`` of the lines whose ``file_path`` is an hourly file's."""
-    dated = file_lines.select(paths.source_hour("file_path").alias("hour_ts"), "line_text")
-    return dated.where("hour_ts IS NOT NULL")
+    one_per_hour = F.broadcast(hourly_files(file_lines))
+    return file_lines.join(one_per_hour, "file_path").select("hour_ts", "line_text")
 
 
 def parse_counts(hour_lines: DataFrame, literal_quotes: bool = False) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hitparade import layout, schemas
 from hitparade.settings import InvalidSetting
-from hitparade.sources.landing import Landing, hourly_lines, parse_counts
+from hitparade.sources.landing import Landing, label_hours, parse_counts
 
 TIMEOUT_SECONDS = 60
 LINES_PER_BATCH = 50_000
@@ -78,10 +78,11 @@ class WebLanding:
 
     def read(self, hours: Iterable[datetime]) -> DataFrame:
         """The counts of some hours as one table. A missing file fails the job that reads it."""
-        names = map(layout.source_name, hours)
-        lines = download_lines(self.spark, self.base_url, names, self.connections)
-        spread = lines.repartition(self.spark.sparkContext.defaultParallelism)
-        return parse_counts(hourly_lines(spread), self.literal_quotes)
+        names = {hour: layout.source_name(hour) for hour in hours}
+        lines = download_lines(self.spark, self.base_url, names.values(), self.connections)
+        cores = self.spark.sparkContext.defaultParallelism
+        spread = label_hours(lines, "file_path", names).repartition(cores)
+        return parse_counts(spread, self.literal_quotes)
 
 
 def download_lines(

@@ -49,7 +49,7 @@ class Folder:
             stream.close()
 
     def move_in(self, source: str, name: str) -> None:
-        """Give the file at ``source`` a name in this folder that nothing has yet."""
+        """Give the file or folder at ``source`` a name in this folder that nothing has yet."""
         target = self._locate(name)
         if self._files.exists(target):
             raise FileExistsError(self.path(name))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hitparade import schemas
-from hitparade.operators.calendar import split_by_arrival
-from hitparade.storage import scratch_folder
+from hitparade.functions.clock import view_date
+from hitparade.operators.calendar import arrival_batch
+from hitparade.storage import Folder, scratch_folder
 
 
 class StreamJob(ABC):
@@ -39,8 +40,9 @@ class StreamJob(ABC):
 
 
 def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """The Parquet files of typed counts that appear in a folder, as a stream."""
-    return spark.readStream.schema(schemas.DELIVERED_COUNTS).parquet(inbox)
+    """Deliveries of typed counts as a stream. Each is a folder of Parquet files in ``inbox``."""
+    reader = spark.readStream.schema(schemas.DELIVERED_COUNTS).option("maxFileAge", "36500d")
+    return reader.parquet(f"{inbox}/*")
 
 
 def replay(job: StreamJob, counts: DataFrame, batches: int = 3) -> DataFrame:
@@ -48,8 +50,16 @@ def replay(job: StreamJob, counts: DataFrame, batches: int = 3) -> DataFrame:
 
     The job is stopped after each batch and restarted from its checkpoint for the next.
     """
-    inbox = scratch_folder(job.spark, "inbox")
-    for delivery in split_by_arrival(counts, batches):
-        delivery.write.parquet(inbox, mode="append")
-        job.catch_up(read_deliveries(job.spark, inbox))
+    work = Folder(job.spark, scratch_folder(job.spark, "replay"))
+    (
+        counts.withColumns({"batch": arrival_batch(counts, batches), "day": view_date()})
+        .hint("rebalance", "day")
+        .drop("day")
+        .write.partitionBy("batch")
+        .parquet(work.path("waiting"))
+    )
+    for batch in range(batches):
+        if work.exists(f"waiting/batch={batch}"):
+            work.move_in(work.path(f"waiting/batch={batch}"), f"inbox/{batch}")
+            job.catch_up(read_deliveries(job.spark, work.path("inbox")))
     return job.result()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +10,14 @@ from pyspark.sql import functions as F
 from hitparade import schemas
 from hitparade.functions.clock import period_start, view_date
 from hitparade.layout import Grain
-from hitparade.operators.calendar import delivered_hours, in_hours, touched_days
+from hitparade.operators.calendar import touched_days
 from hitparade.operators.pages import sum_views
 from hitparade.plans.publish import Publisher
 from hitparade.plans.top_pages import top_pages
 from hitparade.settings import DEFAULT_TOP_RANK
 from hitparade.sinks.reports import mark_finished, write_reports
 from hitparade.sinks.tables import PartitionedTable
-from hitparade.sources.landing import parse_counts
+from hitparade.sources.landing import Landing, label_hours, parse_counts
 from hitparade.sources.reports import finished_periods, read_reports
 from hitparade.streaming.batch_log import BatchLog
 from hitparade.streaming.job import StreamJob
@@ -27,21 +26,26 @@ _PAGE_SUMS = "domain_code STRING, page_title STRING, count_views BIGINT"
 
 
 class ReportsOnArrival(StreamJob):
-    """Publishes an hour's report when its file appears. The stream is ``Landing.stream_lines``.
+    """Publishes an hour's report when its file appears. The stream is ``landing.stream``.
 
     A file is never split between batches, so an hour needs no state beyond its success marker.
     """
 
-    def __init__(self, publisher: Publisher):
+    def __init__(self, publisher: Publisher, landing: Landing):
         if publisher.grain is not Grain.HOUR:
             raise ValueError("a file holds an hour, so only hourly reports can follow it")
         super().__init__(publisher.spark, publisher.out_root)
         self._publisher = publisher
+        self._landing = landing
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        hours = delivered_hours(batch)
-        counts = parse_counts(batch, self._publisher.literal_quotes)
-        self._publisher.publish(hours, lambda wanted: hours, partial(in_hours, counts))
+        files = self._landing.hours_in(batch)
+
+        def read_hours(hours: list[datetime]) -> DataFrame:
+            lines = label_hours(batch, "file_uri", {hour: files[hour] for hour in hours})
+            return parse_counts(lines, self._landing.literal_quotes)
+
+        self._publisher.publish(files, lambda wanted: files, read_hours)
 
     def result(self) -> DataFrame:
         return self._publisher.read()
