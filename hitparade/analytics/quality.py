@@ -1,5 +1,7 @@
 """Checks on the input: what was delivered, what is silent, what changed and what was removed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from hitparade.sources.landing import parse_counts
 
 
 def source_completeness(counts: DataFrame) -> DataFrame:
-    """For every hour of the range, what came and whether it was on time, retried, late or missing."""
+    """Every hour of the range with what came for it: on time, retried, late or missing."""
     per_delivery = counts.groupBy("hour_ts", "arrived_at", "domain_code").count()
     per_hour = per_delivery.groupBy("hour_ts").agg(
         F.sum("count").alias("row_count"),
@@ -28,7 +30,34 @@ def source_completeness(counts: DataFrame) -> DataFrame:
         .when(deliveries.arrived_within(deliveries.LAST_RETRY_MINUTES, first), "retried")
         .otherwise("late")
     )
-    return hour_range(counts).join(per_hour, "hour_ts", "left").fillna(0).withColumn("status", status)
+    every_hour = hour_range(counts).join(per_hour, "hour_ts", "left")
+    return every_hour.fillna(0).withColumn("status", status)
+
+
+def wait_time_coverage(
+    counts: DataFrame, wait_minutes: Sequence[int] = (90, 120, 180, 360, 720, 1440, 2880, 10080)
+) -> DataFrame:
+    """What a timer would find if it ran so many minutes after each hour, to choose its delay.
+
+    Per wait: the hours with a first and with their last delivery, and the share of all rows.
+    """
+    waits = F.explode(F.lit(list(wait_minutes)))
+    per_hour = (
+        counts.groupBy("hour_ts", "arrived_at")
+        .count()
+        .withColumn("wait_minutes", waits)
+        .groupBy("wait_minutes", "hour_ts")
+        .agg(
+            F.sum("count").alias("expected"),
+            sum_or_zero("count", deliveries.arrived_within(F.col("wait_minutes"))).alias("arrived"),
+        )
+    )
+    return per_hour.groupBy("wait_minutes").agg(
+        F.expr("count(*) AS delivered_hours"),
+        F.expr("count_if(arrived > 0) AS started_hours"),
+        F.expr("count_if(arrived = expected) AS final_hours"),
+        F.expr("sum(arrived) / sum(expected) AS row_share"),
+    )
 
 
 def domain_outages(counts: DataFrame, min_hours: int = 3) -> DataFrame:

@@ -61,16 +61,22 @@ def by_canonical_title(
 ) -> DataFrame:
     """Each domain's top titles with their spellings merged. A block covers every spelling.
 
-    Pages are totalled first, so a title is folded once per domain, not once per row.
+    Pages are totalled first, so a title is folded once per domain, not once per row. The entries
+    go through the same grouping, as Spark would move an anti join, and the folding, below the sum.
     """
-    key = ["domain_code", "folded_title"]
-    blocked = identified(blocklist).withColumn("folded_title", folded_title())
+    pages = sum_views(counts).withColumn("is_entry", F.lit(False))
+    entries = blocklist.select(*PAGE, F.lit(True).alias("is_entry"))
     titles = (
-        sum_views(identified(counts))
+        identified(pages.unionByName(entries, allowMissingColumns=True))
         .withColumn("folded_title", folded_title())
-        .groupBy(*key)
-        .agg(F.sum("count_views").alias("count_views"), F.count("*").alias("spellings"))
-        .join(blocked.select(*key), key, "left_anti")
+        .groupBy("domain_code", "folded_title")
+        .agg(
+            F.sum("count_views").alias("count_views"),
+            F.count("*").alias("spellings"),
+            F.bool_or("is_entry").alias("is_blocked"),
+        )
+        .where("NOT is_blocked")
+        .drop("is_blocked")
     )
     return top_k_with_ties(titles, ["domain_code"], k)
 
@@ -82,14 +88,15 @@ def without_bursts(
     margin: int = 100,
     factor: int = 5,
 ) -> DataFrame:
-    """Each domain's top pages after their burst hours are removed, again and again until none is left.
+    """Each domain's top pages after burst hours are removed, over and over until none is left.
 
     A burst exceeds ``margin`` plus ``factor`` times the mean of the page's other remaining hours.
     Removing a larger hour only lowers that mean, so the process ends at the largest hour that is no
     burst against the hours below it. One pass over a page's hours in rising order finds it.
     """
     hourly = unblocked_totals(identified(viewed(counts)), blocklist, "hour_ts")
-    below = Window.partitionBy(*PAGE).orderBy("count_views").rowsBetween(Window.unboundedPreceding, -1)
+    rising = Window.partitionBy(*PAGE).orderBy("count_views")
+    below = rising.rowsBetween(Window.unboundedPreceding, -1)
     is_calm = f"""
         count_views <= {margin} OR
         CAST(count_views - {margin} AS DECIMAL(19)) * hours_below
@@ -97,7 +104,10 @@ def without_bursts(
     """
     pages = (
         hourly.withColumns(
-            {"hours_below": F.count("*").over(below), "views_below": F.sum("count_views").over(below)}
+            {
+                "hours_below": F.count("*").over(below),
+                "views_below": F.sum("count_views").over(below),
+            }
         )
         .withColumn("is_calm", F.expr(is_calm))
         .groupBy(*PAGE)

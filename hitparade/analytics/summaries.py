@@ -19,7 +19,7 @@ QUANTILES_PER_MILLE = {"p50": 500, "p90": 900, "p99": 990, "p999": 999}
 def estimate_top_pages(
     counts: DataFrame, blocklist: DataFrame, k: int = DEFAULT_TOP_RANK, counters: int = 2000
 ) -> DataFrame:
-    """At most ``k`` pages per domain, with views too low by at most 1/``counters`` of the domain's."""
+    """Up to ``k`` pages per domain, each too low by at most 1/``counters`` of its domain."""
     rows = exclude_blocklisted(identified(viewed(counts)), blocklist)
     estimates = heavy_hitters(rows, *PAGE, "count_views", counters)
     top = top_k_exact(estimates, ["domain_code"], k)

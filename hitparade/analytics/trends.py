@@ -1,4 +1,4 @@
-"""Rankings over time. Every window here is over one page's hours or days, so the calendar bounds it."""
+"""Rankings over time. A window here holds one page's hours or days, so the calendar bounds it."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from hitparade.operators.ranking import top_k_with_ties
 from hitparade.plans.top_pages import top_pages
 from hitparade.schemas import PAGE, REPORT_FIELDS
 from hitparade.settings import DEFAULT_TOP_RANK
+from hitparade.storage import materialize
 
 WEEK = 7
 
@@ -63,19 +64,21 @@ def trending_pages(counts: DataFrame, blocklist: DataFrame, k: int = DEFAULT_TOP
     Days with less than a week of history before them are not reported.
     """
     first, _ = time_span(counts)
-    week_before = Window.partitionBy(*PAGE).orderBy(F.unix_date("view_date")).rangeBetween(-WEEK, -1)
+    by_day = Window.partitionBy(*PAGE).orderBy(F.unix_date("view_date"))
+    week_before = by_day.rangeBetween(-WEEK, -1)
     risers = (
         unblocked_totals(viewed(counts), blocklist, view_date())
         .withColumn("prior_views", F.zeroifnull(F.sum("count_views").over(week_before)))
         .withColumn("gain", F.expr(f"CAST(count_views AS DECIMAL(19)) * {WEEK} - prior_views"))
         .where((F.col("gain") > 0) & (F.col("view_date") >= F.date_add(F.to_date(first), WEEK)))
     )
+    risers = materialize(risers, "rising-pages")
     group = ["view_date", "domain_code"]
     return top_k_with_ties(risers, group, k, "gain", "trend_rank").drop("gain")
 
 
 def new_and_returning(counts: DataFrame, blocklist: DataFrame) -> DataFrame:
-    """Per day and domain, the pages read for the first time, on two days running, or after a pause."""
+    """Per day and domain, the pages that are new, were read the day before, or are back."""
     daily = unblocked_totals(viewed(counts).where("page_title IS NOT NULL"), blocklist, view_date())
     previous_day = F.lag("view_date").over(Window.partitionBy(*PAGE).orderBy("view_date"))
     return (
@@ -91,6 +94,19 @@ def new_and_returning(counts: DataFrame, blocklist: DataFrame) -> DataFrame:
     )
 
 
+def days_of_listed_pages(daily: DataFrame, k: int) -> DataFrame:
+    """All daily totals of the pages that are ever in a daily top list. No key may be null.
+
+    ``domain_rank`` is null on the days that a page is not listed. The long tail is left out, so
+    that looking back over a page's days costs little.
+    """
+    daily = materialize(daily, "daily-totals")
+    listed = top_k_with_ties(daily, ["view_date", "domain_code"], k)
+    ranks = materialize(listed.select("view_date", *PAGE, "domain_rank"), "daily-ranks")
+    ever_listed = daily.join(ranks.select(*PAGE), list(PAGE), "left_semi")
+    return ever_listed.join(ranks, ["view_date", *PAGE], "left")
+
+
 def spikes(hourly: DataFrame, min_views: int = 100, factor: int = 10) -> DataFrame:
     """The hours in which a page has ``min_views`` and ``factor`` times its mean of the 24 before.
 

@@ -8,7 +8,7 @@ TIMER_MINUTES = 90
 LAST_RETRY_MINUTES = 120
 
 
-def arrived_within(minutes: int, arrival: str = "arrived_at") -> Column:
+def arrived_within(minutes: Column | int, arrival: str = "arrived_at") -> Column:
     """Whether ``arrival`` is at most so many minutes after ``hour_ts``."""
     return F.col(arrival) <= F.col("hour_ts") + F.make_dt_interval(mins=F.lit(minutes))
 

@@ -4,11 +4,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitparade.analytics.trends import days_of_listed_pages
 from hitparade.functions.clock import view_date
 from hitparade.models.logistic import learn_and_score
 from hitparade.operators.calendar import time_span
 from hitparade.operators.pages import exclude_blocklisted, identified, viewed
-from hitparade.operators.ranking import top_k_with_ties
 from hitparade.schemas import PAGE
 from hitparade.settings import DEFAULT_TOP_RANK
 from hitparade.storage import materialize
@@ -68,35 +68,25 @@ def _listings(counts: DataFrame, blocklist: DataFrame, k: int, first_day: Column
     by_day = Window.partitionBy(*PAGE).orderBy("day_number")
     recent = by_day.rangeBetween(1 - HISTORY_DAYS, 0)
     history = (
-        exclude_blocklisted(days, blocklist)
+        days_of_listed_pages(exclude_blocklisted(days, blocklist), k)
         .withColumn("day_number", F.date_diff("view_date", first_day))
         .withColumns(
             {
+                "history_days": F.expr(f"least(day_number + 1, {HISTORY_DAYS})"),
                 "days_read": F.count("*").over(recent),
+                "days_listed": F.count("domain_rank").over(recent),
                 "recent_hours": F.sum("hours_read").over(recent),
                 "recent_views": F.sum("count_views").over(recent),
+                "stayed": F.count("domain_rank").over(by_day.rangeBetween(1, 1)) > 0,
             }
         )
     )
     group = ["view_date", "domain_code"]
-    listed = materialize(top_k_with_ties(history, group, k), "listed-pages")
+    listed = history.where("domain_rank IS NOT NULL")
     lists = listed.groupBy(*group).agg(
         F.min("count_views").alias("cut_views"), F.count("*").alias("listed_pages")
     )
-    return (
-        listed.join(lists, group)
-        .withColumns(
-            {
-                "days_listed": F.count("*").over(recent),
-                "next_listed": F.lead("day_number").over(by_day),
-                "history_days": F.expr(f"least(day_number + 1, {HISTORY_DAYS})"),
-            }
-        )
-        .selectExpr(
-            "view_date",
-            *PAGE,
-            "domain_rank",
-            "next_listed <=> day_number + 1 AS stayed",
-            f"array({', '.join(_FEATURES)}) AS features",
-        )
+    features = f"array({', '.join(_FEATURES)}) AS features"
+    return listed.join(lists, group).selectExpr(
+        "view_date", *PAGE, "domain_rank", "stayed", features
     )

@@ -51,7 +51,7 @@ def automated_pages(counts: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def _page_profiles(counts: DataFrame) -> DataFrame:
-    """Per page: its bursts, and the mean direction (``x``, ``y``) of its other views on a 24-hour dial.
+    """Per page: its bursts, and where its other views lie on a 24-hour dial, as ``x`` and ``y``.
 
     ``clumps`` is the number of equal hours that would be as noisy as those views are.
     """

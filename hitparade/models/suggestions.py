@@ -40,9 +40,9 @@ def suggest_entries(counts: DataFrame, blocklist: DataFrame, folds: int = 2) ->
     """Every viewed page with ``is_blocked`` and a ``block_score`` between 0 and 1.
 
     The score is learned from the words of the title, the page's platform and traffic, and whether
-    the title is blocked in other domains. Titles are dealt into folds, and each fold is scored by a model of the
-    others. All pages of a title share a fold, so a page's label cannot reach its own score even
-    through the features of its siblings.
+    the title is blocked in other domains. Titles are dealt into folds, and each fold is scored by a
+    model of the others. All pages of a title share a fold, so a page's label cannot reach its own
+    score even through the features of its siblings.
     """
     pages = materialize(_describe_pages(counts, blocklist), "page-traits")
     pages = pages.withColumn("measures", array_to_vector("measures"))

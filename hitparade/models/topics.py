@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitparade.analytics.trends import days_of_listed_pages
 from hitparade.functions.aggregates import sums_by_slot
 from hitparade.functions.clock import view_date
 from hitparade.functions.vectors import dot
 from hitparade.operators.calendar import time_span
 from hitparade.operators.clustering import cluster_centres, refine_clusters
 from hitparade.operators.pages import identified, sum_views, unblocked_totals, viewed
-from hitparade.operators.ranking import top_k_with_ties
 from hitparade.schemas import PAGE
 from hitparade.settings import DEFAULT_TOP_RANK
 from hitparade.storage import materialize
@@ -41,7 +41,7 @@ def co_trending_topics(
 
     ``topic_id`` numbers a day's topics by views and ``topic_title`` is the most viewed member's.
     ``topic_shape`` says whether the topic is a ``flash``, ``fading`` or ``lasting``, or ``open`` if
-    the counts end too early to tell. ``similarity`` is the cosine of the curve and the topic's mean.
+    the counts end too early to tell. ``similarity`` is the curve's cosine with the topic's mean.
     """
     first_day, last_day = map(F.to_date, time_span(counts))
     rows = identified(viewed(counts))
@@ -85,19 +85,24 @@ def co_trending_topics(
 
 
 def _surging_entries(
-    rows: DataFrame, blocklist: DataFrame, k: int, min_views: int, min_rise: float, first_day: Column
+    rows: DataFrame,
+    blocklist: DataFrame,
+    k: int,
+    min_views: int,
+    min_rise: float,
+    first_day: Column,
 ) -> DataFrame:
     by_day = Window.partitionBy(*PAGE).orderBy("day_number")
-    daily = (
-        unblocked_totals(rows, blocklist, view_date())
-        .withColumn("day_number", F.date_diff("view_date", first_day))
-        .withColumn("prior_views", F.sum("count_views").over(by_day.rangeBetween(-7, -1)))
-    )
+    history = {
+        "prior_views": F.sum("count_views").over(by_day.rangeBetween(-7, -1)),
+        "previous_rank": F.max("domain_rank").over(by_day.rangeBetween(-1, -1)),
+    }
     usual = F.expr("try_divide(zeroifnull(prior_views), least(day_number, 7))")
     return (
-        top_k_with_ties(daily, ["view_date", "domain_code"], k)
-        .withColumn("last_listed", F.lag("day_number").over(by_day))
-        .where("day_number > 0 AND NOT last_listed <=> day_number - 1")
+        days_of_listed_pages(unblocked_totals(rows, blocklist, view_date()), k)
+        .withColumn("day_number", F.date_diff("view_date", first_day))
+        .withColumns(history)
+        .where("day_number > 0 AND domain_rank IS NOT NULL AND previous_rank IS NULL")
         .where(F.col("count_views") >= F.greatest(F.lit(min_views), usual * min_rise))
         .select("view_date", *PAGE, "count_views", "domain_rank")
     )
@@ -112,6 +117,7 @@ def _curves(rows: DataFrame, entries: DataFrame) -> DataFrame:
         "view_date", *PAGE, f"explode(sequence({-DAYS_BEFORE}, {DAYS_AFTER})) AS offset"
     ).withColumn("day", F.expr("view_date + offset"))
     part = F.expr(f"hour(hour_ts) DIV {24 // SLOTS_PER_DAY} AS part")
+    # Spark moves the semi join below the sum if the entries are few enough to broadcast.
     slots = (
         sum_views(rows, view_date().alias("day"), part)
         .join(around, ["day", *PAGE], "left_semi")

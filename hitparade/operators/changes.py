@@ -18,3 +18,9 @@ def side_by_side(rankings: DataFrame, *by: str) -> DataFrame:
         F.expr("max(count_views) FILTER (WHERE NOT is_new) AS old_views"),
         F.expr("max(count_views) FILTER (WHERE is_new) AS new_views"),
     )
+
+
+def differences(old: DataFrame, new: DataFrame, *by: str) -> DataFrame:
+    """The rows of ``side_by_side`` in which two rankings give a page another rank or total."""
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    return side_by_side(both, *by).where("NOT (old_rank <=> new_rank AND old_views <=> new_views)")

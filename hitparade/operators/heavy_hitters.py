@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +25,10 @@ def heavy_hitters(
         sums = pa.Table.from_batches(batches).group_by([group, item], use_threads=False)
         table = sums.aggregate([(weight, "sum")]).rename_columns({f"{weight}_sum": weight})
         table = table.sort_by([(group, "ascending"), (weight, "descending")])
-        sizes = table[group].value_counts().field("counts").to_numpy()
+        ends = pc.run_end_encode(table[group].combine_chunks()).run_ends.to_numpy()
+        sizes = np.diff(ends, prepend=0)
         weights = table[weight].to_numpy()
-        surplus = weights.take(sizes.cumsum() - sizes + counters, mode="clip")
+        surplus = weights.take(ends - sizes + counters, mode="clip")
         weights = weights - np.where(sizes > counters, surplus, 0).repeat(sizes)
         table = pa.table([table[group], table[item], weights], schema=batches[0].schema)
         return table.filter(weights > 0).to_batches()

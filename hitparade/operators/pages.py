@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitparade.schemas import PAGE
+from hitparade.schemas import PAGE, RECORD
 
 
 def exclude_blocklisted(rows: DataFrame, blocklist: DataFrame) -> DataFrame:
@@ -41,6 +41,11 @@ def unblocked_totals(counts: DataFrame, blocklist: DataFrame, *by: Column | str)
     return exclude_blocklisted(sum_views(counts, *by), blocklist)
 
 
+def first_copies(counts: DataFrame) -> DataFrame:
+    """One row for all that agree in hour, page and numbers, with the earliest ``arrived_at``."""
+    return counts.groupBy(*RECORD).agg(F.min("arrived_at").alias("arrived_at"))
+
+
 def viewed(counts: DataFrame) -> DataFrame:
     """The rows with at least one view."""
     return counts.where("count_views > 0")

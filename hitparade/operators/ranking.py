@@ -4,6 +4,8 @@ A window over a group's rows sorts the whole group in one task, and an early cut
 when most of it ties. So the window here runs over the group's *levels*, its distinct values with
 a row count each, and the ranks are joined back. Levels combine before the shuffle and stay few:
 whole numbers that add up to ``n`` take at most ``sqrt(2n)`` distinct positive values.
+
+The input is read twice from its last shuffle. Store it first if the work after that is expensive.
 """
 
 from __future__ import annotations
@@ -109,7 +111,8 @@ def _ranked_by_level(
     salts that its rows have, which keeps the copies below the number of rows returned.
     """
     salted = rows.withColumn("salt", _salt(rows))
-    levels = value_levels(salted, group, F.expr("bit_or(shiftleft(1L, salt)) AS salts"), value=value)
+    salts = F.expr("bit_or(shiftleft(1L, salt)) AS salts")
+    levels = value_levels(salted, group, salts, value=value)
     if k is not None:
         levels = levels.where(F.col(rule) <= k)
     ranks = (

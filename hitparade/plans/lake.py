@@ -148,10 +148,11 @@ def page_series(counts: DataFrame) -> DataFrame:
     one_per_day = timed.groupBy("view_date").agg(
         F.expr("bit_or(shiftleft(1, clock_hour)) AS delivered")
     )
+    elements = (f"if(getbit(delivered, {hour}) = 1, sums[{hour}], NULL)" for hour in range(24))
     return series.join(F.broadcast(one_per_day), "view_date").selectExpr(
         "view_date",
         *PAGE,
-        "transform(sums, (views, h) -> if(getbit(delivered, h) = 1, views, NULL)) AS hourly_views",
+        f"array({', '.join(elements)}) AS hourly_views",
         "total_views",
     )
 

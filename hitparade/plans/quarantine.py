@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hitparade.functions import lines
 from hitparade.schemas import COUNT_FIELDS
 from hitparade.sources.landing import hourly_files
+from hitparade.storage import Folder
 
 _FIRST_FAULT = """
     CASE WHEN hour_ts IS NULL THEN 'stray_file'
@@ -33,9 +34,9 @@ def validate_lines(file_lines: DataFrame, literal_quotes: bool = False) -> DataF
 def quarantine_bad_lines(
     file_lines: DataFrame, root: str, literal_quotes: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """Replace ``root`` by the accepted rows and the quarantined lines, and return both as stored.
+    """Store the accepted rows and the quarantined lines under ``root``, and return both.
 
-    They go to ``verdict=accepted`` and ``verdict=quarantined`` in one pass without a shuffle.
+    They replace ``verdict=accepted`` and ``verdict=quarantined``, in one pass without a shuffle.
     """
     is_sound = F.col("reason").isNull()
     accepted, quarantined = ("hour_ts", *COUNT_FIELDS), ("file_path", "line_text", "reason")
@@ -44,6 +45,7 @@ def quarantine_bad_lines(
         *(F.when(~is_sound, F.col(name)).alias(name) for name in quarantined),
         F.when(is_sound, "accepted").otherwise("quarantined").alias("verdict"),
     )
+    Folder(file_lines.sparkSession, root).require_only("verdict=accepted", "verdict=quarantined")
     writer = judged.write.option("partitionOverwriteMode", "static").partitionBy("verdict")
     writer.parquet(root, mode="overwrite")
     stored = file_lines.sparkSession.read.schema(judged.schema).parquet(root)

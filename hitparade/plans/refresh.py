@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hitparade.functions import clock
 from hitparade.layout import Grain
 from hitparade.operators.calendar import delivered_hours, in_hours, period_table, under_both_grains
-from hitparade.operators.changes import side_by_side
+from hitparade.operators.changes import differences, side_by_side
 from hitparade.operators.pages import exclude_blocklisted
 from hitparade.operators.ranking import top_k_with_ties
 from hitparade.plans.top_pages import top_pages
@@ -46,12 +46,13 @@ def stale_reports(
     rankings = top_k_with_ties(versions, [*PERIOD, "is_new", "domain_code"], k)
     changes = (
         side_by_side(rankings, *PERIOD)
+        .withColumn("in_both", F.expr("old_rank IS NOT NULL AND new_rank IS NOT NULL"))
         .withColumn("differs", F.expr("old_rank != new_rank OR NOT old_views <=> new_views"))
         .groupBy(*PERIOD)
         .agg(
             F.expr("count_if(old_rank IS NULL) AS entered_pages"),
             F.expr("count_if(new_rank IS NULL) AS left_pages"),
-            F.expr("count_if(differs AND old_rank + new_rank IS NOT NULL) AS changed_pages"),
+            F.expr("count_if(in_both AND differs) AS changed_pages"),
         )
     )
     lateness = pages.groupBy(*PERIOD).agg(F.sum("late_rows").alias("late_rows"))
@@ -81,19 +82,15 @@ def refresh_reports(
     rows = in_hours(counts, [hour for hour in delivered if grain.start_of(hour) in periods])
     fresh = materialize(top_pages(rows, blocklist, clock.period_start(grain), k=k), "new-rankings")
     stored = reports.read_reports(spark, out_root, grain, periods)
-    both = fresh.withColumn("is_new", F.lit(True)).unionByName(
-        stored.withColumn("is_new", F.lit(False))
-    )
-    differs = "NOT (old_rank <=> new_rank AND old_views <=> new_views)"
-    differences = materialize(side_by_side(both, "period_start").where(differs), "report-changes")
+    changes = materialize(differences(stored, fresh, "period_start"), "report-changes")
 
-    outdated = [row.period_start for row in differences.select("period_start").distinct().collect()]
+    outdated = [row.period_start for row in changes.select("period_start").distinct().collect()]
     renewed = fresh.join(period_table(spark, outdated), "period_start", "left_semi")
     write_reports(renewed, out_root, grain, outdated)
     unmarked = complete & provisional.union(outdated)
     mark_finished(spark, out_root, grain, dict.fromkeys(unmarked, k))
 
-    return differences.where("NOT old_rank <=> new_rank").selectExpr(
+    return changes.where("NOT old_rank <=> new_rank").selectExpr(
         "period_start",
         *PAGE,
         "if(new_rank IS NULL, old_views, new_views) AS count_views",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitparade.analytics import blocklist, coverage, domains, quality
+from hitparade.analytics import blocklist, coverage, domains, quality, sensitivity
 from hitparade.sources.blocklist import parse_blocklist
 from hitparade.sources.landing import hourly_lines, parse_counts
 from hitparade.sources.warehouse import Warehouse
@@ -19,6 +19,11 @@ def source_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_completeness(Warehouse(spark, data_dir).view_counts)
 
 
+def wait_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours and rows a timer would find after each of several waits."""
+    return quality.wait_time_coverage(Warehouse(spark, data_dir).view_counts)
+
+
 def domain_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of delivered hours in which a regular domain is silent."""
     return quality.domain_outages(Warehouse(spark, data_dir).view_counts)
@@ -30,6 +35,18 @@ def republished_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_republished(tables.view_counts, hourly_lines(tables.dump_lines))
 
 
+def replay_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the daily top 25 that change if repeated deliveries count once."""
+    tables = Warehouse(spark, data_dir)
+    return sensitivity.replay_inflation(tables.view_counts, tables.blocklist)
+
+
+def quote_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the daily top 25 that change if quotes are read as ordinary characters."""
+    tables = Warehouse(spark, data_dir)
+    return sensitivity.quote_rule_impact(hourly_lines(tables.dump_lines), tables.blocklist_lines)
+
+
 def blocklist_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per domain, the traffic and the top-25 places that the blocklist removes."""
     tables = Warehouse(spark, data_dir)

@@ -58,7 +58,7 @@ def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forced_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all hours, then bring in the next blocklist and a top 3, forced for two hours only."""
+    """Publish all hours, then force the next blocklist and a top 3 on two of them only."""
     tables = Warehouse(spark, data_dir)
     source_root, next_blocklist = _input_files(tables)
     first = _new_publisher(spark, tables.blocklist)

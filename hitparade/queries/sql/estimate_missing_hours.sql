@@ -14,7 +14,8 @@ grid AS (
 fitted AS (
     SELECT *, 0 AS pass, 0::DOUBLE AS date_factor, 1::DOUBLE AS clock_factor FROM grid
     UNION ALL
-    SELECT *, coalesce(sum(views) OVER clock / nullif(sum(delivered * date_factor) OVER clock, 0), 0)
+    SELECT *,
+           coalesce(sum(views) OVER clock / nullif(sum(delivered * date_factor) OVER clock, 0), 0)
     FROM (
         SELECT domain_code, hour_ts, views, delivered, pass + 1 AS pass,
                coalesce(sum(views) OVER dated / nullif(sum(delivered * clock_factor) OVER dated, 0),

@@ -9,7 +9,7 @@ from hitparade.sources.warehouse import Warehouse
 from hitparade.storage import scratch_folder
 from hitparade.streaming.ingest import DropReplays
 from hitparade.streaming.job import replay
-from hitparade.streaming.monitors import DomainTraffic, SpikeAlerts
+from hitparade.streaming.monitors import ArrivalLag, DomainTraffic, SpikeAlerts
 from hitparade.streaming.reports import DailyLeaderboard, DayClose, ReportsOnArrival
 
 
@@ -45,6 +45,12 @@ def stream_domain_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, tables.view_counts)
 
 
+def stream_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of arrival and domain, the rows that came and how far behind they were."""
+    job = ArrivalLag(spark, scratch_folder(spark, "arrival-lag"))
+    return replay(job, Warehouse(spark, data_dir).view_counts)
+
+
 def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed record once, with its first arrival."""
     tables = Warehouse(spark, data_dir)

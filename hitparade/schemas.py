@@ -2,6 +2,7 @@
 
 PAGE = ("domain_code", "page_title")
 COUNT_FIELDS = (*PAGE, "count_views", "total_response_size")
+RECORD = ("hour_ts", *COUNT_FIELDS)
 REPORT_FIELDS = ("domain_code", "count_views", "page_title", "domain_rank")
 
 BLOCKLIST = "domain_code STRING, page_title STRING"

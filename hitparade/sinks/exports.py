@@ -1,10 +1,11 @@
-"""CSV exports that belong to no period."""
+"""CSV exports that belong to no period. They replace an earlier export and nothing else."""
 
 from pyspark.sql import DataFrame
 
 from hitparade import csv_dialect
 from hitparade.operators.numbering import number_rows
 from hitparade.sinks.reports import report_order
+from hitparade.storage import Folder
 
 
 def export_single_file(ranking: DataFrame, path: str, compression: str = "none") -> DataFrame:
@@ -26,6 +27,7 @@ def export_sorted_files(totals: DataFrame, path: str, compression: str = "gzip")
 
 
 def _export(rows: DataFrame, path: str, compression: str) -> DataFrame:
+    Folder(rows.sparkSession, path).require_only("part-*.csv", "part-*.csv.*")
     writer = rows.write.mode("overwrite").options(**csv_dialect.WRITE_OPTIONS)
     writer.csv(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).options(**csv_dialect.READ_OPTIONS).csv(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 
@@ -17,6 +18,8 @@ from hitparade.storage import Folder
 
 SPREAD_ABOVE_BYTES = 8 << 20
 
+_SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
+
 
 class MissingInput(FileNotFoundError):
     """Some of the hours asked for have no count file."""
@@ -68,7 +71,7 @@ class Landing:
         oversized = [hour for hour, size in sizes.items() if size > limit]
         if not oversized:
             return ordinary
-        return ordinary.unionByName(self._text(oversized).repartition(cores))
+        return ordinary.unionByName(deal_out(self._text(oversized)))
 
     def read_all_files(self) -> DataFrame:
         """``file_path`` and ``line_text`` of every file under the root, hourly or not."""
@@ -93,7 +96,8 @@ class Landing:
 
     def _relative_path(self, uri: str) -> Column:
         location = F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
-        return F.substr(location, F.lit(len(self._folder.root) + 2))
+        root = re.sub(_SCHEME_AND_HOST, "", self._folder.root)
+        return F.substr(F.regexp_replace(location, _SCHEME_AND_HOST, ""), F.lit(len(root) + 2))
 
     def _file_sizes(self, hours: Iterable[datetime] | None) -> dict[datetime, int]:
         """One listing per month asked for, so that a short run does not list the whole history."""
@@ -116,6 +120,16 @@ class Landing:
         return label_hours(text.select("_metadata.file_name", "line_text"), "file_name", names)
 
 
+def deal_out(file_lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores by their position, which a task that rereads its file repeats.
+
+    A plain ``repartition`` would first sort the lines, in the one task that is to be relieved.
+    """
+    cores = file_lines.sparkSession.sparkContext.defaultParallelism
+    task = (F.monotonically_increasing_id() % cores).cast("int")
+    return file_lines.withColumn("task", task).repartitionById(cores, "task").drop("task")
+
+
 def label_hours(file_lines: DataFrame, column: str, files: Mapping[datetime, str]) -> DataFrame:
     """``hour_ts`` and ``line_text`` of the lines whose ``column`` names one of the hours' files."""
     one_per_hour = file_lines.sparkSession.createDataFrame(

@@ -16,11 +16,10 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hitparade import layout, schemas
 from hitparade.settings import InvalidSetting
-from hitparade.sources.landing import Landing, label_hours, parse_counts
+from hitparade.sources.landing import Landing, deal_out, label_hours, parse_counts
 
 TIMEOUT_SECONDS = 60
 LINES_PER_BATCH = 50_000
@@ -72,7 +71,7 @@ class WebLanding:
             for batch in batches:
                 yield batch.filter([is_served(name) for name in batch["file_path"].to_pylist()])
 
-        names = _dealt_out(self.spark, map(layout.source_name, among), self.connections)
+        names = _name_table(self.spark, map(layout.source_name, among), self.connections)
         served = names.mapInArrow(keep_served, names.schema).collect()
         return sorted(layout.source_hour(row.file_path) for row in served)
 
@@ -80,9 +79,7 @@ class WebLanding:
         """The counts of some hours as one table. A missing file fails the job that reads it."""
         names = {hour: layout.source_name(hour) for hour in hours}
         lines = download_lines(self.spark, self.base_url, names.values(), self.connections)
-        cores = self.spark.sparkContext.defaultParallelism
-        spread = label_hours(lines, "file_path", names).repartition(cores)
-        return parse_counts(spread, self.literal_quotes)
+        return parse_counts(deal_out(label_hours(lines, "file_path", names)), self.literal_quotes)
 
 
 def download_lines(
@@ -102,11 +99,12 @@ def download_lines(
         for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
             lines = lines_of(name)
             while chunk := list(islice(lines, LINES_PER_BATCH)):
-                yield pa.record_batch({"file_path": pa.repeat(name, len(chunk)), "line_text": chunk})
+                file_paths = pa.repeat(name, len(chunk))
+                yield pa.record_batch({"file_path": file_paths, "line_text": chunk})
 
-    return _dealt_out(spark, names, connections).mapInArrow(download, schemas.FILE_LINES)
+    return _name_table(spark, names, connections).mapInArrow(download, schemas.FILE_LINES)
 
 
-def _dealt_out(spark: SparkSession, names: Iterable[str], tasks: int) -> DataFrame:
+def _name_table(spark: SparkSession, names: Iterable[str], tasks: int) -> DataFrame:
     table = pa.table({"file_path": pa.array(list(names), pa.string())})
     return spark.createDataFrame(table).repartition(tasks)

@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from fnmatch import fnmatchcase
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,19 @@ class Folder:
         matches = self._files.globStatus(self._locate(pattern)) or []
         return {f.getPath().toString()[skip:]: f.getLen() for f in matches if f.isFile()}
 
+    def require_only(self, *patterns: str) -> None:
+        """Raise if the folder holds anything but such names and Spark's own bookkeeping files.
+
+        This keeps a mistyped output path from being overwritten.
+        """
+        expected = (*patterns, "_SUCCESS", "_temporary", ".*.crc")
+        for entry in self._files.globStatus(self._locate("*")) or []:
+            name = entry.getPath().getName()
+            if not any(fnmatchcase(name, pattern) for pattern in expected):
+                raise FileExistsError(f"{self.path(name)} is not from an earlier run of this job")
+        if self._files.isFile(self._hadoop_path(self.root)):
+            raise FileExistsError(f"{self.root} is a file")
+
     def write_text(self, name: str, text: str = "") -> None:
         stream = self._files.create(self._locate(name), True)
         try:

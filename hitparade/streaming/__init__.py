@@ -1,6 +1,7 @@
 """Structured Streaming jobs over files that keep arriving.
 
-Counts come up to days late and none may be dropped, so no watermark could ever release state. The
-jobs therefore keep their state in Parquet folders by day, and a batch reads and rewrites only the
-days it touches. Every batch can be run again after a stop without losing or doubling a row.
+Counts come up to days late and none may be dropped, so no watermark on ``hour_ts`` could ever
+release state. Jobs keyed by it therefore keep their state in Parquet folders by day, and a batch
+reads and rewrites only the days it touches. Every batch can be run again after a stop without
+losing or doubling a row.
 """

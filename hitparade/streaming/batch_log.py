@@ -10,7 +10,7 @@ from hitparade.sinks.tables import PartitionedTable
 
 
 class BatchLog:
-    """What each batch adds to each ``view_date``. A batch that is run again replaces its own rows."""
+    """What each batch adds to each ``view_date``. A repeated batch replaces its own rows."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str):
         schema = f"view_date DATE, {columns}, batch_id BIGINT"

@@ -1,17 +1,15 @@
 """Appending streamed counts to the lake once only."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hitparade import schemas
 from hitparade.functions.clock import view_date
 from hitparade.operators.calendar import delivered_hours, in_hours
 from hitparade.operators.joins import join_null_safe
+from hitparade.operators.pages import first_copies
+from hitparade.schemas import DELIVERED_COUNTS, RECORD
 from hitparade.sinks.tables import PartitionedTable
 from hitparade.streaming.job import StreamJob
 
-RECORD = ("hour_ts", *schemas.COUNT_FIELDS)
-
 
 class DropReplays(StreamJob):
     """Stores each record with its first ``arrived_at`` and drops every copy, however late.
@@ -22,14 +20,13 @@ class DropReplays(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        schema = f"{schemas.DELIVERED_COUNTS}, view_date DATE"
+        schema = f"{DELIVERED_COUNTS}, view_date DATE"
         self._records = PartitionedTable(spark, f"{root}/records", schema, ["view_date"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         hours = delivered_hours(batch)
         seen = in_hours(self._records.read((hour.date(),) for hour in hours), hours)
-        records = batch.groupBy(*RECORD).agg(F.min("arrived_at").alias("arrived_at"))
-        new = join_null_safe(records, seen.select(*RECORD), RECORD, "left_anti")
+        new = join_null_safe(first_copies(batch), seen.select(*RECORD), RECORD, "left_anti")
         self._records.append(new.withColumn("view_date", view_date()))
 
     def result(self) -> DataFrame:

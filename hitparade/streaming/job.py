@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a checkpoint, a source of deliveries and a way to replay an archive."""
+"""What the streaming jobs share: checkpoints, a source of deliveries and replaying an archive."""
 
 from __future__ import annotations
 
@@ -14,12 +14,16 @@ from hitparade.storage import Folder, scratch_folder
 
 
 class StreamJob(ABC):
-    """A job that handles a stream batch by batch, and keeps its checkpoint and tables under ``root``."""
+    """Handles a stream batch by batch, with its checkpoint and tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming transformation, if any, whose new and updated rows make up the batches."""
+        return stream
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one batch. Doing so again, wholly or after a stop, must change nothing."""
@@ -31,8 +35,14 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: at an interval such as ``"1 minute"``, or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
-        return writer.foreachBatch(self.process).trigger(**trigger).start()
+        return (
+            self.prepare(stream)
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.root}/checkpoint")
+            .foreachBatch(self.process)
+            .trigger(**trigger)
+            .start()
+        )
 
     def catch_up(self, stream: DataFrame) -> None:
         """Handle all that has arrived, then stop."""

@@ -1,4 +1,4 @@
-"""Watching the stream: traffic per domain and sudden spikes per page."""
+"""Watching the stream: traffic and lag per domain, and sudden spikes per page."""
 
 from datetime import timedelta
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hitparade import schemas
 from hitparade.analytics.trends import spikes
-from hitparade.functions.clock import view_date
+from hitparade.functions.clock import as_utc_instant, numbered_hour, view_date
 from hitparade.functions.deliveries import is_late
 from hitparade.operators.calendar import touched_days
 from hitparade.operators.pages import identified, sum_views, unblocked_totals, viewed
@@ -55,6 +55,45 @@ class DomainTraffic(StreamJob):
         return rows.groupBy(*self._KEY).agg(*(F.sum(name).alias(name) for name in self._FIGURES))
 
 
+class ArrivalLag(StreamJob):
+    """Keeps, per hour of arrival and domain, how many rows came and how far behind they were.
+
+    Unlike ``hour_ts``, ``arrived_at`` only moves forward. So a watermark on it bounds the state
+    without dropping a row, provided that deliveries are read less than a day out of order.
+    """
+
+    _COLUMNS = (
+        "arrival_hour TIMESTAMP_NTZ, domain_code STRING, "
+        "row_count BIGINT, late_rows BIGINT, max_lag_minutes BIGINT"
+    )
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._updates = BatchLog(spark, f"{root}/updates", self._COLUMNS)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return (
+            stream.withColumn("arrival", as_utc_instant("arrived_at"))
+            .withWatermark("arrival", "1 day")
+            .groupBy(F.window("arrival", "1 hour"), "domain_code")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_if(is_late()).alias("late_rows"),
+                F.expr("max((arrived_at - hour_ts) DIV INTERVAL 1 MINUTE) AS max_lag_minutes"),
+            )
+        )
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        hour = numbered_hour((F.unix_seconds("window.start") / 3600).cast("int"))
+        updates = batch.withColumns({"arrival_hour": hour, "view_date": view_date(hour)})
+        self._updates.record(updates, batch_id)
+
+    def result(self) -> DataFrame:
+        """The latest figures of each hour and domain, which are the largest, as none can fall."""
+        latest = (F.max(name).alias(name) for name in ("row_count", "late_rows", "max_lag_minutes"))
+        return self._updates.read().groupBy("arrival_hour", "domain_code").agg(*latest)
+
+
 class SpikeAlerts(StreamJob):
     """Keeps a table of the hours in which an unblocked page far exceeds its previous 24 hours.
 

@@ -108,14 +108,13 @@ class DayClose(StreamJob):
         stored = self._arrivals.read((day.replace(day=1),) for day in days)
         closings = self._closings(stored).where(F.col("view_date").isin(days))
 
-        one_per_day = closings.toArrow()
-        dated = batch.withColumn("view_date", view_date()).join(
-            F.broadcast(self.spark.createDataFrame(one_per_day, closings.schema)), "view_date", "left"
-        )
+        closed = closings.toArrow()
+        one_per_day = F.broadcast(self.spark.createDataFrame(closed, closings.schema))
+        dated = batch.withColumn("view_date", view_date()).join(one_per_day, "view_date", "left")
         in_time = dated.where("closed_at IS NULL OR arrived_at <= closed_at")
         self._sums.record(sum_views(in_time, "view_date"), batch_id)
         self._after_close.record(dated.where("arrived_at > closed_at"), batch_id)
-        self._publish(one_per_day["view_date"].to_pylist())
+        self._publish(closed["view_date"].to_pylist())
 
     def result(self) -> DataFrame:
         """The published reports, with the time at which each day closed."""

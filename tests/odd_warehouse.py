@@ -27,18 +27,18 @@ BLOCKED = [
     *(("aa", title) for title in ("Page_1", "Page_1", "Caf\u00e9", "a", "", "x" * 901, None)),
     *(("aa.m", "Page_2"), ("aa.m", "\U0001f33f"), ("", "C++"), (None, "Page_3"), ("cc", "Page_4")),
 ]
+NEXT_EDITION = ["aa Page_1", "aa Page_5 surplus", 'aa "in ner"', 'aa "Open', "aa", " a", "", "\t"]
 HOURS = Grain.HOUR.periods(datetime(2020, 2, 28, 5), datetime(2020, 3, 9, 20))
 MISSING_HOURS = {datetime(2020, 3, 1, 4), *Grain.DAY.hours_of(datetime(2020, 3, 3))}
 
 
 def tables():
     chance = random.Random(7)
-    next_edition = ["aa Page_1", "aa Page_5 surplus", 'aa "in ner"', 'aa "Open', "aa", " a", "", "\t"]
     return {
         "view_counts": _view_counts(chance),
         "dump_lines": _dump_lines(chance),
         "blocklist": BLOCKED,
-        "blocklist_lines": [(line,) for line in next_edition],
+        "blocklist_lines": [(line,) for line in NEXT_EDITION],
         "report_objects": _report_objects(chance),
         "run_requests": _run_requests(chance),
     }
@@ -75,7 +75,8 @@ def _dump_lines(chance):
         for _ in range(80):
             fields = [chance.choice(DOMAINS) or "", chance.choice(titles)]
             fields += [chance.choice(NUMBERS) for _ in range(3)]
-            rows.append((source_name(hour), " ".join(fields[: chance.choice([4] * 9 + [0, 1, 3, 5])])))
+            length = chance.choice([4] * 9 + [0, 1, 3, 5])
+            rows.append((source_name(hour), " ".join(fields[:length])))
     rows += [(source_name(datetime(2020, 3, 2, 6)), line) for line in ("", " \t ")]
     strays = [
         "2020/2020-01/sums.txt",
@@ -97,8 +98,9 @@ def _report_objects(chance):
         ("hourly/format=csv/year=2020/month=03/day=01/_SUCCESS", 0, HOURS[0]),
         ("hourly/format=parquet/year=2020/month=03/day=01/hour=07/_SUCCESS", 0, HOURS[0]),
     ]
+    with_files = [datetime(2020, 1, 21), datetime(2020, 1, 22)]
     for grain in Grain:
-        for period in grain.periods_spanning(HOURS) + [datetime(2020, 1, 21), datetime(2020, 1, 22)]:
+        for period in grain.periods_spanning(HOURS) + with_files:
             name = chance.choice(["_SUCCESS"] * 3 + ["._SUCCESS.crc", "part-0.csv.gz"])
             written = period + timedelta(hours=grain.hour_count + 1)
             rows.append((f"{grain.report_folder(period)}/{name}", None, written))

@@ -11,8 +11,9 @@ from tests.helpers import bag, read_csv, write_hour
 @pytest.fixture
 def run(spark, tmp_path):
     source, blocklist = tmp_path / "source", tmp_path / "blocked.txt"
+    tied = [f"aa {title} 1 0" for title in "ABCD"]
     for hour in (0, 1):
-        write_hour(source, hour, *(f"aa {title} 1 0" for title in "ABCD"), "aa Spam 9 0", "aa Short")
+        write_hour(source, hour, *tied, "aa Spam 9 0", "aa Short")
     blocklist.write_text("aa Spam\n")
 
     def run_command(command, *arguments):
@@ -57,7 +58,9 @@ def test_export_defaults_to_three_pages(run, tmp_path):
     assert [row[2] for row in read_csv(file)[1:]] == ["A", "B", "C"]
 
 
-@pytest.mark.parametrize("command, table, rows", [("load-lake", "counts", 12), ("validate", "verdict=quarantined", 2)])
+@pytest.mark.parametrize(
+    "command, table, rows", [("load-lake", "counts", 12), ("validate", "verdict=quarantined", 2)]
+)
 def test_commands_that_store_parquet(spark, run, tmp_path, command, table, rows):
     assert run(command) == 0
     assert spark.read.parquet(str(tmp_path / "out" / table)).count() == rows

@@ -106,7 +106,8 @@ def fold(title):
 
 
 PIECES = ["%", "%2", "%25", "%20", "%C3", "%a9", "%89", "%EF%BF%BD", "%ED%A0%80", "%F0%9F%8C"]
-PIECES += ["%BF", "%CC%81", "+", "%2B", " ", "_", "E", "41", "́", "�", "Ж", "\U0001f33f"]
+PIECES += ["%BF", "%CC%81", "+", "%2B", " ", "_", "E", "41", "Ж"]
+PIECES += ["\u0301", "\ufffd", "\U0001f33f"]
 
 
 @settings(max_examples=3, deadline=None, database=None, suppress_health_check=list(HealthCheck))

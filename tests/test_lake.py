@@ -90,8 +90,11 @@ def test_every_line_is_accepted_quarantined_or_blank(spark, tmp_path):
         "aa A 1 -1": "negative_number",
     }
     file = layout.source_name(at(0))
-    lines = [(file, line) for line in [*faults, 'aa "B c" +1 0', " \t"]] + [("sums.txt", "aa A 1 0")]
-    accepted, quarantined = quarantine_bad_lines(frame(spark, schemas.FILE_LINES, lines), str(tmp_path))
+    lines = [(file, line) for line in [*faults, 'aa "B c" +1 0', " \t"]]
+    lines.append(("sums.txt", "aa A 1 0"))
+    table = frame(spark, schemas.FILE_LINES, lines)
+    quarantine_bad_lines(table, str(tmp_path))
+    accepted, quarantined = quarantine_bad_lines(table, str(tmp_path))
     expected = [(file, *fault) for fault in faults.items()] + [(*lines[-1], "stray_file")]
     assert bag(accepted) == bag([(at(0), "aa", "B c", 1, 0)])
     assert bag(quarantined) == bag(expected)

@@ -40,7 +40,9 @@ def daily_wave(hour, peak=14):
 
 def test_the_forecast_beats_last_week_and_the_mean(sample):
     result = table(traffic.backtest_forecast(sample.view_counts), "domain_code", "hour_ts")
-    hourly = f"SELECT hour_ts, domain_code, sum(count_views) v FROM view_counts WHERE {USED} GROUP BY ALL"
+    hourly = f"""
+        SELECT hour_ts, domain_code, sum(count_views) v FROM view_counts WHERE {USED} GROUP BY ALL
+    """
     views = duck(sample.root).sql(hourly).df().pivot(index="hour_ts", columns="domain_code").v
     logs = np.log1p(views.fillna(0))
     predicted = np.log1p(result.predicted_views.unstack(0))
@@ -79,8 +81,8 @@ def test_missing_hours_are_recovered_from_a_product_of_day_and_hour(spark):
 
 def test_rhythm_clusters_are_tighter_than_quarters_of_the_day(sample):
     result = table(traffic.cluster_rhythms(sample.view_counts), "domain_code")
-    rows = duck(sample.root).sql(f"SELECT domain_code, hour(hour_ts) h FROM view_counts WHERE {USED}")
-    per_hour = rows.df().value_counts().unstack(fill_value=0).sort_index()
+    rows = f"SELECT domain_code, hour(hour_ts) FROM view_counts WHERE {USED}"
+    per_hour = duck(sample.root).sql(rows).df().value_counts().unstack(fill_value=0).sort_index()
     per_hour = per_hour[per_hour.sum(axis=1) >= 100]
     profiles = per_hour.div(per_hour.sum(axis=1), axis=0)
 

@@ -26,7 +26,8 @@ from tests.helpers import (
 )
 
 HEADER = ["domain_code", "count_views", "page_title", "domain_rank"]
-AWKWARD_TITLES = [None, "", " ", " a ", 'a"b', '"', "a,b", "a\\", '\\"', "a\nb", "a\r\nb", "#", "null"]
+AWKWARD_TITLES = [None, "", "null", " ", " a ", "#", "a,b"]
+AWKWARD_TITLES += ['a"b', '"', "a\\", '\\"', "a\nb", "a\r\nb"]
 
 
 @pytest.fixture
@@ -63,7 +64,8 @@ def whole_day(first_hour, *pages):
 
 
 def test_a_report_is_one_sorted_gzip_file_with_a_marker(publisher, source, out):
-    write_hour(source, 26, "bb B 1 0", " N 5 0", "aa Low 9 0", "aa None", "aa High 10 0", "aa Spam 99 0")
+    lines = ["bb B 1 0", " N 5 0", "aa Low 9 0", "aa None", "aa High 10 0", "aa Spam 99 0"]
+    write_hour(source, 26, *lines)
     assert publisher(k="3").report(source, "2020-03-08T02:45:10+09:00").written == [at(26)]
     assert report(out, 26) == ["aa,10,High,1", "aa,9,Low,2", "aa,,None,3", "bb,1,B,1", ",5,N,1"]
     assert json.loads((folder(out, 26) / "_SUCCESS").read_text()) == {"top_rank": 3}
@@ -108,7 +110,9 @@ def test_an_empty_range_writes_nothing(publisher, source, out):
     assert not out.exists()
 
 
-@pytest.mark.parametrize("setting", [{"k": "ten"}, {"force": "maybe"}, {"grain": "x"}, {"ties": ""}])
+@pytest.mark.parametrize(
+    "setting", [{"k": "ten"}, {"force": "maybe"}, {"grain": "week"}, {"ties": "random"}]
+)
 def test_unreadable_settings_are_rejected(publisher, setting):
     with pytest.raises(InvalidSetting):
         publisher(**setting)
@@ -235,6 +239,15 @@ def test_a_plain_export_replaces_the_one_before(spark, out):
     assert file.read_text().splitlines() == [",".join(HEADER), "a,2,A,1", "b,1,B,1"]
 
 
+def test_an_export_does_not_overwrite_other_files(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            export_single_file(frame(spark, schemas.REPORT, []), str(path))
+    assert notes.read_text() == "keep me"
+
+
 def test_sorted_files_in_name_order_give_the_lines_in_order(spark, out):
     rows = [("aa", 1, title) for title in [*map(str, range(2000)), *AWKWARD_TITLES]]
     totals = frame(spark, "domain_code STRING, count_views BIGINT, page_title STRING", rows)

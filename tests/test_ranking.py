@@ -109,10 +109,10 @@ def test_a_large_exact_cut_keeps_the_right_rows(spark):
 
 
 def test_a_domain_that_ties_throughout_is_spread_over_all_tasks(spark):
-    tied = spark.range(40_000).selectExpr("'aa' domain_code", "string(id) page_title", "1L count_views")
+    tied = frame(spark, TOTALS, [("aa", str(n), 1) for n in range(40_000)])
     plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with configured(spark, plain):
-        ranked = ranking.top_k_with_ties(frame(spark, TOTALS, tied.collect()), ["domain_code"], 25)
+        ranked = ranking.top_k_with_ties(tied, ["domain_code"], 25)
         tasks = ranked.withColumn("task", F.spark_partition_id()).groupBy("task", "domain_rank")
         sizes = tasks.count().collect()
     assert {row.domain_rank for row in sizes} == {1}

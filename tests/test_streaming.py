@@ -9,7 +9,7 @@ from hitparade import Grain, Landing, Publisher
 from hitparade.sources.reports import finished_periods
 from hitparade.streaming.ingest import DropReplays
 from hitparade.streaming.job import read_deliveries
-from hitparade.streaming.monitors import DomainTraffic, SpikeAlerts
+from hitparade.streaming.monitors import ArrivalLag, DomainTraffic, SpikeAlerts
 from hitparade.streaming.reports import DailyLeaderboard, DayClose, ReportsOnArrival
 from tests.helpers import Stop, at, bag, blocked, counts, snapshot, write_hour
 
@@ -79,7 +79,8 @@ def test_a_day_closes_once_and_later_rows_go_aside(spark, root, deliver):
 
     after_close = [(5, "aa", "A", 100, 31), (0, "aa", "B", 100, 50)]
     closed = bag([(DAY, at(30), "aa", 33, "A", 1)])
-    assert deliver(job, [(0, "aa", "Spam", 1, 30), (4, "aa", "A", 10, 30), after_close[0]]) == closed
+    at_close = [(0, "aa", "Spam", 1, 30), (4, "aa", "A", 10, 30)]
+    assert deliver(job, at_close + after_close[:1]) == closed
     published = snapshot(root / "daily")
     assert deliver(job, after_close[1:]) == closed
     assert snapshot(root / "daily") == published
@@ -94,6 +95,12 @@ def test_late_traffic_is_counted_apart_and_set_aside(spark, root, deliver):
     assert bag(job.late_rows()) == bag(counts(spark, late))
 
 
+def test_an_hour_of_arrival_adds_up_across_restarts(spark, root, deliver):
+    job = ArrivalLag(spark, str(root))
+    assert deliver(job, [(25, None, "A", 1, 26.25)]) == bag([(at(26), None, 1, 0, 75)])
+    assert deliver(job, [(0, None, "A", 1, 26.5)]) == bag([(at(26), None, 2, 1, 1590)])
+
+
 def test_late_rows_revise_and_withdraw_an_alert_of_the_next_day(spark, root, deliver):
     job = SpikeAlerts(spark, str(root), blocked(spark))
     assert deliver(job, [(26, "aa", "A", 100)]) == bag([(at(26), "aa", "A", 100, 0)])
