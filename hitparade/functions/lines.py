@@ -10,8 +10,6 @@ Being expressions, these rules serve files, streams, tables of lines and validat
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hitparade.settings import INTEGER_PATTERN
-
 # A space, then a field: the text after a quote that is closed at the field's end or never,
 # or else all text up to the next space.
 _FIELD = r' "?((?<=")[^"]*+(?=" |"\z|\z)|(?<= )[^ ]*)'
@@ -19,7 +17,8 @@ _FIELD = r' "?((?<=")[^"]*+(?=" |"\z|\z)|(?<= )[^ ]*)'
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or holds only spaces and tabs."""
-    return ~line.rlike("[^ \t]")
+    starts_blank = line < "!"
+    return starts_blank & ~line.rlike("[^ \t]")
 
 
 def split_fields(line: Column, literal_quotes: bool = False) -> Column:
@@ -32,8 +31,13 @@ def split_fields(line: Column, literal_quotes: bool = False) -> Column:
 
 
 def whole_number(text: Column) -> Column:
-    """An optional sign and digits that fit 64 bits; null for anything else."""
-    return F.when(text.rlike(rf"\A{INTEGER_PATTERN}\z"), text.try_cast("bigint"))
+    """An optional sign and digits that fit 64 bits; null for anything else.
+
+    The cast alone would also take such a number between white space or control characters. A look
+    at both ends rules that out at a fraction of the cost of a pattern.
+    """
+    is_unpadded = text.between("+", ":") & F.substring(text, -1, 1).between("0", "9")
+    return F.when(is_unpadded, text.try_cast("bigint"))
 
 
 def page_columns(fields: str) -> list[Column]:

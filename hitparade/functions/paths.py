@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hitparade.functions.clock import hour_of_day
 from hitparade.layout import MARKER, SOURCE_PATTERN, Grain
 
 
@@ -26,14 +27,15 @@ def source_name(hour: Column | str) -> Column:
 
 def source_hour(name: Column | str) -> Column:
     """The hour that a relative path stands for, or null if it is not an hourly file's."""
-    return stamped_hour(F.regexp_extract(name, rf"\A{SOURCE_PATTERN}\z", 3))
+    return _stamped_hour(F.regexp_extract(name, rf"\A{SOURCE_PATTERN}\z", 3))
 
 
-def stamped_hour(stamp: Column) -> Column:
-    """The hour written as ``YYYYMMDD-HH``, or null if there is no such hour."""
-    spans = ((1, 4), (5, 2), (7, 2), (10, 2))
-    parts = [F.substring(stamp, start, length).try_cast("int") for start, length in spans]
-    return F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
+def file_hour(name: str) -> Column:
+    """The ``hour_ts`` of a file known to be hourly. Unchecked, so cheap enough for every line."""
+    day = F.substring(name, -len("YYYYMMDD-HH0000.gz"), 8).cast("int")
+    clock_hour = F.substring(name, -len("HH0000.gz"), 2).cast("int")
+    date = F.make_date(F.floor(day / 10_000), F.floor(day / 100) % 100, day % 100)
+    return hour_of_day(date, clock_hour).alias("hour_ts")
 
 
 def report_folder(grain: Grain, period: Column | str = "period_start") -> Column:
@@ -48,4 +50,11 @@ def marked_period(grain: Grain, name: str = "object_path") -> Column:
     day = "year=(?!0000)([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})"
     hour, stamp = ("/hour=([0-9]{2})", "$1$2$3-$4") if grain is Grain.HOUR else ("", "$1$2$3-00")
     pattern = rf"\A{grain.root}/{day}{hour}/{MARKER}\z"
-    return F.when(F.col(name).rlike(pattern), stamped_hour(F.regexp_replace(name, pattern, stamp)))
+    return F.when(F.col(name).rlike(pattern), _stamped_hour(F.regexp_replace(name, pattern, stamp)))
+
+
+def _stamped_hour(stamp: Column) -> Column:
+    """The hour written as ``YYYYMMDD-HH``, or null if there is no such hour."""
+    spans = ((1, 4), (5, 2), (7, 2), (10, 2))
+    parts = [F.substring(stamp, start, length).try_cast("int") for start, length in spans]
+    return F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade import settings
-from hitparade.functions.clock import period_start
+from hitparade.functions.clock import moment, period_start
 from hitparade.layout import Grain, describe_hours
 from hitparade.operators.calendar import delivered_hours, in_hours, period_table
 from hitparade.plans.top_pages import TIE_RULES, top_pages
@@ -170,5 +170,10 @@ class Publisher:
 
     def _write(self, counts: DataFrame, periods: list[datetime]) -> None:
         blocklist = read_blocklist(self.spark, self.blocklist, self.literal_quotes)
-        ranking = top_pages(counts, blocklist, period_start(self.grain), k=self.k, ties=self.ties)
+        rank = partial(top_pages, counts, blocklist, k=self.k, ties=self.ties)
+        if len(periods) == 1:
+            # The timer's usual run: no row has to work out and carry its period.
+            ranking = rank().withColumn("period_start", moment(periods[0]))
+        else:
+            ranking = rank(period_start(self.grain))
         write_reports(ranking, self.out_root, self.grain, periods, self.compression)

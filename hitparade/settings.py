@@ -17,8 +17,6 @@ DEFAULT_TIME = "2020-01-21T11:00:00"
 TRUE_WORDS = ("y", "yes", "t", "true", "on", "1")
 FALSE_WORDS = ("n", "no", "f", "false", "off", "0")
 
-INTEGER_PATTERN = "[+-]?[0-9]+"
-
 # A date (group 1), then perhaps hour, minute and second (groups 2 to 4) and an ignored offset.
 _HOUR, _SIXTY = "[01][0-9]|2[0-3]", "[0-5][0-9]"
 TIME_PATTERN = (
@@ -54,7 +52,7 @@ def parse_flag(value: str | bool) -> bool:
 
 def parse_top_rank(value: str | int) -> int:
     """The highest rank to keep. Zero or less is allowed and gives empty reports."""
-    if not re.fullmatch(INTEGER_PATTERN, str(value)) or not -(2**63) <= int(value) < 2**63:
+    if not re.fullmatch("[+-]?[0-9]+", str(value)) or not -(2**63) <= int(value) < 2**63:
         raise InvalidSetting(f"not a 64-bit whole number: {value!r}")
     return int(value)
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import posixpath
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,10 +112,9 @@ class Landing:
         }
 
     def _text(self, hours: list[datetime]) -> DataFrame:
-        files = {hour: self._folder.path(layout.source_name(hour)) for hour in hours}
-        text = self.spark.read.schema(schemas.LINES).text(list(files.values()))
-        names = {hour: posixpath.basename(path) for hour, path in files.items()}
-        return label_hours(text.select("_metadata.file_name", "line_text"), "file_name", names)
+        files = [self._folder.path(layout.source_name(hour)) for hour in hours]
+        text = self.spark.read.schema(schemas.LINES).text(files)
+        return text.select(paths.file_hour("_metadata.file_name"), "line_text")
 
 
 def deal_out(file_lines: DataFrame) -> DataFrame:
@@ -130,15 +127,6 @@ def deal_out(file_lines: DataFrame) -> DataFrame:
     return file_lines.withColumn("task", task).repartitionById(cores, "task").drop("task")
 
 
-def label_hours(file_lines: DataFrame, column: str, files: Mapping[datetime, str]) -> DataFrame:
-    """``hour_ts`` and ``line_text`` of the lines whose ``column`` names one of the hours' files."""
-    one_per_hour = file_lines.sparkSession.createDataFrame(
-        pa.table({"hour_ts": list(files), column: list(files.values())}),
-        f"hour_ts TIMESTAMP_NTZ, {column} STRING",
-    )
-    return file_lines.join(F.broadcast(one_per_hour), column).select("hour_ts", "line_text")
-
-
 def hourly_files(file_lines: DataFrame) -> DataFrame:
     """``file_path`` and ``hour_ts`` of the hourly files in a table of lines, one row per hour."""
     files = file_lines.select("file_path").distinct()

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hitparade import layout, schemas
+from hitparade.functions.paths import file_hour
 from hitparade.settings import InvalidSetting
-from hitparade.sources.landing import Landing, deal_out, label_hours, parse_counts
+from hitparade.sources.landing import Landing, deal_out, parse_counts
 
 TIMEOUT_SECONDS = 60
 LINES_PER_BATCH = 50_000
@@ -77,9 +78,10 @@ class WebLanding:
 
     def read(self, hours: Iterable[datetime]) -> DataFrame:
         """The counts of some hours as one table. A missing file fails the job that reads it."""
-        names = {hour: layout.source_name(hour) for hour in hours}
-        lines = download_lines(self.spark, self.base_url, names.values(), self.connections)
-        return parse_counts(deal_out(label_hours(lines, "file_path", names)), self.literal_quotes)
+        names = map(layout.source_name, hours)
+        lines = download_lines(self.spark, self.base_url, names, self.connections)
+        spread = deal_out(lines.select(file_hour("file_path"), "line_text"))
+        return parse_counts(spread, self.literal_quotes)
 
 
 def download_lines(

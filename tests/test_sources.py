@@ -56,9 +56,10 @@ def test_lines_read_as_space_delimited_csv_does(spark, source):
 
 
 def test_a_number_has_only_a_sign_and_ascii_digits(spark, tmp_path):
-    write_hour(tmp_path, 0, "aa A ٣ 1\t", "aa B \t1 +", "aa C 1e3 1 ")
+    lines = ("aa A \u0663 1\t", "aa B \t1 +", "aa C 1e3 1\u2028", "aa D \x7f1 1\x7f")
+    write_hour(tmp_path, 0, *lines)
     numbers = Landing(spark, tmp_path).read().select("count_views", "total_response_size")
-    assert bag(numbers) == bag([(None, None)] * 3)
+    assert bag(numbers) == bag([(None, None)] * 4)
 
 
 def test_an_hour_a_day_or_any_set_of_files_is_one_table(spark, tmp_path):
