@@ -1 +1 @@
-"""Writers for reports, exports and Parquet tables. Repeating any write does no harm."""
+"""Writers for reports, exports and Parquet tables."""

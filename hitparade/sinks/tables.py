@@ -33,6 +33,7 @@ class PartitionedTable:
         return reader.parquet(*paths).select(self._empty.columns)
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows. After a stop they may be there twice, so their readers must not mind that."""
         self._writer(rows).parquet(self._folder.root, mode="append")
 
     def replace(self, rows: DataFrame, partitions: Iterable[tuple] = ()) -> None:

@@ -1,6 +1,9 @@
 """Appending streamed counts to the lake once only."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitparade.functions.clock import view_date
 from hitparade.operators.calendar import delivered_hours, in_hours
@@ -16,18 +19,23 @@ class DropReplays(StreamJob):
 
     The stored rows are the memory of what was seen. So the job needs no other state, and a batch
     that is run again, even from a lost checkpoint, appends only what is still missing.
+
+    Every write gets new folders. A plain append would also commit the finished tasks of a killed
+    write, which lie unseen in the table's ``_temporary`` folder, and so double their records.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        schema = f"{DELIVERED_COUNTS}, view_date DATE"
-        self._records = PartitionedTable(spark, f"{root}/records", schema, ["view_date"])
+        schema = f"{DELIVERED_COUNTS}, view_date DATE, write_id STRING"
+        levels = ["view_date", "write_id"]
+        self._records = PartitionedTable(spark, f"{root}/records", schema, levels)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         hours = delivered_hours(batch)
         seen = in_hours(self._records.read((hour.date(),) for hour in hours), hours)
         new = join_null_safe(first_copies(batch), seen.select(*RECORD), RECORD, "left_anti")
-        self._records.append(new.withColumn("view_date", view_date()))
+        folders = {"view_date": view_date(), "write_id": F.lit(uuid.uuid4().hex)}
+        self._records.replace(new.withColumns(folders))
 
     def result(self) -> DataFrame:
         return self._records.read().select(*RECORD, "arrived_at")

@@ -3,44 +3,75 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from hitparade.queries import audits, catalog, rankings
+from hitparade.queries import catalog
 from tests.helpers import configured
 
-WITHOUT_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SCAN_OF_THE_COUNTS = r"FileScan parquet \[[^]]*count_views.*view_counts\.parquet"
 
 
 @pytest.fixture
-def plan_of(capsys):
-    def executed_plan(result):
-        result.collect()
+def plans_of(spark, odd_dir, capsys, monkeypatch):
+    """The executed plans of a query's result and of every table that it stores on the way."""
+    stored = []
+
+    def recording_writer(rows):
+        stored.append(rows)
+        return DataFrameWriter(rows)
+
+    def executed_plan(rows):
+        rows.collect()
         capsys.readouterr()
-        result.explain()
+        rows.explain()
         return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
-    return executed_plan
+    def run(name):
+        with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            result = catalog()[name](spark, odd_dir)
+            return "\n".join(map(executed_plan, [*stored, result]))
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(recording_writer))
+    return run
 
 
 @pytest.mark.parametrize(
-    "name", ["top_pages", "top_k_dense", "rank_in_group", "global_top_titles", "trending_pages"]
+    "name",
+    [
+        "top_pages",
+        "top_k_dense",
+        "rank_in_group",
+        "global_top_titles",
+        "trending_pages",
+        "burst_trimmed_top_pages",
+        "rolling_24h_top_pages",
+        "daily_backfill",
+        "scheduled_runs",
+    ],
 )
-def test_a_ranking_scans_the_counts_once_and_stays_in_the_jvm(spark, odd_dir, plan_of, name):
-    plan = plan_of(catalog()[name](spark, odd_dir))
-    assert len(re.findall(r"FileScan parquet \[[^]]*count_views", plan)) == 1
+def test_a_ranking_scans_the_counts_once_and_stays_in_the_jvm(plans_of, name):
+    plan = plans_of(name)
+    assert len(re.findall(SCAN_OF_THE_COUNTS, plan)) == 1
     assert "total_response_size" not in plan
     assert not re.search("Python|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
-def test_a_large_blocklist_meets_totals_not_raw_rows(spark, odd_dir, plan_of):
-    with configured(spark, WITHOUT_BROADCAST):
-        plan = plan_of(rankings.top_k_exact(spark, odd_dir))
+def test_a_large_blocklist_meets_totals_not_raw_rows(spark, plans_of):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plans_of("top_k_exact")
     assert "Broadcast" not in plan
     assert plan.index("LeftAnti") < plan.index("partial_sum")
 
 
-def test_an_exact_cut_happens_before_the_shuffle(spark, odd_dir, plan_of):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(rankings.top_k_exact(spark, odd_dir)))
+def test_titles_are_folded_after_the_rows_are_summed(plans_of):
+    plan = plans_of("canonical_title_top_pages")
+    above_scan = plan[: re.search(SCAN_OF_THE_COUNTS, plan).start()]
+    assert above_scan.rindex("ArrowEvalPython") < above_scan.rindex("partial_sum")
+
+
+def test_an_exact_cut_happens_before_the_shuffle(plans_of):
+    assert re.search(r"WindowGroupLimit .* Partial", plans_of("top_k_exact"))
 
 
-def test_filters_reach_the_scan(spark, odd_dir, plan_of):
-    assert "GreaterThan(count_views,0)" in plan_of(audits.traffic_concentration(spark, odd_dir))
+def test_filters_reach_the_scan(plans_of):
+    assert "GreaterThan(count_views,0)" in plans_of("traffic_concentration")
