@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hitparade.functions.clock import calendar_periods, view_date
 from hitparade.operators.heavy_hitters import heavy_hitters
 from hitparade.operators.overlap import overlapping_pairs
-from hitparade.operators.pages import exclude_blocklisted, identified, viewed
+from hitparade.operators.pages import exclude_blocklisted, identified, unblocked, viewed
 from hitparade.operators.ranking import top_k_exact
 from hitparade.schemas import PAGE
 from hitparade.settings import DEFAULT_TOP_RANK
@@ -63,7 +63,7 @@ def view_quantiles(counts: DataFrame, blocklist: DataFrame) -> DataFrame:
     """
     values = counts.where("count_views IS NOT NULL").groupBy(*PAGE, "count_views").count()
     histogram = (
-        exclude_blocklisted(values, blocklist)
+        unblocked(values, blocklist)
         .groupBy("domain_code", "count_views")
         .agg(F.sum("count").alias("count"))
     )

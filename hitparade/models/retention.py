@@ -8,7 +8,8 @@ from hitparade.analytics.trends import days_of_listed_pages
 from hitparade.functions.clock import view_date
 from hitparade.models.logistic import learn_and_score
 from hitparade.operators.calendar import time_span
-from hitparade.operators.pages import exclude_blocklisted, identified, viewed
+from hitparade.operators.joins import join_lookup
+from hitparade.operators.pages import identified, unblocked, viewed
 from hitparade.schemas import PAGE
 from hitparade.settings import DEFAULT_TOP_RANK
 from hitparade.storage import materialize
@@ -68,7 +69,7 @@ def _listings(counts: DataFrame, blocklist: DataFrame, k: int, first_day: Column
     by_day = Window.partitionBy(*PAGE).orderBy("day_number")
     recent = by_day.rangeBetween(1 - HISTORY_DAYS, 0)
     history = (
-        days_of_listed_pages(exclude_blocklisted(days, blocklist), k)
+        days_of_listed_pages(unblocked(days, blocklist), k)
         .withColumn("day_number", F.date_diff("view_date", first_day))
         .withColumns(
             {
@@ -82,11 +83,11 @@ def _listings(counts: DataFrame, blocklist: DataFrame, k: int, first_day: Column
         )
     )
     group = ["view_date", "domain_code"]
-    listed = history.where("domain_rank IS NOT NULL")
+    listed = materialize(history.where("domain_rank IS NOT NULL"), "listed-pages")
     lists = listed.groupBy(*group).agg(
         F.min("count_views").alias("cut_views"), F.count("*").alias("listed_pages")
     )
     features = f"array({', '.join(_FEATURES)}) AS features"
-    return listed.join(lists, group).selectExpr(
+    return join_lookup(listed, lists, group).selectExpr(
         "view_date", *PAGE, "domain_rank", "stayed", features
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hitparade.functions import domains
 from hitparade.functions.clock import hour_number
+from hitparade.operators.joins import join_lookup
 from hitparade.operators.pages import identified, sum_views, viewed
 from hitparade.schemas import PAGE
 from hitparade.storage import materialize
@@ -31,7 +32,12 @@ def score_pages(counts: DataFrame) -> DataFrame:
     its domain's swing. ``burst_score`` is the share of its views in lone hours. ``platform_score``
     grows as the same title lacks the views that it should have on the other platform.
     """
-    pages = materialize(_page_profiles(counts), "page-profiles")
+    place = {
+        "language_code": domains.language_code(),
+        "site": domains.site(),
+        "is_mobile": domains.is_mobile(),
+    }
+    pages = materialize(_page_profiles(counts).withColumns(place), "page-profiles")
     strongest = ", ".join(
         f"struct({score} AS automation_score, '{reason}' AS reason)"
         for reason, score in SIGNALS.items()
@@ -89,30 +95,23 @@ def _with_rhythm_score(pages: DataFrame) -> DataFrame:
             / (1 / clumps + 2 * {SWING_VARIANCE})
     """
     score = F.expr(f"1 / (1 + exp({FLAT_LOG_ODDS} - {evidence}))")
-    return pages.join(norms, "domain_code").withColumn("rhythm_score", score)
+    return join_lookup(pages, norms, ["domain_code"]).withColumn("rhythm_score", score)
 
 
 def _with_platform_score(rows: DataFrame, pages: DataFrame) -> DataFrame:
     """Compare a title's views on the other platform with what the site's usual split predicts."""
-    place = {
-        "language_code": domains.language_code(),
-        "site": domains.site(),
-        "is_mobile": domains.is_mobile(),
-    }
     site = ["language_code", "site"]
-    placed = pages.withColumns(place)
-    splits = placed.groupBy(*site).agg(
+    splits = pages.groupBy(*site).agg(
         F.expr("sum(if(is_mobile, active_hours, 0)) AS mobile_hours"),
         F.expr("sum(if(is_mobile, 0, active_hours)) AS desktop_hours"),
     )
-    twins = placed.groupBy(*site, F.expr("NOT is_mobile AS is_mobile"), "page_title").agg(
+    twins = pages.groupBy(*site, F.expr("NOT is_mobile AS is_mobile"), "page_title").agg(
         F.sum("count_views").alias("twin_views")
     )
     usual = "if(is_mobile, desktop_hours / mobile_hours, mobile_hours / desktop_hours)"
     lack = f"({usual} * clumps + 1) / (zeroifnull(twin_views) / count_views * clumps + 1)"
     return (
-        rows.withColumns(place)
-        .join(splits, site)
+        join_lookup(rows, splits, site)
         .join(twins, [*site, "is_mobile", "page_title"], "left")
         .withColumn("platform_score", F.expr(f"1 / (1 + pow({ONE_SIDED_FACTOR} / ({lack}), 2))"))
     )

@@ -1,10 +1,15 @@
-"""Joins in which a null key is a value like any other."""
+"""Joins for null keys and for hot keys."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 64 << 20
+LOOKUP_SALTS = 16
+
+_BYTES_PER_FIELD = 32
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -14,3 +19,31 @@ def join_null_safe(
     condition = " AND ".join(f"`{key}` <=> `{twin}`" for key, twin in renamed.items())
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop(*renamed.values())
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+) -> DataFrame:
+    """An inner, left, semi or anti join to a much smaller table, when one key may hold most rows.
+
+    ``lookup`` is measured first, so it should be cheap to read, and have no nested columns. Up to
+    ``BROADCAST_BYTES`` it is broadcast. Beyond that it is copied once per salt, and each task's
+    rows take the salt of their task, which also parts rows that are exact copies of each other.
+    """
+    join = join_null_safe if null_safe else type(rows).join
+    if _bytes_in_memory(lookup) <= BROADCAST_BYTES:
+        return join(rows, F.broadcast(lookup), list(keys), how)
+    salted = rows.withColumn("task_salt", F.spark_partition_id() % LOOKUP_SALTS)
+    copies = lookup.withColumn("task_salt", F.expr(f"explode(sequence(0, {LOOKUP_SALTS - 1}))"))
+    # Spark's estimate goes by compressed size and ignores the copies, so it must not choose.
+    return join(salted, copies.hint("merge"), [*keys, "task_salt"], how).drop("task_salt")
+
+
+def _bytes_in_memory(table: DataFrame) -> int:
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(table.columns)))
+    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]

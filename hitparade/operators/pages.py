@@ -5,16 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitparade.operators.joins import join_lookup
 from hitparade.schemas import PAGE, RECORD
 
 
 def exclude_blocklisted(rows: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Drop the rows whose domain and title both equal those of an entry; keep all else as it is.
 
-    A null matches nothing and repeated entries change nothing. A blocklist grows with the data,
-    so there is no broadcast hint: Spark broadcasts it while it is small and shuffles it beyond.
+    A null matches nothing and repeated entries change nothing.
     """
-    return rows.join(blocklist.select(*PAGE), list(PAGE), "left_anti").select(rows.columns)
+    return join_lookup(rows, blocklist.select(*PAGE), PAGE, "left_anti").select(rows.columns)
+
+
+def unblocked(totals: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """``exclude_blocklisted`` for rows that are grouped by page, among which no page is hot.
+
+    Excluding after the grouping gives the same rows as before it. Spark moves a blocklist that it
+    finds small enough to broadcast below the grouping by itself, and a larger one meets each page
+    once per group instead of all its raw rows.
+    """
+    return totals.join(blocklist.select(*PAGE), list(PAGE), "left_anti").select(totals.columns)
 
 
 def mark_blocked(pages: DataFrame, blocklist: DataFrame) -> DataFrame:
@@ -32,13 +42,8 @@ def sum_views(counts: DataFrame, *by: Column | str) -> DataFrame:
 
 
 def unblocked_totals(counts: DataFrame, blocklist: DataFrame, *by: Column | str) -> DataFrame:
-    """``sum_views`` of the pages that are not blocked.
-
-    Excluding after the sum gives the same rows as before it. Spark moves a blocklist that it can
-    broadcast below the sum by itself, and a larger one meets each page once per group instead of
-    every raw row of a hot page.
-    """
-    return exclude_blocklisted(sum_views(counts, *by), blocklist)
+    """``sum_views`` of the pages that are not blocked."""
+    return unblocked(sum_views(counts, *by), blocklist)
 
 
 def first_copies(counts: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from hitparade.functions import clock
 from hitparade.layout import Grain
 from hitparade.operators.calendar import delivered_hours, in_hours, period_table, under_both_grains
 from hitparade.operators.changes import differences, side_by_side
-from hitparade.operators.pages import exclude_blocklisted
+from hitparade.operators.joins import join_lookup
+from hitparade.operators.pages import unblocked
 from hitparade.operators.ranking import top_k_with_ties
 from hitparade.plans.top_pages import top_pages
 from hitparade.schemas import PAGE
@@ -29,14 +30,14 @@ def stale_reports(
     Each has the number of those rows and of the pages that a forced run would add to its report,
     drop from it, or give another total or rank.
     """
-    rows = counts.join(_hours_of_overtaken_reports(counts, listing), "hour_ts")
+    rows = join_lookup(counts, _hours_of_overtaken_reports(counts, listing), ["hour_ts"])
     pages = rows.groupBy(*PERIOD, *PAGE).agg(
         F.expr("sum(count_views) AS views_now"),
         F.expr("sum(count_views) FILTER (WHERE arrived_at <= finished_at) AS views_then"),
         F.expr("bool_or(arrived_at <= finished_at) AS was_known"),
         F.expr("count_if(arrived_at > finished_at) AS late_rows"),
     )
-    pages = materialize(exclude_blocklisted(pages, blocklist), "pages-then-and-now")
+    pages = materialize(unblocked(pages, blocklist), "pages-then-and-now")
     versions = pages.selectExpr(
         *PERIOD,
         *PAGE,
@@ -85,7 +86,7 @@ def refresh_reports(
     changes = materialize(differences(stored, fresh, "period_start"), "report-changes")
 
     outdated = [row.period_start for row in changes.select("period_start").distinct().collect()]
-    renewed = fresh.join(period_table(spark, outdated), "period_start", "left_semi")
+    renewed = fresh.join(F.broadcast(period_table(spark, outdated)), "period_start", "left_semi")
     write_reports(renewed, out_root, grain, outdated)
     unmarked = complete & provisional.union(outdated)
     mark_finished(spark, out_root, grain, dict.fromkeys(unmarked, k))

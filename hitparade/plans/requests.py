@@ -12,6 +12,7 @@ from hitparade.functions import clock, settings
 from hitparade.functions.aggregates import sum_or_zero
 from hitparade.layout import Grain
 from hitparade.operators.calendar import period_table, under_both_grains
+from hitparade.operators.joins import join_lookup
 from hitparade.operators.pages import unblocked_totals
 from hitparade.operators.ranking import top_k_with_ties
 from hitparade.sinks.reports import mark_finished, write_reports
@@ -126,7 +127,7 @@ def _rank_snapshots(written: DataFrame, counts: DataFrame, blocklist: DataFrame)
     snapshot_hours = written.where("request_id = snapshot_id AND deepest_rank > 0").select(
         "snapshot_id", "deepest_rank", "as_of", F.explode(clock.period_hours()).alias("hour_ts")
     )
-    rows = counts.join(snapshot_hours, "hour_ts").where("arrived_at <= as_of")
+    rows = join_lookup(counts, snapshot_hours, ["hour_ts"]).where("arrived_at <= as_of")
     totals = unblocked_totals(rows, blocklist, "snapshot_id", "deepest_rank")
     group = ["snapshot_id", "deepest_rank", "domain_code"]
     return top_k_with_ties(totals, group, F.col("deepest_rank")).drop("deepest_rank")
@@ -157,8 +158,8 @@ def _store_last_reports(written: DataFrame, ranked: DataFrame, out_root: str) ->
         F.max_by("top_rank", "request_id").alias("top_rank"),
     )
     for grain in Grain:
-        last = last_requests.where(F.col("grain") == grain.value)
-        top_ranks = dict(last.select("period_start", "top_rank").collect())
-        ranking = ranked.join(last, "snapshot_id").where("domain_rank <= top_rank")
-        write_reports(ranking, out_root, grain, top_ranks)
+        one_per_period = last_requests.where(F.col("grain") == grain.value)
+        top_ranks = dict(one_per_period.select("period_start", "top_rank").collect())
+        ranking = ranked.join(F.broadcast(one_per_period), "snapshot_id")
+        write_reports(ranking.where("domain_rank <= top_rank"), out_root, grain, top_ranks)
         mark_finished(written.sparkSession, out_root, grain, top_ranks)

@@ -51,7 +51,7 @@ class PartitionedTable:
                 nothing.write.parquet(self._folder.path(name), mode="overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives a small folder one file and spreads a large one over many tasks."""
+        """Rebalancing gathers a folder's rows in one task, and splits a task that gets too many."""
         balanced = rows.select(self._empty.columns).hint("rebalance", *self._levels)
         return balanced.write.partitionBy(*self._levels)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from hitparade.functions import lines, paths
 from hitparade.layout import Grain
 from hitparade.storage import Folder
 
-SPREAD_ABOVE_BYTES = 8 << 20
+SPREAD_ABOVE_BYTES = 2 << 20
 
 _SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
 
@@ -48,28 +48,11 @@ class Landing:
         return self.read(grain.hours_of(grain.start_of(moment)))
 
     def read(self, hours: Iterable[datetime] | None = None) -> DataFrame:
-        """The counts of some or all hours as one table, repeats and malformed lines included."""
-        return parse_counts(self.read_lines(hours), self.literal_quotes)
+        """The counts of some or all hours as one table, repeats and malformed lines included.
 
-    def read_lines(
-        self, hours: Iterable[datetime] | None = None, spread_above: int = SPREAD_ABOVE_BYTES
-    ) -> DataFrame:
-        """``hour_ts`` and ``line_text`` of some or all hours. Raises if a file is missing.
-
-        Gzip cannot be split, so one task unpacks each file. If a file is large and more than a fair
-        share of the work, that task only deals its lines out, and all cores parse and sum them.
+        Raises ``MissingInput`` if an hour has no file.
         """
-        wanted = None if hours is None else set(hours)
-        sizes = self._file_sizes(wanted)
-        if wanted is not None and wanted != sizes.keys():
-            raise MissingInput(wanted - sizes.keys())
-        cores = self.spark.sparkContext.defaultParallelism
-        limit = max(spread_above, sum(sizes.values()) / cores)
-        ordinary = self._text([hour for hour, size in sizes.items() if size <= limit])
-        oversized = [hour for hour, size in sizes.items() if size > limit]
-        if not oversized:
-            return ordinary
-        return ordinary.unionByName(deal_out(self._text(oversized)))
+        return self._counts(hours, self._text)
 
     def read_all_files(self) -> DataFrame:
         """``file_path`` and ``line_text`` of every file under the root, hourly or not."""
@@ -92,6 +75,34 @@ class Landing:
         files = batch.select("file_uri").distinct().withColumn("hour_ts", hour).collect()
         return {file.hour_ts: file.file_uri for file in files if file.hour_ts}
 
+    def read_batch(self, batch: DataFrame, files: dict[datetime, str]) -> DataFrame:
+        """The counts of some of the files that ``hours_in`` found in a batch."""
+
+        def lines_of(hours: list[datetime]) -> DataFrame:
+            wanted = batch.where(F.col("file_uri").isin([files[hour] for hour in hours]))
+            return wanted.select(paths.file_hour("file_uri"), "line_text")
+
+        return self._counts(files, lines_of)
+
+    def _counts(
+        self, hours: Iterable[datetime] | None, lines_of: Callable[[list[datetime]], DataFrame]
+    ) -> DataFrame:
+        """Parse the hours' lines.
+
+        Gzip cannot be split, so one task unpacks each file. If a file is large and more than a fair
+        share of the work, that task only deals its lines out, and all cores parse and sum them.
+        """
+        wanted = None if hours is None else set(hours)
+        sizes = self._file_sizes(wanted)
+        if wanted is not None and wanted != sizes.keys():
+            raise MissingInput(wanted - sizes.keys())
+        fair_share = sum(sizes.values()) / self.spark.sparkContext.defaultParallelism
+        limit = max(SPREAD_ABOVE_BYTES, fair_share)
+        text = lines_of([hour for hour, size in sizes.items() if size <= limit])
+        if oversized := [hour for hour, size in sizes.items() if size > limit]:
+            text = text.unionByName(deal_out(lines_of(oversized)))
+        return parse_counts(text, self.literal_quotes)
+
     def _relative_path(self, uri: str) -> Column:
         location = F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
         root = re.sub(_SCHEME_AND_HOST, "", self._folder.root)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from hitparade import schemas
 from hitparade.functions.clock import period_start, view_date
-from hitparade.functions.paths import file_hour
 from hitparade.layout import Grain
 from hitparade.operators.calendar import touched_days
 from hitparade.operators.pages import sum_views
@@ -18,7 +17,7 @@ from hitparade.plans.top_pages import top_pages
 from hitparade.settings import DEFAULT_TOP_RANK
 from hitparade.sinks.reports import mark_finished, write_reports
 from hitparade.sinks.tables import PartitionedTable
-from hitparade.sources.landing import Landing, parse_counts
+from hitparade.sources.landing import Landing
 from hitparade.sources.reports import finished_periods, read_reports
 from hitparade.streaming.batch_log import BatchLog
 from hitparade.streaming.job import StreamJob
@@ -43,9 +42,7 @@ class ReportsOnArrival(StreamJob):
         files = self._landing.hours_in(batch)
 
         def read_hours(hours: list[datetime]) -> DataFrame:
-            pending = batch.where(F.col("file_uri").isin([files[hour] for hour in hours]))
-            lines = pending.select(file_hour("file_uri"), "line_text")
-            return parse_counts(lines, self._landing.literal_quotes)
+            return self._landing.read_batch(batch, {hour: files[hour] for hour in hours})
 
         self._publisher.publish(files, lambda wanted: files, read_hours)
 

@@ -8,7 +8,7 @@ import pytest
 from hitparade import Landing, layout, schemas, storage
 from hitparade.plans.lake import CountLake, DailyTotals, store_rollups
 from hitparade.plans.quarantine import quarantine_bad_lines
-from tests.helpers import Stop, at, bag, blocked, counts, frame, snapshot, write_hour
+from tests.helpers import Stop, at, bag, blocked, configured, counts, frame, snapshot, write_hour
 
 
 def test_files_replace_add_or_empty_whole_hours(spark, tmp_path):
@@ -33,6 +33,15 @@ def test_files_replace_add_or_empty_whole_hours(spark, tmp_path):
     assert other_day and snapshot(root / "counts/view_date=2020-03-08") == other_day
 
 
+@pytest.mark.parametrize("task_size, is_split", [("64m", False), ("50k", True)])
+def test_an_hour_is_split_when_too_large_for_a_task(spark, tmp_path, task_size, is_split):
+    rows = counts(spark, [(0, "aa", str(n), 1) for n in range(40_000)])
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_size}):
+        CountLake(spark, str(tmp_path)).store_archive(rows)
+    files = list(tmp_path.glob("counts/view_date=2020-03-07/hour=0/part-*"))
+    assert len(files) > 1 if is_split else len(files) == 1
+
+
 FIRST_BATCH = [(0, "aa", "A", 1), (0, None, None, None), (24, "aa", "A", 1)]
 LATE_BATCH = [(1, "aa", "A", 2, 90), (1, None, None, 4, 90), (1, "aa", "B", None, 90)]
 BOTH_BATCHES = [

@@ -5,8 +5,10 @@ from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from hitparade.operators import joins
 from hitparade.operators.clustering import refine_clusters
 from hitparade.operators.components import connected_components
 from hitparade.operators.edits import one_edit_pairs
@@ -18,6 +20,30 @@ from tests.helpers import bag, configured, frame
 TEXTS = "part STRING, text STRING"
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_lookup_gives_the_same_rows_broadcast_or_salted(spark, monkeypatch, how, null_safe):
+    rows = frame(spark, TEXTS, [("x", "a"), ("x", "a"), ("y", "b"), (None, "c")] * 5)
+    lookup = frame(spark, "part STRING, value INT", [("x", 1), ("x", 2), (None, 3), ("z", 4)])
+    plain = joins.join_null_safe if null_safe else type(rows).join
+    expected = bag(plain(rows, lookup, ["part"], how))
+    assert bag(joins.join_lookup(rows, lookup, ["part"], how, null_safe)) == expected
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    assert bag(joins.join_lookup(rows, lookup, ["part"], how, null_safe)) == expected
+
+
+def test_copies_of_one_row_are_parted_when_the_lookup_is_too_large(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    copies = spark.range(0, 16_000, 1, 16).selectExpr("id DIV 16000 AS key")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.join_lookup(copies, spark.range(3).toDF("key"), ["key"])
+        sizes = bag(joined.select(F.spark_partition_id())).values()
+        joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sum(sizes) == 16_000
+    assert max(sizes) <= 5000
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

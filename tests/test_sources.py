@@ -86,14 +86,16 @@ def test_only_hourly_files_are_input(spark, tmp_path):
     assert names == {layout.source_name(at(0)), *(f"2020/2020-03/{name}" for name in strays)}
 
 
-def test_an_oversized_file_is_dealt_out_whole(spark, tmp_path):
+def test_an_oversized_file_is_dealt_out_whole(spark, tmp_path, monkeypatch):
     write_hour(tmp_path, 0, *(f"aa Page_{n} 1 0" for n in range(5000)))
     write_hour(tmp_path, 1, "aa Small 1 0")
     landing = Landing(spark, tmp_path)
-    spread = landing.read_lines(spread_above=0)
+    plain = landing.read()
+    monkeypatch.setattr("hitparade.sources.landing.SPREAD_ABOVE_BYTES", 0)
+    spread = landing.read()
     tasks = spread.selectExpr("spark_partition_id()").distinct().count()
     assert tasks >= spark.sparkContext.defaultParallelism
-    assert bag(spread) == bag(landing.read_lines())
+    assert bag(spread) == bag(plain)
 
 
 def test_blocklist_file(spark, tmp_path):
