@@ -11,7 +11,6 @@ from hitparade.operators.pages import identified, sum_views, unblocked_totals, v
 from hitparade.operators.ranking import top_k_with_ties
 from hitparade.schemas import PAGE
 from hitparade.settings import DEFAULT_TOP_RANK
-from hitparade.storage import materialize
 
 
 def across_platforms(
@@ -124,4 +123,4 @@ def without_bursts(
             "all_views - trimmed_views AS burst_views",
         )
     )
-    return top_k_with_ties(materialize(pages, "trimmed-pages"), ["domain_code"], k, "trimmed_views")
+    return top_k_with_ties(pages, ["domain_code"], k, "trimmed_views")

@@ -72,7 +72,6 @@ def trending_pages(counts: DataFrame, blocklist: DataFrame, k: int = DEFAULT_TOP
         .withColumn("gain", F.expr(f"CAST(count_views AS DECIMAL(19)) * {WEEK} - prior_views"))
         .where((F.col("gain") > 0) & (F.col("view_date") >= F.date_add(F.to_date(first), WEEK)))
     )
-    risers = materialize(risers, "rising-pages")
     group = ["view_date", "domain_code"]
     return top_k_with_ties(risers, group, k, "gain", "trend_rank").drop("gain")
 

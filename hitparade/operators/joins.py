@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 << 20
@@ -11,14 +11,27 @@ LOOKUP_SALTS = 16
 _BYTES_PER_FIELD = 32
 
 
+def key_hash(*keys: Column | str) -> Column:
+    """What ``join_null_safe`` shuffles by. A side that is partitioned by it is not moved again."""
+    return F.xxhash64(*keys)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti equi-join where null equals null. Keys come from ``left``."""
-    renamed = {key: f"right_{key}" for key in keys}
-    condition = " AND ".join(f"`{key}` <=> `{twin}`" for key, twin in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())
+    """An inner, left, semi or anti equi-join where null equals null. Keys come from ``left``.
+
+    Spark would sort both sides by two expressions per null-safe key. Here they are sorted by one
+    hash, which is far cheaper, and the keys are compared only between rows that share it.
+    """
+    if left.select(*keys).dtypes != right.select(*keys).dtypes:
+        raise TypeError(f"the keys {list(keys)} need the same types on both sides")
+    twins = {key: f"right_{key}" for key in keys}
+    same_hash = key_hash(*twins) == key_hash(*twins.values())
+    # Joined by AND, these comparisons would become sort keys again.
+    same_keys = F.least(F.lit(True), *(F.equal_null(*pair) for pair in twins.items()))
+    joined = left.join(right.withColumnsRenamed(twins), same_hash & same_keys, how)
+    return joined.drop(*twins.values())
 
 
 def join_lookup(

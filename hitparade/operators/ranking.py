@@ -4,8 +4,6 @@ A window over a group's rows sorts the whole group in one task, and an early cut
 when most of it ties. So the window here runs over the group's *levels*, its distinct values with
 a row count each, and the ranks are joined back. Levels combine before the shuffle and stay few:
 whole numbers that add up to ``n`` take at most ``sqrt(2n)`` distinct positive values.
-
-The input is read twice from its last shuffle. Store it first if the work after that is expensive.
 """
 
 from __future__ import annotations
@@ -15,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hitparade.operators.joins import join_null_safe
+from hitparade.operators.joins import join_null_safe, key_hash
 
-# One bit of a BIGINT for each salt.
-_SALTS = 64
+# A level notes the salts of its rows as the bits of a few 64-bit words.
+_SALT_WORDS = 4
+_SALTS = 64 * _SALT_WORDS
 _EARLY_CUT_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
@@ -108,25 +107,27 @@ def _ranked_by_level(
     """Join each row to its level's rank.
 
     One level can hold most of a group, so the join is salted. A level is copied only for the
-    salts that its rows have, which keeps the copies below the number of rows returned.
+    salts that its rows have, so there are no more copies than rows returned.
+
+    The rows are shuffled for the join first, and the levels are counted from that same shuffle.
+    Spark reuses it, and computes ``rows`` only once, because the salt needs all its columns.
     """
-    salted = rows.withColumn("salt", _salt(rows))
-    salts = F.expr("bit_or(shiftleft(1L, salt)) AS salts")
-    levels = value_levels(salted, group, salts, value=value)
+    salt = _salt(rows)
+    salted = rows.repartition(key_hash(*group, value, salt)).withColumn("salt", salt)
+    words = (f"bit_or(if(salt DIV 64 = {n}, 1L << salt % 64, 0))" for n in range(_SALT_WORDS))
+    levels = value_levels(salted, group, F.expr(f"array({', '.join(words)}) AS salts"), value=value)
     if k is not None:
         levels = levels.where(F.col(rule) <= k)
     ranks = (
-        levels.withColumn("salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-        .where("getbit(salts, salt) = 1")
+        levels.selectExpr("*", "posexplode(salts) AS (word, bits)")
+        .where("bits != 0")
+        .withColumn("salt", F.expr("explode(sequence(word * 64, word * 64 + 63))"))
+        .where("getbit(bits, salt % 64) = 1")
         .select(*group, value, "salt", F.col(rule).cast("int").alias(name))
     )
     return join_null_safe(salted, ranks, [*group, value, "salt"]).drop("salt")
 
 
 def _salt(rows: DataFrame) -> Column:
-    """A salt that a retried task computes again alike.
-
-    As it reads every column, both sides of the rank join need the same input, and Spark computes
-    the shuffle behind it only once.
-    """
+    """A salt from the whole row, so that a retried task sends every row the same way."""
     return F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)).cast("int")

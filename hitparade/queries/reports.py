@@ -20,6 +20,7 @@ from hitparade.sources.reports import published_periods
 from hitparade.sources.warehouse import Warehouse
 from hitparade.storage import scratch_folder
 
+# The start and the excluded end of the hours that forced_reprocess redoes.
 FORCED_RANGE = ("2020-01-22T08:00", "2020-01-22T10:00")
 
 

@@ -10,6 +10,7 @@ from datetime import date, datetime
 
 from hitparade.layout import Grain
 
+# What a run request means when it leaves the top rank or the time unset.
 DEFAULT_TOP_RANK = 25
 DEFAULT_TIME = "2020-01-21T11:00:00"
 

@@ -19,7 +19,7 @@ class PartitionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, levels: Sequence[str]):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._empty = spark.read.schema(schema).parquet()
+        self._empty = spark.createDataFrame([], schema).limit(0)
         self._levels = levels
 
     def read(self, partitions: Iterable[tuple] = ((),)) -> DataFrame:

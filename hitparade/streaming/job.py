@@ -55,7 +55,7 @@ def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
     return reader.parquet(f"{inbox}/*")
 
 
-def replay(job: StreamJob, counts: DataFrame, batches: int = 3) -> DataFrame:
+def replay(job: StreamJob, counts: DataFrame, batches: int = 2) -> DataFrame:
     """Stream an archive through a new job in the order it arrived, and return the job's result.
 
     The job is stopped after each batch and restarted from its checkpoint for the next.

@@ -86,7 +86,8 @@ class ArrivalLag(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         hour = numbered_hour((F.unix_seconds("window.start") / 3600).cast("int"))
         updates = batch.withColumns({"arrival_hour": hour, "view_date": view_date(hour)})
-        self._updates.record(updates, batch_id)
+        # A stateful query has no adaptive execution to gather a day's few rows into one file.
+        self._updates.record(updates.repartition("view_date"), batch_id)
 
     def result(self) -> DataFrame:
         """The latest figures of each hour and domain, which are the largest, as none can fall."""

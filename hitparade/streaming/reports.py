@@ -29,6 +29,8 @@ class ReportsOnArrival(StreamJob):
     """Publishes an hour's report when its file appears. The stream is ``landing.stream``.
 
     A file is never split between batches, so an hour needs no state beyond its success marker.
+    A file without a single line, not even a blank one, leaves no trace in the stream. Its empty
+    report comes with the next backfill.
     """
 
     def __init__(self, publisher: Publisher, landing: Landing):

@@ -20,6 +20,17 @@ from tests.helpers import bag, configured, frame
 TEXTS = "part STRING, text STRING"
 
 
+def test_null_keys_match_only_in_the_same_column(spark):
+    same_hash = [("a", None), (None, "a")]
+    left = frame(spark, TEXTS, [*same_hash, (None, None), ("", None)])
+    right = frame(spark, TEXTS, [same_hash[0], (None, None)])
+    assert bag(joins.join_null_safe(left, right, ["part", "text"])) == bag(right)
+    unmatched = joins.join_null_safe(left, right, ["part", "text"], "left_anti")
+    assert bag(unmatched) == bag([same_hash[1], ("", None)])
+    with pytest.raises(TypeError):
+        joins.join_null_safe(left, frame(spark, "part INT", []), ["part"])
+
+
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_lookup_gives_the_same_rows_broadcast_or_salted(spark, monkeypatch, how, null_safe):

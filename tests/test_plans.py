@@ -56,6 +56,14 @@ def test_a_ranking_scans_the_counts_once_and_stays_in_the_jvm(plans_of, name):
     assert not re.search("Python|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+def test_both_sides_of_the_rank_join_share_one_shuffle_of_the_totals(spark, plans_of):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plans_of("rank_in_group")
+    assert plan.count("functions=[sum(count_views") == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\(xxhash64", plan)) == 2
+    assert len(re.findall(r"ReusedExchange .* Exchange hashpartitioning\(xxhash64", plan)) == 1
+
+
 def test_a_large_blocklist_meets_totals_not_raw_rows(spark, plans_of):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plans_of("top_k_exact")

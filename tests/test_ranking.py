@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
@@ -84,7 +85,8 @@ def test_partitioning_and_join_strategy_change_nothing(spark, blocklist):
 
 
 def test_a_total_beyond_64_bits_is_an_error(spark):
-    with pytest.raises(ArithmeticException):
+    # Spark wraps the error if both readers of the shared shuffle report it at the same moment.
+    with pytest.raises((ArithmeticException, Py4JJavaError), match="ARITHMETIC_OVERFLOW"):
         top_pages(counts(spark, [(0, "aa", "Big", 2**62)] * 2), blocked(spark)).collect()
 
 
