@@ -55,7 +55,8 @@ def families(
     """
     lists = top_pages(identified(viewed(counts)), blocklist, k=k, ties="break")
     members = materialize(_merge_equal_lists(materialize(lists, "top-lists")), "domain-lists")
-    sets = members.where("domain_code = set_id").withColumn("min_shared", F.lit(min_shared))
+    demands = dict.fromkeys(["min_shared", "min_shared_as_smaller"], F.lit(min_shared))
+    sets = members.where("domain_code = set_id").withColumns(demands)
     links = materialize(overlapping_pairs(sets).select("id_a", "id_b"), "domain-links")
 
     neighbours = (

@@ -1,6 +1,6 @@
 """Answers from small per-domain summaries instead of from every page."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitparade.functions.clock import calendar_periods, view_date
@@ -95,11 +95,20 @@ def estimate_domain_overlap(
         top_k_exact(hashes.distinct(), ["domain_code"], sketch_size, "hash", tie_break=())
         .groupBy(F.col("domain_code").alias("set_id"))
         .agg(F.collect_list("hash").alias("items"))
-        .withColumn("min_shared", F.greatest(F.floor(F.size("items") * min_overlap), F.lit(1)))
     )
-    sample = F.slice(F.sort_array(F.array_union("items_a", "items_b"), asc=False), 1, sketch_size)
+
+    def items_needed(smallest_sample: Column) -> Column:
+        return F.greatest(F.ceil(smallest_sample * min_overlap - 1e-9), F.lit(1))
+
+    # With a partner at least as large, the union at the threshold is nearly twice the set.
+    union_as_smaller = F.size("items") * 2 / (1 + min_overlap)
+    demands = {
+        "min_shared": items_needed(F.size("items")),
+        "min_shared_as_smaller": items_needed(F.least(union_as_smaller, F.lit(sketch_size))),
+    }
+    sample = F.slice(F.sort_array("all_items", asc=False), 1, sketch_size)
     return (
-        overlapping_pairs(materialize(sketches, "title-sketches"))
+        overlapping_pairs(materialize(sketches.withColumns(demands), "title-sketches"))
         .withColumn("sample", sample)
         .selectExpr(
             "id_a AS domain_a",

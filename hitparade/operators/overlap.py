@@ -1,42 +1,55 @@
-"""Joining small sets that have enough items in common, without comparing all pairs."""
+"""Joining small sets that have enough items in common, without comparing all pairs.
+
+A table of sets has a unique ``set_id``, an array of distinct ``items`` and two demands of at least
+1: ``min_shared`` with any other set, and the no lower ``min_shared_as_smaller`` with a larger one.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def overlapping_pairs(sets: DataFrame) -> DataFrame:
-    """The pairs of sets that share as many items as both of them ask for.
-
-    ``sets`` has a unique ``set_id``, an array of distinct ``items`` and ``min_shared``, at least 1.
-    The result has ``id_a`` < ``id_b``, ``items_a``, ``items_b`` and the array ``shared``.
+    """The pairs of sets that meet the demands of both.
 
-    The rarest item that two such sets share is not among the ``min_shared - 1`` most common of
-    either (the prefix filter of Chaudhuri et al., 2006). Those are left out of the join, so an item
-    that nearly every set holds does not pair them all up.
+    The result has ``id_a`` < ``id_b``, the ``shared`` items and ``all_items`` of the two.
     """
-    members = sets.selectExpr(
-        "set_id", "size(items) - min_shared + 1 AS prefix_size", "explode(items) AS item"
+    smaller = sets.selectExpr("set_id AS smaller", "items AS few", "min_shared_as_smaller")
+    larger = sets.selectExpr("set_id AS larger", "items AS many", "min_shared")
+    return (
+        candidate_pairs(sets)
+        .join(smaller, "smaller")
+        .join(larger, "larger")
+        .withColumn("shared", F.array_intersect("few", "many"))
+        .where("size(shared) >= greatest(min_shared, min_shared_as_smaller)")
+        .selectExpr(
+            "least(smaller, larger) AS id_a",
+            "greatest(smaller, larger) AS id_b",
+            "shared",
+            "array_union(few, many) AS all_items",
+        )
     )
+
+
+def candidate_pairs(sets: DataFrame) -> DataFrame:
+    """The ids, ``smaller`` and ``larger`` by size and then id, of the pairs worth comparing.
+
+    If two sets share ``n`` items, the rarest of them is not among the ``n - 1`` most common of
+    either (the prefix filter of Chaudhuri et al., 2006, and Xiao et al., 2008). Those are left out
+    of the join, so items that nearly every set holds do not pair them all up.
+    """
+    members = sets.withColumns({"size": F.size("items"), "item": F.explode("items")}).drop("items")
     holders = members.groupBy("item").agg(F.count("*").alias("holders"))
-    rarest_first = Window.partitionBy("set_id").orderBy("holders", "item")
-    prefixes = (
-        members.join(holders, "item")
-        .withColumn("place", F.row_number().over(rarest_first))
-        .where("place <= prefix_size AND holders > 1")
+    most_common_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), "item")
+    shareable = (
+        members.join(holders.where("holders > 1"), "item")
+        .withColumn("place", F.row_number().over(most_common_first))
+        .withColumn("set", F.struct("size", "set_id"))
     )
-    candidates = (
-        prefixes.selectExpr("item", "set_id AS id_a")
-        .join(prefixes.selectExpr("item", "set_id AS id_b"), "item")
-        .where("id_a < id_b")
-        .select("id_a", "id_b")
-        .distinct()
-    )
-    side_a = sets.selectExpr("set_id AS id_a", "items AS items_a", "min_shared AS min_a")
-    side_b = sets.selectExpr("set_id AS id_b", "items AS items_b", "min_shared AS min_b")
     return (
-        candidates.join(side_a, "id_a")
-        .join(side_b, "id_b")
-        .withColumn("shared", F.array_intersect("items_a", "items_b"))
-        .where("size(shared) >= greatest(min_a, min_b)")
-        .select("id_a", "id_b", "items_a", "items_b", "shared")
+        shareable.where("place >= min_shared_as_smaller")
+        .selectExpr("item", "set AS a")
+        .join(shareable.where("place >= min_shared").selectExpr("item", "set AS b"), "item")
+        .where("a < b")
+        .selectExpr("a.set_id AS smaller", "b.set_id AS larger")
+        .distinct()
     )

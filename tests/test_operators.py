@@ -14,9 +14,10 @@ from hitparade.operators.components import connected_components
 from hitparade.operators.edits import one_edit_pairs
 from hitparade.operators.heavy_hitters import heavy_hitters
 from hitparade.operators.numbering import number_rows
-from hitparade.operators.overlap import overlapping_pairs
+from hitparade.operators.overlap import candidate_pairs, overlapping_pairs
 from tests.helpers import bag, configured, frame
 
+SETS = "set_id INT, items ARRAY<INT>, min_shared INT, min_shared_as_smaller INT"
 TEXTS = "part STRING, text STRING"
 
 
@@ -90,10 +91,16 @@ def test_overlapping_pairs_miss_none_despite_items_that_all_sets_have(spark):
     expected = [
         (a[0], b[0]) for a, b in combinations(sets, 2) if len({*a[1]} & {*b[1]}) >= max(a[2], b[2])
     ]
-    pairs = overlapping_pairs(frame(spark, "set_id INT, items ARRAY<INT>, min_shared INT", sets))
+    pairs = overlapping_pairs(frame(spark, SETS, [(*row, row[2]) for row in sets]))
     assert bag(pairs.select("id_a", "id_b")) == bag(expected)
 
 
+def test_items_that_all_sets_have_pair_up_none_of_them(spark):
+    sets = [(n, [-1, -2, -3, *range(n * 9, n * 9 + 9)], 3, 4) for n in range(3000)]
+    sets.append((-1, [*sets[7][1], -4], 3, 5))
+    assert bag(candidate_pairs(frame(spark, SETS, sets))) == bag([(7, -1)])
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(5).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((250, n) for n in range(200, 250))]

@@ -1,5 +1,6 @@
 """Sketches against exact answers, on sets too large for them to hold."""
 
+import random
 from datetime import date
 from itertools import combinations
 
@@ -59,6 +60,19 @@ def test_overlap_of_large_and_tiny_domains(spark):
     assert estimates == pytest.approx({p: o for p, o in overlaps.items() if o >= 0.2}, abs=0.05)
 
 
+def test_overlap_is_exact_for_small_domains_also_at_the_threshold(spark):
+    chance = random.Random(11)
+    titles = {f"d{n:02}": set(chance.sample(range(40), chance.randint(1, 25))) for n in range(70)}
+    rows = [(0, code, str(n), 1) for code, numbers in titles.items() for n in numbers]
+    overlaps = [
+        (a, b, len(titles[a] & titles[b]) / len(titles[a] | titles[b]))
+        for a, b in combinations(titles, 2)
+    ]
+    assert any(overlap == 0.2 for _, _, overlap in overlaps)
+    found = summaries.estimate_domain_overlap(counts(spark, rows))
+    assert bag(found) == bag(pair for pair in overlaps if pair[2] >= 0.2)
+
+
 def test_families_follow_chains_and_count_copies(spark):
     lists = {f"chain{n}": range(n * 5, n * 5 + 10) for n in range(4)}
     lists |= {f"copy{n}": [*range(20, 25), 100 + n] for n in range(3)}
