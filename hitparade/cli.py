@@ -1,4 +1,4 @@
-"""The command line. The exit status is 0 when done, 1 if input is missing, 2 for bad settings."""
+"""Rank pages from hourly view counts. Exits with 1 if input is missing and 2 for bad settings."""
 
 from __future__ import annotations
 
@@ -11,11 +11,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitparade import settings
+from hitparade import schemas, settings
 from hitparade.layout import Grain, describe_hours
 from hitparade.plans.lake import CountLake
 from hitparade.plans.publish import Publisher, RunSummary
 from hitparade.plans.quarantine import quarantine_bad_lines
+from hitparade.plans.refresh import refresh_reports
+from hitparade.plans.requests import serve_requests
 from hitparade.plans.top_pages import TIE_RULES, top_pages
 from hitparade.plans.views import run_sql
 from hitparade.queries import catalog
@@ -23,12 +25,22 @@ from hitparade.sinks.exports import export_single_file
 from hitparade.sources.blocklist import read_blocklist
 from hitparade.sources.landing import Landing, MissingInput
 from hitparade.sources.web import open_landing
-from hitparade.streaming.reports import ReportsOnArrival
+from hitparade.streaming.ingest import DropReplays
+from hitparade.streaming.job import read_deliveries
+from hitparade.streaming.monitors import ArrivalLag, DomainTraffic, SpikeAlerts
+from hitparade.streaming.reports import DailyLeaderboard, DayClose, ReportsOnArrival
 
 log = logging.getLogger(__name__)
 
 Options = argparse.Namespace
 
+_PLAIN_STREAM_JOBS = {"traffic": DomainTraffic, "lag": ArrivalLag, "drop-replays": DropReplays}
+_BLOCKING_STREAM_JOBS = {
+    "leaderboard": DailyLeaderboard,
+    "day-close": DayClose,
+    "spikes": SpikeAlerts,
+}
+
 
 def report(spark: SparkSession, options: Options) -> None:
     """Publish the top pages of one hour or day."""
@@ -51,6 +63,38 @@ def watch(spark: SparkSession, options: Options) -> None:
     job.start(landing.stream(options.files_per_batch), options.every).awaitTermination()
 
 
+def backfill_archive(spark: SparkSession, options: Options) -> None:
+    """Publish every period of a Parquet table of counts."""
+    _tell(_publisher(spark, options).backfill_archive(_archive(spark, options)))
+
+
+def refresh(spark: SparkSession, options: Options) -> None:
+    """Rewrite the published reports that a new blocklist changes."""
+    counts, blocklist = _archive(spark, options), _blocklist(spark, options)
+    grain = Grain(options.grain)
+    changes = refresh_reports(counts, blocklist, options.out, grain, options.top_rank)
+    changes.groupBy("change_kind").count().orderBy("change_kind").show()
+
+
+def serve(spark: SparkSession, options: Options) -> None:
+    """Serve a Parquet table of run requests and log their outcomes."""
+    requests = spark.read.schema(schemas.RUN_REQUESTS).parquet(options.requests)
+    counts, blocklist = _archive(spark, options), _blocklist(spark, options)
+    outcomes = serve_requests(requests, counts, blocklist, options.out)
+    outcomes.groupBy("outcome").count().orderBy("outcome").show()
+
+
+def follow(spark: SparkSession, options: Options) -> None:
+    """Run a streaming job over the deliveries of typed counts that appear in an inbox."""
+    if options.job in _PLAIN_STREAM_JOBS:
+        job = _PLAIN_STREAM_JOBS[options.job](spark, options.out)
+    elif options.blocklist:
+        job = _BLOCKING_STREAM_JOBS[options.job](spark, options.out, _blocklist(spark, options))
+    else:
+        raise settings.InvalidSetting(f"{options.job} needs --blocklist")
+    job.start(read_deliveries(spark, options.inbox), options.every).awaitTermination()
+
+
 def export(spark: SparkSession, options: Options) -> None:
     """Rank many hours together and write the result as one plain CSV file."""
     counts, blocklist = _counts(spark, options), _blocklist(spark, options)
@@ -113,16 +157,22 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run, **defaults)
         return command
 
-    source = ("--source-root", "--literal-quotes")
-    ranking = (*source, "--blocklist", "--top-rank")
-    publishing = (*ranking, "--ties", "--out", "--force", "--compression")
-    add(report, *publishing, "--grain", "--allow-incomplete", "--time")
-    add(backfill, *publishing, "--grain", "--allow-incomplete", "--range")
-    add(watch, *publishing, "--every", "--files-per-batch", grain="hour", allow_incomplete=False)
-    add(export, *ranking, "--ties", "--out", "--range", top_rank=3, ties="break")
-    add(load_lake, *source, "--out", "--range")
-    add(validate, *source, "--out")
-    add(sql, "statement", *ranking, "--range", "--save")
+    ranking = ("--blocklist", "--literal-quotes", "--top-rank")
+    reports = (*ranking, "--ties", "--out", "--force", "--compression")
+    periods = ("--grain", "--allow-incomplete")
+    hours_only = dict(grain=Grain.HOUR.value, allow_incomplete=False)
+    add(report, "--source-root", *reports, *periods, "--time")
+    add(backfill, "--source-root", *reports, *periods, "--range")
+    add(watch, "--source-root", *reports, "--every", "--files-per-batch", **hours_only)
+    add(backfill_archive, "--counts", *reports, *periods)
+    add(refresh, "--counts", *ranking, "--out", "--grain")
+    add(serve, "--requests", "--counts", "--blocklist", "--literal-quotes", "--out")
+    stream = add(follow, "job", "--inbox", "--literal-quotes", "--out", "--every")
+    stream.add_argument("--blocklist", help=f"needed for {', '.join(_BLOCKING_STREAM_JOBS)}")
+    add(export, "--source-root", *ranking, "--ties", "--out", "--range", top_rank=3, ties="break")
+    add(load_lake, "--source-root", "--literal-quotes", "--out", "--range")
+    add(validate, "--source-root", "--literal-quotes", "--out")
+    add(sql, "statement", "--source-root", *ranking, "--range", "--save")
     named = add(query, "name", "--data-dir", "--save")
     named.formatter_class = argparse.RawDescriptionHelpFormatter
     named.epilog = "\n".join(f"{name:32}{run.__doc__}" for name, run in sorted(catalog().items()))
@@ -152,6 +202,10 @@ _TIME = _checked(settings.parse_time)
 _OPTIONS = {
     "statement": dict(help="a SQL statement; :k stands for the top rank"),
     "name": dict(choices=sorted(catalog()), metavar="name", help="one of the queries below"),
+    "job": dict(choices=[*_PLAIN_STREAM_JOBS, *_BLOCKING_STREAM_JOBS]),
+    "--counts": dict(required=True, help="a Parquet table of counts, such as <lake>/counts"),
+    "--requests": dict(required=True, help="a Parquet table of run requests"),
+    "--inbox": dict(required=True, help="the folder that complete delivery folders are moved into"),
     "--data-dir": dict(required=True, help="the folder of Parquet tables"),
     "--source-root": dict(required=True, help="where the hourly files are"),
     "--blocklist": dict(required=True, help="the text file of blocked pages"),
@@ -209,6 +263,10 @@ def _counts(spark: SparkSession, options: Options) -> DataFrame:
     return landing.read(_hours(spark, options))
 
 
+def _archive(spark: SparkSession, options: Options) -> DataFrame:
+    return spark.read.schema(schemas.DELIVERED_COUNTS).parquet(options.counts)
+
+
 def _blocklist(spark: SparkSession, options: Options) -> DataFrame:
     return read_blocklist(spark, options.blocklist, options.literal_quotes)
 

@@ -46,6 +46,7 @@ class PartitionedTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._folder.root, mode="overwrite")
         for name, old, new in zip(names, before, in_parallel(self._data_files, names)):
+            # Every write names its files anew, so an old name means that no row fell here.
             if old & new:
                 nothing = self._empty.drop(*self._levels)
                 nothing.write.parquet(self._folder.path(name), mode="overwrite")

@@ -50,7 +50,10 @@ class StreamJob(ABC):
 
 
 def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """Deliveries of typed counts as a stream. Each is a folder of Parquet files in ``inbox``."""
+    """Deliveries of typed counts as a stream.
+
+    Each is a folder of Parquet files that is moved into ``inbox`` once it is complete.
+    """
     reader = spark.readStream.schema(schemas.DELIVERED_COUNTS).option("maxFileAge", "36500d")
     return reader.parquet(f"{inbox}/*")
 

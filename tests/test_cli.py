@@ -4,8 +4,9 @@ import json
 
 import pytest
 
+from hitparade import schemas
 from hitparade.cli import main
-from tests.helpers import bag, read_csv, write_hour
+from tests.helpers import at, bag, counts, frame, read_csv, write_hour
 
 
 @pytest.fixture
@@ -71,6 +72,36 @@ def test_sql(spark, run, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag([(5,)])
 
 
+@pytest.fixture
+def delivery(spark, tmp_path):
+    path = str(tmp_path / "inbox/0")
+    counts(spark, [(0, "aa", "A", 2), (0, "aa", "B", 1)]).write.parquet(path)
+    return path
+
+
+def test_an_archive_is_published_refreshed_and_served(spark, tmp_path, delivery):
+    blocklist, requests = tmp_path / "blocked.txt", str(tmp_path / "requests")
+    forced = (1, at(9), "2020-03-07", None, "1", "yes")
+    frame(spark, schemas.RUN_REQUESTS, [forced]).write.parquet(requests)
+    shared = ["--counts", delivery, "--blocklist", str(blocklist), "--out", str(tmp_path / "out")]
+    for command, entry, listed in (
+        (["backfill-archive"], "aa B", "A"),
+        (["refresh"], "aa A", "B"),
+        (["serve", "--requests", requests], "aa C", "A"),
+    ):
+        blocklist.write_text(entry)
+        assert main([*command, *shared]) == 0
+        (file,) = (tmp_path / "out/hourly").rglob("part-*.csv.gz")
+        assert [row[2] for row in read_csv(file)[1:]] == [listed]
+
+
+def test_follow_asks_for_a_blocklist_only_where_it_is_used(spark, tmp_path, delivery):
+    shared = ["--inbox", str(tmp_path / "inbox"), "--out", str(tmp_path / "out")]
+    assert main(["follow", "leaderboard", *shared]) == 2
+    assert main(["follow", "drop-replays", *shared]) == 0
+    assert spark.read.parquet(str(tmp_path / "out/records")).count() == 2
+
+
 def test_a_ready_made_query(spark, odd_dir, capsys):
     assert main(["query", "cleaning_audit", "--data-dir", odd_dir]) == 0
     assert "cleaned_rows" in capsys.readouterr().out
