@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitparade.operators.joins import join_null_safe
 from hitparade.storage import materialize
 
 
@@ -11,7 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). They shorten a chain geometrically and never add to the number of
-    edges. Each pass is stored, so the lineage stays short.
+    edges. Each pass is stored, so the lineage stays short. Both sides of its joins are shuffled by
+    a hash of the node, which lets adaptive execution split the edges of a hub.
     """
     edges = (
         links.selectExpr("greatest(id_a, id_b) AS high", "least(id_a, id_b) AS low")
@@ -31,13 +33,14 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest one."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    handed = join_null_safe(edges, lowest, ["low"], "left")
+    return handed.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     return (
-        edges.join(_lowest_neighbours(edges), "high")
+        join_null_safe(edges, _lowest_neighbours(edges), ["high"])
         .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
         .distinct()
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 << 20
 LOOKUP_SALTS = 16
+ROWS_PER_SALT = 250_000
 
 _BYTES_PER_FIELD = 32
 
@@ -56,6 +57,25 @@ def join_lookup(
     return join(salted, copies.hint("merge"), [*keys, "task_salt"], how).drop("task_salt")
 
 
+def join_spread(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a stored table with one row per key, which may be large itself.
+
+    The column ``size`` of ``groups`` counts the key's ``rows``. A hot key gets as many salts as
+    its size calls for, and no other key is copied.
+    """
+    salts = F.greatest(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(1))
+    hot = groups.where(F.col(size) > ROWS_PER_SALT).select(*keys, salts.alias("key_salt"))
+    if hot.isEmpty():
+        return rows.join(groups, list(keys), how)
+    salted = join_lookup(rows, hot, keys, "left").withColumn(
+        "key_salt", F.zeroifnull(F.spark_partition_id() % F.col("key_salt"))
+    )
+    copies = groups.withColumn("key_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "key_salt"], how).drop("key_salt")
+
+
 def _bytes_in_memory(table: DataFrame) -> int:
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
     row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(table.columns)))
