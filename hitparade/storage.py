@@ -5,12 +5,15 @@ Only names, sizes and markers go through here. Rows are always read and written
 
 from __future__ import annotations
 
+import io
 import re
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from fnmatch import fnmatchcase
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,9 +59,12 @@ class Folder:
             raise FileExistsError(f"{self.root} is a file")
 
     def write_text(self, name: str, text: str = "") -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._files.create(self._locate(name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -100,6 +106,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let tasks import this library on executors where it is not installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    name = f"{package.name}.zip"
+    if not package.is_dir() or any(path.endswith(f"/{name}") for path in context.listFiles):
+        return
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as modules:
+        for module in package.rglob("*.py"):
+            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = Folder(spark, scratch_folder(spark, "library"))
+    folder.write_bytes(name, archive.getvalue())
+    context.addPyFile(folder.path(name))
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
