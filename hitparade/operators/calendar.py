@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hitparade.functions import clock
 from hitparade.layout import Grain
+from hitparade.storage import materialize
 
 
 def period_table(spark: SparkSession, periods: Iterable[datetime]) -> DataFrame:
@@ -20,12 +21,36 @@ def period_table(spark: SparkSession, periods: Iterable[datetime]) -> DataFrame:
 
 
 def in_hours(rows: DataFrame, hours: Collection[datetime]) -> DataFrame:
-    """The rows of some hours. The range around them is pushed down to the scan."""
+    """The rows of some hours.
+
+    The range around them is pushed down to the scan, and of a table in folders by ``view_date``
+    only their days are read.
+    """
     if not hours:
         return rows.where(F.lit(False))
+    if "view_date" in rows.columns:
+        rows = rows.where(F.col("view_date").isin({hour.date() for hour in hours}))
+    rows = rows.where(F.col("hour_ts").between(clock.moment(min(hours)), clock.moment(max(hours))))
+    if len(set(hours)) == (max(hours) - min(hours)) // timedelta(hours=1) + 1:
+        return rows
     wanted = period_table(rows.sparkSession, hours).toDF("hour_ts")
-    in_range = F.col("hour_ts").between(clock.moment(min(hours)), clock.moment(max(hours)))
-    return rows.where(in_range).join(F.broadcast(wanted), "hour_ts", "left_semi")
+    return rows.join(F.broadcast(wanted), "hour_ts", "left_semi").select(rows.columns)
+
+
+def split_by_period(
+    rows: DataFrame, start: Column, periods: Collection[datetime]
+) -> dict[datetime, DataFrame]:
+    """The rows of each period, given that every row's ``start`` is one of ``periods``.
+
+    They are computed once and stored in a scratch folder per period, so each part reads no other.
+    """
+    if len(periods) <= 1:
+        return dict.fromkeys(periods, rows)
+    numbered = rows.withColumn("period_number", clock.hour_number(start))
+    stored = materialize(numbered.hint("rebalance", "period_number"), "periods", "period_number")
+    numbers = ((period - clock.EPOCH) // timedelta(hours=1) for period in periods)
+    parts = (stored.where(f"period_number = {number}").select(rows.columns) for number in numbers)
+    return dict(zip(periods, parts))
 
 
 def hour_range(rows: DataFrame) -> DataFrame:
@@ -61,7 +86,10 @@ def time_span(rows: DataFrame) -> tuple[Column, Column]:
 
 
 def delivered_hours(rows: DataFrame) -> list[datetime]:
-    """The hours that have a row, in order."""
+    """The hours that have a row, in order. Of the lake, only folder names are needed."""
+    if {"view_date", "hour"}.issubset(rows.columns):
+        folders = rows.select("view_date", "hour").distinct()
+        rows = folders.select(clock.hour_of_day("view_date", F.col("hour")).alias("hour_ts"))
     return sorted(row.hour_ts for row in rows.select("hour_ts").distinct().collect())
 
 

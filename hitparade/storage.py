@@ -12,6 +12,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 from fnmatch import fnmatchcase
 from pathlib import Path
 from typing import TypeVar
@@ -45,6 +46,21 @@ class Folder:
         matches = self._files.globStatus(self._locate(pattern)) or []
         return {f.getPath().toString()[skip:]: f.getLen() for f in matches if f.isFile()}
 
+    def modified_at(self, name: str) -> datetime:
+        """When a file was last written, in UTC without a zone."""
+        status = self._files.getFileStatus(self._locate(name))
+        return datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file, which is empty if there is none."""
+        if not self.exists(name):
+            return ""
+        stream = self._files.open(self._locate(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def require_only(self, *patterns: str) -> None:
         """Raise if the folder holds anything but such names and Spark's own bookkeeping files.
 
@@ -92,15 +108,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and continue from there.
+def materialize(rows: DataFrame, label: str, *levels: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, in folders by any ``levels``, and go on from it.
 
     The table outlives any executor, and Spark knows its size when it chooses how to join it.
     It is made here under a new name and goes away when the application ends.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*levels).parquet(path)
     table = spark._jvm.org.apache.hadoop.fs.Path(path)
     table.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(table)
     return spark.read.schema(rows.schema).parquet(path)
