@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from hitparade.functions.clock import calendar_periods, view_date
 from hitparade.operators.heavy_hitters import heavy_hitters
+from hitparade.operators.joins import fits_broadcast
 from hitparade.operators.overlap import overlapping_pairs
-from hitparade.operators.pages import exclude_blocklisted, identified, unblocked, viewed
+from hitparade.operators.pages import identified, unblocked, unblocked_totals, viewed
 from hitparade.operators.ranking import top_k_exact
 from hitparade.schemas import PAGE
 from hitparade.settings import DEFAULT_TOP_RANK
@@ -19,8 +20,15 @@ QUANTILES_PER_MILLE = {"p50": 500, "p90": 900, "p99": 990, "p999": 999}
 def estimate_top_pages(
     counts: DataFrame, blocklist: DataFrame, k: int = DEFAULT_TOP_RANK, counters: int = 2000
 ) -> DataFrame:
-    """Up to ``k`` pages per domain, each too low by at most 1/``counters`` of its domain."""
-    rows = exclude_blocklisted(identified(viewed(counts)), blocklist)
+    """Up to ``k`` pages per domain, each too low by at most 1/``counters`` of its domain.
+
+    No raw row is shuffled: a blocklist too large to broadcast meets the pages' totals.
+    """
+    rows = identified(viewed(counts))
+    if fits_broadcast(blocklist):
+        rows = unblocked(rows, F.broadcast(blocklist))
+    else:
+        rows = unblocked_totals(rows, blocklist)
     estimates = heavy_hitters(rows, *PAGE, "count_views", counters)
     top = top_k_exact(estimates, ["domain_code"], k)
     return top.selectExpr(*PAGE, "count_views AS estimated_views")
@@ -59,14 +67,14 @@ def view_quantiles(counts: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Per domain, the median and upper quantiles of the hourly counts of unblocked pages.
 
     Counts are small whole numbers, so their histogram is about as compact as a quantile sketch,
-    merges as well, and has no error.
+    merges as well, and has no error. Titles are shuffled only to meet a very large blocklist.
     """
-    values = counts.where("count_views IS NOT NULL").groupBy(*PAGE, "count_views").count()
-    histogram = (
-        unblocked(values, blocklist)
-        .groupBy("domain_code", "count_views")
-        .agg(F.sum("count").alias("count"))
-    )
+    values = counts.where("count_views IS NOT NULL")
+    if fits_broadcast(blocklist):
+        values = unblocked(values.withColumn("count", F.lit(1)), F.broadcast(blocklist))
+    else:
+        values = unblocked(values.groupBy(*PAGE, "count_views").count(), blocklist)
+    histogram = values.groupBy("domain_code", "count_views").agg(F.sum("count").alias("count"))
     domain = Window.partitionBy("domain_code")
     cumulative = histogram.withColumns(
         {

@@ -1,6 +1,8 @@
 """Joins for null keys and for hot keys."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ LOOKUP_SALTS = 16
 ROWS_PER_SALT = 250_000
 
 _BYTES_PER_FIELD = 32
+_BLOOM_WORDS = 1 << 21
 
 
 def key_hash(*keys: Column | str) -> Column:
@@ -47,14 +50,33 @@ def join_lookup(
     ``lookup`` is measured first, so it should be cheap to read, and have no nested columns. Up to
     ``BROADCAST_BYTES`` it is broadcast. Beyond that it is copied once per salt, and each task's
     rows take the salt of their task, which also parts rows that are exact copies of each other.
+    In a semi or anti join, the rows that a Bloom filter clears are not shuffled at all; the anti
+    join reads ``rows`` twice for that.
     """
     join = join_null_safe if null_safe else type(rows).join
-    if _bytes_in_memory(lookup) <= BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return join(rows, F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("task_salt", F.spark_partition_id() % LOOKUP_SALTS)
-    copies = lookup.withColumn("task_salt", F.expr(f"explode(sequence(0, {LOOKUP_SALTS - 1}))"))
-    # Spark's estimate goes by compressed size and ignores the copies, so it must not choose.
-    return join(salted, copies.hint("merge"), [*keys, "task_salt"], how).drop("task_salt")
+    salts = max(LOOKUP_SALTS, math.isqrt(rows.sparkSession.sparkContext.defaultParallelism))
+    copies = lookup.withColumn("task_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+
+    def join_salted(part: DataFrame) -> DataFrame:
+        salted = part.withColumn("task_salt", F.spark_partition_id() % salts)
+        # Spark's estimate goes by compressed size and ignores the copies, so it must not choose.
+        return join(salted, copies.hint("merge"), [*keys, "task_salt"], how).drop("task_salt")
+
+    hashes_alike = rows.select(*keys).dtypes == lookup.select(*keys).dtypes
+    if how not in ("left_semi", "left_anti") or not hashes_alike:
+        return join_salted(rows)
+    suspects, cleared = _split_by_bloom_filter(rows, lookup, keys)
+    joined = join_salted(suspects)
+    return joined if how == "left_semi" else joined.unionByName(cleared)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table without nested columns takes at most ``BROADCAST_BYTES``."""
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(table.columns)))
+    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= BROADCAST_BYTES
 
 
 def join_spread(
@@ -76,7 +98,20 @@ def join_spread(
     return salted.join(copies, [*keys, "key_salt"], how).drop("key_salt")
 
 
-def _bytes_in_memory(table: DataFrame) -> int:
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
-    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(table.columns)))
-    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+def _split_by_bloom_filter(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a match, and those that surely have none.
+
+    The filter is a broadcast table of at most ``_BLOOM_WORDS`` 64-bit words, in one of which each
+    key sets three bits. With 20 million keys it still clears over nine in ten of the other rows.
+    """
+    digest = key_hash(*keys)
+    word = F.pmod(digest, F.lit(_BLOOM_WORDS))
+    places = (F.shiftrightunsigned(digest, shift).cast("int") for shift in (40, 46, 52))
+    one = F.lit(1).cast("long")
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
+    words = lookup.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
+    tested = rows.join(F.broadcast(words), word == F.col("bloom_word"), "left")
+    may_match = F.col("bloom_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(tested.where(test).drop(*words.columns) for test in (may_match, ~may_match))

@@ -33,7 +33,7 @@ def test_null_keys_match_only_in_the_same_column(spark):
 
 
 @pytest.mark.parametrize("null_safe", [False, True])
-@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_gives_the_same_rows_broadcast_or_salted(spark, monkeypatch, how, null_safe):
     rows = frame(spark, TEXTS, [("x", "a"), ("x", "a"), ("y", "b"), (None, "c")] * 5)
     lookup = frame(spark, "part STRING, value INT", [("x", 1), ("x", 2), (None, 3), ("z", 4)])
@@ -56,6 +56,26 @@ def test_copies_of_one_row_are_parted_when_the_lookup_is_too_large(spark, monkey
     assert max(sizes) <= 5000
 
 
+def test_rows_without_a_match_pass_a_large_lookup_unshuffled(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    rows = spark.range(0, 20_000, 1, 1)
+    kept = joins.join_lookup(rows, spark.range(0, 20_000, 2), ["id"], "left_anti")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        per_task = bag(kept.select(F.spark_partition_id())).values()
+    assert sum(per_task) == 10_000 and max(per_task) > 9990
+
+
+def test_only_a_hot_key_is_salted_by_its_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1000)
+    rows = spark.range(0, 16_000, 1, 16).selectExpr("if(id < 3, id, 9) AS key")
+    groups = frame(spark, "key BIGINT, size INT", [(9, 15_997), (1, 1)])
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, plain):
+        joined = joins.join_spread(rows, groups, ["key"], "size", "left")
+        assert bag(joined) == bag(rows.join(groups, "key", "left"))
+        assert max(bag(joined.select(F.spark_partition_id())).values()) <= 5000
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
