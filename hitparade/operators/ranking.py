@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from hitparade.operators.joins import join_null_safe, key_hash
 
+BROADCAST_LEVELS = 2_000_000
+
 # A level notes the salts of its rows as the bits of a few 64-bit words.
 _SALT_WORDS = 4
 _SALTS = 64 * _SALT_WORDS
+_LARGEST_EARLY_K = 100
 _EARLY_CUT_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
@@ -63,7 +66,7 @@ def top_k_with_ties(
 
     ``k`` may be one of the group columns, to cut each group at a rank of its own.
     """
-    return _ranked_by_level(rows, group, value, name, "level_rank", k)
+    return _top_levels(rows, group, value, name, "level_rank", k)
 
 
 def top_k_dense(
@@ -74,7 +77,7 @@ def top_k_dense(
     name: str = "domain_rank",
 ) -> DataFrame:
     """Keep the rows that reach one of the ``k`` highest distinct values: 1, 2, 2, 3."""
-    return _ranked_by_level(rows, group, value, name, "level_number", k)
+    return _top_levels(rows, group, value, name, "level_number", k)
 
 
 def top_k_exact(
@@ -101,6 +104,46 @@ def top_k_exact(
     return cut(rows, *group)
 
 
+def _top_levels(
+    rows: DataFrame, group: Sequence[str], value: str, name: str, rule: str, k: int | Column
+) -> DataFrame:
+    """Cut the rows where they are, by a broadcast of their groups' top levels.
+
+    The broadcast covers the largest groups, as many as ``BROADCAST_LEVELS`` allows. Any other group
+    is smaller than each of those thousands, so a window can rank it. Only such groups and the rows
+    that are returned get shuffled, the latter with a salt. A large ``k`` cuts too little for this.
+    """
+    if isinstance(k, Column) or not 0 < k <= _LARGEST_EARLY_K:
+        return _ranked_by_level(rows, group, value, name, rule, k)
+    # Both sides read all columns for the salt, so Spark shares the shuffle that made the rows.
+    salt, rank, has_value = _salt(rows), F.col(rule).cast("int"), F.col(value).isNotNull()
+    cuts = (
+        value_levels(rows, group, F.min(salt).alias("salt"), value=value)
+        .withColumn("size", F.sum("tied").over(Window.partitionBy(*group)))
+        .where((F.col(rule) <= k) & (F.col("size") > k))
+        .groupBy(*group, "size")
+        .agg(
+            F.collect_list(F.when(has_value, F.struct(value, rank))).alias("top_ranks"),
+            F.max(F.when(~has_value, rank)).alias("null_rank"),
+            F.min("salt").alias("salt"),
+        )
+        .orderBy(F.desc("size"), "salt", *group)
+        .limit(BROADCAST_LEVELS // k)
+        .select(*group, F.map_from_entries("top_ranks").alias("top_ranks"), "null_rank")
+    )
+    known = F.when(has_value, F.try_element_at("top_ranks", value)).otherwise(F.col("null_rank"))
+    part = Window.partitionBy(*group, F.when(F.col(name).isNotNull(), salt))
+    ranking = F.rank() if rule == "level_rank" else F.dense_rank()
+    return (
+        join_null_safe(rows, F.broadcast(cuts), group, "left")
+        .withColumn(name, known)
+        .where(F.col(name).isNotNull() | F.col("top_ranks").isNull())
+        .drop("top_ranks", "null_rank")
+        .withColumn(name, F.coalesce(name, ranking.over(part.orderBy(F.desc_nulls_last(value)))))
+        .where(F.col(name) <= k)
+    )
+
+
 def _ranked_by_level(
     rows: DataFrame, group: Sequence[str], value: str, name: str, rule: str, k: int | Column | None
 ) -> DataFrame:

@@ -70,6 +70,19 @@ def test_tie_rules(spark, blocklist, ties, k):
     assert [kind for _, kind in result.dtypes] == ["string", "bigint", "string", "int"]
 
 
+@pytest.mark.parametrize("broadcast_levels, k", [(0, 3), (3, 3), (100, 2), (100, 500)])
+@pytest.mark.parametrize("ties", RULES[:2])
+def test_groups_rank_alike_with_and_without_a_broadcast_cut(
+    spark, blocklist, monkeypatch, ties, broadcast_levels, k
+):
+    monkeypatch.setattr(ranking, "BROADCAST_LEVELS", broadcast_levels)
+    unknown = [(0, None, title, None) for title in "ABCD"]
+    result = top_pages(counts(spark, ROWS + unknown), blocklist, k=k, ties=ties)
+    ranked = [(*row[:3], row[3 + RULES.index(ties)]) for row in RANKS]
+    ranked += [(None, None, title, 1) for title in "ABCD"]
+    assert bag(result) == bag(row for row in ranked if row[3] <= k)
+
+
 def test_a_page_can_win_overall_without_winning_an_hour(spark, blocklist):
     rows = counts(spark, ROWS).where("domain_code = 'aa'")
     hourly = top_pages(rows, blocklist, "hour_ts", k=1).select("hour_ts", "page_title")
