@@ -87,9 +87,12 @@ domain_parts AS (
            if(len(rest) = 0, 'main', array_to_string(rest, '.')) AS site
     FROM (SELECT DISTINCT domain_code FROM view_counts WHERE domain_code IS NOT NULL)
 ),
+-- Lower case, with the usual letters whose full case folding differs from it.
 folded_titles AS (
     SELECT page_title,
-           trim(replace(lower(nfc_normalize(coalesce(try(url_decode(page_title)), page_title))),
-                        ' ', '_'), '_') AS folded_title
+           (coalesce(try(url_decode(page_title)), page_title))
+               .nfc_normalize().replace('İ', 'i' || chr(775)).lower()
+               .replace('ß', 'ss').replace('ς', 'σ').nfc_normalize()
+               .replace(' ', '_').trim('_') AS folded_title
     FROM (SELECT page_title FROM view_counts UNION SELECT page_title FROM blocklist)
 )

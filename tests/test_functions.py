@@ -102,11 +102,12 @@ def fold(title):
         title = unquote_to_bytes(title).decode()
     except UnicodeDecodeError:
         pass
-    return unicodedata.normalize("NFC", title).lower().replace(" ", "_").strip("_")
+    folded = unicodedata.normalize("NFD", title).casefold()
+    return unicodedata.normalize("NFC", folded).replace(" ", "_").strip("_")
 
 
 PIECES = ["%", "%2", "%25", "%20", "%C3", "%a9", "%89", "%EF%BF%BD", "%ED%A0%80", "%F0%9F%8C"]
-PIECES += ["%BF", "%CC%81", "+", "%2B", " ", "_", "E", "41", "Ж"]
+PIECES += ["%BF", "%CC%81", "+", "%2B", " ", "_", "E", "41", "Ж", "Σ", "ς", "İ", "ß"]
 PIECES += ["\u0301", "\ufffd", "\U0001f33f"]
 
 
@@ -115,3 +116,8 @@ PIECES += ["\u0301", "\ufffd", "\U0001f33f"]
 def test_folding_agrees_with_the_standard_library(spark, chance):
     texts = ["".join(chance.choices(PIECES, k=chance.randrange(6))) for _ in range(3000)]
     assert evaluate(spark, "STRING", texts, titles.folded_title("value")) == list(map(fold, texts))
+
+
+def test_case_never_keeps_two_spellings_apart(spark):
+    folded = {"ΟΔΟΣ": "οδοσ", "οδος": "οδοσ", "Maß": "mass", "İı": "i\u0307ı", None: None}
+    assert evaluate(spark, "STRING", [*folded], titles.folded_title("value")) == [*folded.values()]
