@@ -13,6 +13,8 @@ from enum import Enum
 from itertools import groupby
 
 MARKER = "_SUCCESS"
+# A provisional report has no marker, so it notes its cut in this file.
+CUT_NOTE = "_CUT"
 
 # An hourly file is YYYY/YYYY-MM/pageviews-YYYYMMDD-HH0000.gz. Group 3 is its YYYYMMDD-HH stamp.
 SOURCE_PATTERN = r"(?!0000)([0-9]{4})/\1-([0-9]{2})/pageviews-(\1\2[0-9]{2}-[0-9]{2})0000\.gz"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -16,7 +16,7 @@ from hitparade.functions.clock import moment, period_start
 from hitparade.layout import Grain, describe_hours
 from hitparade.operators.calendar import delivered_hours, in_hours, period_table
 from hitparade.plans.top_pages import TIE_RULES, top_pages
-from hitparade.sinks.reports import mark_finished, write_reports
+from hitparade.sinks.reports import mark_finished, mark_provisional, write_reports
 from hitparade.sources.blocklist import read_blocklist
 from hitparade.sources.landing import MissingInput
 from hitparade.sources.reports import finished_periods, listed_markers, read_reports
@@ -24,6 +24,9 @@ from hitparade.sources.web import open_landing
 
 log = logging.getLogger(__name__)
 
+Source = str | DataFrame
+Time = datetime | str
+
 # A long range is published six weeks at a time, so that a stop loses no more than that.
 HOURS_PER_JOB = 6 * 7 * 24
 
@@ -52,9 +55,12 @@ class Publisher:
     A period that lacks an hour is held back. With ``allow_incomplete`` it gets a provisional report
     from the hours that are there, but no marker, so a later run does it again.
 
-    A source root is a folder or a web address, and ``blocklist`` a path, a web address or a
-    DataFrame of pairs. ``grain``, ``k``, ``force`` and all times may be text; ``InvalidSetting`` is
-    raised if they cannot be read.
+    With ``in_place`` no run renames a folder, which object stores cannot do. A run of a single
+    period never does.
+
+    A source root is a folder, a web address or a table of the files' lines, and ``blocklist`` a
+    path, a web address or a DataFrame of pairs. ``grain``, ``k``, ``force`` and all times may be
+    text; ``InvalidSetting`` is raised if they cannot be read.
     """
 
     def __init__(
@@ -70,6 +76,7 @@ class Publisher:
         allow_incomplete: bool = False,
         literal_quotes: bool = False,
         compression: str = "gzip",
+        in_place: bool = False,
     ):
         if ties not in TIE_RULES:
             raise settings.InvalidSetting(f"not a tie rule, one of {list(TIE_RULES)}: {ties!r}")
@@ -83,21 +90,32 @@ class Publisher:
         self.allow_incomplete = allow_incomplete
         self.literal_quotes = literal_quotes
         self.compression = compression
+        self.in_place = in_place
 
-    def report(self, source_root: str, time: datetime | str) -> RunSummary:
-        """Publish the period that holds ``time``. Raises ``MissingInput`` if it is held back."""
-        period = self.grain.start_of(settings.parse_time(time))
-        summary = self._publish_files(source_root, [period])
+    def report(
+        self, source_root: Source, time: Time | None = None, now: Time | None = None
+    ) -> RunSummary:
+        """Publish the period that holds ``time``. Raises ``MissingInput`` if it is held back.
+
+        The time defaults to 24 hours before the clock ``now``, and that to the present in UTC.
+        """
+        chosen = settings.due_time(now) if time is None else settings.parse_time(time)
+        summary = self._publish_files(source_root, [self.grain.start_of(chosen)])
         if summary.held_back:
             raise MissingInput(summary.missing_hours)
         return summary
 
-    def backfill(self, source_root: str, start: datetime | str, end: datetime | str) -> RunSummary:
+    def make_up_runs(self, source_root: Source, clocks: Iterable[Time]) -> RunSummary:
+        """Do at once what ``report`` does without a time at each of these clocks."""
+        periods = [self.grain.start_of(settings.due_time(now)) for now in clocks]
+        return self._publish_files(source_root, periods)
+
+    def backfill(self, source_root: Source, start: Time, end: Time) -> RunSummary:
         """Publish every period of ``[start, end)``. One that lacks a file stops no other."""
         periods = self.grain.periods(settings.parse_time(start), settings.parse_time(end))
         return self._publish_files(source_root, periods)
 
-    def catch_up(self, source_root: str, listing: DataFrame | None = None) -> RunSummary:
+    def catch_up(self, source_root: Source, listing: DataFrame | None = None) -> RunSummary:
         """Publish every period that has a file, as after a stopped backfill.
 
         ``listing`` is an inventory of the output root, such as object stores export. Periods whose
@@ -107,11 +125,17 @@ class Publisher:
         listed = [] if listing is None else self._listed_as_finished(periods, listing)
         return self._publish_files(source_root, periods, listed)
 
-    def backfill_archive(self, counts: DataFrame) -> RunSummary:
-        """Publish every period that a typed table spans. An hour is there if it has any row."""
+    def backfill_archive(self, counts: DataFrame, span: Sequence[Time] | None = None) -> RunSummary:
+        """Publish every period of a typed table, or those from a start up to an end.
+
+        An hour is there if it has any row. With ``span``, only unfinished periods are read.
+        """
+        read_hours = partial(in_hours, counts)
+        if span:
+            periods = self.grain.periods(*map(settings.parse_time, span))
+            return self.publish(periods, lambda h: delivered_hours(read_hours(h)), read_hours)
         hours = delivered_hours(counts)
-        periods = self.grain.periods_spanning(hours)
-        return self.publish(periods, lambda wanted: hours, partial(in_hours, counts))
+        return self.publish(self.grain.periods_spanning(hours), lambda wanted: hours, read_hours)
 
     def publish(
         self,
@@ -140,8 +164,9 @@ class Publisher:
         for first in range(0, len(written), step):
             batch = written[first : first + step]
             self._write(read_hours([h for h in self._hours_of(batch) if h in present]), batch)
-            complete = dict.fromkeys(set(batch) - incomplete, self.k)
-            mark_finished(self.spark, self.out_root, self.grain, complete)
+            place, cut = (self.spark, self.out_root, self.grain), settings.Cut(self.k, self.ties)
+            mark_provisional(*place, dict.fromkeys(incomplete.intersection(batch), cut))
+            mark_finished(*place, dict.fromkeys(set(batch) - incomplete, cut))
         log.info("wrote %d reports and skipped %d finished ones", len(written), len(skipped))
         return RunSummary(written, sorted(skipped), sorted(incomplete), missing)
 
@@ -150,9 +175,9 @@ class Publisher:
         return read_reports(self.spark, self.out_root, self.grain, periods)
 
     def _publish_files(
-        self, source_root: str, periods: Iterable[datetime], known_finished: Iterable[datetime] = ()
+        self, source: Source, periods: Iterable[datetime], known_finished: Iterable[datetime] = ()
     ) -> RunSummary:
-        landing = open_landing(self.spark, source_root, self.literal_quotes)
+        landing = open_landing(self.spark, source, self.literal_quotes)
         return self.publish(periods, landing.hours, landing.read, known_finished)
 
     def _hours_of(self, periods: list[datetime]) -> list[datetime]:
@@ -176,4 +201,4 @@ class Publisher:
             ranking = rank().withColumn("period_start", moment(periods[0]))
         else:
             ranking = rank(period_start(self.grain))
-        write_reports(ranking, self.out_root, self.grain, periods, self.compression)
+        write_reports(ranking, self.out_root, self.grain, periods, self.compression, self.in_place)

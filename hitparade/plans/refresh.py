@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import json
+import logging
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.functions import clock
-from hitparade.layout import Grain
+from hitparade.layout import Grain, describe_hours
 from hitparade.operators.calendar import delivered_hours, in_hours, period_table, under_both_grains
 from hitparade.operators.changes import differences, side_by_side
 from hitparade.operators.joins import join_lookup
@@ -14,10 +21,12 @@ from hitparade.operators.pages import unblocked
 from hitparade.operators.ranking import top_k_with_ties
 from hitparade.plans.top_pages import top_pages
 from hitparade.schemas import PAGE
-from hitparade.settings import DEFAULT_TOP_RANK
-from hitparade.sinks.reports import mark_finished, write_reports
+from hitparade.settings import DEFAULT_TOP_RANK, Cut
+from hitparade.sinks.reports import mark_finished, mark_provisional, write_reports
 from hitparade.sources import reports
-from hitparade.storage import materialize
+from hitparade.storage import Folder, materialize
+
+log = logging.getLogger(__name__)
 
 PERIOD = ["grain", "period_start"]
 
@@ -65,31 +74,53 @@ def refresh_reports(
     blocklist: DataFrame,
     out_root: str,
     grain: Grain = Grain.DAY,
-    k: int = DEFAULT_TOP_RANK,
+    span: Sequence[datetime] | None = None,
+    assumed_cut: Cut | None = None,
 ) -> DataFrame:
     """Bring the published reports in line with ``blocklist``, rewriting only those that differ.
 
     Returns every page whose rank changed, with its total, both ranks and ``change_kind``. The new
     ranking is compared with the stored files, so the old edition is not needed. A finished report
     is left alone unless ``counts`` has all its hours, and a provisional one unless it has some.
+    ``span`` limits the work to the periods from a start up to an end.
+
+    Every report keeps the top rank and the tie rule that it was published with. One that does not
+    record them is left alone with a warning, unless ``assumed_cut`` says what they are.
     """
     spark = counts.sparkSession
-    delivered = set(delivered_hours(counts))
     published = set(reports.published_periods(spark, out_root, grain))
+    if span:
+        published.intersection_update(grain.periods(*span))
+    wanted = [hour for period in published for hour in grain.hours_of(period)]
+    delivered = set(delivered_hours(in_hours(counts, wanted)))
     complete = {period for period in published if delivered.issuperset(grain.hours_of(period))}
     provisional = published.difference(reports.finished_periods(spark, out_root, grain, published))
     periods = complete | (provisional & {grain.start_of(hour) for hour in delivered})
 
-    rows = in_hours(counts, [hour for hour in delivered if grain.start_of(hour) in periods])
-    fresh = materialize(top_pages(rows, blocklist, clock.period_start(grain), k=k), "new-rankings")
-    stored = reports.read_reports(spark, out_root, grain, periods)
+    # Rewriting a report removes its note, so a journal holds the cuts until they are noted again.
+    out, journal = Folder(spark, out_root), f"{grain.root}/_REFRESHING"
+    stopped = json.loads(out.read_text(journal) or "{}")
+    cuts = dict.fromkeys(periods, assumed_cut)
+    cuts |= {period: Cut(*stopped[str(period)]) for period in periods if str(period) in stopped}
+    cuts |= reports.recorded_cuts(spark, out_root, grain, periods)
+    if unknown := [period for period, cut in cuts.items() if not cut]:
+        log.warning("left alone, as their cut is not recorded: %s", describe_hours(unknown))
+    cuts = {period: cut for period, cut in cuts.items() if cut}
+
+    fresh = materialize(_rank_as_published(counts, blocklist, grain, cuts), "new-rankings")
+    stored = reports.read_reports(spark, out_root, grain, cuts)
     changes = materialize(differences(stored, fresh, "period_start"), "report-changes")
 
     outdated = [row.period_start for row in changes.select("period_start").distinct().collect()]
     renewed = fresh.join(F.broadcast(period_table(spark, outdated)), "period_start", "left_semi")
+    if outdated:
+        out.write_text(journal, json.dumps(stopped | {str(p): cuts[p] for p in outdated}))
     write_reports(renewed, out_root, grain, outdated)
-    unmarked = complete & provisional.union(outdated)
-    mark_finished(spark, out_root, grain, dict.fromkeys(unmarked, k))
+    unmarked = complete & provisional.union(outdated) & cuts.keys()
+    mark_finished(spark, out_root, grain, {period: cuts[period] for period in unmarked})
+    mark_provisional(spark, out_root, grain, {p: cuts[p] for p in outdated if p not in complete})
+    if outdated:
+        out.write_text(journal, json.dumps(stopped))
 
     return changes.where("NOT old_rank <=> new_rank").selectExpr(
         "period_start",
@@ -103,6 +134,22 @@ def refresh_reports(
     )
 
 
+def _rank_as_published(
+    counts: DataFrame, blocklist: DataFrame, grain: Grain, cuts: Mapping[datetime, Cut]
+) -> DataFrame:
+    """Rank the periods of each tie rule together, and end each at its own top rank."""
+    spark, rankings = counts.sparkSession, []
+    for ties in sorted({cut.ties for cut in cuts.values()} or {Cut().ties}):
+        top_ranks = {period: cut.top_rank for period, cut in cuts.items() if cut.ties == ties}
+        ends = pa.table({"period_start": list(top_ranks), "top_rank": list(top_ranks.values())})
+        one_per_period = spark.createDataFrame(ends, "period_start TIMESTAMP_NTZ, top_rank BIGINT")
+        rows = in_hours(counts, [hour for period in top_ranks for hour in grain.hours_of(period)])
+        deepest = max(top_ranks.values(), default=0)
+        ranking = top_pages(rows, blocklist, clock.period_start(grain), k=deepest, ties=ties)
+        rankings.append(ranking.join(F.broadcast(one_per_period), "period_start"))
+    return reduce(DataFrame.unionByName, rankings).where("domain_rank <= top_rank").drop("top_rank")
+
+
 def _hours_of_overtaken_reports(counts: DataFrame, listing: DataFrame) -> DataFrame:
     """All hours of the finished periods that any row arrived after, so no others are ranked."""
     last_arrivals = counts.groupBy("hour_ts").agg(F.max("arrived_at").alias("arrived_at"))

@@ -15,6 +15,7 @@ from hitparade.operators.calendar import period_table, under_both_grains
 from hitparade.operators.joins import join_lookup
 from hitparade.operators.pages import unblocked_totals
 from hitparade.operators.ranking import top_k_with_ties
+from hitparade.settings import Cut
 from hitparade.sinks.reports import mark_finished, write_reports
 from hitparade.sources.reports import finished_periods
 from hitparade.storage import materialize
@@ -39,11 +40,16 @@ def serve_requests(
     A request is ``invalid`` if a setting is unreadable, ``skipped`` if its period is finished and
     it is not forced, ``failed`` if an hour had not arrived when it was submitted, and otherwise
     ``written`` from the rows that had arrived by then. The last report written of each period is
-    stored under ``out_root``, and the log in a new folder of ``<out_root>/run_log``.
+    stored under ``out_root``, and the log in a new folder of ``<out_root>/run_log``. Of counts in
+    folders by ``view_date``, only the requested days are read.
     """
     spark = requests.sparkSession
+    typed = read_settings(requests)
+    if "view_date" in counts.columns:
+        days = typed.select(clock.view_date("period_start")).dropna().distinct().collect()
+        counts = counts.where(F.col("view_date").isin([row.view_date for row in days]))
     deliveries = materialize(counts.select("hour_ts", "arrived_at").distinct(), "deliveries")
-    decided = _decide(read_settings(requests), deliveries, _finished(spark, out_root))
+    decided = _decide(typed, deliveries, _finished(spark, out_root))
     decided = materialize(decided, "request-outcomes")
     written = _with_snapshots(decided.where("outcome = 'written'"), deliveries)
     written = materialize(written, "written-requests")
@@ -159,7 +165,7 @@ def _store_last_reports(written: DataFrame, ranked: DataFrame, out_root: str) ->
     )
     for grain in Grain:
         one_per_period = last_requests.where(F.col("grain") == grain.value)
-        top_ranks = dict(one_per_period.select("period_start", "top_rank").collect())
+        cuts = {row.period_start: Cut(row.top_rank) for row in one_per_period.collect()}
         ranking = ranked.join(F.broadcast(one_per_period), "snapshot_id")
-        write_reports(ranking.where("domain_rank <= top_rank"), out_root, grain, top_ranks)
-        mark_finished(written.sparkSession, out_root, grain, top_ranks)
+        write_reports(ranking.where("domain_rank <= top_rank"), out_root, grain, cuts)
+        mark_finished(written.sparkSession, out_root, grain, cuts)

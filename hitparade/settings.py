@@ -6,7 +6,8 @@
 from __future__ import annotations
 
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
+from typing import NamedTuple
 
 from hitparade.layout import Grain
 
@@ -14,6 +15,9 @@ from hitparade.layout import Grain
 DEFAULT_TOP_RANK = 25
 DEFAULT_TIME = "2020-01-21T11:00:00"
 
+# A run without a time publishes the period this long before its clock.
+UNATTENDED_DELAY = timedelta(hours=24)
+
 # The words that a flag may be written as, in any case.
 TRUE_WORDS = ("y", "yes", "t", "true", "on", "1")
 FALSE_WORDS = ("n", "no", "f", "false", "off", "0")
@@ -30,6 +34,18 @@ class InvalidSetting(ValueError):
     """A setting cannot be read. Raised before any input is opened or any output is touched."""
 
 
+class Cut(NamedTuple):
+    """Where a report ends: the highest rank kept, under one of the tie rules."""
+
+    top_rank: int = DEFAULT_TOP_RANK
+    ties: str = "keep"
+
+
+def due_time(now: str | date | None = None) -> datetime:
+    """The time that an unattended run publishes. Its clock defaults to the present in UTC."""
+    return parse_time(datetime.now(timezone.utc) if now is None else now) - UNATTENDED_DELAY
+
+
 def parse_time(value: str | date) -> datetime:
     """A wall-clock time. An offset is dropped, not applied."""
     if isinstance(value, datetime):

@@ -1,6 +1,7 @@
-"""Restoring text files from tables that archive them line by line."""
+"""Restoring text files from tables that archive them line by line, or that list them."""
 
 from datetime import datetime
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,19 @@ def restore_landing(file_lines: DataFrame) -> str:
     return work.path("files")
 
 
+def restore_listing(listing: DataFrame) -> str:
+    """Lay out an empty file for every listed object in a new output root, and return it.
+
+    A listing of reports grows with the calendar, not with the traffic.
+    """
+    root = Folder(listing.sparkSession, scratch_folder(listing.sparkSession, "reports"))
+    # A file system has no names with a colon or an empty or dotted part, and none twice.
+    storable = listing.where(~F.col("object_path").rlike(r":|(^|/)\.{0,2}(/|$)"))
+    names = {PurePosixPath(row.object_path) for row in storable.collect()}
+    in_parallel(root.write_text, map(str, names.difference(*(name.parents for name in names))))
+    return root.root
+
+
 def restore_text(text: DataFrame) -> str:
     """Write ``line_text`` as plain text files in a new folder, and return it."""
     path = scratch_folder(text.sparkSession, "text")

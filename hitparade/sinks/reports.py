@@ -6,15 +6,16 @@ import json
 from collections.abc import Collection, Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade import csv_dialect
 from hitparade.functions.clock import hour_number
 from hitparade.functions.paths import folder_values
-from hitparade.layout import MARKER, Grain
-from hitparade.operators.calendar import period_table
+from hitparade.layout import CUT_NOTE, MARKER, Grain
+from hitparade.operators.calendar import period_table, split_by_period
 from hitparade.schemas import REPORT_FIELDS
+from hitparade.settings import Cut
 from hitparade.storage import Folder, in_parallel
 
 
@@ -33,12 +34,16 @@ def write_reports(
     grain: Grain,
     periods: Collection[datetime],
     compression: str = "gzip",
+    in_place: bool = False,
 ) -> None:
-    """Replace the reports of ``periods`` in one Spark job, and leave all others alone.
+    """Replace the reports of ``periods``, and leave all others alone.
 
     ``ranking`` holds ``period_start`` and the report columns, for those periods only. A folder is
     replaced as a whole, along with its marker and anything that a stopped run left in it, so the
     period is unfinished until ``mark_finished`` is called.
+
+    Several periods are written by one Spark job that renames their folders into place. A single
+    one, or each with ``in_place``, is written within its own folder, as object stores need.
     """
     if not periods:
         return
@@ -46,30 +51,52 @@ def write_reports(
     # The header travels as a row. That gives a period without pages a file too, in the same job.
     headers = period_table(spark, periods).withColumn("is_header", F.lit(True))
     rows = ranking.select("period_start", *REPORT_FIELDS, F.lit(False).alias("is_header"))
-    cells = [f"if(is_header, '{name}', string({name})) AS {name}" for name in REPORT_FIELDS]
+    rows = rows.unionByName(headers, allowMissingColumns=True)
+    if in_place or len(periods) == 1:
+        parts = split_by_period(rows, F.col("period_start"), periods)
+
+        def write_one(period: datetime) -> None:
+            writer = _csv_writer(parts[period].repartition(1), compression)
+            writer.save(f"{out_root}/{grain.report_folder(period)}")
+
+        in_parallel(write_one, periods)
+        return
     tasks = min(len(periods), spark.sparkContext.defaultParallelism)
     period_number = (hour_number("period_start") / grain.hour_count).cast("int")
-    (
-        rows.unionByName(headers, allowMissingColumns=True)
-        .repartitionById(tasks, period_number)
-        .withColumns(folder_values("period_start"))
-        .sortWithinPartitions(*grain.folder_levels, F.desc("is_header"), *report_order())
-        .selectExpr(*grain.folder_levels, *cells)
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0, **csv_dialect.WRITE_OPTIONS)
-        .partitionBy(*grain.folder_levels)
-        .csv(f"{out_root}/{grain.root}", header=False, compression=compression)
-    )
+    dealt = rows.repartitionById(tasks, period_number).withColumns(folder_values("period_start"))
+    writer = _csv_writer(dealt, compression, *grain.folder_levels).partitionBy(*grain.folder_levels)
+    writer.save(f"{out_root}/{grain.root}", partitionOverwriteMode="dynamic")
 
 
 def mark_finished(
-    spark: SparkSession, out_root: str, grain: Grain, top_ranks: Mapping[datetime, int]
+    spark: SparkSession, out_root: str, grain: Grain, cuts: Mapping[datetime, Cut]
+) -> None:
+    """Write the markers of complete reports. Each notes where its report was cut."""
+    _write_cuts(Folder(spark, out_root), grain, cuts, MARKER)
+
+
+def mark_provisional(
+    spark: SparkSession, out_root: str, grain: Grain, cuts: Mapping[datetime, Cut]
 ) -> None:
-    """Write the markers of complete reports. Each notes the rank that its report was cut at."""
-    out = Folder(spark, out_root)
+    """Note where incomplete reports were cut, without making them finished."""
+    _write_cuts(Folder(spark, out_root), grain, cuts, CUT_NOTE)
+
+
+def _write_cuts(out: Folder, grain: Grain, cuts: Mapping[datetime, Cut], name: str) -> None:
+    def note(period: datetime) -> None:
+        out.write_text(f"{grain.report_folder(period)}/{name}", json.dumps(cuts[period]._asdict()))
 
-    def mark(period: datetime) -> None:
-        note = json.dumps({"top_rank": top_ranks[period]})
-        out.write_text(f"{grain.report_folder(period)}/{MARKER}", note)
+    in_parallel(note, cuts)
 
-    in_parallel(mark, top_ranks)
+
+def _csv_writer(rows: DataFrame, compression: str, *levels: str) -> DataFrameWriter:
+    cells = [f"if(is_header, '{name}', string({name})) AS {name}" for name in REPORT_FIELDS]
+    return (
+        rows.sortWithinPartitions(*levels, F.desc("is_header"), *report_order())
+        .selectExpr(*levels, *cells)
+        .write.format("csv")
+        .mode("overwrite")
+        .options(**csv_dialect.WRITE_OPTIONS)
+        .options(header=False, compression=compression, maxRecordsPerFile=0)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable
 from contextlib import suppress
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from hitparade import csv_dialect, schemas
 from hitparade.functions import clock, paths
-from hitparade.layout import MARKER, Grain
+from hitparade.layout import CUT_NOTE, MARKER, Grain
+from hitparade.settings import Cut
 from hitparade.storage import Folder, in_parallel
 
 
@@ -33,6 +35,22 @@ def published_periods(spark: SparkSession, out_root: str, grain: Grain) -> list[
     return _periods_with("part-*", Folder(spark, out_root), grain)
 
 
+def recorded_cuts(
+    spark: SparkSession, out_root: str, grain: Grain, periods: Iterable[datetime]
+) -> dict[datetime, Cut]:
+    """Where the periods' reports were cut. One from another tool or a stopped run has no entry."""
+    out, periods = Folder(spark, out_root), list(periods)
+
+    def read(period: datetime) -> Cut | None:
+        for name in (MARKER, CUT_NOTE):
+            with suppress(KeyError, json.JSONDecodeError):
+                note = json.loads(out.read_text(f"{grain.report_folder(period)}/{name}"))
+                return Cut(note["top_rank"], note["ties"])
+        return None
+
+    return {period: cut for period, cut in zip(periods, in_parallel(read, periods)) if cut}
+
+
 def listed_markers(listing: DataFrame) -> DataFrame:
     """``grain``, ``period_start`` and ``finished_at`` of the markers in a listing of objects."""
     hour, day = paths.marked_period(Grain.HOUR), paths.marked_period(Grain.DAY)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import gzip
 import io
 from collections.abc import Iterable, Iterator
-from datetime import datetime
+from datetime import datetime, timezone
 from itertools import islice
 from urllib.error import HTTPError, URLError
 from urllib.request import Request, urlopen
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hitparade import layout, schemas
 from hitparade.functions.paths import file_hour
 from hitparade.settings import InvalidSetting
+from hitparade.sources.archived import ArchivedLanding
 from hitparade.sources.landing import Landing, deal_out, parse_counts
 
 TIMEOUT_SECONDS = 60
@@ -31,9 +32,11 @@ def is_web_address(location: str) -> bool:
 
 
 def open_landing(
-    spark: SparkSession, source_root: str, literal_quotes: bool = False
-) -> Landing | WebLanding:
-    """The hourly files under a folder or a web address."""
+    spark: SparkSession, source_root: str | DataFrame, literal_quotes: bool = False
+) -> Landing | WebLanding | ArchivedLanding:
+    """The hourly files under a folder, at a web address or in a table of their lines."""
+    if isinstance(source_root, DataFrame):
+        return ArchivedLanding(source_root, literal_quotes)
     kind = WebLanding if is_web_address(source_root) else Landing
     return kind(spark, source_root, literal_quotes)
 
@@ -76,6 +79,10 @@ class WebLanding:
         served = names.mapInArrow(keep_served, names.schema).collect()
         return sorted(layout.source_hour(row.file_path) for row in served)
 
+    def arrived_at(self, hour: datetime) -> datetime:
+        """A download arrives when it is made, so this is the present in UTC."""
+        return datetime.now(timezone.utc).replace(tzinfo=None)
+
     def read(self, hours: Iterable[datetime]) -> DataFrame:
         """The counts of some hours as one table. A missing file fails the job that reads it."""
         names = map(layout.source_name, hours)

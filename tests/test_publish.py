@@ -1,16 +1,20 @@
 """Reports on disk: layout, order, skipping, forcing, missing input and stops."""
 
 import json
+from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hitparade import Grain, InvalidSetting, MissingInput, Publisher, schemas
-from hitparade.plans import publish
+from hitparade.plans import publish, refresh
 from hitparade.plans.pending import pending_periods
 from hitparade.plans.refresh import refresh_reports
 from hitparade.plans.requests import serve_requests
+from hitparade.settings import Cut
 from hitparade.sinks.exports import export_single_file, export_sorted_files
 from hitparade.sources.reports import finished_periods
+from hitparade.storage import Folder
 from tests.helpers import (
     Stop,
     at,
@@ -68,7 +72,36 @@ def test_a_report_is_one_sorted_gzip_file_with_a_marker(publisher, source, out):
     write_hour(source, 26, *lines)
     assert publisher(k="3").report(source, "2020-03-08T02:45:10+09:00").written == [at(26)]
     assert report(out, 26) == ["aa,10,High,1", "aa,9,Low,2", "aa,,None,3", "bb,1,B,1", ",5,N,1"]
-    assert json.loads((folder(out, 26) / "_SUCCESS").read_text()) == {"top_rank": 3}
+    assert json.loads((folder(out, 26) / "_SUCCESS").read_text()) == {"top_rank": 3, "ties": "keep"}
+
+
+def test_without_a_time_the_hour_of_a_day_ago_is_published(publisher, source):
+    write_hour(source, 2, "aa A 1 0")
+    assert publisher().report(source, now=at(26.5)).written == [at(2)]
+    with pytest.raises(MissingInput) as error:
+        publisher().report(source)
+    age = datetime.now(timezone.utc).replace(tzinfo=None) - error.value.hours[0]
+    assert timedelta(hours=24) <= age < timedelta(hours=25, minutes=5)
+
+
+@pytest.mark.parametrize("hours, in_place", [(1, False), (2, True)])
+def test_a_report_for_an_object_store_is_written_in_its_own_folder(
+    publisher, source, out, monkeypatch, hours, in_place
+):
+    targets, save = set(), DataFrameWriter.save
+
+    def recording_save(writer, path, **options):
+        save(writer, path, **options)
+        targets.add(path)
+        assert not list(out.rglob("_SUCCESS"))
+
+    write_hour(source, 0, "aa B 1 0", "aa A 2 0")
+    write_hour(source, 1)
+    monkeypatch.setattr(DataFrameWriter, "save", recording_save)
+    publisher(in_place=in_place).backfill(source, at(0), at(hours))
+    assert targets == {str(folder(out, hour)) for hour in range(hours)}
+    assert [report(out, hour) for hour in range(hours)] == [["aa,2,A,1", "aa,1,B,2"], []][:hours]
+    assert len(list(out.rglob("_SUCCESS"))) == hours
 
 
 def test_a_finished_period_is_skipped_before_any_input_is_read(spark, publisher, source, out):
@@ -204,6 +237,35 @@ def test_a_refresh_rewrites_only_the_days_that_change(spark, publisher, out):
     assert refresh_reports(last_day_cut_short, edition, str(out)).isEmpty()
 
 
+def test_a_refresh_keeps_the_cut_of_each_report(spark, publisher, out, monkeypatch):
+    pages = [("aa", f"P{n:02}", 50 - n // 4) for n in range(40)]
+    rows = whole_day(0, *pages) + whole_day(24, *pages) + whole_day(48, *pages)
+    rows = counts(spark, rows + [(72, *page) for page in pages])
+    for day, (k, ties) in enumerate([(30, "keep"), (3, "break"), (1, "keep"), (2, "dense")]):
+        daily = publisher(grain="day", k=k, ties=ties, allow_incomplete=True)
+        daily.backfill_archive(rows, (at(24 * day), at(24 * day + 1)))
+    before = snapshot(out)
+    assert refresh_reports(rows, blocked(spark), str(out)).isEmpty()
+    assert snapshot(out) == before
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(refresh, "mark_finished", stop)
+        refresh_reports(rows, blocked(spark, ("aa", "P00")), str(out))
+    assert refresh_reports(rows, blocked(spark, ("aa", "P00")), str(out)).isEmpty()
+    assert [len(report(out, 24 * day, Grain.DAY)) for day in range(4)] == [31, 3, 3, 7]
+    assert finished_periods(spark, out, Grain.DAY) == [at(0), at(24), at(48)]
+
+
+def test_a_refresh_does_not_guess_a_cut(spark, publisher, out):
+    rows = counts(spark, [(0, "aa", "A", 2), (0, "aa", "B", 1)])
+    edition = blocked(spark, ("aa", "A"))
+    publisher().backfill_archive(rows)
+    Folder(spark, folder(out, 0)).write_text("_SUCCESS")
+    assert refresh_reports(rows, edition, str(out), Grain.HOUR).isEmpty()
+    refresh_reports(rows, edition, str(out), Grain.HOUR, assumed_cut=Cut(1))
+    assert report(out, 0) == ["aa,1,B,1"]
+
+
 def test_requests_store_the_last_report_written_and_a_log(spark, out):
     rows = counts(spark, [(0, "aa", "A", 2, 1), (0, "aa", "B", 1, 1), (0, "aa", "B", 5, 9)])
 
