@@ -106,8 +106,8 @@ def days_of_listed_pages(daily: DataFrame, k: int) -> DataFrame:
     return ever_listed.join(ranks, ["view_date", *PAGE], "left")
 
 
-def spikes(hourly: DataFrame, min_views: int = 100, factor: int = 10) -> DataFrame:
-    """The hours in which a page has ``min_views`` and ``factor`` times its mean of the 24 before.
+def busy_hours(hourly: DataFrame, min_views: int = 100, factor: int = 10) -> DataFrame:
+    """A page's hours with ``min_views``; a spike has ``factor`` times the mean of the 24 before.
 
     ``hourly`` has one total per hour and page. Only pages that ever reach ``min_views`` are sorted.
     """
@@ -117,8 +117,8 @@ def spikes(hourly: DataFrame, min_views: int = 100, factor: int = 10) -> DataFra
     return (
         contenders.withColumn("prior_views", F.zeroifnull(F.sum("count_views").over(day_before)))
         .where(is_high)
-        .where(f"count_views * 24BD >= prior_views * {factor:d}BD")
-        .select("hour_ts", *PAGE, "count_views", "prior_views")
+        .withColumn("is_spike", F.expr(f"count_views * 24BD >= prior_views * {factor:d}BD"))
+        .select("hour_ts", *PAGE, "count_views", "prior_views", "is_spike")
     )
 
 

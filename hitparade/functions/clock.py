@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hitparade.layout import Grain
 
-_EPOCH = datetime(1970, 1, 1)
+EPOCH = datetime(1970, 1, 1)
 
 
 def moment(value: datetime) -> Column:
@@ -43,12 +43,7 @@ def hour_number(hour: Column | str = "hour_ts") -> Column:
 
 def numbered_hour(number: Column) -> Column:
     """The inverse of ``hour_number``."""
-    return moment(_EPOCH) + hours(number)
-
-
-def as_utc_instant(time: str) -> Column:
-    """A zoneless time, to the second, as the zoned type that watermarks need."""
-    return F.timestamp_seconds((F.col(time) - moment(_EPOCH)).cast("bigint"))
+    return moment(EPOCH) + hours(number)
 
 
 def period_start(grain: Grain, hour: str = "hour_ts") -> Column:

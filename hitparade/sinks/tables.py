@@ -81,16 +81,15 @@ class UpsertTable:
         self._folder = Folder(spark, root)
         self._days = PartitionedTable(spark, self._folder.path("days"), schema, ["view_date"])
 
-    def read(self) -> DataFrame:
-        return self._days.read()
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        return self._days.read() if days is None else self._days.read((day,) for day in days)
 
     def upsert(self, rows: DataFrame, days: Iterable[date], batch_id: int) -> None:
         """Merge ``rows``, which all fall on ``days``, unless this batch is already in."""
         self._finish_staged_batch()
         if self._folder.exists(f"applied/{batch_id}"):
             return
-        stored = self._days.read((day,) for day in days)
-        merged = self._merge(stored.unionByName(rows))
+        merged = self._merge(self.read(days).unionByName(rows))
         merged.write.parquet(self._folder.path("staging"), mode="overwrite")
         self._folder.write_text(f"staging/_BATCH_{batch_id}")
         self._finish_staged_batch()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,7 @@ from hitparade.storage import Folder
 SPREAD_ABOVE_BYTES = 2 << 20
 
 _SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
+_FILE_ENTRY = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 class MissingInput(FileNotFoundError):
@@ -51,43 +52,6 @@ class Landing:
         """The counts of some or all hours as one table, repeats and malformed lines included.
 
         Raises ``MissingInput`` if an hour has no file.
-        """
-        return self._counts(hours, self._text)
-
-    def read_all_files(self) -> DataFrame:
-        """``file_path`` and ``line_text`` of every file under the root, hourly or not."""
-        reader = self.spark.read.schema(schemas.LINES).option("recursiveFileLookup", True)
-        name = self._relative_path("_metadata.file_path").alias("file_path")
-        return reader.text(self._folder.root).select(name, "line_text")
-
-    def stream(self, files_per_batch: int) -> DataFrame:
-        """``file_uri`` and ``line_text`` of count files as they appear, however old they are."""
-        return (
-            self.spark.readStream.schema(schemas.LINES)
-            .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-            .text(self._folder.path(layout.SOURCE_GLOB))
-            .selectExpr("_metadata.file_path AS file_uri", "line_text")
-        )
-
-    def hours_in(self, batch: DataFrame) -> dict[datetime, str]:
-        """The hourly files in a batch of ``stream``, by their hours."""
-        hour = paths.source_hour(self._relative_path("file_uri"))
-        files = batch.select("file_uri").distinct().withColumn("hour_ts", hour).collect()
-        return {file.hour_ts: file.file_uri for file in files if file.hour_ts}
-
-    def read_batch(self, batch: DataFrame, files: dict[datetime, str]) -> DataFrame:
-        """The counts of some of the files that ``hours_in`` found in a batch."""
-
-        def lines_of(hours: list[datetime]) -> DataFrame:
-            wanted = batch.where(F.col("file_uri").isin([files[hour] for hour in hours]))
-            return wanted.select(paths.file_hour("file_uri"), "line_text")
-
-        return self._counts(files, lines_of)
-
-    def _counts(
-        self, hours: Iterable[datetime] | None, lines_of: Callable[[list[datetime]], DataFrame]
-    ) -> DataFrame:
-        """Parse the hours' lines.
 
         Gzip cannot be split, so one task unpacks each file. If a file is large and more than a fair
         share of the work, that task only deals its lines out, and all cores parse and sum them.
@@ -98,11 +62,32 @@ class Landing:
             raise MissingInput(wanted - sizes.keys())
         fair_share = sum(sizes.values()) / self.spark.sparkContext.defaultParallelism
         limit = max(SPREAD_ABOVE_BYTES, fair_share)
-        text = lines_of([hour for hour, size in sizes.items() if size <= limit])
+        text = self._text([hour for hour, size in sizes.items() if size <= limit])
         if oversized := [hour for hour, size in sizes.items() if size > limit]:
-            text = text.unionByName(deal_out(lines_of(oversized)))
+            text = text.unionByName(deal_out(self._text(oversized)))
         return parse_counts(text, self.literal_quotes)
 
+    def arrived_at(self, hour: datetime) -> datetime:
+        """When an hour's file was last written, in UTC."""
+        return self._folder.modified_at(layout.source_name(hour))
+
+    def read_all_files(self) -> DataFrame:
+        """``file_path`` and ``line_text`` of every file under the root, hourly or not."""
+        reader = self.spark.read.schema(schemas.LINES).option("recursiveFileLookup", True)
+        name = self._relative_path("_metadata.file_path").alias("file_path")
+        return reader.text(self._folder.root).select(name, "line_text")
+
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """The ``hour_ts`` of count files as they appear, however old. No file is opened."""
+        return (
+            self.spark.readStream.format("binaryFile")
+            .schema(_FILE_ENTRY)
+            .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+            .load(self._folder.path(layout.SOURCE_GLOB))
+            .select(paths.source_hour(self._relative_path("_metadata.file_path")).alias("hour_ts"))
+            .dropna()
+        )
+
     def _relative_path(self, uri: str) -> Column:
         location = F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
         root = re.sub(_SCHEME_AND_HOST, "", self._folder.root)

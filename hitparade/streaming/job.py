@@ -20,10 +20,6 @@ class StreamJob(ABC):
         self.spark = spark
         self.root = root
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming transformation, if any, whose new and updated rows make up the batches."""
-        return stream
-
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one batch. Doing so again, wholly or after a stop, must change nothing."""
@@ -36,9 +32,7 @@ class StreamJob(ABC):
         """Go on from the checkpoint: at an interval such as ``"1 minute"``, or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(stream)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.root}/checkpoint")
+            stream.writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
             .foreachBatch(self.process)
             .trigger(**trigger)
             .start()

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade import schemas
-from hitparade.analytics.trends import spikes
-from hitparade.functions.clock import as_utc_instant, numbered_hour, view_date
+from hitparade.analytics.trends import busy_hours
+from hitparade.functions.clock import hour_of_day, view_date
 from hitparade.functions.deliveries import is_late
 from hitparade.operators.calendar import touched_days
+from hitparade.operators.joins import join_lookup
 from hitparade.operators.pages import identified, sum_views, unblocked_totals, viewed
-from hitparade.sinks.tables import PartitionedTable, UpsertTable
+from hitparade.sinks.tables import UpsertTable
 from hitparade.streaming.batch_log import BatchLog
 from hitparade.streaming.job import StreamJob
 
@@ -58,8 +59,7 @@ class DomainTraffic(StreamJob):
 class ArrivalLag(StreamJob):
     """Keeps, per hour of arrival and domain, how many rows came and how far behind they were.
 
-    Unlike ``hour_ts``, ``arrived_at`` only moves forward. So a watermark on it bounds the state
-    without dropping a row, provided that deliveries are read less than a day out of order.
+    Each batch stores its own figures, so a delivery counts however far out of order it is read.
     """
 
     _COLUMNS = (
@@ -69,37 +69,32 @@ class ArrivalLag(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._updates = BatchLog(spark, f"{root}/updates", self._COLUMNS)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.withColumn("arrival", as_utc_instant("arrived_at"))
-            .withWatermark("arrival", "1 day")
-            .groupBy(F.window("arrival", "1 hour"), "domain_code")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if(is_late()).alias("late_rows"),
-                F.expr("max((arrived_at - hour_ts) DIV INTERVAL 1 MINUTE) AS max_lag_minutes"),
-            )
-        )
+        self._figures = BatchLog(spark, f"{root}/figures", self._COLUMNS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        hour = numbered_hour((F.unix_seconds("window.start") / 3600).cast("int"))
-        updates = batch.withColumns({"arrival_hour": hour, "view_date": view_date(hour)})
-        # A stateful query has no adaptive execution to gather a day's few rows into one file.
-        self._updates.record(updates.repartition("view_date"), batch_id)
+        hour = hour_of_day("arrived_at", F.hour("arrived_at")).alias("arrival_hour")
+        figures = batch.groupBy(view_date("arrived_at"), hour, "domain_code").agg(
+            F.count("*").alias("row_count"),
+            F.count_if(is_late()).alias("late_rows"),
+            F.expr("max((arrived_at - hour_ts) DIV INTERVAL 1 MINUTE) AS max_lag_minutes"),
+        )
+        self._figures.record(figures, batch_id)
 
     def result(self) -> DataFrame:
-        """The latest figures of each hour and domain, which are the largest, as none can fall."""
-        latest = (F.max(name).alias(name) for name in ("row_count", "late_rows", "max_lag_minutes"))
-        return self._updates.read().groupBy("arrival_hour", "domain_code").agg(*latest)
+        per_hour = self._figures.read().groupBy("arrival_hour", "domain_code")
+        return per_hour.agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("late_rows").alias("late_rows"),
+            F.max("max_lag_minutes").alias("max_lag_minutes"),
+        )
 
 
 class SpikeAlerts(StreamJob):
     """Keeps a table of the hours in which an unblocked page far exceeds its previous 24 hours.
 
-    A row bears on its own day and the next, so a batch renews the alerts of those. That can add,
-    revise or withdraw an alert.
+    A row bears on its own page in its own day and the next, so a batch renews only those alerts.
+    That can add, revise or withdraw one. A withdrawn alert stays in the table, no longer marked
+    ``is_spike``.
     """
 
     _HOURLY = "hour_ts TIMESTAMP_NTZ, domain_code STRING, page_title STRING, count_views BIGINT"
@@ -108,18 +103,27 @@ class SpikeAlerts(StreamJob):
         super().__init__(spark, root)
         self._blocklist = blocklist
         self._sums = BatchLog(spark, f"{root}/hourly_sums", self._HOURLY)
-        schema = f"{self._HOURLY}, prior_views BIGINT, view_date DATE"
-        self._alerts = PartitionedTable(spark, f"{root}/alerts", schema, ["view_date"])
+        schema = f"{self._HOURLY}, prior_views BIGINT, is_spike BOOLEAN, view_date DATE"
+        self._alerts = UpsertTable(spark, f"{root}/alerts", schema, self._latest)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        sums = unblocked_totals(identified(viewed(batch)), self._blocklist, "hour_ts")
+        rows = identified(viewed(batch))
+        sums = unblocked_totals(rows, self._blocklist, "hour_ts")
         self._sums.record(sums.withColumn("view_date", view_date()), batch_id)
-        renewed = {day + step * _DAY for day in touched_days(batch) for step in (0, 1)}
-        history = self._sums.read(renewed | {day - _DAY for day in renewed})
-        alerts = spikes(sum_views(history, "hour_ts")).withColumn("view_date", view_date())
-        self._alerts.replace(
-            alerts.where(F.col("view_date").isin(renewed)), [(day,) for day in renewed]
-        )
+        days = touched_days(rows)
+        renewed = {day + step * _DAY for day in days for step in (0, 1)}
+        pages = self._sums.read(days).where(F.col("batch_id") == batch_id).select(*schemas.PAGE)
+        history = self._sums.read(renewed | {day - _DAY for day in days})
+        history = join_lookup(history, pages.distinct(), schemas.PAGE, "left_semi")
+        hours = busy_hours(sum_views(history, "hour_ts")).withColumn("view_date", view_date())
+        self._alerts.upsert(hours.where(F.col("view_date").isin(renewed)), renewed, batch_id)
 
     def result(self) -> DataFrame:
-        return self._alerts.read().drop("view_date")
+        return self._alerts.read().where("is_spike").drop("is_spike", "view_date")
+
+    @staticmethod
+    def _latest(hours: DataFrame) -> DataFrame:
+        """Views only ever rise, so the highest figures of an hour are its latest."""
+        figures = F.max(F.struct("count_views", "prior_views", "is_spike")).alias("figures")
+        merged = hours.groupBy("view_date", "hour_ts", *schemas.PAGE).agg(figures)
+        return merged.select("view_date", "hour_ts", *schemas.PAGE, "figures.*")

@@ -14,9 +14,9 @@ from hitparade.operators.calendar import touched_days
 from hitparade.operators.pages import sum_views
 from hitparade.plans.publish import Publisher
 from hitparade.plans.top_pages import top_pages
-from hitparade.settings import DEFAULT_TOP_RANK
+from hitparade.settings import DEFAULT_TOP_RANK, Cut
 from hitparade.sinks.reports import mark_finished, write_reports
-from hitparade.sinks.tables import PartitionedTable
+from hitparade.sinks.tables import PartitionedTable, UpsertTable
 from hitparade.sources.landing import Landing
 from hitparade.sources.reports import finished_periods, read_reports
 from hitparade.streaming.batch_log import BatchLog
@@ -28,9 +28,8 @@ _PAGE_SUMS = "domain_code STRING, page_title STRING, count_views BIGINT"
 class ReportsOnArrival(StreamJob):
     """Publishes an hour's report when its file appears. The stream is ``landing.stream``.
 
-    A file is never split between batches, so an hour needs no state beyond its success marker.
-    A file without a single line, not even a blank one, leaves no trace in the stream. Its empty
-    report comes with the next backfill.
+    The stream only names the hours, so each file is unpacked once, and one without any line gets
+    its empty report too. An hour needs no state beyond its success marker.
     """
 
     def __init__(self, publisher: Publisher, landing: Landing):
@@ -41,12 +40,8 @@ class ReportsOnArrival(StreamJob):
         self._landing = landing
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        files = self._landing.hours_in(batch)
-
-        def read_hours(hours: list[datetime]) -> DataFrame:
-            return self._landing.read_batch(batch, {hour: files[hour] for hour in hours})
-
-        self._publisher.publish(files, lambda wanted: files, read_hours)
+        hours = [file.hour_ts for file in batch.collect()]
+        self._publisher.publish(hours, lambda wanted: hours, self._landing.read)
 
     def result(self) -> DataFrame:
         return self._publisher.read()
@@ -55,7 +50,8 @@ class ReportsOnArrival(StreamJob):
 class DailyLeaderboard(StreamJob):
     """Keeps every day's top pages current, and revises an old day when late rows come.
 
-    All page sums are kept, so that a page outside the list can return with all its views.
+    All page sums are kept, so that a page outside the list can return with all its views. They are
+    merged to one row per day and page, so the state does not grow with the number of batches.
     """
 
     def __init__(
@@ -64,14 +60,19 @@ class DailyLeaderboard(StreamJob):
         super().__init__(spark, root)
         self._blocklist = blocklist
         self._k = k
-        self._sums = BatchLog(spark, f"{root}/page_sums", _PAGE_SUMS)
+        self._sums = UpsertTable(
+            spark,
+            f"{root}/page_sums",
+            f"view_date DATE, {_PAGE_SUMS}",
+            lambda rows: sum_views(rows, "view_date"),
+        )
         self._board = PartitionedTable(
             spark, f"{root}/leaderboard", f"view_date DATE, {schemas.REPORT}", ["view_date"]
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = touched_days(batch)
-        self._sums.record(sum_views(batch, view_date()), batch_id)
+        self._sums.upsert(batch.select(view_date(), *schemas.PAGE, "count_views"), days, batch_id)
         ranking = top_pages(self._sums.read(days), self._blocklist, "view_date", k=self._k)
         self._board.replace(ranking, [(day,) for day in days])
 
@@ -135,7 +136,7 @@ class DayClose(StreamJob):
         sums = self._sums.read(period.date() for period in periods)
         ranking = top_pages(sums, self._blocklist, period_start(Grain.DAY, "view_date"), k=self._k)
         write_reports(ranking, self.root, Grain.DAY, periods)
-        mark_finished(self.spark, self.root, Grain.DAY, dict.fromkeys(periods, self._k))
+        mark_finished(self.spark, self.root, Grain.DAY, dict.fromkeys(periods, Cut(self._k)))
 
     @staticmethod
     def _first_arrivals(rows: DataFrame) -> DataFrame:

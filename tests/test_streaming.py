@@ -5,13 +5,15 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hitparade import Grain, Landing, Publisher
+from hitparade import Grain, Landing, Publisher, schemas
+from hitparade.analytics.trends import busy_hours
 from hitparade.sources.reports import finished_periods
+from hitparade.streaming import monitors
 from hitparade.streaming.ingest import DropReplays
 from hitparade.streaming.job import read_deliveries
 from hitparade.streaming.monitors import ArrivalLag, DomainTraffic, SpikeAlerts
 from hitparade.streaming.reports import DailyLeaderboard, DayClose, ReportsOnArrival
-from tests.helpers import Stop, at, bag, blocked, counts, snapshot, write_hour
+from tests.helpers import Stop, at, bag, blocked, counts, read_csv, snapshot, write_hour
 
 DAY = date(2020, 3, 7)
 
@@ -51,6 +53,7 @@ def test_a_late_file_is_published_and_finished_hours_stay(spark, tmp_path, root)
     source = tmp_path / "landing zone"
     write_hour(source, 26, "aa A 1 0", "aa Spam 9 0")
     write_hour(source, 27, "")
+    write_hour(source, 28)
     landing = Landing(spark, source)
     job = ReportsOnArrival(Publisher(spark, blocked(spark, ("aa", "Spam")), str(root)), landing)
     run_with_a_stop(job, landing.stream(files_per_batch=1))
@@ -59,7 +62,9 @@ def test_a_late_file_is_published_and_finished_hours_stay(spark, tmp_path, root)
     write_hour(source, -2000, "aa Late 2 0")
     job.catch_up(landing.stream(files_per_batch=1))
     assert bag(job.result()) == bag([(at(26), "aa", 1, "A", 1), (at(-2000), "aa", 2, "Late", 1)])
-    assert finished_periods(spark, root, Grain.HOUR) == [at(-2000), at(26), at(27)]
+    assert finished_periods(spark, root, Grain.HOUR) == [at(-2000), at(26), at(27), at(28)]
+    (empty_report,) = (root / Grain.HOUR.report_folder(at(28))).glob("part-*")
+    assert read_csv(empty_report) == [list(schemas.REPORT_FIELDS)]
     assert before.items() <= snapshot(root / "hourly").items()
 
 
@@ -73,6 +78,14 @@ def test_a_page_returns_to_the_leaderboard_with_all_its_views(spark, root, deliv
     assert snapshot(root / "leaderboard/view_date=2020-03-08") == untouched
 
 
+def test_the_leaderboard_state_does_not_grow_with_the_batches(spark, root):
+    job = DailyLeaderboard(spark, str(root), blocked(spark))
+    for hour in range(4):
+        job.process(counts(spark, [(hour, "aa", "A", 2), (hour, "aa", "B", 1)]), hour)
+        assert spark.read.parquet(str(root / "page_sums/days")).count() == 2
+    assert bag(job.result()) == bag([(DAY, "aa", 8, "A", 1), (DAY, "aa", 4, "B", 2)])
+
+
 def test_a_day_closes_once_and_later_rows_go_aside(spark, root, deliver):
     job = DayClose(spark, str(root), blocked(spark, ("aa", "Spam")))
     assert deliver(job, [(hour, "aa", "A", 1) for hour in range(1, 24)]) == {}
@@ -101,6 +114,28 @@ def test_an_hour_of_arrival_adds_up_across_restarts(spark, root, deliver):
     assert deliver(job, [(0, None, "A", 1, 26.5)]) == bag([(at(26), None, 2, 1, 1590)])
 
 
+def test_a_delivery_read_a_week_out_of_order_is_counted(spark, root, deliver):
+    job = ArrivalLag(spark, str(root))
+    deliver(job, [(200, "aa", "A", 1, 201)])
+    counted = [(at(201), "aa", 1, 0, 60), (at(3), "aa", 2, 2, 180)]
+    assert deliver(job, [(0, "aa", "A", 1, 3)] * 2) == bag(counted)
+
+
+def test_a_late_row_recomputes_only_the_alerts_of_its_page(spark, root, monkeypatch):
+    job = SpikeAlerts(spark, str(root), blocked(spark))
+    job.process(counts(spark, [(5, "aa", "A", 100), (5, "aa", "B", 100)]), 0)
+    recomputed = []
+
+    def recording(hourly):
+        recomputed.extend(row.page_title for row in hourly.collect())
+        return busy_hours(hourly)
+
+    monkeypatch.setattr(monitors, "busy_hours", recording)
+    job.process(counts(spark, [(4, "aa", "A", 1)]), 1)
+    assert recomputed == ["A", "A"]
+    assert bag(job.result()) == bag([(at(5), "aa", "A", 100, 1), (at(5), "aa", "B", 100, 0)])
+
+
 def test_late_rows_revise_and_withdraw_an_alert_of_the_next_day(spark, root, deliver):
     job = SpikeAlerts(spark, str(root), blocked(spark))
     assert deliver(job, [(26, "aa", "A", 100)]) == bag([(at(26), "aa", "A", 100, 0)])
