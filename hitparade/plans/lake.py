@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from hitparade.schemas import COUNT_FIELDS, PAGE
 from hitparade.settings import DEFAULT_TOP_RANK
 from hitparade.sinks.tables import PartitionedTable, UpsertTable
 from hitparade.sources.landing import Landing
+from hitparade.storage import in_parallel
 
 
 class CountLake:
@@ -28,30 +30,36 @@ class CountLake:
         self._rows = PartitionedTable(
             spark,
             f"{root}/counts",
-            f"{schemas.DELIVERED_COUNTS}, view_date DATE, hour INT",
+            f"{schemas.DELIVERED_COUNTS}, from_file BOOLEAN, view_date DATE, hour INT",
             ["view_date", "hour"],
         )
         self._archived = PartitionedTable(spark, f"{root}/archived", "hour_ts TIMESTAMP_NTZ", [])
 
     def store_archive(self, counts: DataFrame) -> None:
         """Start the lake from a typed archive, and remember which hours that had."""
-        self._rows.replace(self._with_folders(counts))
+        self._rows.replace(self._with_folders(counts, from_file=False))
         self._archived.append(counts.select("hour_ts").distinct())
 
     def load(self, landing: Landing, hours: Iterable[datetime] | None = None) -> list[datetime]:
         """Replace or add the hours of some or all files, touch no others, and return them.
 
         A file without rows empties its hour. Loading again, as after a stop, gives the same lake.
-        Files do not say when their rows were delivered, so ``arrived_at`` is null for them.
+        The rows count as having arrived when their file was last written.
         """
         hours = landing.hours() if hours is None else sorted(hours)
-        rows = landing.read(hours).withColumn("arrived_at", F.lit(None).cast("timestamp_ntz"))
-        self._rows.replace(self._with_folders(rows), self._partitions(hours))
+        rows = landing.read(hours)
+        times = pa.table({"hour_ts": hours, "arrived_at": in_parallel(landing.arrived_at, hours)})
+        schema = "hour_ts TIMESTAMP_NTZ, arrived_at TIMESTAMP_NTZ"
+        rows = rows.join(F.broadcast(self._spark.createDataFrame(times, schema)), "hour_ts")
+        self._rows.replace(self._with_folders(rows, from_file=True), self._partitions(hours))
         return hours
 
     def read(self, hours: Iterable[datetime] | None = None) -> DataFrame:
-        rows = self._rows.read() if hours is None else self._rows.read(self._partitions(hours))
-        return rows.drop("view_date", "hour")
+        """Some or all hours, with ``view_date`` and ``hour``, by which filters skip folders."""
+        return self._rows.read() if hours is None else self._rows.read(self._partitions(hours))
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        return self._rows.read((day,) for day in days)
 
     def manifest(self, hours: list[datetime]) -> DataFrame:
         """What the lake holds for each of ``hours``, with zeros for an hour without rows."""
@@ -77,7 +85,7 @@ class CountLake:
         """
         figures = self.read().groupBy("hour_ts", "domain_code")
         figures = figures.agg(
-            F.expr("count(arrived_at) > 0 AS is_kept"),
+            F.expr("NOT bool_or(from_file) AS is_kept"),
             F.count("*").alias("row_count"),
             F.sum("count_views").alias("count_views"),
         )
@@ -93,8 +101,9 @@ class CountLake:
         )
 
     @staticmethod
-    def _with_folders(counts: DataFrame) -> DataFrame:
-        return counts.select("*", clock.view_date(), F.hour("hour_ts").alias("hour"))
+    def _with_folders(counts: DataFrame, from_file: bool) -> DataFrame:
+        folders = {"view_date": clock.view_date(), "hour": F.hour("hour_ts")}
+        return counts.withColumns({"from_file": F.lit(from_file), **folders})
 
     @staticmethod
     def _partitions(hours: Iterable[datetime]) -> list[tuple]:

@@ -1,14 +1,28 @@
 """Stored tables: replacing folders, repeating a load and recovering from a stop."""
 
-from datetime import date
+import re
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
 
 from hitparade import Landing, layout, schemas, storage
+from hitparade.operators.calendar import delivered_hours, in_hours
 from hitparade.plans.lake import CountLake, DailyTotals, store_rollups
 from hitparade.plans.quarantine import quarantine_bad_lines
-from tests.helpers import Stop, at, bag, blocked, configured, counts, frame, snapshot, write_hour
+from hitparade.plans.restate import RankedLake
+from tests.helpers import (
+    Stop,
+    at,
+    bag,
+    blocked,
+    configured,
+    counts,
+    frame,
+    snapshot,
+    stop,
+    write_hour,
+)
 
 
 def test_files_replace_add_or_empty_whole_hours(spark, tmp_path):
@@ -42,6 +56,40 @@ def test_an_hour_is_split_when_too_large_for_a_task(spark, tmp_path, task_size,
     assert len(files) > 1 if is_split else len(files) == 1
 
 
+def test_a_lake_is_read_only_in_the_folders_asked_for(spark, tmp_path, capsys):
+    lake = CountLake(spark, str(tmp_path))
+    lake.store_archive(counts(spark, [(hour, "aa", "A", 1) for hour in (0, 26, 50)]))
+    in_hours(lake.read(), [at(26)]).explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*view_date.* = 2020-03-08", capsys.readouterr().out)
+    assert delivered_hours(lake.read()) == [at(0), at(26), at(50)]
+
+
+def test_a_stopped_restatement_is_finished_and_leaves_other_periods(spark, tmp_path, monkeypatch):
+    source, root, april = tmp_path / "source", tmp_path / "lake", 25 * 24
+    lake = RankedLake(spark, str(root), blocked(spark, ("aa", "Spam")), k=1)
+    archive = [(0, "aa", "A", 9), (1, "aa", "B", 1), (24, "aa", "A", 9), (april, "aa", "B", 2)]
+    lake.store_archive(counts(spark, archive))
+    before = snapshot(root / "rankings")
+    write_hour(source, 0, "aa C 2 0", "aa Spam 9 0")
+    write_hour(source, 24, "")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(RankedLake, "_rank", stop)
+        lake.restate(Landing(spark, source), [at(0)])
+    lake.restate(Landing(spark, source), [at(24)])
+
+    assert bag(lake.rankings().drop("domain_code", "domain_rank")) == bag(
+        [
+            *((grain, at(0), 2, "C") for grain in ("hour", "day")),
+            *((grain, at(april), 2, "B") for grain in ("hour", "day", "month")),
+            ("hour", at(1), 1, "B"),
+            ("month", datetime(2020, 3, 1), 2, "C"),
+            ("year", datetime(2020, 1, 1), 3, "B"),
+        ]
+    )
+    untouched = {f: t for f, t in before.items() if re.search("2020-04-01|hour=1/", str(f))}
+    assert untouched and untouched.items() <= snapshot(root / "rankings").items()
+
+
 FIRST_BATCH = [(0, "aa", "A", 1), (0, None, None, None), (24, "aa", "A", 1)]
 LATE_BATCH = [(1, "aa", "A", 2, 90), (1, None, None, 4, 90), (1, "aa", "B", None, 90)]
 BOTH_BATCHES = [
