@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
+# A guard against a fit that never settles. Fits end long before it, when the loss stops falling.
+MAX_ITERATIONS = 500
+
 
 def learn_and_score(training: DataFrame, unseen: DataFrame, label: str, name: str) -> DataFrame:
     """Learn a boolean ``label`` from the vector ``features`` and add its probability to ``unseen``.
@@ -17,7 +24,9 @@ def learn_and_score(training: DataFrame, unseen: DataFrame, label: str, name: st
     rows, positives = training.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, rows):
         return unseen.withColumn(name, F.lit((positives + 1) / (rows + 2)))
-    learner = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4)
+    learner = LogisticRegression(regParam=1e-3, maxIter=MAX_ITERATIONS, tol=1e-4)
     model = learner.fit(training.select("features", F.col(label).cast("double").alias("label")))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("the model of %s had not converged after %d iterations", label, MAX_ITERATIONS)
     probability = F.round(vector_to_array("probability")[1], 6)
     return model.transform(unseen).select(*unseen.columns, probability.alias(name))

@@ -2,20 +2,19 @@
 
 from functools import reduce
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitparade.functions.domains import is_mobile
+from hitparade.functions.domains import is_mobile, language_code, site
 from hitparade.models.logistic import learn_and_score
+from hitparade.operators.joins import join_lookup, join_spread
 from hitparade.operators.pages import identified, mark_blocked, viewed
 from hitparade.schemas import PAGE
 from hitparade.storage import materialize
 
-# Rarer words have too few blocked pages to learn from. The bound keeps the model small.
-MIN_WORD_SHARE, MAX_WORDS = 0.005, 1000
+# A token's lift is drawn towards none by so many blocks that were both expected and seen.
+PRIOR_BLOCKS = 3
 
 _MEASURES = [
     "ln(row_count)",
@@ -39,36 +38,23 @@ _TOKENS = r"""
 def suggest_entries(counts: DataFrame, blocklist: DataFrame, folds: int = 2) -> DataFrame:
     """Every viewed page with ``is_blocked`` and a ``block_score`` between 0 and 1.
 
-    The score is learned from the words of the title, the page's platform and traffic, and whether
-    the title is blocked in other domains. Titles are dealt into folds, and each fold is scored by a
-    model of the others. All pages of a title share a fold, so a page's label cannot reach its own
-    score even through the features of its siblings.
+    The score is learned from every word of the title, from the page's domain, language, site,
+    platform and traffic, and from whether the title is blocked in other domains. Titles are dealt
+    into folds, and each fold is scored by a model of the others. All pages of a title share a fold,
+    so a page's label cannot reach its own score even through the features of its siblings.
     """
-    pages = materialize(_describe_pages(counts, blocklist), "page-traits")
-    pages = pages.withColumn("measures", array_to_vector("measures"))
-    examples = _feature_steps().fit(pages).transform(pages)
-    fold = F.pmod(F.xxhash64("page_title"), F.lit(folds))
-    scored = [
-        learn_and_score(
-            examples.where(fold != n), examples.where(fold == n), "is_blocked", "block_score"
-        )
-        for n in range(folds)
-    ]
+    pages = materialize(_describe_pages(counts, blocklist, folds), "page-traits")
+    scored = []
+    for fold in range(folds):
+        features = F.concat("measures", F.col("title_lifts")[fold], F.col("place_lifts")[fold])
+        examples = pages.withColumn("features", array_to_vector(features))
+        training, unseen = examples.where(f"fold != {fold}"), examples.where(f"fold = {fold}")
+        scored.append(learn_and_score(training, unseen, "is_blocked", "block_score"))
     everything = reduce(DataFrame.unionByName, scored)
     return everything.select(*PAGE, "count_views", "is_blocked", "block_score")
 
 
-def _feature_steps() -> Pipeline:
-    """Turns ``tokens`` and ``measures`` into ``features``, without a look at the labels."""
-    words = CountVectorizer(
-        inputCol="tokens", outputCol="words", minDF=MIN_WORD_SHARE, vocabSize=MAX_WORDS, binary=True
-    )
-    measures = VectorSizeHint(inputCol="measures", size=len(_MEASURES), handleInvalid="optimistic")
-    together = VectorAssembler(inputCols=["words", "measures"], outputCol="features")
-    return Pipeline(stages=[words, measures, together])
-
-
-def _describe_pages(counts: DataFrame, blocklist: DataFrame) -> DataFrame:
+def _describe_pages(counts: DataFrame, blocklist: DataFrame, folds: int) -> DataFrame:
     traffic = (
         identified(viewed(counts))
         .groupBy(*PAGE)
@@ -77,22 +63,64 @@ def _describe_pages(counts: DataFrame, blocklist: DataFrame) -> DataFrame:
             F.max("count_views").alias("peak_views"),
             F.count("*").alias("row_count"),
         )
+        .withColumn("fold", F.pmod(F.xxhash64("page_title"), F.lit(folds)))
     )
     pages = materialize(mark_blocked(traffic, blocklist), "labelled-pages")
-    titles = pages.groupBy("page_title").agg(
+    share = F.avg(F.col("is_blocked").cast("int")).alias("blocked_share")
+    titles = pages.groupBy("page_title", "fold").agg(
         F.count("*").alias("title_pages"),
         F.count_if("is_blocked").alias("title_blocks"),
         F.sum("row_count").alias("title_rows"),
+        F.lit(1).alias("cases"),
+        F.lit(1).alias("own_cases"),
+        share,
+    )
+    place = ["domain_code", "fold", "is_blocked"]
+    places = pages.groupBy(*place).agg(
+        F.count("*").alias("cases"), F.lit(0).alias("own_cases"), share
     )
+    names = {"domain": F.col("domain_code"), "language": language_code(), "site": site()}
+    place_tokens = F.array(*(F.concat(F.lit(f"{kind}="), name) for kind, name in names.items()))
+    places = materialize(_with_lifts(places, place_tokens, folds, "place_lifts"), "places")
+    titles = _with_lifts(titles, F.expr(_TOKENS), folds, "title_lifts").drop("fold")
     return (
-        pages.join(titles, "page_title")
+        join_lookup(pages, places, place)
+        .join(titles, "page_title")
         .withColumn("is_mobile", is_mobile())
         .withColumn("blocked_elsewhere", F.expr("title_blocks - int(is_blocked)"))
-        .selectExpr(
-            *PAGE,
-            "count_views",
-            "is_blocked",
-            f"array({', '.join(_MEASURES)}) AS measures",
-            f"{_TOKENS} AS tokens",
-        )
+        .withColumn("measures", F.array(*map(F.expr, _MEASURES)))
+        .select(*place, "page_title", "count_views", "measures", "title_lifts", "place_lifts")
+    )
+
+
+def _with_lifts(rows: DataFrame, tokens: Column, folds: int, name: str) -> DataFrame:
+    """Add, for each fold, the sum and the highest of the lifts of a row's tokens outside that fold.
+
+    A row stands for so many ``cases`` with a ``blocked_share``. A token's lift is the log of how
+    much more often its cases are blocked than others. These are exact counts, so every token has
+    its say however rare, and the model stays a dozen weights. A row's ``own_cases`` are left out,
+    or a word that only one title has would tell that title's label.
+    """
+    rows = materialize(rows, "token-owners")
+    occurrences = rows.withColumn("token", F.explode_outer(F.array_distinct(tokens)))
+    outside = [
+        F.expr(f"sum(if(fold != {fold}, {value}, 0)) AS {total}_{fold}")
+        for fold in range(folds)
+        for total, value in (("cases", "cases"), ("blocks", "cases * blocked_share"))
+    ]
+    overall = rows.agg(*outside).first()
+    per_token = occurrences.groupBy("token").agg(F.count("*").alias("owners"), *outside)
+
+    def lifts(fold: int) -> Column:
+        own = F.expr(f"if(fold != {fold}, own_cases, 0)")
+        rate = (overall[f"blocks_{fold}"] or 0) / (overall[f"cases_{fold}"] or 1)
+        seen = F.col(f"blocks_{fold}") - own * F.col("blocked_share")
+        expected = (F.col(f"cases_{fold}") - own) * rate
+        lift = F.zeroifnull(F.ln((seen + PRIOR_BLOCKS) / (expected + PRIOR_BLOCKS)))
+        return F.array(F.sum(lift), F.max(lift))
+
+    return (
+        join_spread(occurrences, materialize(per_token, "tokens"), ["token"], "owners", "left")
+        .groupBy(*rows.drop("cases", "own_cases", "blocked_share").columns)
+        .agg(F.array(*map(lifts, range(folds))).alias(name))
     )

@@ -1,96 +1,100 @@
-"""Explaining each day's new top entries as a few topics: titles that rose and faded together."""
+"""Explaining each day's new top entries as topics: titles that rose and faded together."""
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitparade.analytics.trends import days_of_listed_pages
-from hitparade.functions.aggregates import sums_by_slot
 from hitparade.functions.clock import view_date
 from hitparade.functions.vectors import dot
 from hitparade.operators.calendar import time_span
-from hitparade.operators.clustering import cluster_centres, refine_clusters
 from hitparade.operators.pages import identified, sum_views, unblocked_totals, viewed
+from hitparade.operators.ranking import rank_in_group
 from hitparade.schemas import PAGE
 from hitparade.settings import DEFAULT_TOP_RANK
 from hitparade.storage import materialize
 
-# A curve has a value for every six hours from the day before the entry to two days after it.
-DAYS_BEFORE, DAYS_AFTER, SLOTS_PER_DAY = 1, 2, 4
-SLOTS = (DAYS_BEFORE + 1 + DAYS_AFTER) * SLOTS_PER_DAY
+# A curve has a value for every hour from the day before the entry to two days after it.
+DAYS_BEFORE, DAYS_AFTER = 1, 2
+HOURS = (DAYS_BEFORE + 1 + DAYS_AFTER) * 24
 
-# Mean curves this close, a cosine of about 0.9, are one topic.
-SAME_TOPIC_DISTANCE = 0.45
+# Alike curves have their mean hours close together, so they are sought in buckets this wide.
+BUCKET_HOURS = 12
+CURVES_PER_TASK = 5000
 
 TITLE_DAY = ["view_date", "page_title"]
-TOPIC = ["view_date", "cluster_id"]
+TOPIC = ["view_date", "topic_title"]
 
 
 def co_trending_topics(
     counts: DataFrame,
     blocklist: DataFrame,
     k: int = DEFAULT_TOP_RANK,
-    min_views: int = 10,
     min_rise: float = 3.0,
-    max_passes: int = 4,
+    min_similarity: float = 0.9,
+    min_views: int = 10,
 ) -> DataFrame:
     """One row per page that surged into its domain's daily top ``k``, with its topic of that day.
 
-    A page surged if it was not listed the day before, has ``min_views``, and has ``min_rise`` times
-    its daily mean of the week before. Its title's views in all such domains form one curve, and a
-    day's curves are clustered into at most eight topics.
+    A page surged if it was not listed the day before and has ``min_rise`` times its daily mean of
+    the week before. Its title's hourly views in all such domains form one curve. A topic gathers
+    around its most viewed title, ``topic_title``, and every member's curve has a ``similarity``, a
+    cosine, of at least ``min_similarity`` with that one's. A day has as many topics as it takes,
+    and a title that matches no other is a topic of its own. So is one under ``min_views`` on the
+    day, since so few views agree in their hours by chance.
 
-    ``topic_id`` numbers a day's topics by views and ``topic_title`` is the most viewed member's.
-    ``topic_shape`` says whether the topic is a ``flash``, ``fading`` or ``lasting``, or ``open`` if
-    the counts end too early to tell. ``similarity`` is the curve's cosine with the topic's mean.
+    ``topic_rank`` ranks a day's topics by views. ``topic_shape`` is ``flash``, ``fading`` or
+    ``lasting``, or else ``open`` if the counts end too early to tell or ``sparse`` for too few.
     """
     first_day, last_day = map(F.to_date, time_span(counts))
     rows = identified(viewed(counts))
-    entries = _surging_entries(rows, blocklist, k, min_views, min_rise, first_day)
-    entries = materialize(entries, "surging-entries")
-    curves = materialize(_curves(rows, entries), "title-curves")
-    curves = refine_clusters(curves, "view_date", SLOTS, max_passes, SAME_TOPIC_DISTANCE)
-    members = materialize(entries.join(curves, TITLE_DAY), "topic-members")
-
-    by_views = Window.partitionBy("view_date").orderBy(F.desc("topic_views"), "topic_title")
-    topics = (
-        members.groupBy(*TOPIC)
-        .agg(
-            F.expr("min(struct(-count_views, page_title)).page_title AS topic_title"),
-            F.expr("count(*) AS topic_pages"),
-            F.expr("sum(count_views) AS topic_views"),
-        )
-        .withColumn("topic_id", F.row_number().over(by_views))
-        .join(cluster_centres(members, "view_date", SLOTS), TOPIC)
+    entries = materialize(_surging_entries(rows, blocklist, k, min_rise, first_day), "surges")
+    curves = materialize(_curves(rows, entries, min_views), "title-curves")
+
+    # The second pass, on buckets shifted by half, joins the topics that a border had parted.
+    angle = math.acos(min_similarity)
+    first = materialize(_gather(curves.withColumn("radius", F.lit(0.0)), 0, angle), "first-topics")
+    founders = first.where("page_title = leader").join(curves, TITLE_DAY).drop("leader")
+    second = _gather(founders, BUCKET_HOURS // 2, angle).selectExpr(
+        "view_date", "page_title AS leader", "leader AS topic_title"
     )
-    left = f"try_divide({_day_share('centre', DAYS_AFTER)}, {_day_share('centre', 0)})"
-    shape = (
-        F.when(F.date_add("view_date", DAYS_AFTER) > last_day, "open")
-        .when(F.expr(f"{left} >= 0.5"), "lasting")
-        .when(F.expr(f"{_day_share('centre', 1)} >= 0.1 * {_day_share('centre', 0)}"), "fading")
-        .otherwise("flash")
+    centres = curves.selectExpr("view_date", "page_title AS topic_title", "vector AS centre")
+    placed = (
+        first.join(second, ["view_date", "leader"])
+        .join(curves, TITLE_DAY)
+        .join(centres, TOPIC)
+        .withColumn("similarity", F.round(F.expr(dot("vector", "centre")), 6))
+        .select(*TITLE_DAY, "topic_title", _shape(last_day).alias("topic_shape"), "similarity")
     )
-    cosine = F.expr(f"{dot('vector', 'centre')} / sqrt({dot('centre', 'centre')})")
+    members = (
+        entries.join(placed, TITLE_DAY, "left")
+        .withColumn("topic_title", F.coalesce("topic_title", "page_title"))
+        .fillna({"topic_shape": "sparse", "similarity": 1.0})
+    )
+    members = materialize(members, "topic-members")
+    topics = members.groupBy(*TOPIC).agg(
+        F.count("*").alias("topic_pages"), F.sum("count_views").alias("topic_views")
+    )
+    topics = rank_in_group(topics, ["view_date"], "topic_views", "topic_rank")
     return members.join(topics, TOPIC).select(
         "view_date",
-        "topic_id",
+        "topic_rank",
         "topic_title",
-        shape.alias("topic_shape"),
+        "topic_shape",
         "topic_pages",
         "topic_views",
         *PAGE,
         "count_views",
         "domain_rank",
-        F.round(cosine, 6).alias("similarity"),
+        "similarity",
     )
 
 
 def _surging_entries(
-    rows: DataFrame,
-    blocklist: DataFrame,
-    k: int,
-    min_views: int,
-    min_rise: float,
-    first_day: Column,
+    rows: DataFrame, blocklist: DataFrame, k: int, min_rise: float, first_day: Column
 ) -> DataFrame:
     by_day = Window.partitionBy(*PAGE).orderBy("day_number")
     history = {
@@ -103,44 +107,83 @@ def _surging_entries(
         .withColumn("day_number", F.date_diff("view_date", first_day))
         .withColumns(history)
         .where("day_number > 0 AND domain_rank IS NOT NULL AND previous_rank IS NULL")
-        .where(F.col("count_views") >= F.greatest(F.lit(min_views), usual * min_rise))
+        .where(F.col("count_views") >= usual * min_rise)
         .select("view_date", *PAGE, "count_views", "domain_rank")
     )
 
 
-def _curves(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per day and title, the roots of the slots' shares as a unit ``vector``, and a first cluster.
-
-    The first clusters are by the busiest slot of the entry's day and by whether most views follow.
-    """
-    around = entries.selectExpr(
-        "view_date", *PAGE, f"explode(sequence({-DAYS_BEFORE}, {DAYS_AFTER})) AS offset"
-    ).withColumn("day", F.expr("view_date + offset"))
-    part = F.expr(f"hour(hour_ts) DIV {24 // SLOTS_PER_DAY} AS part")
+def _curves(rows: DataFrame, entries: DataFrame, min_views: int) -> DataFrame:
+    """Per day and title: its ``views``, its ``mean_hour`` and the roots of its hours' shares."""
+    around = (
+        entries.withColumn("views", F.sum("count_views").over(Window.partitionBy(*TITLE_DAY)))
+        .where(F.col("views") >= min_views)
+        .withColumn("offset", F.expr(f"explode(sequence({-DAYS_BEFORE}, {DAYS_AFTER}))"))
+        .selectExpr("view_date", *PAGE, "views", "offset", "view_date + offset AS day")
+    )
     # Spark moves the semi join below the sum if the entries are few enough to broadcast.
-    slots = (
-        sum_views(rows, view_date().alias("day"), part)
+    return (
+        sum_views(rows, view_date().alias("day"), F.hour("hour_ts").alias("hour"))
         .join(around, ["day", *PAGE], "left_semi")
         .join(around, ["day", *PAGE])
-        .withColumn("slot", F.expr(f"(offset + {DAYS_BEFORE}) * {SLOTS_PER_DAY} + part"))
-    )
-    titles = slots.groupBy(*TITLE_DAY).agg(
-        sums_by_slot("count_views", "slot", SLOTS).alias("curve"),
-        F.expr("sum(count_views) AS views"),
-        F.expr("sum(if(offset > 0, count_views, 0)) AS later_views"),
+        .groupBy(*TITLE_DAY, "views", F.expr(f"(offset + {DAYS_BEFORE}) * 24 + hour AS slot"))
+        .agg(F.sum("count_views").cast("double").alias("n"))
+        .groupBy(*TITLE_DAY, "views")
+        .agg(
+            F.expr("map_from_entries(collect_list((slot, n))) AS curve"),
+            F.expr("sum(n) AS total"),
+            F.expr("sum(slot * n) / sum(n) AS mean_hour"),
+        )
+        .selectExpr(
+            *TITLE_DAY,
+            "views",
+            "mean_hour",
+            f"transform(sequence(0, {HOURS - 1}), h -> sqrt(nvl(curve[h], 0) / total)) AS vector",
+        )
     )
-    return titles.selectExpr(
-        *TITLE_DAY,
-        "transform(curve, n -> sqrt(n / views)) AS vector",
-        f"{_day_slots('curve', 0)} AS today",
-        "int(array_position(today, array_max(today))) * 2 + int(later_views / views > 0.3)"
-        " AS cluster_id",
-    ).drop("today")
 
 
-def _day_slots(curve: str, offset: int) -> str:
-    return f"slice({curve}, {(DAYS_BEFORE + offset) * SLOTS_PER_DAY + 1}, {SLOTS_PER_DAY})"
+def _gather(curves: DataFrame, shift: int, max_angle: float) -> DataFrame:
+    """Give each curve the ``leader`` of its topic, and each leader its topic's new ``radius``.
+
+    From the most viewed down, a curve joins the nearest leader of its bucket if all within its own
+    radius stays inside ``max_angle``, and otherwise leads. A large bucket is worked on in parts.
+    """
+
+    def follow_leaders(bucket: pd.DataFrame) -> pd.DataFrame:
+        bucket = bucket.sort_values(["views", "page_title"], ascending=[False, True])
+        vectors, radius = np.stack(bucket["vector"]), bucket["radius"].to_numpy(copy=True)
+        leaders, chosen = [], np.arange(len(bucket))
+        for row, vector in enumerate(vectors):
+            reach = np.arccos(np.minimum(1, vectors[leaders] @ vector)) + radius[row]
+            if reach.min(initial=np.inf) <= max_angle:
+                chosen[row] = leaders[reach.argmin()]
+                radius[chosen[row]] = max(radius[chosen[row]], reach.min())
+            else:
+                leaders.append(row)
+        leader = bucket["page_title"].to_numpy()[chosen]
+        return bucket[TITLE_DAY].assign(leader=leader, radius=radius)
+
+    bucketed = curves.withColumn("bucket", F.floor((F.col("mean_hour") + shift) / BUCKET_HOURS))
+    one_per_bucket = F.broadcast(bucketed.groupBy("view_date", "bucket").count())
+    # The first pass parts equal curves, of which there may be many, and the second unites them.
+    spread = F.xxhash64("vector" if shift else "page_title")
+    schema = "view_date DATE, page_title STRING, leader STRING, radius DOUBLE"
+    return (
+        bucketed.join(one_per_bucket, ["view_date", "bucket"])
+        .withColumn("part", F.pmod(spread, F.ceil(F.col("count") / CURVES_PER_TASK)))
+        .groupBy("view_date", "bucket", "part")
+        .applyInPandas(follow_leaders, schema)
+    )
+
 
+def _shape(last_day: Column) -> Column:
+    def share(offset: int) -> Column:
+        hours = f"slice(centre, {(DAYS_BEFORE + offset) * 24 + 1}, 24)"
+        return F.expr(dot(hours, hours))
 
-def _day_share(vector: str, offset: int) -> str:
-    return dot(_day_slots(vector, offset), _day_slots(vector, offset))
+    return (
+        F.when(F.date_add("view_date", DAYS_AFTER) > last_day, "open")
+        .when(share(DAYS_AFTER) >= 0.5 * share(0), "lasting")
+        .when(share(1) >= 0.1 * share(0), "fading")
+        .otherwise("flash")
+    )

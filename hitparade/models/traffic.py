@@ -25,7 +25,7 @@ WEEK = timedelta(days=7)
 _BASIS_ROW = "hour_ts TIMESTAMP_NTZ, basis ARRAY<DOUBLE>"
 
 
-def cluster_rhythms(counts: DataFrame, min_rows: int = 100, max_passes: int = 10) -> DataFrame:
+def cluster_rhythms(counts: DataFrame, min_rows: int = 100) -> DataFrame:
     """Put domains into four clusters by the share of their rows in each clock hour.
 
     K-means starts from the busiest quarter of the day, so it never does worse than that grouping.
@@ -49,7 +49,7 @@ def cluster_rhythms(counts: DataFrame, min_rows: int = 100, max_passes: int = 10
             "'all domains' AS population",
         )
     )
-    clustered = refine_clusters(materialize(profiles, "rhythms"), "population", 24, max_passes)
+    clustered = refine_clusters(materialize(profiles, "rhythms"), "population", 24)
     return clustered.select("domain_code", "row_count", "peak_hour", "cluster_id")
 
 

@@ -1,43 +1,41 @@
 """K-means from a given first grouping, for many independent sets of points at once."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.functions.vectors import squared_distance
 
-
-def cluster_centres(points: DataFrame, group: str, dimensions: int) -> DataFrame:
-    """The mean ``vector`` of each cluster as ``centre``, cut off below the noise of summation."""
-    means = ", ".join(f"round(avg(vector[{index}]), 12)" for index in range(dimensions))
-    return points.groupBy(group, "cluster_id").agg(F.expr(f"array({means}) AS centre"))
+log = logging.getLogger(__name__)
 
 
 def refine_clusters(
-    points: DataFrame, group: str, dimensions: int, max_passes: int, merge_within: float = 0.0
+    points: DataFrame, group: str, dimensions: int, max_passes: int = 300
 ) -> DataFrame:
     """Improve ``cluster_id`` within each group by moving every ``vector`` to the nearest centre.
 
     No pass raises the sum of squared distances, so the result is at least as good as the grouping
-    passed in, which MLlib's randomly started k-means cannot promise. ``merge_within`` trades that
-    for fewer clusters: of two centres that are closer, the second is given up.
+    passed in, which MLlib's randomly started k-means cannot promise. Passes go on until no centre
+    moves. ``max_passes`` is only a guard, and reaching it is logged.
 
     ``points`` is read once per pass and should be a stored table. Only the centres leave the
     executors, one per group and first cluster, so the caller must bound both.
     """
-    is_close = f"{squared_distance('c.centre', 'other.centre')} < {merge_within**2}"
-    is_surplus = f"exists(centres, other -> other.cluster_id < c.cluster_id AND {is_close})"
+    # Means are cut off below the noise of summation, so that equal clusters have equal centres.
+    means = ", ".join(f"round(avg(vector[{index}]), 12)" for index in range(dimensions))
     choices = f"transform(centres, c -> ({squared_distance('vector', 'c.centre')}, c.cluster_id))"
     unassigned, previous = points.drop("cluster_id"), None
     for _ in range(max_passes):
         per_group = (
-            cluster_centres(points, group, dimensions)
+            points.groupBy(group, "cluster_id")
+            .agg(F.expr(f"array({means}) AS centre"))
             .groupBy(group)
             .agg(F.expr("sort_array(collect_list(struct(cluster_id, centre))) AS centres"))
-            .withColumn("centres", F.expr(f"filter(centres, c -> NOT {is_surplus})"))
         )
         centres = per_group.toArrow().sort_by(group)
         if centres.num_rows == 0 or centres == previous:
-            break
+            return points
         one_per_group = points.sparkSession.createDataFrame(centres, per_group.schema)
         points = (
             unassigned.join(F.broadcast(one_per_group), group)
@@ -45,4 +43,5 @@ def refine_clusters(
             .drop("centres")
         )
         previous = centres
+    log.warning("clusters were still moving after %d passes", max_passes)
     return points
