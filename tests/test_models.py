@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitparade import Warehouse
+from hitparade.analytics.confidence import hold_probabilities
 from hitparade.functions.clock import moment
-from hitparade.models import robots, traffic
+from hitparade.models import robots, topics, traffic
 from hitparade.models.retention import predict_retention
 from hitparade.models.suggestions import suggest_entries
 from hitparade.models.topics import co_trending_topics
@@ -135,6 +136,36 @@ def test_blocked_pages_score_higher_without_their_own_label(spark, sample):
     assert again.block_score[page] == pytest.approx(result.block_score[page], abs=2e-6)
 
 
+def test_a_rare_word_or_domain_of_blocked_pages_lifts_an_unblocked_page(spark):
+    def word(number):
+        return "".join("klmnopqrst"[int(digit)] for digit in str(number))
+
+    plain = [("aa", word(n)) for n in range(5000)]
+    spam = [("aa", f"{word(n)}_zzpill") for n in range(20)] + [("qq", word(n)) for n in range(20)]
+    unseen = [("aa", "New_zzpill"), ("qq", "Novel")]
+    rows = counts(spark, [(0, *page, 1) for page in plain + spam + unseen])
+    scores = table(suggest_entries(rows, blocked(spark, *spam, *plain[50::25])), *PAGE).block_score
+    assert (scores[unseen] > 4 * scores.median()).all()
+
+
+def test_hold_probabilities_agree_with_drawing_the_totals_again(spark):
+    totals = {
+        "few": [1, 2, 40],
+        "ones": [1] * 500 + [2, 2, 3, 9],
+        "close": [30, 28, 27, 27, 25, 24, 20, 3],
+        "large": [3 * 10**9 + n * 30_000 for n in range(8)],
+    }
+    rows = [(0, code, str(n), v) for code, views in totals.items() for n, v in enumerate(views)]
+    result = table(hold_probabilities(counts(spark, rows + ODD_ROWS), blocked(spark), k=5), *PAGE)
+    expected = {}
+    for code, views in totals.items():
+        drawn = np.random.default_rng(11).poisson(views, (20_000, len(views)))
+        holds = (drawn > 0) & (drawn >= np.sort(drawn)[:, -5:][:, :1])
+        listed = (n for n, v in enumerate(views) if v >= sorted(views)[-5:][0])
+        expected |= {(code, str(n)): holds[:, n].mean() for n in listed}
+    assert result.hold_probability.to_dict() == pytest.approx(expected, abs=0.02)
+
+
 def test_planted_robots_are_found_and_readers_are_not(spark):
     noise = np.random.default_rng(9)
     rows = [(50, "aa", "Burst", 5000), (50, "aa.m", "Burst", 4000), (7, "aa", "Rare", 3), *ODD_ROWS]
@@ -172,12 +203,23 @@ def test_planted_topics_are_told_apart(spark):
     ]
     found = co_trending_topics(counts(spark, rows), blocked(spark, ("bb", "Storm_4")))
     result = table(found, *PAGE).reset_index()
-    topics = result[["topic_id", "topic_title", "topic_shape", "topic_pages"]].drop_duplicates()
+    listed = result[["topic_rank", "topic_title", "topic_shape", "topic_pages"]].drop_duplicates()
     assert set(result.view_date) == {at(72).date()}
-    assert sorted(topics.itertuples(index=False)) == [
+    assert sorted(listed.itertuples(index=False)) == [
         (1, "Storm_1", "fading", 4),
         (2, "Match_1", "flash", 5),
         (3, "Launch_1", "lasting", 5),
     ]
     assert (result.page_title.str[:-2] == result.topic_title.str[:-2]).all()
     assert (result.similarity > 0.95).all()
+
+
+def test_a_day_has_as_many_topics_as_it_has_events(spark, monkeypatch):
+    monkeypatch.setattr(topics, "CURVES_PER_TASK", 12)
+    rows = [(hour, "aa", "Steady", 50) for hour in range(96)]
+    rows += [(24 + 2 * n, code, f"{n}_{code}", 90 + n) for n in range(12) for code in "abc"]
+    rows += [(hour, "d", "Unrelated", 40) for hour in (24, 35, 46)] + [(24, "e", "Rare", 1)]
+    result = table(co_trending_topics(counts(spark, rows), blocked(spark)), "page_title")
+    events = {f"{n}_{code}": f"{n}_a" for n in range(12) for code in "abc"}
+    assert result.topic_title.to_dict() == events | {"Unrelated": "Unrelated", "Rare": "Rare"}
+    assert result.topic_shape["Rare"] == "sparse"
