@@ -18,6 +18,8 @@ from hitparade.plans.publish import Publisher, RunSummary
 from hitparade.plans.quarantine import quarantine_bad_lines
 from hitparade.plans.refresh import refresh_reports
 from hitparade.plans.requests import serve_requests
+from hitparade.plans.restate import RankedLake
+from hitparade.plans.sql_job import SqlJob
 from hitparade.plans.top_pages import TIE_RULES, top_pages
 from hitparade.plans.views import run_sql
 from hitparade.queries import catalog
@@ -43,8 +45,8 @@ _BLOCKING_STREAM_JOBS = {
 
 
 def report(spark: SparkSession, options: Options) -> None:
-    """Publish the top pages of one hour or day."""
-    _tell(_publisher(spark, options).report(options.source_root, options.time))
+    """Publish the top pages of one hour or day, by default that of 24 hours ago."""
+    _tell(_publisher(spark, options).report(options.source_root, options.time, options.now))
 
 
 def backfill(spark: SparkSession, options: Options) -> None:
@@ -64,15 +66,16 @@ def watch(spark: SparkSession, options: Options) -> None:
 
 
 def backfill_archive(spark: SparkSession, options: Options) -> None:
-    """Publish every period of a Parquet table of counts."""
-    _tell(_publisher(spark, options).backfill_archive(_archive(spark, options)))
+    """Publish every period of a Parquet table of counts, or those of a range."""
+    _tell(_publisher(spark, options).backfill_archive(_archive(spark, options), options.range))
 
 
 def refresh(spark: SparkSession, options: Options) -> None:
-    """Rewrite the published reports that a new blocklist changes."""
+    """Rewrite the published reports that a new blocklist changes, each with its own cut."""
     counts, blocklist = _archive(spark, options), _blocklist(spark, options)
     grain = Grain(options.grain)
-    changes = refresh_reports(counts, blocklist, options.out, grain, options.top_rank)
+    assumed = None if options.assume_top_rank is None else settings.Cut(options.assume_top_rank)
+    changes = refresh_reports(counts, blocklist, options.out, grain, options.range, assumed)
     changes.groupBy("change_kind").count().orderBy("change_kind").show()
 
 
@@ -109,6 +112,13 @@ def load_lake(spark: SparkSession, options: Options) -> None:
     lake.manifest(lake.load(landing, _hours(spark, options))).orderBy("hour_ts").show()
 
 
+def restate(spark: SparkSession, options: Options) -> None:
+    """Load hours into a lake and renew its rankings of their hours, days, months and years."""
+    landing = open_landing(spark, options.source_root, options.literal_quotes)
+    lake = RankedLake(spark, options.out, _blocklist(spark, options), options.top_rank)
+    print(json.dumps({"restated": describe_hours(lake.restate(landing, _hours(spark, options)))}))
+
+
 def validate(spark: SparkSession, options: Options) -> None:
     """Store the sound lines of a folder as typed rows and quarantine the others."""
     lines = Landing(spark, options.source_root).read_all_files()
@@ -122,6 +132,12 @@ def sql(spark: SparkSession, options: Options) -> None:
     _deliver(run_sql(options.statement, counts, blocklist, options.top_rank), options.save)
 
 
+def sql_job(spark: SparkSession, options: Options) -> None:
+    """Publish a query over the stages for every unfinished period of a Parquet table of counts."""
+    job = SqlJob(spark, options.name, options.statement, options.out, options.grain, options.force)
+    _tell(job.run(_archive(spark, options), _blocklist(spark, options), options.range))
+
+
 def query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query over a warehouse folder."""
     _deliver(catalog()[options.name](spark, options.data_dir), options.save)
@@ -158,21 +174,24 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     ranking = ("--blocklist", "--literal-quotes", "--top-rank")
-    reports = (*ranking, "--ties", "--out", "--force", "--compression")
+    reports = (*ranking, "--ties", "--out", "--force", "--compression", "--in-place")
     periods = ("--grain", "--allow-incomplete")
+    archive = ("--counts", "--blocklist", "--literal-quotes", "--out", "--grain")
     hours_only = dict(grain=Grain.HOUR.value, allow_incomplete=False)
-    add(report, "--source-root", *reports, *periods, "--time")
+    add(report, "--source-root", *reports, *periods, "--time", "--now")
     add(backfill, "--source-root", *reports, *periods, "--range")
     add(watch, "--source-root", *reports, "--every", "--files-per-batch", **hours_only)
-    add(backfill_archive, "--counts", *reports, *periods)
-    add(refresh, "--counts", *ranking, "--out", "--grain")
+    add(backfill_archive, "--counts", *reports, *periods, "--range")
+    add(refresh, *archive, "--range", "--assume-top-rank")
     add(serve, "--requests", "--counts", "--blocklist", "--literal-quotes", "--out")
     stream = add(follow, "job", "--inbox", "--literal-quotes", "--out", "--every")
     stream.add_argument("--blocklist", help=f"needed for {', '.join(_BLOCKING_STREAM_JOBS)}")
     add(export, "--source-root", *ranking, "--ties", "--out", "--range", top_rank=3, ties="break")
     add(load_lake, "--source-root", "--literal-quotes", "--out", "--range")
+    add(restate, "--source-root", *ranking, "--out", "--range")
     add(validate, "--source-root", "--literal-quotes", "--out")
     add(sql, "statement", "--source-root", *ranking, "--range", "--save")
+    add(sql_job, "statement", "--name", *archive, "--range", "--force")
     named = add(query, "name", "--data-dir", "--save")
     named.formatter_class = argparse.RawDescriptionHelpFormatter
     named.epilog = "\n".join(f"{name:32}{run.__doc__}" for name, run in sorted(catalog().items()))
@@ -200,9 +219,10 @@ def _property(text: str) -> tuple[str, str]:
 
 _TIME = _checked(settings.parse_time)
 _OPTIONS = {
-    "statement": dict(help="a SQL statement; :k stands for the top rank"),
+    "statement": dict(help="a SQL query; for the sql command, :k stands for the top rank"),
     "name": dict(choices=sorted(catalog()), metavar="name", help="one of the queries below"),
     "job": dict(choices=[*_PLAIN_STREAM_JOBS, *_BLOCKING_STREAM_JOBS]),
+    "--name": dict(required=True, help="the name of the job and of its folder"),
     "--counts": dict(required=True, help="a Parquet table of counts, such as <lake>/counts"),
     "--requests": dict(required=True, help="a Parquet table of run requests"),
     "--inbox": dict(required=True, help="the folder that complete delivery folders are moved into"),
@@ -211,7 +231,8 @@ _OPTIONS = {
     "--blocklist": dict(required=True, help="the text file of blocked pages"),
     "--out": dict(required=True, help="the output folder"),
     "--save": dict(help="write the result to this new Parquet folder instead of showing its start"),
-    "--time": dict(required=True, type=_TIME, help="any time in the period"),
+    "--time": dict(type=_TIME, help="any time in the period (default: 24 hours before --now)"),
+    "--now": dict(type=_TIME, help="the clock of a run without --time (default: the time in UTC)"),
     "--range": dict(nargs=2, type=_TIME, metavar=("START", "END"), help="END is not included"),
     "--grain": dict(choices=[grain.value for grain in Grain], default=Grain.HOUR.value),
     "--top-rank": dict(
@@ -219,6 +240,11 @@ _OPTIONS = {
         default=settings.DEFAULT_TOP_RANK,
         help="the highest rank kept (default: %(default)s)",
     ),
+    "--assume-top-rank": dict(
+        type=_checked(settings.parse_top_rank),
+        help="the top rank, with ties, of reports that record none (default: leave them alone)",
+    ),
+    "--in-place": dict(action="store_true", help="rename no folder, as object stores need"),
     "--ties": dict(choices=list(TIE_RULES), default="keep", help="default: %(default)s"),
     "--force": dict(action="store_true", help="redo finished periods"),
     "--allow-incomplete": dict(action="store_true", help="publish partial days, provisionally"),
@@ -244,6 +270,7 @@ def _publisher(spark: SparkSession, options: Options) -> Publisher:
         allow_incomplete=options.allow_incomplete,
         literal_quotes=options.literal_quotes,
         compression=options.compression,
+        in_place=options.in_place,
     )
 
 

@@ -22,6 +22,17 @@ FROM (
 GROUP BY domain_code
 """
 
+# Pages by the order of magnitude of their views, and each band's share of all views.
+VIEW_BANDS = """
+WITH bands AS (
+    SELECT domain_code, bigint(rpad('1', length(count_views), '0')) AS band_floor,
+           count(*) AS page_count, sum(count_views) AS band_views
+    FROM page_totals WHERE count_views > 0
+    GROUP BY ALL
+)
+SELECT *, band_views / (SELECT sum(band_views) FROM bands) AS day_share FROM bands
+"""
+
 
 def register_views(
     counts: DataFrame, blocklist: DataFrame, k: int = DEFAULT_TOP_RANK, prefix: str = ""

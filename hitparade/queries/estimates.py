@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitparade.analytics import summaries
+from hitparade.analytics import confidence, summaries
 from hitparade.models import retention, robots, suggestions, topics, traffic
 from hitparade.sources.warehouse import Warehouse
 from hitparade.storage import scratch_folder
@@ -32,6 +32,12 @@ def approx_domain_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.estimate_domain_overlap(Warehouse(spark, data_dir).view_counts)
 
 
+def top_list_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each page of a daily top 25 stays in it if all views are drawn again."""
+    tables = Warehouse(spark, data_dir)
+    return confidence.hold_probabilities(tables.view_counts, tables.blocklist)
+
+
 def estimate_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each domain's likely views in the hours whose file never came."""
     return traffic.estimate_missing_hours(Warehouse(spark, data_dir).view_counts)

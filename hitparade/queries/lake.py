@@ -6,6 +6,7 @@ from hitparade.operators.calendar import arrival_batch
 from hitparade.operators.pages import unblocked_totals
 from hitparade.plans import quarantine
 from hitparade.plans.lake import CountLake, DailyTotals, export_page_series, store_rollups
+from hitparade.plans.restate import RankedLake
 from hitparade.sinks.exports import export_sorted_files
 from hitparade.sinks.landing import restore_landing
 from hitparade.sources.landing import Landing
@@ -29,6 +30,14 @@ def lake_merge_republished(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.origins()
 
 
+def restate_after_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the hourly files into a ranked lake, and return the rankings that they touch."""
+    tables = Warehouse(spark, data_dir)
+    lake = RankedLake(spark, scratch_folder(spark, "lake"), tables.blocklist)
+    lake.store_archive(tables.view_counts)
+    return lake.rankings(lake.restate(Landing(spark, restore_landing(tables.dump_lines))))
+
+
 def daily_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of daily page totals from three successive batches of deliveries."""
     totals = DailyTotals(spark, scratch_folder(spark, "daily-totals"))

@@ -10,10 +10,14 @@ from hitparade.layout import Grain
 from hitparade.plans import pending, refresh
 from hitparade.plans.publish import Publisher
 from hitparade.plans.requests import serve_requests
+from hitparade.plans.sql_job import SqlJob
 from hitparade.plans.top_pages import top_pages
-from hitparade.settings import DEFAULT_TIME
+from hitparade.plans.unattended import run_unattended
+from hitparade.plans.views import VIEW_BANDS
+from hitparade.settings import DEFAULT_TIME, UNATTENDED_DELAY
 from hitparade.sinks.exports import export_single_file
-from hitparade.sinks.landing import restore_landing, restore_text
+from hitparade.sinks.landing import restore_landing, restore_listing, restore_text
+from hitparade.sources.archived import ArchivedLanding
 from hitparade.sources.blocklist import read_blocklist
 from hitparade.sources.landing import Landing
 from hitparade.sources.reports import published_periods
@@ -53,9 +57,9 @@ def daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the hours that the listing of a stopped backfill shows no marker for."""
     tables = Warehouse(spark, data_dir)
-    source_root, blocklist = _input_files(tables)
-    publisher = _new_publisher(spark, blocklist)
-    return _by_hour(publisher.read(publisher.catch_up(source_root, tables.report_objects).written))
+    publisher = _new_publisher(spark, restore_text(tables.blocklist_lines))
+    summary = publisher.catch_up(tables.dump_lines, tables.report_objects)
+    return _by_hour(publisher.read(summary.written))
 
 
 def forced_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +81,23 @@ def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve_requests(tables.run_requests, tables.view_counts, tables.blocklist, out_root)
 
 
+def unattended_store_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the timer at every half past against the listed output root, and return its runs."""
+    tables = Warehouse(spark, data_dir)
+    out_root = restore_listing(tables.report_objects)
+    publisher = Publisher(spark, restore_text(tables.blocklist_lines), out_root, in_place=True)
+    hours = Grain.HOUR.periods_spanning(ArchivedLanding(tables.dump_lines).hours())
+    clocks = [hour + UNATTENDED_DELAY + timedelta(minutes=30) for hour in hours]
+    return _by_hour(run_unattended(publisher, tables.dump_lines, clocks, tables.report_objects))
+
+
+def analyst_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a SQL query's result for every complete day: pages by magnitude of their views."""
+    tables = Warehouse(spark, data_dir)
+    job = SqlJob(spark, "view_bands", VIEW_BANDS, scratch_folder(spark, "jobs"))
+    return _by_day(job.read(job.run(tables.view_counts, tables.blocklist).written))
+
+
 def pending_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unfinished hours and days, with their folders, first files and amounts of input."""
     tables = Warehouse(spark, data_dir)
@@ -121,9 +142,9 @@ def _new_publisher(spark: SparkSession, blocklist: str | DataFrame, **settings)
 
 
 def _one_report(tables: Warehouse, grain: Grain) -> DataFrame:
-    source_root, blocklist = _input_files(tables)
-    publisher = _new_publisher(tables.spark, blocklist, grain=grain)
-    return publisher.read(publisher.report(source_root, DEFAULT_TIME).written).drop("period_start")
+    publisher = _new_publisher(tables.spark, restore_text(tables.blocklist_lines), grain=grain)
+    summary = publisher.report(tables.dump_lines, DEFAULT_TIME)
+    return publisher.read(summary.written).drop("period_start")
 
 
 def _publish_every_day(tables: Warehouse) -> Publisher:

@@ -1,6 +1,7 @@
 """The command line, from arguments to files and exit status."""
 
 import json
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -60,7 +61,12 @@ def test_export_defaults_to_three_pages(run, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "command, table, rows", [("load-lake", "counts", 12), ("validate", "verdict=quarantined", 2)]
+    "command, table, rows",
+    [
+        ("load-lake", "counts", 12),
+        ("restate", "rankings", 25),
+        ("validate", "verdict=quarantined", 2),
+    ],
 )
 def test_commands_that_store_parquet(spark, run, tmp_path, command, table, rows):
     assert run(command) == 0
@@ -95,6 +101,18 @@ def test_an_archive_is_published_refreshed_and_served(spark, tmp_path, delivery)
         assert [row[2] for row in read_csv(file)[1:]] == [listed]
 
 
+def test_requests_are_served_from_a_loaded_lake(spark, run, tmp_path):
+    requests, served = str(tmp_path / "requests"), tmp_path / "served"
+    times = {1: at(9), 2: datetime.now() + timedelta(days=2)}
+    rows = [(n, sent, "2020-03-07", None, None, None) for n, sent in times.items()]
+    frame(spark, schemas.RUN_REQUESTS, rows).write.parquet(requests)
+    assert run("load-lake") == 0
+    inputs = ["--counts", f"{tmp_path}/out/counts", "--blocklist", f"{tmp_path}/blocked.txt"]
+    assert main(["serve", "--requests", requests, *inputs, "--out", str(served)]) == 0
+    outcomes = spark.read.parquet(str(served / "run_log")).select("request_id", "outcome")
+    assert bag(outcomes) == bag([(1, "failed"), (2, "written")])
+
+
 def test_follow_asks_for_a_blocklist_only_where_it_is_used(spark, tmp_path, delivery):
     shared = ["--inbox", str(tmp_path / "inbox"), "--out", str(tmp_path / "out")]
     assert main(["follow", "leaderboard", *shared]) == 2

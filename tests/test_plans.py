@@ -1,10 +1,12 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from hitparade.operators import joins
 from hitparade.queries import catalog
 from tests.helpers import configured
 
@@ -64,6 +66,33 @@ def test_both_sides_of_the_rank_join_share_one_shuffle_of_the_totals(spark, plan
     assert len(re.findall(r"ReusedExchange .* Exchange hashpartitioning\(xxhash64", plan)) == 1
 
 
+def test_a_top_list_is_cut_before_its_totals_are_shuffled_again(plans_of):
+    plan = plans_of("top_pages")
+    assert plan.count("partial_sum(count_views") == 1
+    assert "SortMergeJoin" not in plan
+    assert plan.index("Exchange hashpartitioning") < plan.index("isnull(top_ranks")
+
+
+def test_the_top_page_sketch_shuffles_no_raw_rows(spark, plans_of, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plans_of("approx_top_pages")
+    above_scan = plan[: re.search(SCAN_OF_THE_COUNTS, plan).start()]
+    assert above_scan.rindex("Exchange") < above_scan.rindex("partial_sum")
+
+
+def test_quantiles_shuffle_no_titles(plans_of):
+    assert not re.search("Exchange hashpartitioning.*page_title", plans_of("approx_view_quantiles"))
+
+
+def test_an_hourly_report_restores_one_file(spark, odd_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("landing-*"))
+    catalog()["hourly_report"](spark, odd_dir)
+    (restored,) = set(shared.glob("landing-*")) - before
+    assert [file.name for file in restored.rglob("*.gz")] == ["pageviews-20200121-110000.gz"]
+
+
 def test_a_large_blocklist_meets_totals_not_raw_rows(spark, plans_of):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plans_of("top_k_exact")
