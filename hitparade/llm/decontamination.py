@@ -110,7 +110,9 @@ def find_leaks(
     return reduce(lambda found, more: found.unionByName(more), scans)
 
 
-def flag_contaminated(documents: DataFrame, leaks: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def flag_contaminated(
+    documents: DataFrame, leaks: DataFrame, id_column: str = "doc_id"
+) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated``, its sorted ``item_ids`` and their highest measures.
 
     Rows with the same id, also a null one, share their verdict.
@@ -129,7 +131,9 @@ def flag_contaminated(documents: DataFrame, leaks: DataFrame, id_column: str = "
     )
 
 
-def drop_contaminated(documents: DataFrame, leaks: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, leaks: DataFrame, id_column: str = "doc_id"
+) -> DataFrame:
     """The rows that ``flag_contaminated`` would not flag, with all their columns."""
     leaked = materialize(leaks.select(F.col("doc_id").alias(id_column)).distinct(), "leaks")
     return join_lookup(documents, leaked, [id_column], "left_anti", null_safe=True)
@@ -141,7 +145,8 @@ class _Benchmark:
     def __init__(self, items: pa.Table, ends_with_answer: bool):
         self.ids = items["item_id"].combine_chunks()
         parts = pa.concat_arrays([items[name].combine_chunks() for name in ("question", "answer")])
-        vocabulary, codes, sizes = _terms(parts.take(np.arange(len(parts)).reshape(2, -1).T.ravel()))
+        item_by_item = np.arange(len(parts)).reshape(2, -1).T.ravel()
+        vocabulary, codes, sizes = _terms(parts.take(item_by_item))
         encoded = vocabulary.dictionary_encode()
         self.vocabulary, self.terms = encoded.dictionary, encoded.indices.to_numpy()[codes]
         lengths = sizes[0::2] + sizes[1::2]

@@ -182,7 +182,7 @@ def _choose_pivots(vectors: DataFrame, threshold: float, index: PivotIndex) -> d
 
 
 def _describe(vectors: DataFrame, pivots: dict, index: PivotIndex) -> DataFrame:
-    """Each vector's ``permutation``, its pivots from the nearest, and the ``listed`` ones by number.
+    """Each vector's ``permutation``, nearest pivot first, and the ``listed`` ones by number.
 
     Vectors of a length that has no pivots are all described alike, and so are all compared.
     """
@@ -196,7 +196,8 @@ def _describe(vectors: DataFrame, pivots: dict, index: PivotIndex) -> DataFrame:
             rows = lengths == length
             distance = -numbers[rows.repeat(lengths)].reshape(-1, length) @ shared.value[length].T
             near = np.argpartition(distance, index.described)[:, : index.described]
-            order[rows] = np.take_along_axis(near, np.take_along_axis(distance, near, 1).argsort(), 1)
+            by_distance = np.take_along_axis(distance, near, axis=1).argsort()
+            order[rows] = np.take_along_axis(near, by_distance, axis=1)
         listed = np.sort(order[:, : index.listed]).tolist()
         return pa.record_batch(
             {

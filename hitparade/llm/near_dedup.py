@@ -198,7 +198,7 @@ def _candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _leader_trials(candidates: DataFrame) -> DataFrame:
     """Pair each candidate with the most central member of all its buckets."""
-    members = candidates.select("node", "centrality", "weight", F.explode("buckets").alias("bucket"))
+    members = candidates.selectExpr("node", "centrality", "weight", "explode(buckets) AS bucket")
     leaders = members.groupBy("bucket").agg(
         F.max(F.struct("centrality", "node")).alias("leader"),
         F.count("*").alias("members"),
