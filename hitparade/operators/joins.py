@@ -47,9 +47,10 @@ def join_lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join to a much smaller table, when one key may hold most rows.
 
-    ``lookup`` is measured first, so it should be cheap to read, and have no nested columns. Up to
-    ``BROADCAST_BYTES`` it is broadcast. Beyond that it is copied once per salt, and each task's
-    rows take the salt of their task, which also parts rows that are exact copies of each other.
+    ``lookup`` is measured first, so it should be cheap to read. Up to ``BROADCAST_BYTES`` it is
+    broadcast. Beyond that it is copied once per salt, and each task's rows take the salt of their
+    task, which also parts rows that are exact copies of each other.
+
     In a semi or anti join, the rows that a Bloom filter clears are not shuffled at all; the anti
     join reads ``rows`` twice for that.
     """
@@ -73,9 +74,13 @@ def join_lookup(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table without nested columns takes at most ``BROADCAST_BYTES``."""
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
-    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(table.columns)))
+    """Measure whether a table takes at most ``BROADCAST_BYTES`` in memory.
+
+    A nested value counts as eight times its length in JSON.
+    """
+    texts = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    nested = [8 * F.octet_length(F.to_json(name)) for name, kind in table.dtypes if "<" in kind]
+    row_bytes = sum(map(F.zeroifnull, texts + nested), F.lit(_BYTES_PER_FIELD * len(table.columns)))
     return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= BROADCAST_BYTES
 
 
