@@ -1,28 +1,50 @@
-"""A classifier of bags of vectors that learns from one label per bag.
+"""A classifier of bags of passages that learns from one label per bag.
 
 See Ilse, Tomczak and Welling, "Attention-based Deep Multiple Instance Learning" (2018). Every
-instance is encoded, gated attention weighs the instances of a bag, and a logistic unit scores
-their weighted sum. Bags are consecutive runs of rows, and none may be empty.
+passage is encoded, gated attention weighs the passages of a bag, and a logistic unit scores their
+weighted sum. The encoder sees a passage's measures and the sum of its words' learned vectors.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 
 from hitparade.llm.batches import offsets, owners, ranges
 
+WORD_IDS = 1 << 15
+
+_WORD_WIDTH = 4
 _ENCODER_WIDTH = 32
 _ATTENTION_WIDTH = 16
 _BAGS_PER_STEP = 64
 _LEARNING_RATE = 0.01
 _WEIGHT_PENALTY = 0.003
+_WORD_PENALTY = 0.03
 _MOMENT_DECAYS = (0.9, 0.999)
+# Without this much damping, Adam would move a word seen once as far as one seen in every bag.
+_DAMPING = 1e-3
 _SMALLEST_SCALE = 0.2
 
 
+class Bags(NamedTuple):
+    """Per passage a row of ``measures`` and of ``word_ids``, and per bag its number of passages.
+
+    No bag is empty. The id 0 stands for no word.
+    """
+
+    measures: np.ndarray
+    word_ids: np.ndarray
+    sizes: np.ndarray
+
+    def take(self, bags: np.ndarray) -> Bags:
+        rows = ranges(offsets(self.sizes)[bags], self.sizes[bags])
+        return Bags(self.measures[rows], self.word_ids[rows], self.sizes[bags])
+
+
 @dataclass(frozen=True)
 class GatedAttention:
     centre: np.ndarray
@@ -30,18 +52,17 @@ class GatedAttention:
     weights: dict[str, np.ndarray]
 
     @classmethod
-    def fit(
-        cls, instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray, steps: int, seed: int
-    ) -> GatedAttention:
+    def fit(cls, bags: Bags, labels: np.ndarray, steps: int, seed: int) -> GatedAttention:
         """Minimise the cross-entropy with Adam. Without any bag, every score is one half."""
         random = np.random.default_rng(seed)
-        width = instances.shape[1]
+        width = bags.measures.shape[1]
 
         def layer(*shape):
             return random.normal(0, 0.5 / np.sqrt(shape[0]), shape)
 
         weights = {
-            "encoder": layer(width, _ENCODER_WIDTH),
+            "words": np.zeros((_WORD_WIDTH, WORD_IDS)),
+            "encoder": layer(_WORD_WIDTH + width, _ENCODER_WIDTH),
             "encoder_bias": np.zeros(_ENCODER_WIDTH),
             "signal": layer(_ENCODER_WIDTH, _ATTENTION_WIDTH),
             "gate": layer(_ENCODER_WIDTH, _ATTENTION_WIDTH),
@@ -49,31 +70,30 @@ class GatedAttention:
             "output": np.zeros(_ENCODER_WIDTH),
             "output_bias": np.zeros(1),
         }
-        if not len(sizes):
+        if not len(labels):
             return cls(np.zeros(width), np.ones(width), weights)
-        scale = np.maximum(instances.std(axis=0), _SMALLEST_SCALE)
-        model = cls(instances.mean(axis=0), scale, weights)
+        scale = np.maximum(bags.measures.std(axis=0), _SMALLEST_SCALE)
+        model = cls(bags.measures.mean(axis=0), scale, weights)
 
-        starts = offsets(sizes)
-        moments = {name: np.zeros((2, *value.shape)) for name, value in weights.items()}
+        penalties = {"words": _WORD_PENALTY, "encoder_bias": 0, "output_bias": 0}
+        moments = {name: np.zeros((2, *w.shape), np.float32) for name, w in weights.items()}
         fast, slow = _MOMENT_DECAYS
         for step in range(1, steps + 1):
-            bags = random.integers(len(sizes), size=_BAGS_PER_STEP)
-            rows = ranges(starts[bags], sizes[bags])
-            rate = _LEARNING_RATE * (1 - step / steps) * np.sqrt(1 - slow**step) / (1 - fast**step)
-            for name, slope in model.gradients(instances[rows], sizes[bags], labels[bags]).items():
-                if not name.endswith("bias"):
-                    slope = slope + _WEIGHT_PENALTY * weights[name]
+            drawn = random.integers(len(labels), size=_BAGS_PER_STEP)
+            rate = _LEARNING_RATE * (1 - step / steps) * (1 - slow**step) ** 0.5 / (1 - fast**step)
+            for name, slope in model.gradients(bags.take(drawn), labels[drawn]).items():
+                slope = np.float32(slope + penalties.get(name, _WEIGHT_PENALTY) * weights[name])
                 mean, square = moments[name]
                 mean += (1 - fast) * (slope - mean)
                 square += (1 - slow) * (slope**2 - square)
-                weights[name] -= rate * mean / (np.sqrt(square) + 1e-8)
+                weights[name] -= rate * mean / (np.sqrt(square) + _DAMPING)
         return model
 
-    def forward(self, instances: np.ndarray, sizes: np.ndarray) -> SimpleNamespace:
-        """Each bag's ``score``, each instance's ``share`` of attention, and the layers between."""
-        w, starts, bag = self.weights, offsets(sizes)[:-1], owners(sizes)
-        inputs = (instances - self.centre) / self.scale
+    def forward(self, bags: Bags) -> SimpleNamespace:
+        """Each bag's ``score``, each passage's ``share`` of attention, and the layers between."""
+        w, starts, bag = self.weights, offsets(bags.sizes)[:-1], owners(bags.sizes)
+        words = [vectors.take(bags.word_ids).sum(axis=1) for vectors in w["words"]]
+        inputs = np.column_stack([*words, (bags.measures - self.centre) / self.scale])
         encoded = np.tanh(inputs @ w["encoder"] + w["encoder_bias"])
         signal, gate = np.tanh(encoded @ w["signal"]), _sigmoid(encoded @ w["gate"])
         appeal = np.exp((signal * gate) @ w["attention"])
@@ -83,11 +103,9 @@ class GatedAttention:
         layers = {"inputs": inputs, "encoded": encoded, "signal": signal, "gate": gate}
         return SimpleNamespace(score=score, share=share, pooled=pooled, **layers)
 
-    def gradients(
-        self, instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray
-    ) -> dict[str, np.ndarray]:
+    def gradients(self, bags: Bags, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The slope of the bags' mean cross-entropy for each of the weights."""
-        w, at, bag = self.weights, self.forward(instances, sizes), owners(sizes)
+        w, at, bag = self.weights, self.forward(bags), owners(bags.sizes)
         d_logit = (at.score - labels) / len(labels)
         d_appeal = at.share * d_logit[bag] * ((at.encoded - at.pooled[bag]) @ w["output"])
         d_gated = np.outer(d_appeal, w["attention"])
@@ -96,7 +114,10 @@ class GatedAttention:
         d_encoded = np.outer(at.share * d_logit[bag], w["output"])
         d_encoded += d_signal @ w["signal"].T + d_gate @ w["gate"].T
         d_encoded *= 1 - at.encoded**2
+        d_words = (w["encoder"][:_WORD_WIDTH] @ d_encoded.T).repeat(bags.word_ids.shape[1], axis=1)
+        ids = bags.word_ids.ravel()
         return {
+            "words": np.stack([np.bincount(ids, d * (ids > 0), WORD_IDS) for d in d_words]),
             "encoder": at.inputs.T @ d_encoded,
             "encoder_bias": d_encoded.sum(axis=0),
             "signal": at.encoded.T @ d_signal,

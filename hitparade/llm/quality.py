@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitparade.llm.attention import GatedAttention
+from hitparade.llm.attention import WORD_IDS, Bags, GatedAttention
 from hitparade.llm.batches import (
     Words,
     list_array,
@@ -42,9 +42,7 @@ _CLASS_OF_BYTE = np.array(
     [sum(n for n, chars in enumerate(_BYTE_CLASSES, 1) if chr(b) in chars) for b in range(256)]
 )
 _WORD_LENGTHS = (1, 2, 3, 4, 6, 9, 14, 24)
-_WORD_BINS = 64
-_MEASURES = 5
-_FEATURES = len(_BYTE_CLASSES) + 1 + len(_WORD_LENGTHS) + 1 + _WORD_BINS + _MEASURES
+_MEASURES = (len(_BYTE_CLASSES) + 1) + (len(_WORD_LENGTHS) + 1) + 5
 _SCORE_FIELDS = "score DOUBLE, attention ARRAY<FLOAT>"
 
 
@@ -70,9 +68,9 @@ class QualityClassifier:
     ) -> QualityClassifier:
         """Learn from a seeded sample of the documents that ``labels`` marks with 0 or 1.
 
-        The sample holds whole documents, at most ``max_documents`` with ``max_passages`` in all.
-        Null ids and null labels are skipped, and several labels of one id count as their mean.
-        With no label at all, every text scores one half.
+        The sample holds whole documents, at most ``max_documents`` with ``max_passages`` in all,
+        of which none takes over a tenth. Null ids and null labels are skipped, and several labels
+        of one id count as their mean. With no label at all, every text scores one half.
         """
         doc_id = F.col(id_column).alias("doc_id")
         texts = documents.select(doc_id, readable_text(text_column).alias("text"))
@@ -87,16 +85,20 @@ class QualityClassifier:
             .limit(max_documents)
         )
         chosen = texts.join(F.broadcast(sample), "doc_id").groupBy("draw", "label")
-        bags = materialize(_encode(chosen.agg(F.max("text").alias("text"))), "training-bags")
+        bags = materialize(_describe(chosen.agg(F.max("text").alias("text"))), "training-bags")
+        bags = bags.where(F.col("passages") * 10 <= max_passages)
 
         sizes = bags.select("draw", "passages").toArrow().sort_by("draw")
         beyond = np.cumsum(sizes["passages"].to_numpy()) > max_passages
         if beyond.any():
             bags = bags.where(F.col("draw") < sizes["draw"][int(beyond.argmax())].as_py())
         table = bags.toArrow().sort_by("draw")
-        instances = pc.list_flatten(table["features"]).to_numpy().reshape(-1, _FEATURES)
-        passages, label = table["passages"].to_numpy(), table["label"].to_numpy()
-        return cls(GatedAttention.fit(instances, passages, label, steps, seed), len(label))
+        training = Bags(
+            pc.list_flatten(table["measures"]).to_numpy().reshape(-1, _MEASURES),
+            pc.list_flatten(table["word_ids"]).to_numpy().reshape(-1, PASSAGE_WORDS),
+            table["passages"].to_numpy(),
+        )
+        return cls(GatedAttention.fit(training, table["label"].to_numpy(), steps, seed), len(table))
 
     def score(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``score``, the probability of label 1, and the ``attention`` on each passage.
@@ -106,18 +108,18 @@ class QualityClassifier:
         """
 
         def judge(texts: pa.Array) -> list:
-            features, passages = encode_passages(texts)
-            result = self.network.forward(features, passages)
-            return [result.score, list_array(result.share.astype(np.float32), passages)]
+            bags = describe_passages(texts)
+            result = self.network.forward(bags)
+            return [result.score, list_array(result.share.astype(np.float32), bags.sizes)]
 
         return with_text_fields(documents, text_column, judge, _SCORE_FIELDS)
 
 
-def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row of features per passage, and the number of passages of each text.
+def describe_passages(texts: pa.Array) -> Bags:
+    """Cut each text evenly into passages of up to ``PASSAGE_WORDS`` words.
 
-    A text is cut evenly into passages of up to ``PASSAGE_WORDS`` words. The features describe its
-    characters, its word lengths, its hashed words and how much of it repeats.
+    A passage has its hashed words, filled up with zeros, and measures of its characters, its word
+    lengths and how much of it repeats.
     """
     words = Words.split(texts)
     passages = np.maximum(1, -(-words.sizes // PASSAGE_WORDS))
@@ -143,11 +145,10 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     whole = np.flatnonzero(position + 3 <= words.sizes[text])
     phrases[whole] = window_hashes(hashes, 3)[whole]
     breaks = pc.count_substring(texts, "\n").to_numpy() / np.maximum(1, words.sizes)
-    features = np.column_stack(
+    measures = np.column_stack(
         [
             histogram(np.repeat(passage, lengths), classes, len(_BYTE_CLASSES) + 1),
             histogram(passage, np.searchsorted(_WORD_LENGTHS, lengths), len(_WORD_LENGTHS) + 1),
-            histogram(passage, (hashes % _WORD_BINS).astype(np.int64), _WORD_BINS),
             word_share(repeats(hashes, passage)),
             word_share(repeats(phrases, text)),
             word_share((hashes == np.roll(hashes, 1)) & (position > 0)),
@@ -155,16 +156,18 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             n_words / PASSAGE_WORDS,
         ]
     )
-    return features.astype(np.float32), passages
+    word_ids = np.zeros((total, PASSAGE_WORDS), np.int16)
+    word_ids[np.arange(PASSAGE_WORDS) < n_words[:, None]] = 1 + hashes % (WORD_IDS - 1)
+    return Bags(measures.astype(np.float32), word_ids, passages)
 
 
-def _encode(sample: DataFrame) -> DataFrame:
-    def encode_all(batches):
+def _describe(sample: DataFrame) -> DataFrame:
+    def describe_all(batches):
         for batch in small_batches(batches):
-            features, passages = encode_passages(batch["text"])
-            flat = list_array(features.reshape(-1), passages * _FEATURES)
-            columns = [batch["draw"], batch["label"], passages, flat]
-            yield pa.record_batch(columns, ["draw", "label", "passages", "features"])
+            *tables, passages = describe_passages(batch["text"])
+            flat = [list_array(rows.reshape(-1), passages * rows.shape[1]) for rows in tables]
+            names = ["draw", "label", "passages", "measures", "word_ids"]
+            yield pa.record_batch([batch["draw"], batch["label"], passages, *flat], names)
 
-    schema = "draw BIGINT, label DOUBLE, passages BIGINT, features ARRAY<FLOAT>"
-    return map_batches(sample, encode_all, schema)
+    arrays = "measures ARRAY<FLOAT>, word_ids ARRAY<SMALLINT>"
+    return map_batches(sample, describe_all, f"draw LONG, label DOUBLE, passages LONG, {arrays}")

@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hitparade.llm.attention import GatedAttention
-from hitparade.llm.quality import PASSAGE_WORDS, QualityClassifier, encode_passages
+from hitparade.llm.attention import Bags, GatedAttention
+from hitparade.llm.quality import PASSAGE_WORDS, QualityClassifier, describe_passages
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 
 LABELS = "doc_id BIGINT, quality INT"
@@ -51,22 +51,31 @@ def test_without_labels_every_score_is_a_half(spark):
 
 def test_features_do_not_depend_on_the_neighbouring_texts():
     texts = ["a a b", "b", "", "b c a a b c a a", prose(1, 200)]
-    apart = np.vstack([encode_passages(pa.array([text]))[0] for text in texts])
-    assert (encode_passages(pa.array(texts))[0] == apart).all()
+    apart = zip(*(describe_passages(pa.array([text])) for text in texts))
+    for together, parts in zip(describe_passages(pa.array(texts)), apart):
+        assert (together == np.concatenate(parts)).all()
+
+
+def test_a_label_can_hang_on_single_words():
+    texts = [f"{prose(n, 70)} lo{'pq'[n % 2]}x {prose(n + 999, 50)}" for n in range(500)]
+    bags, labels = describe_passages(pa.array(texts)), np.arange(500) % 2
+    model = GatedAttention.fit(bags.take(np.arange(400)), labels[:400], steps=200, seed=0)
+    assert (model.forward(bags).score.round() == labels)[400:].all()
 
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    instances, sizes, labels = random.normal(size=(9, 5)), np.array([1, 3, 5]), np.array([1, 0, 1])
-    model = GatedAttention.fit(instances, sizes, labels, steps=5, seed=0)
+    bags = Bags(random.normal(size=(9, 5)), random.integers(1, 9, (9, 3)), np.array([1, 3, 5]))
+    labels = np.array([1, 0, 1])
+    model = GatedAttention.fit(bags, labels, steps=5, seed=0)
 
     def loss_after(name, step):
         model.weights[name] += step
-        score = model.forward(instances, sizes).score
+        score = model.forward(bags).score
         model.weights[name] -= step
         return -np.mean(np.log(np.where(labels, score, 1 - score)))
 
-    for name, slope in model.gradients(instances, sizes, labels).items():
+    for name, slope in model.gradients(bags, labels).items():
         step = 1e-5 * random.normal(size=slope.shape)
         rise = (loss_after(name, step) - loss_after(name, -step)) / 2
         assert rise == pytest.approx((slope * step).sum(), rel=1e-4, abs=0)
