@@ -1,8 +1,8 @@
 """Finding and redacting personal data by anchor expansion.
 
 One Aho-Corasick pass finds the anchors: at-signs, digits, schemes and cue words. From each, a small
-parser reads outwards to the boundaries of the value and validates it. No parser reads a stretch
-twice, so the time is linear in the text.
+parser reads outwards to the boundaries of the value and validates it. A parser goes on where it
+stopped or looks a bounded way back, so the time is linear in the text.
 
 *Base* spans are the values that stand alone in their standard form. Of each kind they are the
 leftmost that do not overlap, and one that fails its validation is not tried again in part.
@@ -12,8 +12,9 @@ leftmost that do not overlap, and one that fails its validation is not tried aga
 - ``card``: 12 to 19 digits, perhaps parted by single spaces or hyphens, that pass the Luhn check.
 - ``phone``: ``+`` and 9 to 15 digits among spaces, brackets, dots and hyphens.
 
-Further spans are spelled-out addresses, IPv6, cards and phones that run into other numbers, logins
-in URLs, and the phones, accounts and secrets that a cue word announces.
+Further spans are spelled-out emails, IPv6 and street addresses, IBANs, social security and national
+phone numbers, cards and phones that run into other numbers, logins in URLs, and the phones,
+accounts and secrets that a cue word announces.
 """
 
 from __future__ import annotations
@@ -33,27 +34,34 @@ from pyspark.sql import DataFrame
 from hitparade.llm.batches import with_text_fields
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "account", "secret")
+KINDS = (*BASE_KINDS, "address", "account", "secret")
 
 _FIELDS = "spans ARRAY<STRUCT<kind: STRING, start: INT, end: INT, base: BOOLEAN>>, redacted STRING"
 
-# Parsers see the text with A-Z in lower case, and apply each pattern at one position only.
+_LOOK_BACK = 70
+_STREET_WORDS = ("street", "avenue", "road", "lane", "boulevard")
+
+# Parsers see the text with A-Z in lower case, and apply a pattern only next to their anchor.
 _LOCAL_PART = frozenset(string.ascii_lowercase + string.digits + "._%+-")
 _HEX_DIGITS = frozenset("0123456789abcdef")
 _DOMAIN = re.compile(r"[a-z0-9-]++(?:\.[a-z0-9-]++)++")
 _SPELLED_DOMAIN = re.compile(r" ?[a-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]++)++")
+_SPOKEN_EMAIL = re.compile(r" at [a-z0-9-]++(?: dot [a-z0-9-]++)* dot (?:com|net|org|edu|gov)\b")
 _DOTTED_NUMBERS = re.compile(r"[0-9]++(?:\.[0-9]++){0,3}")
 _COLON_GROUPS = re.compile(r"[0-9a-f:]++")
 _GROUPED_DIGITS = re.compile(r"[0-9]++(?:[ -][0-9]++)*+")
 _CARD_AMONG_NUMBERS = re.compile(r"\b[0-9]{15,16}\b|^[3-6][0-9]{3}(?:[ -][0-9]{4}){3}\b")
 _DIALLED = re.compile(r"[0-9][ ().0-9-]*+")
 _PHONE_BEFORE_NUMBERS = re.compile(r"(?:[^0-9]*+[0-9]){10,15}?(?=\.? )")
+_NATIONAL_PHONE = re.compile(r"(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[0-9]{3}[.-][0-9]{4}\b")
+_SSN = re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-[0-9]{4}\b")
+_IBAN = re.compile(r"[a-z]{2}[0-9]{2}(?: ?[a-z0-9]){11,30}")
+_HOUSE_AND_STREET_NAME = re.compile(r"\b[0-9]{1,5}[a-z]?(?: (?!the\b|a\b)[^\W\d_]{2,20}+){1,3}\Z")
 _LOGIN = re.compile(r"([^\s/:@]++:[^\s/@]++)@")
 _AFTER_CUE = r"(?: ?(?:number|no|nr|id))?(?: is)?[ .:=#]{0,4}"
 _CUED_PHONE = re.compile(_AFTER_CUE + r"(\(?[0-9](?:[ ().-]{0,2}[0-9]){6,14})\b")
 _CUED_ACCOUNT = re.compile(_AFTER_CUE + r"([a-z]{0,3}[0-9](?:[ -]?[0-9]){6,19})\b")
 _CUED_SSN = re.compile(_AFTER_CUE + r"((?!000|666|9)[0-9]{3}[ -]?(?!00)[0-9]{2}[ -]?[0-9]{4})\b")
-_CUED_IBAN = re.compile(_AFTER_CUE + r"([a-z]{2}[0-9]{2}(?: ?[a-z0-9]){11,30})")
 _CUED_SECRET = re.compile(r"""["']? {0,3}[:=] {0,3}["']?([^\s"',;&]{8,}+)""")
 
 
@@ -84,8 +92,8 @@ def find_spans(lowered: str) -> list[Span]:
             if start >= floor:
                 read_up_to[parse], found = parse(lowered, start, last + 1, floor)
                 spans += found
-    base = {span[1:3] for span in spans if span.base}
-    distinct = {span for span in spans if span.base or span[1:3] not in base}
+    base_ends = {(span.kind, span.end) for span in spans if span.base}
+    distinct = {span for span in spans if span.base or (span.kind, span.end) not in base_ends}
     return sorted(distinct, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
@@ -124,6 +132,21 @@ def _spelled_email(text, start, end, floor):
     return domain.end(), [Span("email", first, domain.end())]
 
 
+def _spoken_email(text, start, end, floor):
+    """From the first "dot" back to the "at" before it. That word is too common for an anchor."""
+    at = text.rfind(" at ", max(floor, start - _LOOK_BACK), start)
+    first = _walk_back(text, at, floor, _LOCAL_PART)
+    rest = first < at and _SPOKEN_EMAIL.match(text, at)
+    return (rest.end(), [Span("email", first, rest.end())]) if rest else (start, [])
+
+
+def _street(text, start, end, floor):
+    before = _HOUSE_AND_STREET_NAME.search(text, max(floor, start - _LOOK_BACK), start)
+    if not before or text[end : end + 1].isalnum():
+        return floor, []
+    return end, [Span("address", before.start(), end)]
+
+
 def _ipv4(text, start, end, floor):
     run = _DOTTED_NUMBERS.match(text, start)
     parts = [part.lstrip("0") or "0" for part in run[0].split(".")]
@@ -162,14 +185,24 @@ def _phone(text, start, end, floor):
     return stop, [Span("phone", start, end + leading.end())] if leading else []
 
 
+def _formatted_number(text, start, end, floor):
+    first = start - text.endswith("(", 0, start)
+    for kind, pattern in (("phone", _NATIONAL_PHONE), ("account", _SSN)):
+        if value := _is_word_start(text, first) and pattern.match(text, first):
+            return value.end(), [Span(kind, *value.span())]
+    return _DOTTED_NUMBERS.match(text, start).end(), []
+
+
 def _iban(text, start, end, floor):
     """The words after an IBAN may look like more of it, so its checksum decides where it ends."""
-    value = _is_word_start(text, start) and _CUED_IBAN.match(text, end)
-    for stop in range(value.start(1) + 15, value.end() + 1) if value else ():
-        code = text[value.start(1) : stop].replace(" ", "")
+    first = start - 2
+    value = first >= floor and _is_word_start(text, first) and _IBAN.match(text, first)
+    for stop in range(first + 15, value.end() + 1) if value else ():
+        code = text[first:stop].replace(" ", "")
         remainder = int("".join(str(int(char, 36)) for char in code[4:] + code[:4])) % 97
-        if remainder == 1 and len(code) >= 15 and not text[stop : stop + 1].isalnum():
-            return stop, [Span("account", value.start(1), stop)]
+        is_whole = len(code) >= 15 and not text[stop : stop + 1].isalnum()
+        if remainder == 1 and is_whole and 2 * sum(map(str.isdigit, code)) > len(code):
+            return stop, [Span("account", first, stop)]
     return floor, []
 
 
@@ -212,14 +245,15 @@ def _anchors() -> ahocorasick.Automaton:
     for anchors, *parsers in (
         (["@"], _email),
         (["[at]", "(at)"], _spelled_email),
-        (string.digits, _ipv4, _card),
+        ([" dot "], _spoken_email),
+        ([f" {word}" for word in _STREET_WORDS], _street),
+        (string.digits, _ipv4, _card, _formatted_number, _iban),
         ([":"], _ipv6),
         (["+"], _phone),
         (["://"], _announced("secret", _LOGIN)),
         (["tel", "telephone", "phone", "mobile", "fax"], _announced("phone", _CUED_PHONE)),
         (["account", "acct", "passport"], _announced("account", _CUED_ACCOUNT)),
         (["ssn", "social security"], _announced("account", _CUED_SSN)),
-        (["iban"], _iban),
         (secret_cues, _announced("secret", _CUED_SECRET, _is_secret)),
     ):
         for anchor in anchors:

@@ -27,6 +27,9 @@ REDACTIONS = {
     "4111 1111 1111 1111 12 2030": "[CARD] 12 2030",
     f"{CARD}@example.com": "[EMAIL]",
     "ann [at] example [dot] org": "[EMAIL]",
+    "ask ann at mail dot example dot com, look at the dot": "ask [EMAIL], look at the dot",
+    "221b Nowhere Hill Street, 2 down the road": "[ADDRESS], 2 down the road",
+    "(555) 555-0100 or 123-45-6789 or 1234-56-7890": "[PHONE] or [ACCOUNT] or 1234-56-7890",
     "host 2001:db8::8a2e:370 at 12:30:45": "host [IP] at 12:30:45",
     "ftp://ann:opensesame@host/x": "ftp://[SECRET]@host/x",
     "Tel: 555-0100-22, hotel 5550100": "Tel: [PHONE], hotel 5550100",
@@ -69,7 +72,7 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
     assert [span[:3] for span in find_spans(text) if span.base] == spans_by_pattern(text)
 
 
-@pytest.mark.parametrize("piece", ["1 ", *"1 1. a@ a: +1 token= :// a. (at)".split()])
+@pytest.mark.parametrize("piece", "1|1 |1.|a@|a:|+1|token=|://|a.|(at)|a at b dot ".split("|"))
 def test_a_hostile_text_takes_linear_time(piece):
     assert len(find_spans(piece * 50_000)) <= 50_000
 
