@@ -22,9 +22,10 @@ SMOOTHING_LINES = 1.0
 
 _GAUSSIAN = np.exp(-0.5 * (np.arange(-3, 4) / SMOOTHING_LINES) ** 2)
 _LINK_SHARE = 0.7
-_TITLE_BONUS = 4
+_TITLE_BONUS = 8
 _PAGE_TAGS = frozenset({"", "html", "body"})
 _PARTS_OF_PROSE = HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre ul".split())
+_CELLS_AND_CAPTIONS = frozenset({"caption", "figcaption", "td", "th"})
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
@@ -44,15 +45,14 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
 
 def main_text(html: str) -> str:
     lines, elements = parse_lines(html)
-    prose = np.array([max(0, len(line.text) - line.link_chars) for line in lines], np.int64)
+    prose = np.array([_prose_chars(line) for line in lines], np.int64)
     is_furniture = _furniture(lines, elements, prose)
     prose[is_furniture] = 0
     if not prose.any():
         return ""
-    ratios = prose / np.array([max(1, line.tags) for line in lines])
-    smoothed = np.log1p(smooth(ratios))
-    dense = np.where(smoothed >= cluster_threshold(smoothed), prose, 0)
-    is_content = _widen(lines, elements, prose, dense if dense.any() else prose) & ~is_furniture
+    smoothed = np.log1p(smooth(prose / np.array([max(1, line.tags) for line in lines])))
+    dense = np.where(smoothed >= cluster_threshold(smoothed[prose > 0]), prose, 0)
+    is_content = _Outline(lines, elements, prose).article_around(dense) & ~is_furniture
     return "\n".join(line.text for line, keep in zip(lines, is_content) if keep)
 
 
@@ -70,6 +70,12 @@ def cluster_threshold(values: np.ndarray) -> float:
     return threshold
 
 
+def _prose_chars(line: Line) -> int:
+    """A line's characters outside links. A heading counts in full, as titles often are links."""
+    linked = 0 if line.element.tag in HEADINGS else line.link_chars
+    return max(0, len(line.text) - linked)
+
+
 def _furniture(lines: list[Line], elements: list[Element], prose: np.ndarray) -> np.ndarray:
     """The lines in elements marked as furniture, and those that form lists of links.
 
@@ -83,50 +89,68 @@ def _furniture(lines: list[Line], elements: list[Element], prose: np.ndarray) ->
             if titles[stop] == titles[first] or 2 * (chars[stop] - chars[first]) <= chars[-1]:
                 opened[first] += 1
                 opened[stop] -= 1
-    links = np.array(
-        [
-            line.links
-            if line.link_chars >= _LINK_SHARE * len(line.text) and line.element.tag not in HEADINGS
-            else 0
-            for line in lines
-        ]
-    )
-    around = np.pad(links, 1)
-    in_link_list = (links > 0) & (around[:-2] + links + around[2:] > 1)
+    is_linked = prose <= (1 - _LINK_SHARE) * np.array([len(line.text) for line in lines])
+    links = np.pad(is_linked * [line.links for line in lines], 1)
+    in_link_list = is_linked & (links[:-2] + links[1:-1] + links[2:] > 1)
     return (np.cumsum(opened)[:-1] > 0) | in_link_list
 
 
-def _widen(
-    lines: list[Line], elements: list[Element], prose: np.ndarray, dense: np.ndarray
-) -> np.ndarray:
-    """The lines of the article around the element that holds the most dense text."""
-    # A line's holder is the closest container with further prose, and its kind the path to that.
-    with_prose, holder, kind, kinds = offsets(prose > 0), {}, {}, {}
-    for element in elements:
-        is_lone = with_prose[element.stop] - with_prose[element.first] < 2
-        passes_on = element.tag in _PARTS_OF_PROSE or (is_lone and element.tag != "article")
-        holder[element] = holder[element.parent] if passes_on and element.parent else element
-        path = (kind.get(element.parent), element.tag, element.style_class)
-        kind[element] = kinds.setdefault(path, len(kinds))
-    mass = Counter()
-    for line, chars in zip(lines, dense.tolist()):
-        mass[holder[line.element]] += chars
-    titles = [n for n, line in enumerate(lines) if line.element.tag == "h1" and prose[n]]
-    titled = {holder[line.element] for title in titles for line in lines[title : title + 2]}
-    body = max(mass, key=lambda element: mass[element] * _TITLE_BONUS ** (element in titled))
-
-    is_content = np.zeros(len(lines), bool)
-    if article := next((above for above in _upwards(body) if above.tag == "article"), None):
-        is_content[article.first : article.stop] = True
-        return is_content
-    is_named = body.style_class or body.tag == "section"
-    for part in (e for e in elements if e is body or is_named and kind[e] == kind[body]):
-        is_content[part.first : part.stop] = True
-    start = int(is_content.argmax())
-    if (before := [title for title in titles if title < start]) and not is_content[titles].any():
-        frame = next(above for above in _upwards(body) if above.first <= before[-1])
-        is_content[before[-1] : before[-1] + 1 if frame.tag in _PAGE_TAGS else start] = True
-    return is_content
+class _Outline:
+    """Where the lines of a page stand.
+
+    An element's *holder* is the closest container with more than one line of prose, and its *kind*
+    is the path of tags and classes that leads to it.
+    """
+
+    def __init__(self, lines: list[Line], elements: list[Element], prose: np.ndarray):
+        self._lines, self._has_prose, self._holder, self._kind = lines, prose > 0, {}, {}
+        with_prose, kinds = offsets(self._has_prose), {}
+        for element in elements:
+            is_lone = with_prose[element.stop] - with_prose[element.first] < 2
+            passes_on = element.tag in _PARTS_OF_PROSE or (is_lone and element.tag != "article")
+            inherited = self._holder.get(element.parent, element)
+            self._holder[element] = inherited if passes_on else element
+            path = (self._kind.get(element.parent), element.tag, element.style_class)
+            self._kind[element] = kinds.setdefault(path, len(kinds))
+        tags = np.where(prose > 0, [line.element.tag for line in lines], "")
+        self._titles = [*np.flatnonzero(tags == "h1")] or [*np.flatnonzero(tags == "h2")[:1]]
+
+    def article_around(self, dense: np.ndarray) -> np.ndarray:
+        """Widen the holder of the most ``dense`` text to the article. A title adds weight."""
+        at_titles = (line for title in self._titles for line in self._lines[title : title + 2])
+        titled = {self._holder[line.element] for line in at_titles}
+        mass = self._mass_by(self._holder, dense)
+        body = max(mass, key=lambda element: mass[element] * _TITLE_BONUS ** (element in titled))
+        inside = np.zeros(len(self._lines), bool)
+        if article := next((above for above in _upwards(body) if above.tag == "article"), None):
+            inside[article.first : article.stop] = True
+            return inside
+
+        has_parts = body.style_class or body.tag == "section"
+        for part, kind in self._kind.items():
+            if part is body or has_parts and kind == self._kind[body]:
+                inside[part.first : part.stop] = True
+        start = int(inside.argmax())
+        if not inside[self._titles].any() and (before := [n for n in self._titles if n < start]):
+            frame = next(above for above in _upwards(body) if above.first <= before[-1])
+            inside[before[-1] : before[-1] + 1 if frame.tag in _PAGE_TAGS else start] = True
+        return self._without_boxes(inside, dense)
+
+    def _without_boxes(self, inside: np.ndarray, dense: np.ndarray) -> np.ndarray:
+        """Drop the boxes, of another kind than the paragraphs, that surround them or hold links."""
+        ((usual, _),) = self._mass_by(self._kind, dense * inside).most_common(1)
+        tags = _PARTS_OF_PROSE | _CELLS_AND_CAPTIONS
+        blocks = (line.element for line in self._lines)
+        fits = inside & [block.tag in tags or self._kind[block] == usual for block in blocks]
+        paragraphs_so_far = np.cumsum(fits & self._has_prose)
+        between = (0 < paragraphs_so_far) & (paragraphs_so_far < paragraphs_so_far[-1])
+        return fits | inside & between & [not line.links for line in self._lines]
+
+    def _mass_by(self, key_of: dict, chars: np.ndarray) -> Counter:
+        mass = Counter()
+        for line, count in zip(self._lines, chars.tolist()):
+            mass[key_of[line.element]] += count
+        return mass
 
 
 def _upwards(element: Element | None) -> Iterator[Element]:

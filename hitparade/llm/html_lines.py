@@ -22,13 +22,14 @@ _UNSHOWN = frozenset(
 _SELF_ENDING = frozenset({"a", "p", "li", "dt", "dd", "td", "th", "tr"})
 
 # Elements, ARIA roles and words in a class or id that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "form", "menu", "nav"})
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer gdpr masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies reply share sharing
-    sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement alert aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog footer form gdpr masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo related replies reply share
+    sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+_PROSE_WORDS = frozenset({"article", "entry", "post", "section", "story", *HEADINGS})
+_STATE_CLASS = re.compile(r"\b(?:has|no|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -116,10 +117,7 @@ class _LineParser(HTMLParser):
             self._blocks.pop().stop = len(self.lines)
 
     def _begin_element(self, tag: str, attrs: dict[str, str], is_block: bool):
-        names = " ".join(attrs.get(name, "") for name in ("class", "id", "role"))
-        words = {tag, *map(str.lower, _NAME_WORD.findall(names))}
-        is_page_header = "header" in words and not self._depth_of["article"]
-        is_furniture = tag in _FURNITURE_TAGS or is_page_header or bool(words & _FURNITURE_WORDS)
+        is_furniture = self._is_furniture(tag, attrs)
         is_hidden = (
             self.open[-1].is_hidden
             or tag in _UNSHOWN
@@ -135,6 +133,15 @@ class _LineParser(HTMLParser):
             self._blocks.append(element)
             self.elements.append(element)
 
+    def _is_furniture(self, tag: str, attrs: dict[str, str]) -> bool:
+        """Names say nothing in highlighted code, and a heading's id only repeats its text."""
+        naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
+        names = _STATE_CLASS.sub("", " ".join(attrs.get(name, "") for name in naming))
+        words = {tag, *map(str.lower, _NAME_WORD.findall(names))}
+        heads_article = self._depth_of["article"] or self._depth_of["main"] or words & _PROSE_WORDS
+        is_named = words & _FURNITURE_WORDS or ("header" in words and not heads_article)
+        return bool(is_named) and not (self._depth_of["pre"] or self._depth_of["code"])
+
     def _end_line(self):
         """Tags without any text count towards the next line."""
         if text := " ".join("".join(self._pieces).split()):

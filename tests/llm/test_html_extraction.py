@@ -34,6 +34,10 @@ LAYOUTS = {
         <tr><td>&copy; nobody</table></form>""",
     "sections": """<div>{links}</div><main>{title}<section>{upper}</section><section>{lower}
         </section></main><div hidden>{talk}</div>""",
+    "flat": """{links}<div>{note}</div>{title}{upper}<div>{note} <a href=x>buy</a></div>{lower}
+        <div>{note}</div>""",
+    "second_level_title": """<div class="post with-comments"><div class=post-header><h2><a href=x>A
+        title</a></h2></div>{upper}{lower}</div><div>{talk}{talk}{talk}</div>""",
 }
 
 
@@ -49,6 +53,7 @@ def test_only_the_article_is_left(layout):
         ("<p> a\n\t<b>b</b>c &amp;lt; &#233;&eacute; <!-- x --></p>", "a bc &lt; éé"),
         ("<div>a<br>b<br> <br>c</div>", "a b\nc"),
         ("<article><p><b>a<br><p>b</p></i></div><p><a href=x>c</a></article>d", "a\nb\nc"),
+        ("<pre>a <span class=comment># b</span></pre><span class=ad>c</span>", "a # b"),
         ("plain words", "plain words"),
         ("<p>a<![bogus]>b&#" + "9" * 5000 + ";", "ab\ufffd"),
         ("<nav><a href=x>only a menu</a></nav>", ""),
