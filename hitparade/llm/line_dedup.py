@@ -36,7 +36,7 @@ UNITS_PER_TASK = 500_000
 _LINE_FEEDS_BETWEEN = {"line": 1, "paragraph": 2}
 _ORDER = ["rank", "doc_id", "version", "start"]
 _UNIT_SCHEMA = (
-    "rank BIGINT, doc_id BIGINT, version INT, digest BIGINT, start INT, end INT, beaten BOOLEAN"
+    "rank BIGINT, doc_id BIGINT, version BIGINT, digest BIGINT, start INT, end INT, beaten BOOLEAN"
 )
 
 
@@ -62,10 +62,11 @@ def remove_repeated_units(
     """
     if unit not in _LINE_FEEDS_BETWEEN or (passage_words or RUN_WORDS) < RUN_WORDS:
         raise ValueError(f"need 'line' or 'paragraph', and passages of {RUN_WORDS} words or more")
+    # The version tells apart the texts of one id. Those without an id can be very many.
     texts = documents.select(
         (F.lit(0) if rank is None else rank).cast("long").alias("rank"),
         F.col(id_column).cast("long").alias("doc_id"),
-        F.hash(text_column).alias("version"),
+        F.nvl2(id_column, F.hash(text_column), F.xxhash64(text_column)).alias("version"),
         F.when(F.col(text_column).isNotNull(), readable_text(text_column)).alias("text"),
     )
 

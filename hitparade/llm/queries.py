@@ -99,7 +99,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     named_id = F.regexp_extract(url_path("url"), r"/([0-9]++)[^0-9]*+$", 1).try_cast("long")
     pages = table(spark, data_dir, "pages").select("page_id", "url", named_id.alias("doc_id"))
-    labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("good"))
+    by_id = table(spark, data_dir, "labels").groupBy(F.expr("bigint(doc_id) AS doc_id"))
+    labels = by_id.agg(F.min("quality").alias("good"))
     is_spam = F.col("url").rlike(rf"(?i)\b({'|'.join(recipe.SPAM_WORDS)})\b")
     labelled = join_null_safe(pages, labels.dropna(), ["doc_id"], "left")
     return judge_urls(labelled, is_spam | (F.col("good") == 0), recipe.URL_RULES)
