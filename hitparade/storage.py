@@ -8,6 +8,7 @@ from __future__ import annotations
 import io
 import re
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable
@@ -20,6 +21,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 _PARALLEL_CALLS = 8
+_SHIPPING = threading.Lock()
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -125,16 +127,17 @@ def materialize(rows: DataFrame, label: str, *levels: str) -> DataFrame:
 def ship_library(spark: SparkSession) -> None:
     """Let tasks import this library on executors where it is not installed."""
     context, package = spark.sparkContext, Path(__file__).parent
-    name = f"{package.name}.zip"
-    if not package.is_dir() or any(path.endswith(f"/{name}") for path in context.listFiles):
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as modules:
-        for module in package.rglob("*.py"):
-            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "library"))
-    folder.write_bytes(name, archive.getvalue())
-    context.addPyFile(folder.path(name))
+    name = f"{package.name}-modules.zip"
+    with _SHIPPING:
+        if not package.is_dir() or any(path.endswith(f"/{name}") for path in context.listFiles):
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as modules:
+            for module in package.rglob("*.py"):
+                modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = Folder(spark, scratch_folder(spark, "library"))
+        folder.write_bytes(name, archive.getvalue())
+        context.addPyFile(folder.path(name))
 
 
 def _shared_root(spark: SparkSession) -> str:
