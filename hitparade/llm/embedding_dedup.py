@@ -6,7 +6,9 @@ inverted list for each pair among the first few. Members of a list that share en
 candidates, and only their vectors are fetched to check the cosine.
 
 Equal vectors are indexed once, long lists are cut into tiles, and a pair is checked in the first
-list that it shares, so its link counts once without ever being a row.
+list that it shares, so its link counts once without ever being a row. A large group of near copies
+is a *clique*: all lie within half the threshold's angle of one vector, so all are linked, and it
+takes one cosine each to know that.
 """
 
 from __future__ import annotations
@@ -23,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitparade.functions.vectors import dot
 from hitparade.llm.batches import bounded_slices, map_batches, offsets, ranges
-from hitparade.llm.tiles import Forest, deal_to_tiles, group_sizes, map_groups, tile_pairs
+from hitparade.llm.tiles import Forest, as_single_tiles, deal_to_tiles, map_groups, tile_pairs
 from hitparade.operators.components import connected_components
 from hitparade.operators.joins import join_lookup, join_spread
 from hitparade.storage import materialize
@@ -33,7 +36,9 @@ BLOCK_VECTORS = 512
 
 _NUMBERS_AT_ONCE = 1 << 21
 _MAX_PIVOT_NUMBERS = 1 << 24
-_TILE = ["space", "pair", "tile"]
+_ROUNDING_MARGIN = 1e-9
+_LIST = ["space", "pair"]
+_TILE = [*_LIST, "tile"]
 
 
 @dataclass(frozen=True)
@@ -123,19 +128,71 @@ def near_duplicate_vectors(
 
 
 def _matches(vectors: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """Per tile and linked vector: its ``degree`` there, and a link to its group's first vector."""
-    described = _describe(vectors, _choose_pivots(vectors, threshold, index), index)
+    """Per vector and clique or tile: its ``degree`` there, and a link to its group's first id."""
+    pivots = _choose_pivots(vectors, threshold, index)
+    described = materialize(_describe(vectors, pivots, index), "permutations")
+    postings = _postings(described.withColumn("label", F.col("node")), index)
+    lists = postings.groupBy(*_LIST).agg(F.count("*").alias("size"), F.min("node").alias("leader"))
+    long_lists = materialize(lists.where(F.col("size") > BLOCK_VECTORS).drop("size"), "long-lists")
+    if long_lists.isEmpty():
+        return _tile_matches(as_single_tiles(postings), vectors, threshold, index)
+
+    cliques = materialize(_cliques(postings, long_lists, vectors, threshold), "cliques")
+    # A leader need not be in the clique named after it, so cliques get labels that no node has.
+    labelled = described.join(cliques, "node", "left").withColumn(
+        "label", F.expr("coalesce(-1 - clique, node)")
+    )
+    postings = join_lookup(_postings(labelled, index), long_lists, _LIST, "left")
+    crowded = postings.where("leader IS NOT NULL").withColumn("weight", F.lit(1))
+    tiles = as_single_tiles(postings.where("leader IS NULL"))
+    tiles = tiles.unionByName(deal_to_tiles(crowded, _LIST, BLOCK_VECTORS)).drop("leader")
+
+    totals = cliques.groupBy("clique").agg(
+        F.sum("copies").alias("rows"), F.min("first_id").alias("id_b")
+    )
+    within = join_spread(cliques, materialize(totals, "clique-sizes"), ["clique"], "rows")
+    return _tile_matches(tiles, vectors, threshold, index).union(
+        within.selectExpr("node", "copies", "rows - copies", "first_id", "id_b")
+    )
+
+
+def _postings(labelled: DataFrame, index: PivotIndex) -> DataFrame:
     pairs = ", ".join(
         f"shiftleft(listed[{a}], 16) | listed[{b}]" for a, b in combinations(range(index.listed), 2)
     )
-    postings = materialize(described, "permutations").selectExpr(
-        "space", f"explode(array({pairs})) AS pair", "node", "permutation"
+    entry = ("node", "label", "permutation")
+    return labelled.selectExpr("space", f"explode(array({pairs})) AS pair", *entry)
+
+
+def _cliques(
+    postings: DataFrame, long_lists: DataFrame, vectors: DataFrame, threshold: float
+) -> DataFrame:
+    """The vectors close enough to a leader of one of their long lists, with the first such one."""
+    squared = vectors.withColumn("vector", F.col("vector").cast("array<double>"))
+    squared = squared.withColumn("square", F.expr(dot("vector", "vector")))
+    # Vectors whose products could overflow or underflow are left to the tiles.
+    ordinary = squared.where("square BETWEEN 1e-100 AND 1e100")
+    leaders = ordinary.selectExpr("node AS leader", "vector AS centre", "square AS centre_square")
+    leaders = materialize(leaders.join(long_lists, "leader", "left_semi"), "leaders")
+    choices = (
+        join_lookup(postings, long_lists, _LIST)
+        .groupBy("node")
+        .agg(F.collect_set("leader").alias("leaders"))
+        .join(ordinary, "node")
+        .withColumn("leader", F.explode("leaders"))
+    )
+    cosine = F.expr(f"{dot('vector', 'centre')} / sqrt(square * centre_square)")
+    return (
+        join_lookup(choices, leaders, ["leader"])
+        .where(cosine >= math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN)
+        .groupBy("node", "first_id", "copies")
+        .agg(F.min("leader").alias("clique"))
     )
-    long_lists = postings.groupBy("space", "pair").count().where(F.col("count") > BLOCK_VECTORS)
-    postings = join_lookup(postings, materialize(long_lists, "lists"), ["space", "pair"], "left")
-    blocks = F.coalesce(F.ceil(F.col("count") / BLOCK_VECTORS), F.lit(1))
-    tiles = deal_to_tiles(postings, F.pmod(F.xxhash64("node"), blocks), blocks).drop("count")
 
+
+def _tile_matches(
+    tiles: DataFrame, vectors: DataFrame, threshold: float, index: PivotIndex
+) -> DataFrame:
     def keep_candidates(members: pa.RecordBatch) -> pa.RecordBatch:
         is_candidate = np.zeros(len(members), bool)
         for left, right in _candidate_pairs(members, index):
@@ -225,7 +282,7 @@ def _candidate_pairs(members: pa.RecordBatch, index: PivotIndex) -> Iterator[tup
     listed = order[:, : index.listed]
     # Sharing one of these as well would put a pair in an earlier list. Unused places are -1.
     earlier = -np.sort(np.where((listed < second) & (listed != first), -listed, 1))
-    for left, right in tile_pairs(group_sizes(members, _TILE), members["side"].to_numpy()):
+    for left, right in tile_pairs(members, _LIST):
         for column in earlier.T[: index.listed - 2]:
             pivot = column[left]
             stays = (pivot < 0) | (pivot != column[right])

@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.llm.batches import (
@@ -30,7 +30,7 @@ from hitparade.llm.batches import (
     text_slices,
 )
 from hitparade.llm.sketching import ShingleSets, assured_successes
-from hitparade.llm.tiles import Forest, deal_to_tiles, group_sizes, map_groups, tile_pairs
+from hitparade.llm.tiles import Forest, deal_to_tiles, map_groups, tile_pairs
 from hitparade.operators.components import connected_components
 from hitparade.operators.joins import join_lookup, join_spread
 from hitparade.storage import materialize
@@ -202,7 +202,7 @@ def _leader_trials(candidates: DataFrame) -> DataFrame:
     leaders = members.groupBy("bucket").agg(
         F.max(F.struct("centrality", "node")).alias("leader"),
         F.count("*").alias("members"),
-        _blocks(F.sum("weight")).alias("blocks"),
+        F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("blocks"),
     )
     leaders = materialize(leaders.where("members > 1"), "bucket-leaders")
     tile = F.xxhash64("bucket", F.pmod("node", "blocks")).alias("tile")
@@ -220,35 +220,9 @@ def _leader_trials(candidates: DataFrame) -> DataFrame:
 
 
 def _remaining_trials(labelled: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair the members of a bucket that have different labels and alike sketches.
-
-    The members with a bucket's heaviest label are its core. Blocks of the core are already linked,
-    so they meet the blocks of the strays but not each other.
-    """
+    """Pair the members of a bucket that have different labels and alike sketches."""
     members = labelled.select("node", "label", "weight", F.explode("buckets").alias("bucket"))
-    unsettled = (
-        members.groupBy("bucket", "label")
-        .agg(F.sum("weight").alias("weight"), F.count("*").alias("members"))
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("weight", "label")).alias("core"),
-            F.sum("weight").alias("total"),
-            F.sum("members").alias("members"),
-        )
-        .where("total > core.weight")
-    )
-    members = join_spread(members, materialize(unsettled, "open-buckets"), ["bucket"], "members")
-
-    core_blocks = _blocks(F.col("core.weight"))
-    stray_blocks = _blocks(F.col("total") - F.col("core.weight"))
-    is_small, in_core = F.col("total") <= BLOCK_WEIGHT, F.col("label") == F.col("core.label")
-    tiles = deal_to_tiles(
-        members,
-        F.when(is_small, 0)
-        .when(in_core, stray_blocks + F.pmod("node", core_blocks))
-        .otherwise(F.pmod("node", stray_blocks)),
-        F.when(is_small, 1).when(in_core, stray_blocks).otherwise(stray_blocks + core_blocks),
-    ).select("bucket", "tile", "side", "node", "label")
+    tiles = deal_to_tiles(members, ["bucket"], BLOCK_WEIGHT)
     bands = f"aggregate(buckets, 0L, (bits, b) -> bits | shiftleft(1L, int(b & {_BAND_MASK})))"
     return map_groups(
         tiles.join(labelled.selectExpr("node", "sketch", f"{bands} AS bands"), "node"),
@@ -259,21 +233,15 @@ def _remaining_trials(labelled: DataFrame, similarity: Similarity) -> DataFrame:
     ).selectExpr("xxhash64(bucket, tile) AS tile", "node", "label", "partners")
 
 
-def _blocks(weight: Column) -> Column:
-    return F.ceil(weight / BLOCK_WEIGHT)
-
-
 def _sift(tiles: pa.RecordBatch, bins: int, shared_bins: int) -> pa.RecordBatch:
     """The members whose full sets are needed. A pair is tried in the first band it meets in."""
-    node, label, bands, side = (tiles[c].to_numpy() for c in ("node", "label", "bands", "side"))
+    node, bands = tiles["node"].to_numpy(), tiles["bands"].to_numpy()
     band = tiles["bucket"].to_numpy() & _BAND_MASK
     sketch = np.frombuffer(b"".join(tiles["sketch"].to_pylist()), np.uint16).reshape(-1, bins)
     by_band = sketch.view(np.uint64)
     searches = (bands[:, None] >> np.arange(by_band.shape[1]) & 1).astype(bool)
     found = []
-    for left, right in tile_pairs(group_sizes(tiles, ["bucket", "tile"]), side):
-        apart = label[left] != label[right]
-        left, right = left[apart], right[apart]
+    for left, right in tile_pairs(tiles, ["bucket"]):
         meets = (by_band[left] == by_band[right]) & searches[left] & searches[right]
         here = meets.argmax(axis=1) == band[left]
         left, right = left[here], right[here]

@@ -10,10 +10,12 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.llm.batches import bounded_slices, map_batches, offsets, owners, ranges, run_starts
+from hitparade.operators.joins import join_spread
+from hitparade.storage import materialize
 
 _PAIRS_AT_ONCE = 1 << 15
 _LEFT, _ALONE, _RIGHT = -1, 0, 1
@@ -35,26 +37,55 @@ def map_groups(
     return map_batches(grouped, lambda batches: map(work, _whole_groups(batches, keys)), schema)
 
 
-def group_sizes(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
-    return np.diff(run_starts(*(batch[key].to_numpy() for key in keys)), append=len(batch))
-
+def deal_to_tiles(members: DataFrame, bucket: Sequence[str], block_weight: int) -> DataFrame:
+    """Copy members to tiles so that any two of a bucket with different labels meet exactly once.
 
-def deal_to_tiles(members: DataFrame, block: Column, blocks_met: Column) -> DataFrame:
-    """Copy each member to its tiles with the first ``blocks_met`` blocks of its bucket.
+    ``members`` has the ``bucket`` columns, ``node``, ``weight`` and a ``label`` that is equal for
+    those known to be linked. Adds ``tile``, unique within the bucket, and the member's ``side``.
 
-    Adds ``tile``, which is unique within the bucket, and the member's ``side`` of it.
+    The members with a bucket's heaviest label are its core. Blocks of the core meet those of the
+    strays but not each other, so a group of copies costs in proportion to its size.
     """
-    return members.select(
-        "*", block.alias("own"), F.explode(F.sequence(F.lit(0), blocks_met - 1)).alias("met")
-    ).select(
-        *members.columns,
-        F.expr("shiftleft(bigint(least(own, met)), 32) + greatest(own, met) AS tile"),
-        F.expr("tinyint(sign(own - met)) AS side"),
+    unsettled = (
+        members.groupBy(*bucket, "label")
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("members"))
+        .groupBy(*bucket)
+        .agg(
+            F.max(F.struct("weight", "label")).alias("core"),
+            F.sum("weight").alias("total"),
+            F.sum("members").alias("members"),
+        )
+        .where("total > core.weight")
+    )
+    core_blocks = F.ceil(F.col("core.weight") / block_weight)
+    stray_blocks = F.ceil((F.col("total") - F.col("core.weight")) / block_weight)
+    is_small, in_core = F.col("total") <= block_weight, F.col("label") == F.col("core.label")
+    own = (
+        F.when(is_small, 0)
+        .when(in_core, stray_blocks + F.pmod(F.xxhash64("node"), core_blocks))
+        .otherwise(F.pmod(F.xxhash64("node"), stray_blocks))
     )
+    met = F.when(is_small, 1).when(in_core, stray_blocks).otherwise(stray_blocks + core_blocks)
+    return (
+        join_spread(members, materialize(unsettled, "open-buckets"), bucket, "members")
+        .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("met"))
+        .select(
+            *members.drop("weight").columns,
+            F.expr("shiftleft(least(own, met), 32) + greatest(own, met) AS tile"),
+            F.expr("tinyint(sign(own - met)) AS side"),
+        )
+    )
+
 
+def as_single_tiles(members: DataFrame) -> DataFrame:
+    """``deal_to_tiles`` for buckets that are known to fit one block."""
+    return members.selectExpr("*", "0L AS tile", f"tinyint({_ALONE}) AS side")
 
-def tile_pairs(sizes: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions to compare in consecutive tiles of these sizes, each sorted by side."""
+
+def tile_pairs(members: pa.RecordBatch, bucket: Sequence[str]) -> Iterator[tuple]:
+    """Arrays of the left and right positions to compare in whole tiles, each sorted by side."""
+    side, label = members["side"].to_numpy(), members["label"].to_numpy()
+    sizes = _group_sizes(members, [*bucket, "tile"])
     bounds, tile = offsets(sizes), owners(sizes)
     end = bounds[1:][tile]
     rights = np.diff(offsets(side == _RIGHT)[bounds])[tile]
@@ -62,7 +93,9 @@ def tile_pairs(sizes: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray
     partners = np.select([side == _LEFT, side == _ALONE], [rights, later], 0)
     for rows in bounded_slices(partners, _PAIRS_AT_ONCE):
         count = partners[rows]
-        yield rows.start + owners(count), ranges(end[rows] - count, count)
+        left, right = rows.start + owners(count), ranges(end[rows] - count, count)
+        apart = label[left] != label[right]
+        yield left[apart], right[apart]
 
 
 class Forest:
@@ -87,13 +120,17 @@ class Forest:
             np.minimum.at(self._parent, np.maximum(left, right), np.minimum(left, right))
 
 
+def _group_sizes(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    return np.diff(run_starts(*(batch[key].to_numpy() for key in keys)), append=len(batch))
+
+
 def _whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*unfinished, batch])
-        last_group = len(rows) - group_sizes(rows, keys)[-1]
+        last_group = len(rows) - _group_sizes(rows, keys)[-1]
         if last_group:
             yield rows[:last_group]
         unfinished = [rows[last_group:]]

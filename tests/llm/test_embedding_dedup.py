@@ -45,8 +45,9 @@ def test_a_hot_cluster_in_small_tiles_equals_brute_force(spark, monkeypatch):
     chain = [spread[1:2]]
     for _ in range(12):
         chain.append(turned(chain[-1], 0.955, random))
-    vectors = np.vstack([spread, turned(spread[[0] * 250], 0.99, random), spread[[0] * 30], *chain])
-    labels = [int(n % 7 == 0 and n < 480) for n in range(len(vectors))]
+    loose, tight = (turned(spread[[0] * 250], cosine, random) for cosine in (0.99, 0.9995))
+    vectors = np.vstack([spread, loose, tight, spread[[0] * 30], *chain])
+    labels = [int(n % 7 == 0 and n < 730) for n in range(len(vectors))]
     linked = (vectors @ vectors.T >= 0.93) & np.equal.outer(labels, labels)
     group = components(range(len(vectors)), lambda a, b: linked[a, b])
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hitparade.llm import tiles
 from hitparade.llm.batches import Words, bounded_slices, window_hashes
-from tests.helpers import bag, configured
+from tests.helpers import bag, configured, frame
 from tests.llm.corpus import components, words_of
 
 
@@ -46,15 +46,19 @@ def test_a_forest_finds_the_components(links):
     assert forest.roots(np.arange(20)).tolist() == list(expected.values())
 
 
-def test_tiles_hold_every_pair_of_a_bucket_once(spark):
+def test_members_with_different_labels_meet_once_and_a_core_is_copied_once(spark):
     def list_pairs(batch):
-        ids, sizes = batch["id"].to_numpy(), tiles.group_sizes(batch, ["bucket", "tile"])
-        assert sizes.max() <= 10
-        ends = np.hstack(list(tiles.tile_pairs(sizes, batch["side"].to_numpy())))
-        return pa.record_batch(list(np.sort(ids[ends], axis=0)), ["a", "b"])
-
-    members = spark.range(40).withColumn("bucket", F.expr("id DIV 20"))
-    dealt = tiles.deal_to_tiles(members, F.col("id") % 4, F.lit(4))
-    pairs = tiles.map_groups(dealt, ["bucket", "tile"], list_pairs, "a LONG, b LONG", ["side"])
+        ends = np.hstack(list(tiles.tile_pairs(batch, ["bucket"])))
+        return pa.record_batch(list(np.sort(batch["node"].to_numpy()[ends], axis=0)), ["a", "b"])
+
+    rows = [(n, 0, n) for n in range(20)] + [(n, 1, min(n, 23)) for n in range(20, 100)]
+    rows += [(100, 2, 0), (101, 2, 1), (102, 3, 0), (103, 3, 0)]
+    members = frame(spark, "node INT, bucket INT, label INT", rows).withColumn("weight", F.lit(1))
+    dealt = tiles.deal_to_tiles(members, ["bucket"], block_weight=5)
+    assert max(bag(dealt.select("bucket", "tile")).values()) <= 15
+    assert dealt.where("bucket = 1 AND label = 23").count() == 77
+
+    pairs = tiles.map_groups(dealt, ["bucket", "tile"], list_pairs, "a INT, b INT", ["side"])
+    expected = [(a[0], b[0]) for a, b in combinations(rows, 2) if a[1] == b[1] and a[2] != b[2]]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert bag(pairs) == bag([*combinations(range(20), 2), *combinations(range(20, 40), 2)])
+        assert bag(pairs) == bag(expected)
