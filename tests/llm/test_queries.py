@@ -9,8 +9,10 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hitparade.llm import queries, recipe
+from hitparade.llm.lm_scoring import score_documents
 from tests.llm.corpus import components, words_of
 from tests.llm.test_near_dedup import are_similar, shingles
 from tests.llm.test_pii import spans_by_pattern
@@ -30,12 +32,19 @@ def texts(column):
     return column("documents", "text")
 
 
-def test_held_out_junk_has_longer_codes_than_held_out_prose(spark, sample_dir, column, texts):
-    scores, quality = queries.language_model_scores(spark, sample_dir), column("labels", "quality")
-    held_out = [row for row in scores.collect() if row.held_out]
+def test_the_context_tree_beats_word_frequencies_on_held_out_texts(spark, sample_dir, texts):
+    held_out = queries.language_model_scores(spark, sample_dir).where("held_out").collect()
     assert {row.doc_id for row in held_out} == {n for n in texts if zlib.crc32(b"%d" % n) % 10 == 0}
+    assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
+
+
+def test_a_model_of_good_texts_gives_junk_longer_codes(spark, sample_dir, column):
+    documents, labels = (recipe.table(spark, sample_dir, name) for name in ("documents", "labels"))
+    unseen = F.expr("quality = 0 OR doc_id % 4 = 0")
+    held_out = score_documents(documents.join(labels, "doc_id"), unseen).where("held_out").collect()
+    quality = column("labels", "quality")
     junk, prose = (
-        np.median([row.bits_per_byte for row in held_out if quality.get(row.doc_id) == label])
+        np.median([row.bits_per_byte for row in held_out if quality[row.doc_id] == label])
         for label in (0, 1)
     )
     assert prose < 2.5 < junk
