@@ -4,11 +4,15 @@ A *unit* is a line or a paragraph, compared by its words in lower case. As a pas
 pasted into the middle of a line, runs of ``RUN_WORDS`` words are units too, at places that their
 own content chooses (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Every unit becomes a 64-bit
 digest, and only digests and offsets are shuffled to find the repeats.
+
+The chosen runs cover a repeated passage except for a few words at its edges. A second grouping, of
+every passage around the runs near such an edge, makes the cut exact to the word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,7 @@ from hitparade.llm.batches import (
     map_batches,
     offsets,
     owners,
+    ranges,
     readable_text,
     run_starts,
     scramble,
@@ -29,14 +34,19 @@ from hitparade.llm.batches import (
     string_bytes,
     window_hashes,
 )
+from hitparade.operators.joins import join_lookup
+from hitparade.storage import materialize
 
 RUN_WORDS = 32
 UNITS_PER_TASK = 500_000
 
 _LINE_FEEDS_BETWEEN = {"line": 1, "paragraph": 2}
 _ORDER = ["rank", "doc_id", "version", "start"]
+_SPAN = ["doc_id", "version", "start", "end"]
+# Only a chosen run has a ``word``, the number of words before it.
 _UNIT_SCHEMA = (
-    "rank BIGINT, doc_id BIGINT, version BIGINT, digest BIGINT, start INT, end INT, beaten BOOLEAN"
+    "rank BIGINT, doc_id BIGINT, version BIGINT, digest BIGINT, start INT, end INT, word INT,"
+    " beaten BOOLEAN"
 )
 
 
@@ -52,10 +62,10 @@ def remove_repeated_units(
     """Per row: ``doc_id``, the ``text`` that is left, the ``removed`` spans and ``removed_chars``.
 
     Of equal units the first by the integer ``rank``, then id, then offset stays; nulls come last.
-    Units under ``min_words`` words always stay. A repeat of ``passage_words`` words is found
-    wherever it starts, though a few words at its edges may stay; ``None`` turns this off. A unit
-    goes with the white space after it. Spans are sorted, disjoint, and count the code points of the
-    original text without their end.
+    A line or paragraph under ``min_words`` words is no unit. A repeat of ``passage_words`` words or
+    more goes whole, wherever it starts, and one from ``RUN_WORDS`` words may; ``None`` turns this
+    off. A unit goes with the white space after it. Spans are sorted, disjoint, and count the code
+    points of the original text without their end.
 
     A null text stays null. Rows with the same id and text are one document and get the same result.
     Other columns are ignored.
@@ -69,57 +79,131 @@ def remove_repeated_units(
         F.nvl2(id_column, F.hash(text_column), F.xxhash64(text_column)).alias("version"),
         F.when(F.col(text_column).isNotNull(), readable_text(text_column)).alias("text"),
     )
+    cut = partial(
+        _units, line_feeds=_LINE_FEEDS_BETWEEN[unit], min_words=min_words, width=passage_words
+    )
+    units = _list_units(texts.where("text IS NOT NULL"), cut)
+    repeats = _repeats_with_edges(texts, units, passage_words) if passage_words else _repeats(units)
+    spans = repeats.groupBy("doc_id", "version").agg(
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
+    )
+    return map_batches(
+        _with_texts(texts, spans, "left").select("doc_id", "text", "spans"),
+        lambda batches: map(_cut_spans, small_batches(batches)),
+        "doc_id BIGINT, text STRING, removed ARRAY<STRUCT<start: INT, end: INT>>",
+    ).selectExpr("*", "aggregate(removed, 0L, (n, s) -> n + s.end - s.start) AS removed_chars")
+
 
-    def list_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_units(texts: DataFrame, cut: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    def list_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in small_batches(batches):
-            held.append(_units(batch, _LINE_FEEDS_BETWEEN[unit], min_words, passage_words))
+            held.append(cut(batch))
             if sum(map(len, held)) > UNITS_PER_TASK:
                 yield _mark_beaten(held)
                 held = []
         if held:
             yield _mark_beaten(held)
 
+    return map_batches(texts, list_all, _UNIT_SCHEMA)
+
+
+def _repeats(units: DataFrame) -> DataFrame:
+    """All but the earliest unit of each digest."""
     # Each task has beaten all but its own earliest copy of a digest, and those are spread out.
     rivals = Window.partitionBy("digest", F.when(F.col("beaten"), F.hash(*_ORDER)))
     place = F.rank().over(rivals.orderBy(*map(F.asc_nulls_last, _ORDER)))
-    repeats = (
-        map_batches(texts.where("text IS NOT NULL"), list_units, _UNIT_SCHEMA)
-        .withColumn("place", place)
-        .where("beaten OR place > 1")
-        .groupBy(F.col("doc_id").alias("cut_id"), F.col("version").alias("cut_version"))
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    return units.withColumn("place", place).where("beaten OR place > 1")
+
+
+def _repeats_with_edges(texts: DataFrame, units: DataFrame, width: int) -> DataFrame:
+    """The spans of repeated units, and of the passages of ``width`` words that reach beyond them.
+
+    Equal passages choose the same run. So every copy of such a passage lies around an occurrence
+    of a run that is repeated near the edge of a stretch of repeated runs.
+    """
+    units = materialize(units, "units")
+    repeats = materialize(_repeats(units).select(*_SPAN, "word", "digest").distinct(), "repeats")
+
+    in_text = Window.partitionBy("doc_id", "version").orderBy("word")
+    steps = (F.abs(beside("word").over(in_text) - F.col("word")) for beside in (F.lag, F.lead))
+    is_edge = F.greatest(*(F.coalesce(step > RUN_WORDS, F.lit(True)) for step in steps))
+    reach = width - RUN_WORDS
+    near_edges = (
+        repeats.where("word IS NOT NULL")
+        .withColumn("is_edge", is_edge)
+        .withColumn("is_near", F.max("is_edge").over(in_text.rangeBetween(-reach, reach)))
+        .where("is_near")
+        .select("digest")
+        .distinct()
     )
-    same_document = F.expr("doc_id <=> cut_id AND version = cut_version")
-    return map_batches(
-        texts.join(repeats, same_document, "left").select("doc_id", "text", "spans"),
-        lambda batches: map(_cut_spans, small_batches(batches)),
-        "doc_id BIGINT, text STRING, removed ARRAY<STRUCT<start: INT, end: INT>>",
-    ).selectExpr("*", "aggregate(removed, 0L, (n, s) -> n + s.end - s.start) AS removed_chars")
+    sites = (
+        join_lookup(units, materialize(near_edges, "edge-runs"), ["digest"], "left_semi")
+        .groupBy("rank", "doc_id", "version")
+        .agg(F.collect_set("word").alias("runs"))
+    )
+    passages = _list_units(_with_texts(texts, sites, "inner"), partial(_passages, width=width))
+    return repeats.select(*_SPAN).union(_repeats(passages).select(*_SPAN))
+
+
+def _with_texts(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join by document. All such joins of a plan read one and the same shuffle of the texts."""
+    found = found.withColumnsRenamed({"doc_id": "found_id", "version": "found_version"})
+    same_document = F.expr("doc_id <=> found_id AND version = found_version")
+    return texts.drop("rank").join(found, same_document, how).drop("found_id", "found_version")
+
+
+class _PlacedWords:
+    """The words of a batch, each with its hash in lower case, its ``text`` and its place there."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        texts = batch["text"].cast(pa.string())
+        words = Words.split(texts)
+        encoded = words.flat.dictionary_encode()
+        self.hashes = hash_strings(pc.utf8_lower(encoded.dictionary))[encoded.indices.to_numpy()]
+        self.text, self.bounds = owners(words.sizes), offsets(words.sizes)
+        self.start, self.end, self.feeds_before = _word_places(texts, self.text)
+        self._documents = batch.select(_ORDER[:3])
+
+    def units(
+        self, first: np.ndarray, size: np.ndarray | int, digest: np.ndarray, are_runs: bool = False
+    ) -> pa.RecordBatch:
+        """One row for the ``size`` words from each ``first`` one."""
+        text = self.text[first]
+        word = pa.array(first - self.bounds[text], pa.int32(), np.full(len(first), not are_runs))
+        found = self._documents.take(text)
+        place = [self.start[first], self.end[first + size - 1], word]
+        names = [*found.column_names, "digest", "start", "end", "word"]
+        return pa.record_batch([*found.columns, digest.view(np.int64), *place], names)
 
 
 def _units(
-    batch: pa.RecordBatch, line_feeds: int, min_words: int, passage_words: int | None
+    batch: pa.RecordBatch, line_feeds: int, min_words: int, width: int | None
 ) -> pa.RecordBatch:
-    texts = batch["text"].cast(pa.string())
-    words = Words.split(texts)
-    encoded = words.flat.dictionary_encode()
-    hashes = hash_strings(pc.utf8_lower(encoded.dictionary))[encoded.indices.to_numpy()]
-    text = owners(words.sizes)
-    start, end, feeds_before = _word_places(texts, text)
-
-    first = run_starts(text, np.cumsum(np.diff(feeds_before, prepend=0) >= line_feeds))
-    size = np.diff(first, append=len(text))
-    place = (np.arange(len(text)) - first.repeat(size)).astype(np.uint64)
-    digest = np.add.reduceat(scramble(hashes + scramble(place)), first)
-    first, size, digest = (column[size >= min_words] for column in (first, size, digest))
-    if passage_words:
-        run_first, run_digest = _runs(hashes, text, passage_words - RUN_WORDS + 1)
-        first, digest = np.append(first, run_first), np.append(digest, run_digest)
-        size = np.append(size, np.full(len(run_first), RUN_WORDS))
-    found = batch.select(_ORDER[:3]).take(text[first])
-    columns = [*found.columns, digest.view(np.int64), start[first], end[first + size - 1]]
-    return pa.record_batch(columns, [*found.column_names, "digest", "start", "end"])
+    """The lines or paragraphs, and the runs that the passages of ``width`` words choose."""
+    words = _PlacedWords(batch)
+    first = run_starts(words.text, np.cumsum(np.diff(words.feeds_before, prepend=0) >= line_feeds))
+    size = np.diff(first, append=len(words.text))
+    place = (np.arange(len(words.text)) - first.repeat(size)).astype(np.uint64)
+    digest = np.add.reduceat(scramble(words.hashes + scramble(place)), first)
+    lines = words.units(*(column[size >= min_words] for column in (first, size, digest)))
+    if not width:
+        return lines
+    first, digest = _runs(words.hashes, words.text, width - RUN_WORDS + 1)
+    return pa.concat_batches([lines, words.units(first, RUN_WORDS, digest, are_runs=True)])
+
+
+def _passages(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """Every passage of ``width`` words that contains one of its text's ``runs``."""
+    words = _PlacedWords(batch)
+    text = owners(batch["runs"].value_lengths().to_numpy())
+    run = words.bounds[text] + batch["runs"].flatten().to_numpy()
+    lowest = np.maximum(run + RUN_WORDS - width, words.bounds[text])
+    highest = np.minimum(run, words.bounds[text + 1] - width)
+    first = np.unique(ranges(lowest, highest - lowest + 1))
+    digests = window_hashes(words.hashes, width)
+    first = _clear_of_own_first(first, digests, words.text, width)
+    return words.units(first, width, digests[first])
 
 
 def _word_places(texts: pa.Array, text: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -142,14 +226,18 @@ def _runs(hashes: np.ndarray, text: np.ndarray, window: int) -> tuple[np.ndarray
     windows = np.lib.stride_tricks.sliding_window_view(digests, window)
     lowest = windows.argmin(axis=1) + np.arange(len(windows))
     lowest = lowest[text[: len(windows)] == text[RUN_WORDS + window - 2 :]]
-    first = lowest[run_starts(lowest)]
+    first = _clear_of_own_first(lowest[run_starts(lowest)], digests, text, RUN_WORDS)
+    return first, digests[first]
+
 
-    # In periodic text a run can overlap its own first occurrence, which must not lose any words.
+def _clear_of_own_first(
+    first: np.ndarray, digests: np.ndarray, text: np.ndarray, size: int
+) -> np.ndarray:
+    """In periodic text a unit can overlap its own first occurrence, which must not lose words."""
     first = first[np.lexsort([digests[first], text[first]])]
     starts = run_starts(digests[first], text[first])
     distance = first - first[starts].repeat(np.diff(starts, append=len(first)))
-    first = first[(distance == 0) | (distance >= RUN_WORDS)]
-    return first, digests[first]
+    return first[(distance == 0) | (distance >= size)]
 
 
 def _mark_beaten(parts: list[pa.RecordBatch]) -> pa.RecordBatch:

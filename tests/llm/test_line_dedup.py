@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hitparade.llm.line_dedup import remove_repeated_units
+from hitparade.llm.line_dedup import RUN_WORDS, remove_repeated_units
 from tests.helpers import bag
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
@@ -25,6 +25,18 @@ def read_in_order(rows, unit):
         yield doc_id, left
 
 
+def words_in_repeats(rows, width):
+    seen, found = set(), set()
+    for doc_id, text in rows:
+        words = text.split()
+        for first in range(len(words) - width + 1):
+            passage = tuple(words[first : first + width])
+            if passage in seen:
+                found |= {(doc_id, place) for place in range(first, first + width)}
+            seen.add(passage)
+    return found
+
+
 @pytest.mark.parametrize("unit", UNIT_STARTS)
 def test_the_best_ranked_occurrence_stays_and_offsets_are_original(spark, unit):
     chance = random.Random(0)
@@ -48,10 +60,30 @@ def test_the_best_ranked_occurrence_stays_and_offsets_are_original(spark, unit):
 
 def test_a_passage_inside_other_lines_is_found(spark):
     rows = [(n, f"{prose(n, n)} {prose(n // 2, 50)} {prose(99 + n, 9)}") for n in range(60, 120)]
+    repeated = words_in_repeats(rows, 50)
+    assert {doc_id for doc_id, _ in repeated} == set(range(61, 120, 2))
     for row in remove_repeated_units(documents(spark, rows)).collect():
-        before, after = dict(rows)[row.doc_id].split(), row.text.split()
-        assert len(before) - len(after) in (range(32, 51) if row.doc_id % 2 else [0])
-        assert (after[: row.doc_id], after[-9:]) == (before[: row.doc_id], before[-9:])
+        before = enumerate(dict(rows)[row.doc_id].split())
+        assert row.text.split() == [word for n, word in before if (row.doc_id, n) not in repeated]
+
+
+@pytest.mark.parametrize("width", [RUN_WORDS, 50, 90])
+def test_overlapping_excerpts_go_to_the_last_word(spark, width):
+    chance, source = random.Random(1), f"{prose(0, 900)} é😀 {prose(1, 900)}".split()
+
+    def excerpt():
+        first = chance.randrange(len(source))
+        return " ".join(source[first : first + chance.randrange(20, 200)])
+
+    rows = [(n, f"{prose(n, n % 3)} {excerpt()} {prose(-n, 9)} {excerpt()}") for n in range(2, 80)]
+    rows += [(100 + doc_id, text) for doc_id, text in rows[:10]]
+    gone = {
+        (row.doc_id, place)
+        for row in remove_repeated_units(documents(spark, rows), passage_words=width).collect()
+        for place, word in enumerate(re.finditer(r"\S+", dict(rows)[row.doc_id]))
+        if any(start <= word.start() < end for start, end in row.removed)
+    }
+    assert words_in_repeats(rows, width) <= gone <= words_in_repeats(rows, RUN_WORDS)
 
 
 def test_repeated_rows_long_and_periodic_texts(spark):
@@ -63,7 +95,7 @@ def test_repeated_rows_long_and_periodic_texts(spark):
         (3, line + "rest", "rest"),
         (3, line + "rest", "rest"),
         (3, "other\n" + line, "other\n"),
-        (4, "la " * 500, "la " * 50),
+        (4, "la " * 500, "la " * RUN_WORDS),
         (None, line, ""),
     ]
     result = remove_repeated_units(documents(spark, [case[:2] for case in cases]))
