@@ -3,51 +3,67 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitparade.operators.joins import join_null_safe
+from hitparade.operators.joins import ROWS_PER_SALT, join_lookup
 from hitparade.storage import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """``node`` and ``component``, its smallest node, for the undirected links ``id_a``-``id_b``.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). They shorten a chain geometrically and never add to the number of
-    edges. Each pass is stored, so the lineage stays short. Both sides of its joins are shuffled by
-    a hash of the node, which lets adaptive execution split the edges of a hub.
+    edges. Each pass is stored, so the lineage stays short. A hub, a node with more than
+    ``edges_per_salt`` edges, is spread over as many tasks as its degree calls for.
     """
     edges = (
         links.selectExpr("greatest(id_a, id_b) AS high", "least(id_a, id_b) AS low")
         .where("high > low")
         .distinct()
     )
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "component-edges")
-    members = edges.selectExpr("explode(array(high, low)) AS node", "low AS component")
-    return members.distinct()
+    while True:
+        nodes = _nodes(edges, edges_per_salt)
+        has_inner_nodes, most_salts = nodes.agg(F.bool_or("is_inner"), F.max("salts")).first()
+        if not has_inner_nodes:
+            members = edges.selectExpr("explode(array(high, low)) AS node", "low AS component")
+            return members.distinct()
+        hubs = materialize(nodes.where("salts > 1"), "hubs") if most_salts > 1 else None
+        edges = materialize(_small_star(_large_star(edges, hubs), hubs), "component-edges")
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+def _nodes(edges: DataFrame, edges_per_salt: int) -> DataFrame:
+    """Each node's ``salts``, and whether it has a lower neighbour and another edge besides."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    return ends.groupBy("node").agg(
+        F.expr("bool_or(is_high) AND count(*) > 1 AS is_inner"),
+        F.ceil(F.count("*") / edges_per_salt).alias("salts"),
+    )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: DataFrame | None) -> DataFrame:
     """Hand each node's higher neighbours to its lowest one."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    handed = join_null_safe(edges, lowest, ["low"], "left")
-    return handed.selectExpr("high", "coalesce(lowest, low) AS low")
+    return _with_lowest(edges, "low", hubs).selectExpr("high", "coalesce(lowest, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: DataFrame | None) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     return (
-        join_null_safe(edges, _lowest_neighbours(edges), ["high"])
+        _with_lowest(edges, "high", hubs)
         .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
         .distinct()
     )
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has no other edge."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    degrees = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS is_inner"))
-    return degrees.where("is_inner").isEmpty()
+def _with_lowest(edges: DataFrame, end: str, hubs: DataFrame | None) -> DataFrame:
+    """Add the ``lowest`` of the lower neighbours that this ``end`` of each edge has, if any."""
+    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", end)
+    if hubs is None:
+        return edges.join(lowest, end, "left")
+    salts = hubs.select(F.col("node").alias(end), "salts")
+    # The task is part of the salt, since the large-star step can make a hub's edges all equal.
+    salted = join_lookup(edges, salts, [end], "left").selectExpr(
+        "high", "low", "pmod(xxhash64(high, low, spark_partition_id()), nvl(salts, 1)) AS salt"
+    )
+    copies = join_lookup(lowest, salts, [end], "left").selectExpr(
+        end, "lowest", "explode(sequence(0, nvl(salts, 1) - 1)) AS salt"
+    )
+    return salted.join(copies, [end, "salt"], "left").drop("salt")

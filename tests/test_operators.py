@@ -130,6 +130,14 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert bag(result) == bag((node, node // 100 * 100) for node in nodes)
 
 
+def test_hubs_are_salted_wherever_they_rank_among_their_neighbours(spark):
+    links = [(hub, hub // 100 * 100 + n) for hub in (0, 150, 299) for n in range(100)]
+    links += [(99, 399), (399, 398)]
+    result = connected_components(frame(spark, "id_a INT, id_b INT", links), edges_per_salt=8)
+    stars = [(node, node // 100 * 100) for node in range(300)]
+    assert bag(result) == bag([*stars, (398, 0), (399, 0)])
+
+
 def test_heavy_hitters_keep_their_bounds_when_most_items_are_dropped(spark):
     chance = random.Random(6)
     rows = [
