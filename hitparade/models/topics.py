@@ -54,16 +54,10 @@ def co_trending_topics(
     entries = materialize(_surging_entries(rows, blocklist, k, min_rise, first_day), "surges")
     curves = materialize(_curves(rows, entries, min_views), "title-curves")
 
-    # The second pass, on buckets shifted by half, joins the topics that a border had parted.
-    angle = math.acos(min_similarity)
-    first = materialize(_gather(curves.withColumn("radius", F.lit(0.0)), 0, angle), "first-topics")
-    founders = first.where("page_title = leader").join(curves, TITLE_DAY).drop("leader")
-    second = _gather(founders, BUCKET_HOURS // 2, angle).selectExpr(
-        "view_date", "page_title AS leader", "leader AS topic_title"
-    )
+    leaders = _topic_leaders(curves, math.acos(min_similarity))
     centres = curves.selectExpr("view_date", "page_title AS topic_title", "vector AS centre")
     placed = (
-        first.join(second, ["view_date", "leader"])
+        leaders.withColumnRenamed("leader", "topic_title")
         .join(curves, TITLE_DAY)
         .join(centres, TOPIC)
         .withColumn("similarity", F.round(F.expr(dot("vector", "centre")), 6))
@@ -142,11 +136,48 @@ def _curves(rows: DataFrame, entries: DataFrame, min_views: int) -> DataFrame:
     )
 
 
-def _gather(curves: DataFrame, shift: int, max_angle: float) -> DataFrame:
+def _topic_leaders(curves: DataFrame, max_angle: float) -> DataFrame:
+    """Give each day's titles the ``leader`` of their topic.
+
+    Topics first form within the parts of a bucket. Their leaders then meet in buckets shifted by
+    half, to join what a border had parted. If such a bucket needs several parts, these are paired
+    in rounds, so that any two leaders of a bucket meet however large it is.
+    """
+    alone = _in_parts(curves.withColumn("radius", F.lit(0.0)), 0)
+    gathered = materialize(_gather(alone, max_angle), "topics")
+    members = gathered.select(*TITLE_DAY, "leader")
+    founders = curves.join(gathered.where("page_title = leader"), TITLE_DAY, "left_semi")
+    founders = materialize(_in_parts(founders, BUCKET_HOURS // 2), "topic-founders")
+    for turn in range(founders.agg(F.max("parts")).first()[0] or 0):
+        paired = (
+            founders.where(F.col("parts") > turn)
+            .join(gathered.where("page_title = leader").drop("leader"), TITLE_DAY)
+            .withColumn("part", F.least("part", F.pmod(turn - F.col("part"), "parts")))
+        )
+        gathered = materialize(_gather(paired, max_angle), "topics")
+        moves = gathered.selectExpr("view_date", "page_title AS leader", "leader AS new_leader")
+        moved = members.join(moves, ["view_date", "leader"], "left").select(
+            *TITLE_DAY, F.coalesce("new_leader", "leader").alias("leader")
+        )
+        members = materialize(moved, "topic-leaders")
+    return members
+
+
+def _in_parts(curves: DataFrame, shift: int) -> DataFrame:
+    """Add each curve's ``bucket``, the number of ``parts`` that this needs, and its ``part``."""
+    bucketed = curves.withColumn("bucket", F.floor((F.col("mean_hour") + shift) / BUCKET_HOURS))
+    parts = F.ceil(F.count("*") / CURVES_PER_TASK).alias("parts")
+    one_per_bucket = F.broadcast(bucketed.groupBy("view_date", "bucket").agg(parts))
+    return bucketed.join(one_per_bucket, ["view_date", "bucket"]).withColumn(
+        "part", F.pmod(F.xxhash64("page_title"), "parts")
+    )
+
+
+def _gather(curves: DataFrame, max_angle: float) -> DataFrame:
     """Give each curve the ``leader`` of its topic, and each leader its topic's new ``radius``.
 
-    From the most viewed down, a curve joins the nearest leader of its bucket if all within its own
-    radius stays inside ``max_angle``, and otherwise leads. A large bucket is worked on in parts.
+    From the most viewed down, a curve joins the nearest leader of its part if all within its own
+    radius stays inside ``max_angle``, and otherwise leads.
     """
 
     def follow_leaders(bucket: pd.DataFrame) -> pd.DataFrame:
@@ -163,17 +194,8 @@ def _gather(curves: DataFrame, shift: int, max_angle: float) -> DataFrame:
         leader = bucket["page_title"].to_numpy()[chosen]
         return bucket[TITLE_DAY].assign(leader=leader, radius=radius)
 
-    bucketed = curves.withColumn("bucket", F.floor((F.col("mean_hour") + shift) / BUCKET_HOURS))
-    one_per_bucket = F.broadcast(bucketed.groupBy("view_date", "bucket").count())
-    # The first pass parts equal curves, of which there may be many, and the second unites them.
-    spread = F.xxhash64("vector" if shift else "page_title")
     schema = "view_date DATE, page_title STRING, leader STRING, radius DOUBLE"
-    return (
-        bucketed.join(one_per_bucket, ["view_date", "bucket"])
-        .withColumn("part", F.pmod(spread, F.ceil(F.col("count") / CURVES_PER_TASK)))
-        .groupBy("view_date", "bucket", "part")
-        .applyInPandas(follow_leaders, schema)
-    )
+    return curves.groupBy("view_date", "bucket", "part").applyInPandas(follow_leaders, schema)
 
 
 def _shape(last_day: Column) -> Column:

@@ -214,10 +214,12 @@ def test_planted_topics_are_told_apart(spark):
     assert (result.similarity > 0.95).all()
 
 
-def test_a_day_has_as_many_topics_as_it_has_events(spark, monkeypatch):
-    monkeypatch.setattr(topics, "CURVES_PER_TASK", 12)
+@pytest.mark.parametrize("curves_per_task", [12, 3])
+def test_a_day_has_as_many_topics_as_it_has_events(spark, monkeypatch, curves_per_task):
+    monkeypatch.setattr(topics, "CURVES_PER_TASK", curves_per_task)
     rows = [(hour, "aa", "Steady", 50) for hour in range(96)]
     rows += [(24 + 2 * n, code, f"{n}_{code}", 90 + n) for n in range(12) for code in "abc"]
+    rows += [(25 + 2 * n, "a", f"{n}_a", 1) for n in range(12)]
     rows += [(hour, "d", "Unrelated", 40) for hour in (24, 35, 46)] + [(24, "e", "Rare", 1)]
     result = table(co_trending_topics(counts(spark, rows), blocked(spark)), "page_title")
     events = {f"{n}_{code}": f"{n}_a" for n in range(12) for code in "abc"}
