@@ -6,7 +6,8 @@ own content chooses (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Every u
 digest, and only digests and offsets are shuffled to find the repeats.
 
 The chosen runs cover a repeated passage except for a few words at its edges. A second grouping, of
-every passage around the runs near such an edge, makes the cut exact to the word.
+the passages that reach over such an edge, makes the cut exact to the word. Until that cut, all
+offsets count words.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from hitparade.llm.batches import (
     Words,
     hash_strings,
+    list_array,
     map_batches,
     offsets,
     owners,
@@ -42,12 +44,12 @@ UNITS_PER_TASK = 500_000
 
 _LINE_FEEDS_BETWEEN = {"line": 1, "paragraph": 2}
 _ORDER = ["rank", "doc_id", "version", "start"]
-_SPAN = ["doc_id", "version", "start", "end"]
-# Only a chosen run has a ``word``, the number of words before it.
+_DOCUMENT = ["doc_id", "version"]
 _UNIT_SCHEMA = (
-    "rank BIGINT, doc_id BIGINT, version BIGINT, digest BIGINT, start INT, end INT, word INT,"
-    " beaten BOOLEAN"
+    "rank BIGINT, doc_id BIGINT, version BIGINT, digest BIGINT, start INT, end INT, beaten BOOLEAN"
 )
+_SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
+_EDGES = "ARRAY<STRUCT<digest: BIGINT, nearest: BIGINT, farthest: BIGINT>>"
 
 
 def remove_repeated_units(
@@ -83,14 +85,14 @@ def remove_repeated_units(
         _units, line_feeds=_LINE_FEEDS_BETWEEN[unit], min_words=min_words, width=passage_words
     )
     units = _list_units(texts.where("text IS NOT NULL"), cut)
-    repeats = _repeats_with_edges(texts, units, passage_words) if passage_words else _repeats(units)
-    spans = repeats.groupBy("doc_id", "version").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    )
+    if passage_words:
+        repeats = _repeats_with_edges(texts, units, passage_words)
+    else:
+        repeats = _repeats(units)
     return map_batches(
-        _with_texts(texts, spans, "left").select("doc_id", "text", "spans"),
+        _join_document(texts.drop("rank"), _spans(repeats)).select("doc_id", "text", "spans"),
         lambda batches: map(_cut_spans, small_batches(batches)),
-        "doc_id BIGINT, text STRING, removed ARRAY<STRUCT<start: INT, end: INT>>",
+        f"doc_id BIGINT, text STRING, removed {_SPANS}",
     ).selectExpr("*", "aggregate(removed, 0L, (n, s) -> n + s.end - s.start) AS removed_chars")
 
 
@@ -116,106 +118,148 @@ def _repeats(units: DataFrame) -> DataFrame:
     return units.withColumn("place", place).where("beaten OR place > 1")
 
 
+def _spans(repeats: DataFrame, *more: str) -> DataFrame:
+    span = F.struct("start", "end", *more)
+    return repeats.groupBy(*_DOCUMENT).agg(F.collect_set(span).alias("spans"))
+
+
 def _repeats_with_edges(texts: DataFrame, units: DataFrame, width: int) -> DataFrame:
-    """The spans of repeated units, and of the passages of ``width`` words that reach beyond them.
+    """The spans of repeated units, and of repeated passages of ``width`` words that exceed them.
 
-    Equal passages choose the same run. So every copy of such a passage lies around an occurrence
-    of a run that is repeated near the edge of a stretch of repeated runs.
+    Equal passages choose the same run, so all copies of a passage lie around that run's
+    occurrences. The texts are joined here through the same shuffle as for the cut.
     """
     units = materialize(units, "units")
-    repeats = materialize(_repeats(units).select(*_SPAN, "word", "digest").distinct(), "repeats")
-
-    in_text = Window.partitionBy("doc_id", "version").orderBy("word")
-    steps = (F.abs(beside("word").over(in_text) - F.col("word")) for beside in (F.lag, F.lead))
-    is_edge = F.greatest(*(F.coalesce(step > RUN_WORDS, F.lit(True)) for step in steps))
-    reach = width - RUN_WORDS
-    near_edges = (
-        repeats.where("word IS NOT NULL")
-        .withColumn("is_edge", is_edge)
-        .withColumn("is_near", F.max("is_edge").over(in_text.rangeBetween(-reach, reach)))
-        .where("is_near")
-        .select("digest")
-        .distinct()
+    cuts = map_batches(
+        _spans(_repeats(units), "digest"),
+        lambda batches: (_find_edges(batch, width) for batch in batches),
+        f"doc_id BIGINT, version BIGINT, spans {_SPANS}, edges {_EDGES}",
     )
+    cuts = materialize(cuts, "cuts")
+    by_run = cuts.select(F.inline("edges")).groupBy("digest")
+    edges = by_run.agg(F.min("nearest").alias("nearest"), F.max("farthest").alias("farthest"))
+    edges = materialize(edges, "edge-runs")
     sites = (
-        join_lookup(units, materialize(near_edges, "edge-runs"), ["digest"], "left_semi")
-        .groupBy("rank", "doc_id", "version")
-        .agg(F.collect_set("word").alias("runs"))
+        join_lookup(join_lookup(units, edges, ["digest"], "left_semi"), edges, ["digest"])
+        .groupBy("rank", *_DOCUMENT)
+        .agg(F.expr("collect_set((start - farthest AS low, start - nearest AS high)) AS starts"))
     )
-    passages = _list_units(_with_texts(texts, sites, "inner"), partial(_passages, width=width))
-    return repeats.select(*_SPAN).union(_repeats(passages).select(*_SPAN))
+    sites = _join_document(sites, cuts.drop("edges"))
+    around = _join_document(texts.drop("rank"), sites, "inner")
+    passages = _list_units(around, partial(_passages, width=width))
+    beyond = _repeats(passages.where("start < end OR NOT beaten")).where("start < end")
+    known = cuts.select(*_DOCUMENT, F.inline("spans"))
+    return known.union(beyond.select(*known.columns))
 
 
-def _with_texts(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """Join by document. All such joins of a plan read one and the same shuffle of the texts."""
+def _join_document(rows: DataFrame, found: DataFrame, how: str = "left") -> DataFrame:
     found = found.withColumnsRenamed({"doc_id": "found_id", "version": "found_version"})
     same_document = F.expr("doc_id <=> found_id AND version = found_version")
-    return texts.drop("rank").join(found, same_document, how).drop("found_id", "found_version")
+    return rows.join(found.hint("merge"), same_document, how).drop("found_id", "found_version")
 
 
-class _PlacedWords:
-    """The words of a batch, each with its hash in lower case, its ``text`` and its place there."""
+class _HashedWords:
+    """The words of a batch, each with its hash in lower case and the number of its ``text``."""
 
     def __init__(self, batch: pa.RecordBatch):
-        texts = batch["text"].cast(pa.string())
-        words = Words.split(texts)
+        words = Words.split(batch["text"])
         encoded = words.flat.dictionary_encode()
         self.hashes = hash_strings(pc.utf8_lower(encoded.dictionary))[encoded.indices.to_numpy()]
         self.text, self.bounds = owners(words.sizes), offsets(words.sizes)
-        self.start, self.end, self.feeds_before = _word_places(texts, self.text)
         self._documents = batch.select(_ORDER[:3])
 
-    def units(
-        self, first: np.ndarray, size: np.ndarray | int, digest: np.ndarray, are_runs: bool = False
-    ) -> pa.RecordBatch:
+    def units(self, first: np.ndarray, size: np.ndarray, digest: np.ndarray) -> pa.RecordBatch:
         """One row for the ``size`` words from each ``first`` one."""
         text = self.text[first]
-        word = pa.array(first - self.bounds[text], pa.int32(), np.full(len(first), not are_runs))
-        found = self._documents.take(text)
-        place = [self.start[first], self.end[first + size - 1], word]
-        names = [*found.column_names, "digest", "start", "end", "word"]
-        return pa.record_batch([*found.columns, digest.view(np.int64), *place], names)
+        found, start = self._documents.take(text), first - self.bounds[text]
+        columns = [*found.columns, digest.view(np.int64), *np.int32([start, start + size])]
+        return pa.record_batch(columns, [*found.column_names, "digest", "start", "end"])
+
+
+class _Stretches:
+    """The ``row``, ``start`` and ``end`` of what each list of spans covers, merged and in order."""
+
+    def __init__(self, spans: pa.ListArray):
+        row, start, end = _flatten(spans, "start", "end")
+        start, end = np.sort((row << 32) + start), np.sort((row << 32) + end)
+        opens = start > np.append(-1, end)[:-1]
+        self._start_keys, self._end_keys = start[opens], end[np.roll(opens, -1)]
+        self.row, self.start = np.divmod(self._start_keys, 1 << 32)
+        self.end = self._end_keys % (1 << 32)
+
+    def last_from(self, row: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The last stretch of the batch that starts at or before each word, or -1."""
+        return np.searchsorted(self._start_keys, (row << 32) + word, "right") - 1
+
+    def cover(self, row: np.ndarray, word: np.ndarray, size: int) -> np.ndarray:
+        return np.append(self._end_keys, -1)[self.last_from(row, word)] >= (row << 32) + word + size
+
+
+def _flatten(lists: pa.ListArray, *fields: str) -> list[np.ndarray]:
+    """The row of every element, then its fields."""
+    rows, elements = owners(lists.value_lengths().fill_null(0).to_numpy()), lists.flatten()
+    return [rows, *(elements.field(name).to_numpy() for name in fields)]
+
+
+def _nest(row: np.ndarray, n_rows: int, **fields: np.ndarray) -> pa.ListArray:
+    elements = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return list_array(elements, np.bincount(row, minlength=n_rows))
 
 
 def _units(
     batch: pa.RecordBatch, line_feeds: int, min_words: int, width: int | None
 ) -> pa.RecordBatch:
     """The lines or paragraphs, and the runs that the passages of ``width`` words choose."""
-    words = _PlacedWords(batch)
-    first = run_starts(words.text, np.cumsum(np.diff(words.feeds_before, prepend=0) >= line_feeds))
-    size = np.diff(first, append=len(words.text))
-    place = (np.arange(len(words.text)) - first.repeat(size)).astype(np.uint64)
+    words, (data, byte) = _HashedWords(batch), _word_bytes(batch["text"])
+    after_feed = np.searchsorted(byte, np.flatnonzero(data == ord("\n")))
+    feeds_before = np.bincount(after_feed, minlength=len(byte))[: len(byte)]
+    first = run_starts(words.text, np.cumsum(feeds_before >= line_feeds))
+    size = np.diff(first, append=len(byte))
+    place = (np.arange(len(byte)) - first.repeat(size)).astype(np.uint64)
     digest = np.add.reduceat(scramble(words.hashes + scramble(place)), first)
     lines = words.units(*(column[size >= min_words] for column in (first, size, digest)))
     if not width:
         return lines
     first, digest = _runs(words.hashes, words.text, width - RUN_WORDS + 1)
-    return pa.concat_batches([lines, words.units(first, RUN_WORDS, digest, are_runs=True)])
+    return pa.concat_batches([lines, words.units(first, np.full_like(first, RUN_WORDS), digest)])
+
+
+def _find_edges(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """Merge each document's spans, and list the runs around which a passage would exceed them.
+
+    Such passages start from ``nearest`` to ``farthest`` words before the run.
+    """
+    cut, units = _Stretches(batch["spans"]), _flatten(batch["spans"], "start", "end", "digest")
+    row, start, end, digest = units
+    stretch, reach = cut.last_from(row, start), np.minimum(start, np.int64(width - RUN_WORDS))
+    behind, ahead = start - cut.start[stretch], cut.end[stretch] - start
+    nearest = np.where(ahead < width, 0, behind + 1)
+    farthest = np.where(behind < reach, reach, np.minimum(reach, width - ahead - 1))
+    found = (end - start == RUN_WORDS) & (nearest <= farthest)
+    fields = {"digest": digest[found], "nearest": nearest[found], "farthest": farthest[found]}
+    spans = _nest(cut.row, len(batch), start=np.int32(cut.start), end=np.int32(cut.end))
+    merged = batch.select(_DOCUMENT).append_column("spans", spans)
+    return merged.append_column("edges", _nest(row[found], len(batch), **fields))
 
 
 def _passages(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """Every passage of ``width`` words that contains one of its text's ``runs``."""
-    words = _PlacedWords(batch)
-    text = owners(batch["runs"].value_lengths().to_numpy())
-    run = words.bounds[text] + batch["runs"].flatten().to_numpy()
-    lowest = np.maximum(run + RUN_WORDS - width, words.bounds[text])
-    highest = np.minimum(run, words.bounds[text + 1] - width)
-    first = np.unique(ranges(lowest, highest - lowest + 1))
+    """The passages at each text's ``starts``. One that is cut already has an empty span."""
+    words = _HashedWords(batch)
+    row, low, high = _flatten(batch["starts"], "low", "high")
+    low, high = np.maximum(low, 0), np.minimum(high, np.diff(words.bounds)[row] - width)
+    first = np.sort(ranges(words.bounds[row] + low, np.maximum(0, high - low + 1)))
     digests = window_hashes(words.hashes, width)
-    first = _clear_of_own_first(first, digests, words.text, width)
-    return words.units(first, width, digests[first])
+    first = _clear_of_own_first(first[run_starts(first)], digests, words.text, width)
+    text = words.text[first]
+    is_cut = _Stretches(batch["spans"]).cover(text, first - words.bounds[text], width)
+    return words.units(first, np.where(is_cut, 0, width), digests[first])
 
 
-def _word_places(texts: pa.Array, text: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per word: its offset, the offset after its trailing space, and the line feeds up to it."""
-    data = string_bytes(pc.binary_join_element_wise(" ", texts, ""))
+def _word_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the texts, each after one space, and where their words start in them."""
+    data = string_bytes(pc.binary_join_element_wise(" ", texts.cast(pa.string()), ""))
     is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
-    byte = np.flatnonzero(is_space[:-1] & ~is_space[1:]) + 1
-    continuations = np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), byte)
-    lengths = pc.utf8_length(texts).to_numpy()
-    start = (byte - continuations - offsets(lengths + 1)[text] - 1).astype(np.int32)
-    end = np.where(np.diff(text, append=-1) == 0, np.roll(start, -1), lengths[text])
-    return start, end, np.searchsorted(np.flatnonzero(data == ord("\n")), byte)
+    return data, np.flatnonzero(is_space[:-1] & ~is_space[1:]) + 1
 
 
 def _runs(hashes: np.ndarray, text: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -255,17 +299,24 @@ def _mark_beaten(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 def _cut_spans(batch: pa.RecordBatch) -> pa.RecordBatch:
     is_cut = batch["spans"].is_valid()
-    cut = batch.filter(is_cut)
-    texts, removed = [], [[]] * len(batch)
-    rows = zip(np.flatnonzero(is_cut), cut["text"].to_pylist(), cut["spans"].to_pylist())
-    for row, text, spans in rows:
-        removed[row], pieces, position = [], [], 0
-        for span in spans:
-            if span["start"] > position or not pieces:
-                pieces.append(text[position : span["start"]])
-                removed[row].append(span)
-            position = removed[row][-1]["end"] = max(position, span["end"])
-        texts.append("".join(pieces) + text[position:])
-    left = pc.replace_with_mask(batch["text"], is_cut, pa.array(texts, batch["text"].type))
-    columns = [batch["doc_id"], left, pa.array(removed, batch["spans"].type)]
-    return pa.record_batch(columns, ["doc_id", "text", "removed"])
+    texts, cut = batch["text"].filter(is_cut), _Stretches(batch["spans"].filter(is_cut))
+    start, end = _code_points(texts, cut.row, np.array([cut.start, cut.end]))
+    removed = _nest(np.flatnonzero(is_cut)[cut.row], len(batch), start=start, end=end)
+    left = []
+    for text, spans in zip(texts.to_pylist(), removed.filter(is_cut).to_pylist()):
+        marks = [0, *(mark for span in spans for mark in span.values()), len(text)]
+        left.append("".join(text[low:high] for low, high in zip(marks[::2], marks[1::2])))
+    left = pc.replace_with_mask(batch["text"], is_cut, pa.array(left, texts.type))
+    return pa.record_batch([batch["doc_id"], left, removed], ["doc_id", "text", "removed"])
+
+
+def _code_points(texts: pa.Array, row: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The offset of each word in its row's text. That of the word after the last is the length."""
+    data, byte = _word_bytes(texts)
+    bounds = offsets(pc.binary_length(texts).to_numpy() + 1)
+    low = bounds[row] + 1
+    high = np.append(byte, len(data))[np.searchsorted(byte, low) + word]
+    high = np.minimum(high, bounds[row + 1])
+    continuations = np.flatnonzero(data & 0xC0 == 0x80)
+    skipped = np.searchsorted(continuations, high) - np.searchsorted(continuations, low)
+    return np.int32(high - low - skipped)
