@@ -26,17 +26,27 @@ def read_in_order(rows, unit):
 
 
 def words_in_repeats(rows, width):
-    seen, found = set(), set()
+    """The id and place of every word in a passage that was read in full before it began."""
+    earliest, found = {}, set()
     for doc_id, text in rows:
-        words = text.split()
+        words = words_of(text)
         for first in range(len(words) - width + 1):
             passage = tuple(words[first : first + width])
-            if passage in seen:
+            if earliest.setdefault(passage, (doc_id, first + width)) <= (doc_id, first):
                 found |= {(doc_id, place) for place in range(first, first + width)}
-            seen.add(passage)
     return found
 
 
+def words_removed(rows, result):
+    texts = dict(rows)
+    return {
+        (doc_id, place)
+        for doc_id, removed in result.select("doc_id", "removed").collect()
+        for place, word in enumerate(re.finditer(r"\S+", texts[doc_id], re.ASCII))
+        if any(start <= word.start() < end for start, end in removed)
+    }
+
+
 @pytest.mark.parametrize("unit", UNIT_STARTS)
 def test_the_best_ranked_occurrence_stays_and_offsets_are_original(spark, unit):
     chance = random.Random(0)
@@ -77,12 +87,7 @@ def test_overlapping_excerpts_go_to_the_last_word(spark, width):
 
     rows = [(n, f"{prose(n, n % 3)} {excerpt()} {prose(-n, 9)} {excerpt()}") for n in range(2, 80)]
     rows += [(100 + doc_id, text) for doc_id, text in rows[:10]]
-    gone = {
-        (row.doc_id, place)
-        for row in remove_repeated_units(documents(spark, rows), passage_words=width).collect()
-        for place, word in enumerate(re.finditer(r"\S+", dict(rows)[row.doc_id]))
-        if any(start <= word.start() < end for start, end in row.removed)
-    }
+    gone = words_removed(rows, remove_repeated_units(documents(spark, rows), passage_words=width))
     assert words_in_repeats(rows, width) <= gone <= words_in_repeats(rows, RUN_WORDS)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hitparade.llm import queries, recipe
 from hitparade.llm.lm_scoring import score_documents
 from tests.llm.corpus import components, words_of
+from tests.llm.test_line_dedup import words_in_repeats, words_removed
 from tests.llm.test_near_dedup import are_similar, shingles
 from tests.llm.test_pii import spans_by_pattern
 
@@ -103,6 +104,13 @@ def test_no_repeated_line_is_left(spark, sample_dir, texts):
     assert not repeats(left) & repeats(texts.values())
 
 
+def test_every_word_of_a_repeated_passage_goes(spark, sample_dir, texts):
+    rows = sorted(texts.items())
+    repeated = words_in_repeats(rows, 50)
+    assert repeated
+    assert repeated <= words_removed(rows, queries.texts_without_repeats(spark, sample_dir))
+
+
 def test_held_out_quality_is_predicted(spark, sample_dir, column):
     quality, result = column("labels", "quality"), queries.quality_scores(spark, sample_dir)
     tested = [row for row in result.collect() if row.held_out and row.doc_id in quality]
