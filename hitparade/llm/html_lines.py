@@ -33,6 +33,7 @@ _STATE_CLASS = re.compile(r"\b(?:has|no|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_OPEN_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _FEED_CHARS = 1 << 16
 
 
@@ -59,12 +60,21 @@ class Line:
 
 
 def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
-    """The page's lines in order, and its block elements from the root in the order they open."""
+    """The page's lines in order, and its block elements from the root in the order they open.
+
+    A tag or comment that is never closed takes the rest of the page, as it does in a browser.
+    """
     parser = _LineParser()
     html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
-    for start in range(0, len(html), _FEED_CHARS):
-        parser.feed(html[start : start + _FEED_CHARS])
-    parser.close()
+    # The parser reads unfinished markup again at every feed, and on closing at every "<" in it.
+    # Feeds grow with that backlog and it is not closed, or a broken page would take quadratic time.
+    start = 0
+    while start < len(html):
+        stop = start + max(_FEED_CHARS, len(parser.rawdata))
+        parser.feed(html[start:stop])
+        start = stop
+    if not _OPEN_MARKUP.match(parser.rawdata):
+        parser.close()
     while parser.open:
         parser.end_element()
     return parser.lines, parser.elements

@@ -1,5 +1,7 @@
 """The article of made-up pages in several layouts."""
 
+import time
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -65,6 +67,13 @@ def test_blocks_and_broken_markup(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("markup", ["<a ", "<a b='", "</a ", "<!--", "<!", "<?", "<script>x<"])
+def test_markup_that_never_ends_is_dropped_in_linear_time(markup):
+    started = time.process_time()
+    assert main_text("<p>kept</p>" + markup * 200_000) == "kept"
+    assert time.process_time() - started < 10
+
+
 TAGS = "p div article h1 a br nav li td script svg html header span".split()
 PIECES = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
 PIECES += [*"<>& ", "text", "<![", "</>"]
