@@ -25,6 +25,7 @@ _LINK_SHARE = 0.7
 _TITLE_BONUS = 8
 _PAGE_TAGS = frozenset({"", "html", "body"})
 _PARTS_OF_PROSE = HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre ul".split())
+_BOXES = HEADINGS - {"h1"} | {"div", "p", "section"}
 _CELLS_AND_CAPTIONS = frozenset({"caption", "figcaption", "td", "th"})
 
 
@@ -44,15 +45,16 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    lines, elements = parse_lines(html)
+    lines, elements, page_title = parse_lines(html)
     prose = np.array([_prose_chars(line) for line in lines], np.int64)
-    is_furniture = _furniture(lines, elements, prose)
+    is_title = _titles(lines, page_title)
+    is_furniture = _furniture(lines, elements, prose, is_title) | _link_lists(lines, prose)
     prose[is_furniture] = 0
     if not prose.any():
         return ""
     smoothed = np.log1p(smooth(prose / np.array([max(1, line.tags) for line in lines])))
     dense = np.where(smoothed >= cluster_threshold(smoothed[prose > 0]), prose, 0)
-    is_content = _Outline(lines, elements, prose).article_around(dense) & ~is_furniture
+    is_content = _Outline(lines, elements, prose, is_title).article_around(dense) & ~is_furniture
     return "\n".join(line.text for line, keep in zip(lines, is_content) if keep)
 
 
@@ -76,23 +78,72 @@ def _prose_chars(line: Line) -> int:
     return max(0, len(line.text) - linked)
 
 
-def _furniture(lines: list[Line], elements: list[Element], prose: np.ndarray) -> np.ndarray:
-    """The lines in elements marked as furniture, and those that form lists of links.
+def _titles(lines: list[Line], page_title: str) -> np.ndarray:
+    """The top-level headings, or the lower one that makes up the best part of the ``<title>``.
 
-    An element with the title and most of the prose only wraps the page, whatever it is called.
+    In that case the top level only names the site.
     """
-    titles = offsets([line.element.tag == "h1" for line in lines])
-    chars, opened = offsets(prose), np.zeros(len(lines) + 1, np.int64)
+    is_title = np.array([line.element.tag == "h1" for line in lines], bool)
+    quoted = [
+        (len(line.text), is_title[number], -number)
+        for number, line in enumerate(lines)
+        if line.element.tag in HEADINGS and 3 * len(line.text) >= len(page_title)
+        if line.text in page_title
+    ]
+    if quoted and not is_title[best := -max(quoted)[2]]:
+        return np.arange(len(lines)) == best
+    return is_title
+
+
+def _furniture(
+    lines: list[Line], elements: list[Element], prose: np.ndarray, is_title: np.ndarray
+) -> np.ndarray:
+    """The lines in elements that their name or their opening label marks as furniture.
+
+    An element with the title and most of the remaining prose only wraps the page, whatever it is
+    called. So does such a form without a title, if it holds other furniture.
+    """
+    parts = [element for element in elements if element.tag not in _PAGE_TAGS]
+    marked = [part for part in parts if part.is_furniture or _is_labelled(part, lines)]
+    titles = offsets(is_title)
+    boxed = offsets(_covered([part for part in marked if part.tag != "form"], len(lines)))
+
+    def total(sums: np.ndarray, part: Element) -> int:
+        return sums[part.stop] - sums[part.first]
+
+    def may_wrap(part: Element) -> bool:
+        return total(titles, part) > 0 or part.tag == "form" and total(boxed, part) > 0
+
+    is_furniture = _covered([part for part in marked if not may_wrap(part)], len(lines))
+    chars = offsets(prose * ~is_furniture)
+    minor = [part for part in marked if 2 * total(chars, part) <= chars[-1]]
+    return is_furniture | _covered(minor, len(lines))
+
+
+def _is_labelled(element: Element, lines: list[Line]) -> bool:
+    """Whether a box opens with a label. In a list, table or title such a word is just text."""
+    if element.tag not in _BOXES or element.first == element.stop:
+        return False
+    opening = lines[element.first]
+    if not opening.is_label or opening.element.tag not in _BOXES:
+        return False
+    # Only a heading speaks for all that follows it. A plain label may be all there is of an advert.
+    return opening.element.tag in HEADINGS or opening.element is element
+
+
+def _covered(elements: list[Element], n_lines: int) -> np.ndarray:
+    opened = np.zeros(n_lines + 1, np.int64)
     for element in elements:
-        first, stop = element.first, element.stop
-        if element.is_furniture and element.tag not in _PAGE_TAGS:
-            if titles[stop] == titles[first] or 2 * (chars[stop] - chars[first]) <= chars[-1]:
-                opened[first] += 1
-                opened[stop] -= 1
+        opened[element.first] += 1
+        opened[element.stop] -= 1
+    return np.cumsum(opened)[:-1] > 0
+
+
+def _link_lists(lines: list[Line], prose: np.ndarray) -> np.ndarray:
+    """The lines that are mostly links, if they and their like neighbours have more than one."""
     is_linked = prose <= (1 - _LINK_SHARE) * np.array([len(line.text) for line in lines])
-    links = np.pad(is_linked * [line.links for line in lines], 1)
-    in_link_list = is_linked & (links[:-2] + links[1:-1] + links[2:] > 1)
-    return (np.cumsum(opened)[:-1] > 0) | in_link_list
+    links = np.array([0, *(line.links * linked for line, linked in zip(lines, is_linked)), 0])
+    return is_linked & (links[:-2] + links[1:-1] + links[2:] > 1)
 
 
 class _Outline:
@@ -102,7 +153,9 @@ class _Outline:
     is the path of tags and classes that leads to it.
     """
 
-    def __init__(self, lines: list[Line], elements: list[Element], prose: np.ndarray):
+    def __init__(
+        self, lines: list[Line], elements: list[Element], prose: np.ndarray, is_title: np.ndarray
+    ):
         self._lines, self._has_prose, self._holder, self._kind = lines, prose > 0, {}, {}
         with_prose, kinds = offsets(self._has_prose), {}
         for element in elements:
@@ -112,8 +165,8 @@ class _Outline:
             self._holder[element] = inherited if passes_on else element
             path = (self._kind.get(element.parent), element.tag, element.style_class)
             self._kind[element] = kinds.setdefault(path, len(kinds))
-        tags = np.where(prose > 0, [line.element.tag for line in lines], "")
-        self._titles = [*np.flatnonzero(tags == "h1")] or [*np.flatnonzero(tags == "h2")[:1]]
+        subtitles = np.flatnonzero(self._has_prose & [line.element.tag == "h2" for line in lines])
+        self._titles = [*np.flatnonzero(self._has_prose & is_title)] or [*subtitles[:1]]
 
     def article_around(self, dense: np.ndarray) -> np.ndarray:
         """Widen the holder of the most ``dense`` text to the article. A title adds weight."""

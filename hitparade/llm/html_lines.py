@@ -9,17 +9,26 @@ from html.parser import HTMLParser
 
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
-# Elements within a line, without content, never shown as text, and closed by the next of its kind.
-_INLINE = frozenset(
-    """a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span
-    strike strong sub sup time tt u var wbr""".split()
+# Elements that start a line, that have no content, and that are never shown as text.
+_BLOCKS = HEADINGS | frozenset(
+    """address article aside blockquote body caption center dd details dialog dir div dl dt fieldset
+    figcaption figure footer form head header hgroup hr html legend li main menu nav ol p pre search
+    section summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
-_SELF_ENDING = frozenset({"a", "p", "li", "dt", "dd", "td", "th", "tr"})
+# The open blocks that a start tag ends. Any other block ends only a paragraph.
+_IMPLIED_ENDS = {
+    "li": ("p", "li"),
+    "dt": ("p", "dt", "dd"),
+    "dd": ("p", "dt", "dd"),
+    "td": ("p", "td", "th"),
+    "th": ("p", "td", "th"),
+    "tr": ("p", "td", "th", "tr"),
+}
 
 # Elements, ARIA roles and words in a class or id that mark the furniture around an article.
 _FURNITURE_WORDS = frozenset(
@@ -30,7 +39,19 @@ _FURNITURE_WORDS = frozenset(
 )
 _PROSE_WORDS = frozenset({"article", "entry", "post", "section", "story", *HEADINGS})
 _STATE_CLASS = re.compile(r"\b(?:has|no|with)[-_]\S*")
+_TOPIC_CLASS = re.compile(r"(?<=\s)(?:category|tag)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+# What a box of comments, adverts or further links calls itself in English, German, French, Spanish.
+_BOX_LABEL = re.compile(
+    r"""[\W\d]*+(?:
+        (?:reader\ |user\ )?comments | (?<=\d\ )(?:comment|repl(?:y|ies)|responses?)
+      | (?:leave|add|post)\ a\ (?:comment|reply) | advertisement | sponsored(?:\ content|\ links)?
+      | related\ (?:articles|posts|stories) | you\ (?:may|might)\ also\ like | share\ this
+      | (?:leser)?kommentare | anzeige | werbung | commentaires | publicité
+      | comentarios | publicidad
+    )[\W\d]*+""",
+    re.IGNORECASE | re.VERBOSE,
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _OPEN_MARKUP = re.compile(r"<[A-Za-z/!?]")
@@ -52,15 +73,18 @@ class Element:
 
 @dataclass(slots=True)
 class Line:
+    """A block of text. It ``is_label`` if, links aside, it only names a kind of furniture."""
+
     text: str
     tags: int
     links: int
     link_chars: int
+    is_label: bool
     element: Element
 
 
-def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
-    """The page's lines in order, and its block elements from the root in the order they open.
+def parse_lines(html: str) -> tuple[list[Line], list[Element], str]:
+    """The page's lines, its block elements from the root as they open, and its ``<title>``.
 
     A tag or comment that is never closed takes the rest of the page, as it does in a browser.
     """
@@ -77,7 +101,24 @@ def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
         parser.close()
     while parser.open:
         parser.end_element()
-    return parser.lines, parser.elements
+    return parser.lines, parser.elements, _squeezed(parser.title)
+
+
+def _squeezed(pieces: list[str]) -> str:
+    return " ".join("".join(pieces).split())
+
+
+def _name_words(tag: str, attrs: dict[str, str]) -> set[str]:
+    """What an element is called. A heading's id only repeats its text.
+
+    Classes such as ``has-sidebar`` or ``tag-social`` tell of its state or topic and do not count.
+    """
+    if not attrs:
+        return {tag}
+    naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
+    names = " ".join(attrs.get(name, "") for name in naming)
+    names = _STATE_CLASS.sub("", _TOPIC_CLASS.sub("", names))
+    return {tag, *map(str.lower, _NAME_WORD.findall(names))}
 
 
 class _LineParser(HTMLParser):
@@ -87,14 +128,17 @@ class _LineParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         root = Element("", "", None, False, False, 0)
         self.lines, self.elements, self.open, self._blocks = [], [root], [root], [root]
-        self._depth_of = Counter()
-        self._pieces, self._tags, self._links, self._link_chars, self._breaks = [], 0, 0, 0, 0
+        self.title, self._depth_of = [], Counter()
+        self._pieces, self._unlinked = [], []
+        self._tags = self._links = self._link_chars = self._breaks = 0
 
     def handle_starttag(self, tag, attrs):
-        is_block = tag not in _INLINE and tag not in _UNSHOWN
-        innermost = self._blocks[-1] if is_block else self.open[-1]
-        if innermost.tag == tag and tag in _SELF_ENDING or is_block and innermost.tag == "p":
-            self.handle_endtag(innermost.tag)
+        # A custom element is a container, unless it stands in running text.
+        is_block = tag in _BLOCKS or "-" in tag and self._blocks[-1].tag not in ("p", *HEADINGS)
+        while is_block and self._blocks[-1].tag in _IMPLIED_ENDS.get(tag, ("p",)):
+            self.handle_endtag(self._blocks[-1].tag)
+        if tag == self.open[-1].tag == "a":
+            self.handle_endtag(tag)
         self._breaks += tag == "br"
         if is_block or self._breaks > 1:
             self._end_line()
@@ -110,10 +154,16 @@ class _LineParser(HTMLParser):
                 self.end_element()
 
     def handle_data(self, data):
-        if not self.open[-1].is_hidden:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._depth_of["a"] else 0
-            self._breaks *= data.isspace()
+        if self.open[-1].tag == "title" and not self._depth_of["svg"]:
+            self.title.append(data)
+        if self.open[-1].is_hidden:
+            return
+        self._pieces.append(data)
+        self._breaks *= data.isspace()
+        if self._depth_of["a"]:
+            self._link_chars += len(data.strip())
+        else:
+            self._unlinked.append(data)
 
     def parse_marked_section(self, i, report=1):
         """Browsers read ``<![...>`` as a comment, where the base class may raise."""
@@ -144,18 +194,20 @@ class _LineParser(HTMLParser):
             self.elements.append(element)
 
     def _is_furniture(self, tag: str, attrs: dict[str, str]) -> bool:
-        """Names say nothing in highlighted code, and a heading's id only repeats its text."""
-        naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
-        names = _STATE_CLASS.sub("", " ".join(attrs.get(name, "") for name in naming))
-        words = {tag, *map(str.lower, _NAME_WORD.findall(names))}
+        """An article within an article is a comment or a teaser. Names say nothing in code."""
+        if tag == "article" and self._depth_of["article"]:
+            return True
+        words = _name_words(tag, attrs)
         heads_article = self._depth_of["article"] or self._depth_of["main"] or words & _PROSE_WORDS
         is_named = words & _FURNITURE_WORDS or ("header" in words and not heads_article)
         return bool(is_named) and not (self._depth_of["pre"] or self._depth_of["code"])
 
     def _end_line(self):
         """Tags without any text count towards the next line."""
-        if text := " ".join("".join(self._pieces).split()):
-            line = Line(text, self._tags, self._links, self._link_chars, self._blocks[-1])
-            self.lines.append(line)
+        if text := _squeezed(self._pieces):
+            is_label = bool(_BOX_LABEL.fullmatch("".join(self._unlinked)))
+            counts = self._tags, self._links, self._link_chars
+            self.lines.append(Line(text, *counts, is_label, self._blocks[-1]))
             self._tags = 0
-        self._pieces, self._links, self._link_chars, self._breaks = [], 0, 0, 0
+        self._pieces, self._unlinked = [], []
+        self._links = self._link_chars = self._breaks = 0

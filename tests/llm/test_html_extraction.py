@@ -40,6 +40,21 @@ LAYOUTS = {
         <div>{note}</div>""",
     "second_level_title": """<div class="post with-comments"><div class=post-header><h2><a href=x>A
         title</a></h2></div>{upper}{lower}</div><div>{talk}{talk}{talk}</div>""",
+    "one_form": """<form><div class=menu>{links}</div><div><h2>A title</h2>{upper}{lower}</div>
+        </form>""",
+    "topic_classes": """<article class="post tag-social category-ads"><h2>A title</h2>{upper}{lower}
+        </article><div class=comments>{talk}</div>""",
+    "named_wrapper": """<div class=content-sidebar-wrap><main>{title}{upper}{lower}</main></div>
+        <div id=comments>{talk}</div>""",
+    "labelled_boxes": """<article>{title}{upper}<div><span>Anzeige</span><a href=x>buy</a></div>
+        <p>- Advertisement -</p>{lower}<div><h3>3 Comments</h3>{talk}</div></article>""",
+    "advert_first": """<div><div>Advertisement</div><h2>A title</h2>{upper}{lower}</div>""",
+    "nested_articles": """<article>{title}{upper}{lower}<div><article>{talk}</article></div>
+        </article>""",
+    "wrapping_article": """<article><nav>{links}</nav><article>{title}{upper}{lower}</article>
+        <article>{talk}</article></article>""",
+    "open_cells": """<table><tr><td><p>{note}<td>{title}{upper}{lower}<p><td><p>{note}
+        <tr><td>{note}</table>""",
 }
 
 
@@ -49,9 +64,19 @@ def test_only_the_article_is_left(layout):
     assert main_text(f"<html>{head}<body>{LAYOUTS[layout].format(**PARTS)}") == ARTICLE
 
 
+def test_the_page_title_tells_the_headline_from_the_name_of_the_site():
+    page = """<title>A title | Site</title><div><h1>Site</h1><p>{note}</div>
+        <div><h2>A title</h2>{upper}{lower}</div>"""
+    assert main_text(page.format(**PARTS)) == ARTICLE
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
+        ("<p>a <acronym>b</acronym> <x-term>c</x-term> <math><mi>d</mi></math></p>", "a b c d"),
+        ("<article><table><tr><th>Comments<td>none</table></article>", "Comments\nnone"),
+        ("<form><h2>Sign in</h2><p>Please enter your name.</p></form>", ""),
+        ("<p>1 < 2 &amp", "1 < 2 &"),
         ("<p> a\n\t<b>b</b>c &amp;lt; &#233;&eacute; <!-- x --></p>", "a bc &lt; éé"),
         ("<div>a<br>b<br> <br>c</div>", "a b\nc"),
         ("<article><p><b>a<br><p>b</p></i></div><p><a href=x>c</a></article>d", "a\nb\nc"),
