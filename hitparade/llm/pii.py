@@ -40,6 +40,16 @@ _FIELDS = "spans ARRAY<STRUCT<kind: STRING, start: INT, end: INT, base: BOOLEAN>
 
 _LOOK_BACK = 70
 _STREET_WORDS = ("street", "avenue", "road", "lane", "boulevard")
+# The countries that issue IBANs, each with the length of its IBANs.
+_IBAN_FORMATS = """
+    ad24 ae23 al28 at20 az28 ba20 be16 bg22 bh22 bi27 br29 by28 ch21 cr22 cy28 cz24 de22 dj27 dk18
+    do28 ee20 eg29 es24 fi18 fk18 fo18 fr27 gb22 ge22 gi23 gl18 gr27 gt28 hn28 hr21 hu28 ie22 il23
+    iq23 is26 it27 jo30 kw30 kz20 lb28 lc32 li21 lt20 lu20 lv21 ly25 mc27 md24 me22 mk19 mn20 mr27
+    mt31 mu30 ni28 nl18 no15 om23 pk24 pl28 ps29 pt25 qa29 ro24 rs22 ru33 sa24 sc31 sd18 se24 si19
+    sk24 sm27 so23 st25 sv28 tl23 tn24 tr26 ua29 va22 vg24 xk20 ye30
+"""
+_IBAN_LENGTHS = {entry[:2]: int(entry[2:]) for entry in _IBAN_FORMATS.split()}
+_LETTERS_AS_NUMBERS = str.maketrans({char: str(int(char, 36)) for char in string.ascii_lowercase})
 
 # Parsers see the text with A-Z in lower case, and apply a pattern only next to their anchor.
 _LOCAL_PART = frozenset(string.ascii_lowercase + string.digits + "._%+-")
@@ -55,7 +65,10 @@ _DIALLED = re.compile(r"[0-9][ ().0-9-]*+")
 _PHONE_BEFORE_NUMBERS = re.compile(r"(?:[^0-9]*+[0-9]){10,15}?(?=\.? )")
 _NATIONAL_PHONE = re.compile(r"(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[0-9]{3}[.-][0-9]{4}\b")
 _SSN = re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-[0-9]{4}\b")
-_IBAN = re.compile(r"[a-z]{2}[0-9]{2}(?: ?[a-z0-9]){11,30}")
+_IBANS = {
+    country: re.compile(rf"[a-z]{{2}}[0-9]{{2}}(?: ?[a-z0-9]){{{length - 4}}}\b")
+    for country, length in _IBAN_LENGTHS.items()
+}
 _HOUSE_AND_STREET_NAME = re.compile(r"\b[0-9]{1,5}[a-z]?(?: (?!the\b|a\b)[^\W\d_]{2,20}+){1,3}\Z")
 _LOGIN = re.compile(r"([^\s/:@]++:[^\s/@]++)@")
 _AFTER_CUE = r"(?: ?(?:number|no|nr|id))?(?: is)?[ .:=#]{0,4}"
@@ -194,15 +207,14 @@ def _formatted_number(text, start, end, floor):
 
 
 def _iban(text, start, end, floor):
-    """The words after an IBAN may look like more of it, so its checksum decides where it ends."""
+    """The country before the check digits tells the length, and the whole is 1 modulo 97."""
     first = start - 2
-    value = first >= floor and _is_word_start(text, first) and _IBAN.match(text, first)
-    for stop in range(first + 15, value.end() + 1) if value else ():
-        code = text[first:stop].replace(" ", "")
-        remainder = int("".join(str(int(char, 36)) for char in code[4:] + code[:4])) % 97
-        is_whole = len(code) >= 15 and not text[stop : stop + 1].isalnum()
-        if remainder == 1 and is_whole and 2 * sum(map(str.isdigit, code)) > len(code):
-            return stop, [Span("account", first, stop)]
+    pattern = first >= floor and _is_word_start(text, first) and _IBANS.get(text[first:start])
+    if value := pattern and pattern.match(text, first):
+        code = value[0].replace(" ", "")
+        remainder = int((code[4:] + code[:4]).translate(_LETTERS_AS_NUMBERS)) % 97
+        if remainder == 1 and 2 * sum(map(str.isdigit, code)) > len(code):
+            return value.end(), [Span("account", *value.span())]
     return floor, []
 
 

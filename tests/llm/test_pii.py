@@ -34,6 +34,7 @@ REDACTIONS = {
     "ftp://ann:opensesame@host/x": "ftp://[SECRET]@host/x",
     "Tel: 555-0100-22, hotel 5550100": "Tel: [PHONE], hotel 5550100",
     "IBAN GB82 WEST 1234 5698 7654 32 is mine": "IBAN [ACCOUNT] is mine",
+    "to NO9386011117947 or DE89 3704 0044 0532 0130 00 x": "to [ACCOUNT] or [ACCOUNT] x",
     "IBAN GB83 WEST 1234 5698 7654 33": "IBAN GB83 WEST 1234 5698 7654 33",
     "SSN 123-45-6789, SSN 666-45-6789": "SSN [ACCOUNT], SSN 666-45-6789",
     "account no. 00123456": "account no. [ACCOUNT]",
@@ -77,6 +78,11 @@ def test_a_hostile_text_takes_linear_time(piece):
     assert len(find_spans(piece * 50_000)) <= 50_000
 
 
+def test_a_hex_dump_holds_no_account():
+    dump = (f"{'abcf'[n % 4]}c{n * 7 % 100:02} {n % 9973:04} {n % 997:03}e" for n in range(5000))
+    assert [span for span in find_spans(" ".join(dump)) if span.kind == "account"] == []
+
+
 def test_texts_are_redacted_and_other_columns_stay(spark):
     long_text = prose(1, 400_000)
     expected = REDACTIONS | {text: text or "" for text in ODD_TEXTS}
