@@ -12,9 +12,10 @@ leftmost that do not overlap, and one that fails its validation is not tried aga
 - ``card``: 12 to 19 digits, perhaps parted by single spaces or hyphens, that pass the Luhn check.
 - ``phone``: ``+`` and 9 to 15 digits among spaces, brackets, dots and hyphens.
 
-Further spans are spelled-out emails, IPv6 and street addresses, IBANs, social security and national
-phone numbers, cards and phones that run into other numbers, logins in URLs, and the phones,
-accounts and secrets that a cue word announces.
+Further spans are spelled-out, escaped and accented emails, IPv6 addresses, street addresses in
+English, German, French and Spanish, IBANs, social security and national phone numbers, cards and
+phones that run into other numbers, logins in URLs, and the phones, post boxes, accounts and secrets
+that a cue word announces.
 """
 
 from __future__ import annotations
@@ -39,7 +40,11 @@ KINDS = (*BASE_KINDS, "address", "account", "secret")
 _FIELDS = "spans ARRAY<STRUCT<kind: STRING, start: INT, end: INT, base: BOOLEAN>>, redacted STRING"
 
 _LOOK_BACK = 70
-_STREET_WORDS = ("street", "avenue", "road", "lane", "boulevard")
+# Words for a street, by the form of its addresses. The German ones end the street's name.
+_ENGLISH_STREETS = (" street", " avenue", " road", " lane", " boulevard", " st.", " ave.", " rd.")
+_GERMAN_STREETS = ("straße ", "strasse ", "str. ", "allee ", "gasse ")
+_FRENCH_STREETS = (" rue ", " avenue ", " boulevard ", " impasse ", " chemin ")
+_SPANISH_STREETS = ("calle ", "avenida ", "paseo ")
 # The countries that issue IBANs, each with the length of its IBANs.
 _IBAN_FORMATS = """
     ad24 ae23 al28 at20 az28 ba20 be16 bg22 bh22 bi27 br29 by28 ch21 cr22 cy28 cz24 de22 dj27 dk18
@@ -53,6 +58,10 @@ _LETTERS_AS_NUMBERS = str.maketrans({char: str(int(char, 36)) for char in string
 
 # Parsers see the text with A-Z in lower case, and apply a pattern only next to their anchor.
 _LOCAL_PART = frozenset(string.ascii_lowercase + string.digits + "._%+-")
+# Latin, Greek and Cyrillic letters. In scripts without spaces an email would take in its sentence.
+_ACCENTED = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x530))))
+_WIDE_LOCAL_PART = _LOCAL_PART | frozenset(_ACCENTED + "'")
+_WIDE_DOMAIN = re.compile(rf"(?:[a-z0-9{_ACCENTED}-]++\.)+[a-z{_ACCENTED}]{{2,}}+")
 _HEX_DIGITS = frozenset("0123456789abcdef")
 _DOMAIN = re.compile(r"[a-z0-9-]++(?:\.[a-z0-9-]++)++")
 _SPELLED_DOMAIN = re.compile(r" ?[a-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]++)++")
@@ -69,13 +78,18 @@ _IBANS = {
     country: re.compile(rf"[a-z]{{2}}[0-9]{{2}}(?: ?[a-z0-9]){{{length - 4}}}\b")
     for country, length in _IBAN_LENGTHS.items()
 }
-_HOUSE_AND_STREET_NAME = re.compile(r"\b[0-9]{1,5}[a-z]?(?: (?!the\b|a\b)[^\W\d_]{2,20}+){1,3}\Z")
+_NAME = r"[^\W\d_]{2,20}+(?:-[^\W\d_]{2,20}+){0,3}"
+_HOUSE = r"(?<![\w.-])[0-9]{1,5}+[a-z]?(?![.,-]?\w)"
+_ORDINAL = r"[0-9]{1,3}(?:st|nd|rd|th)"
 _LOGIN = re.compile(r"([^\s/:@]++:[^\s/@]++)@")
 _AFTER_CUE = r"(?: ?(?:number|no|nr|id))?(?: is)?[ .:=#]{0,4}"
 _CUED_PHONE = re.compile(_AFTER_CUE + r"(\(?[0-9](?:[ ().-]{0,2}[0-9]){6,14})\b")
 _CUED_ACCOUNT = re.compile(_AFTER_CUE + r"([a-z]{0,3}[0-9](?:[ -]?[0-9]){6,19})\b")
 _CUED_SSN = re.compile(_AFTER_CUE + r"((?!000|666|9)[0-9]{3}[ -]?(?!00)[0-9]{2}[ -]?[0-9]{4})\b")
-_CUED_SECRET = re.compile(r"""["']? {0,3}[:=] {0,3}["']?([^\s"',;&]{8,}+)""")
+_CUED_SECRET = re.compile(r"""(?:["']? {0,3}[:=]| is ) {0,3}["']?([^\s"',;&]{8,}+)""")
+_BEARER_TOKEN = re.compile(r" ([a-z0-9._~+/-]{16,}+=*+)")
+_PHONE_LINK = re.compile(r"(\+[0-9](?:-?[0-9]){6,14})\b")
+_BOX_NUMBER = re.compile(r" #?([0-9]{1,6})\b")
 
 
 class Span(NamedTuple):
@@ -105,8 +119,12 @@ def find_spans(lowered: str) -> list[Span]:
             if start >= floor:
                 read_up_to[parse], found = parse(lowered, start, last + 1, floor)
                 spans += found
-    base_ends = {(span.kind, span.end) for span in spans if span.base}
-    distinct = {span for span in spans if span.base or (span.kind, span.end) not in base_ends}
+    base_starts = {(span.kind, span.end): span.start for span in spans if span.base}
+    distinct = {
+        span
+        for span in spans
+        if span.base or span.start < base_starts.get((span.kind, span.end), span.end)
+    }
     return sorted(distinct, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
@@ -137,6 +155,15 @@ def _email(text, start, end, floor):
     return domain.end(), [Span("email", first, domain.end(), base=True)]
 
 
+def _wide_email(text, start, end, floor):
+    """An email with accents, apostrophes or an escaped at-sign. An opening quote is not of it."""
+    nearest = max(floor, start - _LOOK_BACK)
+    local_part = text[_walk_back(text, start, nearest, _WIDE_LOCAL_PART) : start].lstrip("'")
+    if domain := local_part and _WIDE_DOMAIN.match(text, end):
+        return domain.end(), [Span("email", start - len(local_part), domain.end())]
+    return end, []
+
+
 def _spelled_email(text, start, end, floor):
     last = start - text.endswith(" ", floor, start)
     first, domain = _walk_back(text, last, floor, _LOCAL_PART), _SPELLED_DOMAIN.match(text, end)
@@ -153,13 +180,6 @@ def _spoken_email(text, start, end, floor):
     return (rest.end(), [Span("email", first, rest.end())]) if rest else (start, [])
 
 
-def _street(text, start, end, floor):
-    before = _HOUSE_AND_STREET_NAME.search(text, max(floor, start - _LOOK_BACK), start)
-    if not before or text[end : end + 1].isalnum():
-        return floor, []
-    return end, [Span("address", before.start(), end)]
-
-
 def _ipv4(text, start, end, floor):
     run = _DOTTED_NUMBERS.match(text, start)
     parts = [part.lstrip("0") or "0" for part in run[0].split(".")]
@@ -218,6 +238,18 @@ def _iban(text, start, end, floor):
     return floor, []
 
 
+def _street(before: str, after: str):
+    """A parser of the addresses that have these two patterns around the word for a street."""
+    leading, trailing = re.compile(rf"{before}\Z"), re.compile(after)
+
+    def parse(text, start, end, floor):
+        tail = trailing.match(text, end)
+        head = tail and leading.search(text, max(floor, start - _LOOK_BACK), start)
+        return (tail.end(), [Span("address", head.start(), tail.end())]) if head else (floor, [])
+
+    return parse
+
+
 def _announced(kind, pattern, is_valid=bool):
     """A parser of the value in the first group of ``pattern``, which follows the anchor."""
 
@@ -253,20 +285,29 @@ def _is_secret(value: str) -> bool:
 @cache
 def _anchors() -> ahocorasick.Automaton:
     secret_cues = ("password", "passwd", "token", "secret", "api_key", "apikey", "access_key")
+    english_name = rf"(?!the\b|a\b)(?:{_NAME}|{_ORDINAL})"
+    french_name = rf"(?:(?:de|du|des|la) |[dl]['’]){{0,2}}{_NAME}"
     automaton = ahocorasick.Automaton()
     for anchors, *parsers in (
-        (["@"], _email),
+        (["@"], _email, _wide_email),
+        (["%40", "&#64;", "&#x40;", "\N{FULLWIDTH COMMERCIAL AT}"], _wide_email),
         (["[at]", "(at)"], _spelled_email),
         ([" dot "], _spoken_email),
-        ([f" {word}" for word in _STREET_WORDS], _street),
+        (_ENGLISH_STREETS, _street(rf"{_HOUSE}(?: {english_name}){{1,3}}", r"(?!\w)")),
+        (_GERMAN_STREETS, _street(rf"\b(?:{_NAME}-?|\w{{3,20}}er )", _HOUSE)),
+        (_FRENCH_STREETS, _street(rf"{_HOUSE}(?: bis| ter)?,?", french_name)),
+        (_SPANISH_STREETS, _street(r"(?<!\w)", rf"{_NAME}(?: {_NAME}){{0,3}},? {_HOUSE}")),
+        (["p.o. box", "po box", "postfach"], _announced("address", _BOX_NUMBER)),
         (string.digits, _ipv4, _card, _formatted_number, _iban),
         ([":"], _ipv6),
         (["+"], _phone),
         (["://"], _announced("secret", _LOGIN)),
         (["tel", "telephone", "phone", "mobile", "fax"], _announced("phone", _CUED_PHONE)),
+        (["tel:", "sms:"], _announced("phone", _PHONE_LINK)),
         (["account", "acct", "passport"], _announced("account", _CUED_ACCOUNT)),
         (["ssn", "social security"], _announced("account", _CUED_SSN)),
         (secret_cues, _announced("secret", _CUED_SECRET, _is_secret)),
+        (["bearer"], _announced("secret", _BEARER_TOKEN, _is_secret)),
     ):
         for anchor in anchors:
             automaton.add_word(anchor, (len(anchor), parsers))

@@ -28,6 +28,17 @@ REDACTIONS = {
     f"{CARD}@example.com": "[EMAIL]",
     "ann [at] example [dot] org": "[EMAIL]",
     "ask ann at mail dot example dot com, look at the dot": "ask [EMAIL], look at the dot",
+    "an jürgen.müller@example.org und info@bücher.example.": "an [EMAIL] und [EMAIL].",
+    "'o'brien@example.org', mailto:ann%40example.org": "'[EMAIL]', mailto:[EMAIL]",
+    "请写信给ann&#64;example.org谢谢, up 3%40.5": "请写信给[EMAIL]谢谢, up 3%40.5",
+    "at 350 99th Avenue or 22 Nowhere St. today": "at [ADDRESS] or [ADDRESS] today",
+    "Nirgendwo-Straße 12a, auf der Straße 3 Autos": "[ADDRESS], auf der Straße 3 Autos",
+    "Musterstr. 5 oder Erfundener Allee 7.": "[ADDRESS] oder [ADDRESS].",
+    "au 12 bis, rue de l'Exemple, dans la rue de Paul": "au [ADDRESS], dans la rue de Paul",
+    "en Calle del Ejemplo, 5, por la calle mayor": "en [ADDRESS], por la calle mayor",
+    "P.O. Box 1234, sms:+5550100": "P.O. Box [ADDRESS], sms:[PHONE]",
+    "Bearer abc123def456ghi789, the bearer of news": "Bearer [SECRET], the bearer of news",
+    "password is madeup1234, a secret is forever": "password is [SECRET], a secret is forever",
     "221b Nowhere Hill Street, 2 down the road": "[ADDRESS], 2 down the road",
     "(555) 555-0100 or 123-45-6789 or 1234-56-7890": "[PHONE] or [ACCOUNT] or 1234-56-7890",
     "host 2001:db8::8a2e:370 at 12:30:45": "host [IP] at 12:30:45",
@@ -73,7 +84,10 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
     assert [span[:3] for span in find_spans(text) if span.base] == spans_by_pattern(text)
 
 
-@pytest.mark.parametrize("piece", "1|1 |1.|a@|a:|+1|token=|://|a.|(at)|a at b dot ".split("|"))
+HOSTILE = "1|1 |1.|a@|a:|+1|token=|://|a.|(at)|a at b dot |é%40| rue |de12 |bearer ".split("|")
+
+
+@pytest.mark.parametrize("piece", HOSTILE)
 def test_a_hostile_text_takes_linear_time(piece):
     assert len(find_spans(piece * 50_000)) <= 50_000
 
