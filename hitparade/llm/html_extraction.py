@@ -127,8 +127,9 @@ def _is_labelled(element: Element, lines: list[Line]) -> bool:
     opening = lines[element.first]
     if not opening.is_label or opening.element.tag not in _BOXES:
         return False
-    # Only a heading speaks for all that follows it. A plain label may be all there is of an advert.
-    return opening.element.tag in HEADINGS or opening.element is element
+    # Only a heading speaks for the box it opens. A plain label may be all the text of an advert.
+    label = opening.element
+    return label is element or label.tag in HEADINGS and label.parent is element
 
 
 def _covered(elements: list[Element], n_lines: int) -> np.ndarray:

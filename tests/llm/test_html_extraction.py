@@ -49,6 +49,8 @@ LAYOUTS = {
     "labelled_boxes": """<article>{title}{upper}<div><span>Anzeige</span><a href=x>buy</a></div>
         <p>- Advertisement -</p>{lower}<div><h3>3 Comments</h3>{talk}</div></article>""",
     "advert_first": """<div><div>Advertisement</div><h2>A title</h2>{upper}{lower}</div>""",
+    "advert_box_first": """<div><div><h4>Sponsored</h4><p>{note}</div><h2>A title</h2>{upper}{lower}
+        </div>""",
     "nested_articles": """<article>{title}{upper}{lower}<div><article>{talk}</article></div>
         </article>""",
     "wrapping_article": """<article><nav>{links}</nav><article>{title}{upper}{lower}</article>
