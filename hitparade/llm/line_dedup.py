@@ -55,7 +55,7 @@ _EDGES = "ARRAY<STRUCT<digest: BIGINT, nearest: BIGINT, farthest: BIGINT>>"
 def remove_repeated_units(
     documents: DataFrame,
     unit: str = "line",
-    min_words: int = 5,
+    min_words: int = 1,
     passage_words: int | None = 50,
     rank: Column | None = None,
     id_column: str = "doc_id",
@@ -64,10 +64,10 @@ def remove_repeated_units(
     """Per row: ``doc_id``, the ``text`` that is left, the ``removed`` spans and ``removed_chars``.
 
     Of equal units the first by the integer ``rank``, then id, then offset stays; nulls come last.
-    A line or paragraph under ``min_words`` words is no unit. A repeat of ``passage_words`` words or
-    more goes whole, wherever it starts, and one from ``RUN_WORDS`` words may; ``None`` turns this
-    off. A unit goes with the white space after it. Spans are sorted, disjoint, and count the code
-    points of the original text without their end.
+    Every line or paragraph with a word is a unit, unless ``min_words`` is raised to spare short
+    ones. A repeat of ``passage_words`` words or more goes whole, wherever it starts, and one from
+    ``RUN_WORDS`` words may; ``None`` turns this off. A unit goes with the white space after it.
+    Spans are sorted, disjoint, and count the code points of the original text without their end.
 
     A null text stays null. Rows with the same id and text are one document and get the same result.
     Other columns are ignored.

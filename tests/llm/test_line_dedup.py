@@ -68,6 +68,21 @@ def test_the_best_ranked_occurrence_stays_and_offsets_are_original(spark, unit):
         assert gone == sorted(set(gone)) and row.removed_chars == len(gone)
 
 
+@pytest.mark.parametrize("unit, gap", [("line", "\n"), ("paragraph", "\n\n")])
+def test_short_repeats_and_copies_of_short_documents_go(spark, unit, gap):
+    # The notice is made up for the test.
+    first = f"{prose(1, 9)}{gap}All rights reserved.{gap}Top"
+    cases = [
+        (1, first, first),
+        (2, f"ALL rights  reserved.{gap}top{gap}{prose(2, 9)}", prose(2, 9)),
+        (3, f"Two words{gap}Two words{gap}Two", f"Two words{gap}Two"),
+        (4, "Tiny text", "Tiny text"),
+        (5, "Tiny text", ""),
+    ]
+    result = remove_repeated_units(documents(spark, [case[:2] for case in cases]), unit)
+    assert bag(result.select("doc_id", "text")) == bag(case[::2] for case in cases)
+
+
 def test_a_passage_inside_other_lines_is_found(spark):
     rows = [(n, f"{prose(n, n)} {prose(n // 2, 50)} {prose(99 + n, 9)}") for n in range(60, 120)]
     repeated = words_in_repeats(rows, 50)
