@@ -3,7 +3,7 @@
 After Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010). Each line's ratio of
 text to tags is smoothed with a Gaussian, and two-means clustering gives the threshold above which
 lines form content regions. The heaviest region is widened to the elements that hold it, so that an
-article keeps its headings and short paragraphs.
+article keeps its headings and short paragraphs, and is joined by the regions that continue it.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ SMOOTHING_LINES = 1.0
 _GAUSSIAN = np.exp(-0.5 * (np.arange(-3, 4) / SMOOTHING_LINES) ** 2)
 _LINK_SHARE = 0.7
 _TITLE_BONUS = 8
+_BYLINE_CHARS = 80
 _PAGE_TAGS = frozenset({"", "html", "body"})
 _PARTS_OF_PROSE = HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre ul".split())
 _BOXES = HEADINGS - {"h1"} | {"div", "p", "section"}
@@ -167,7 +168,8 @@ class _Outline:
             path = (self._kind.get(element.parent), element.tag, element.style_class)
             self._kind[element] = kinds.setdefault(path, len(kinds))
         subtitles = np.flatnonzero(self._has_prose & [line.element.tag == "h2" for line in lines])
-        self._titles = [*np.flatnonzero(self._has_prose & is_title)] or [*subtitles[:1]]
+        self._headlines = [*np.flatnonzero(self._has_prose & is_title)]
+        self._titles = self._headlines or [*subtitles[:1]]
 
     def article_around(self, dense: np.ndarray) -> np.ndarray:
         """Widen the holder of the most ``dense`` text to the article. A title adds weight."""
@@ -178,7 +180,10 @@ class _Outline:
         inside = np.zeros(len(self._lines), bool)
         if article := next((above for above in _upwards(body) if above.tag == "article"), None):
             inside[article.first : article.stop] = True
-            return inside
+            is_headed = self._lines[article.first].element.tag in HEADINGS
+            if is_headed or inside[self._headlines].any() or not self._headlines:
+                return inside
+            return inside | self._continuation(article, inside, dense)
 
         has_parts = body.style_class or body.tag == "section"
         for part, kind in self._kind.items():
@@ -188,7 +193,76 @@ class _Outline:
         if not inside[self._titles].any() and (before := [n for n in self._titles if n < start]):
             frame = next(above for above in _upwards(body) if above.first <= before[-1])
             inside[before[-1] : before[-1] + 1 if frame.tag in _PAGE_TAGS else start] = True
-        return self._without_boxes(inside, dense)
+        return self._without_boxes(inside, dense) | self._continuation(body, inside, dense)
+
+    def _continuation(self, body: Element, inside: np.ndarray, dense: np.ndarray) -> np.ndarray:
+        """The lines with which the article goes on beside ``body``, whatever their classes.
+
+        These are all other regions in its frame, the paragraphs that stand alone there, and the
+        headings and short blocks in between.
+        """
+        is_open = ~inside & ~self._posts(body)
+        is_open &= self._frame(body, dense * inside, dense * is_open)
+        longest, around = {}, set(_upwards(body))
+        for number in np.argsort(dense, kind="stable").tolist():
+            if is_open[number] and dense[number]:
+                block = self._lines[number].element
+                longest[self._holder[block]] = block
+        sample = body.first + int(dense[body.first : body.stop].argmax())
+        tags = _PARTS_OF_PROSE | _CELLS_AND_CAPTIONS
+        is_block = np.array([line.element.tag in tags for line in self._lines])
+
+        def continues(number: int) -> bool:
+            block = self._lines[number].element
+            if (holder := self._holder[block]) not in longest:
+                return False
+            if holder not in around:
+                return is_block[number] or block.tag == longest[holder].tag
+            # A single paragraph in the next column of a table, or below a menu, is a side note.
+            box = block if block in around or block.parent in around else block.parent
+            is_aside = box not in around and self._has_prose[box.first : box.stop].mean() < 0.5
+            if is_aside or holder.tag == "tr" or not dense[number]:
+                return False
+            is_alike = block.tag in _PARTS_OF_PROSE or block.tag == self._lines[sample].element.tag
+            return is_alike or dense[number] >= dense[sample]
+
+        found = np.zeros(len(self._lines), bool)
+        found[is_open] = [continues(number) for number in np.flatnonzero(is_open).tolist()]
+        so_far = np.cumsum(found | _covered([body], len(found)))
+        return found | is_open & is_block & (0 < so_far) & (so_far < so_far[-1])
+
+    def _frame(self, body: Element, taken: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """The lines, from the headline on, of the container that ``body`` is one part of.
+
+        That is the closest one with the headline and further prose. If more text follows it than it
+        holds, it only opens the article.
+        """
+        own = [n for n in self._headlines if body.first <= n < body.stop]
+        before = [n for n in self._headlines if n < body.first]
+        headline = own[:1] or before[-1:]
+        with_prose, held, ahead = offsets(self._has_prose), offsets(taken + left), offsets(left)
+        own_lines = with_prose[body.stop] - with_prose[body.first]
+        for frame in _upwards(body):
+            is_wider = with_prose[frame.stop] - with_prose[frame.first] > own_lines
+            is_most = held[frame.stop] - held[frame.first] > ahead[-1] - ahead[frame.stop]
+            is_headed = all(frame.first <= n for n in headline)
+            if frame.tag == "main" or is_wider and is_most and is_headed:
+                break
+        numbers = np.arange(len(self._lines))
+        return (max([frame.first, *headline]) <= numbers) & (numbers < frame.stop)
+
+    def _posts(self, body: Element) -> np.ndarray:
+        """The lines of unnamed comments: repeated boxes that each open with a short byline."""
+        signed = [
+            holder
+            for holder in {self._holder[line.element] for line in self._lines}
+            if len((opening := self._lines[holder.first]).text) < _BYLINE_CHARS
+            if opening.element.tag not in _PARTS_OF_PROSE | _CELLS_AND_CAPTIONS
+        ]
+        alike = Counter(self._kind[holder] for holder in signed)
+        for above in set(_upwards(body)).intersection(signed):
+            del alike[self._kind[above]]
+        return _covered([post for post in signed if alike[self._kind[post]] > 1], len(self._lines))
 
     def _without_boxes(self, inside: np.ndarray, dense: np.ndarray) -> np.ndarray:
         """Drop the boxes, of another kind than the paragraphs, that surround them or hold links."""

@@ -66,6 +66,32 @@ def test_only_the_article_is_left(layout):
     assert main_text(f"<html>{head}<body>{LAYOUTS[layout].format(**PARTS)}") == ARTICLE
 
 
+SPREAD_LAYOUTS = {
+    "unclassed": "<div>{t}<div><p>{a}<p>{b}</div><div><p>{c}<p>{d}</div></div>",
+    "lead_and_text": "<div class=lead>{t}<p>{a}</div><div class=text><p>{b}<p>{c}<p>{d}</div>",
+    "lead_and_article": "<div class=lead>{t}<p>{a}</div><article><p>{b}<p>{c}<p>{d}</article>",
+    "wrapped": "<div><div class=x>{t}<p>{a}</div></div><div><div><p>{b}<p>{c}<p>{d}</div></div>",
+    "single_paragraphs": "<div>{t}<p>{a}<div class=x><p>{b}<p>{c}</div><div><p>{d}</div></div>",
+    "breaks": "<div>{t}<div class=x>{a}<br><br>{b}</div><div class=y>{c}<br><br>{d}</div></div>",
+    "interrupted": """<div>{t}<div class=x><p>{a}<p>{b}</div><aside><p>{note}</aside>{links}
+        <div class=y><p>{c}<p>{d}</div></div>""",
+}
+
+
+@pytest.mark.parametrize("words", [(40, 40, 40, 40), (15, 90, 90, 90), (90, 90, 20, 20)])
+@pytest.mark.parametrize("layout", SPREAD_LAYOUTS)
+def test_an_article_in_several_containers_is_whole(layout, words):
+    blocks = {name: prose(name, count) for name, count in zip("abcd", words)}
+    page = "<div><p>{note}</div>" + SPREAD_LAYOUTS[layout] + "<div>{links}<p>{note}</div>"
+    text = main_text(page.format(t=PARTS["title"], **blocks, **PARTS))
+    assert text.split("\n") == [TITLE, *blocks.values()]
+
+
+def test_headings_between_containers_stay_and_unnamed_comments_go():
+    page = "<div><div>{title}{upper}</div><h3>Next</h3><div class=more>{lower}</div>{talk}</div>"
+    assert main_text(page.format(**PARTS)) == ARTICLE.replace("Part two", "Next\nPart two")
+
+
 def test_the_page_title_tells_the_headline_from_the_name_of_the_site():
     page = """<title>A title | Site</title><div><h1>Site</h1><p>{note}</div>
         <div><h2>A title</h2>{upper}{lower}</div>"""
