@@ -13,7 +13,7 @@ from itertools import accumulate
 
 import numpy as np
 
-from hitparade.llm.batches import bounded_slices, offsets, ranges, run_starts
+from hitparade.llm.batches import bounded_slices, offsets, owners, ranges, run_starts
 
 K1, B = 1.2, 0.75
 
@@ -30,8 +30,13 @@ class Bm25Index:
     out of every entry that has enough other terms.
     """
 
-    def __init__(self, entry: np.ndarray, term: np.ndarray, n_terms: int):
-        """Index the occurrences of ``term`` in ``entry``, both numbered from zero."""
+    def __init__(
+        self, entry: np.ndarray, term: np.ndarray, n_terms: int, boosts: np.ndarray | None = None
+    ):
+        """Index the occurrences of ``term`` in ``entry``, both numbered from zero.
+
+        ``boosts`` multiply the scores of the entries, for those that need a lower threshold.
+        """
         lengths = np.bincount(entry)
         n_entries = len(lengths)
         pairs, frequency = np.unique(term.astype(np.int64) * n_entries + entry, return_counts=True)
@@ -46,6 +51,8 @@ class Bm25Index:
         term, entry, weight = term[indexed], entry[indexed], weight[indexed]
         self.entries = entry
         self.impacts = weight / np.bincount(entry, weight)[entry]
+        if boosts is not None:
+            self.impacts *= boosts[entry]
         self.term_bounds = offsets(np.bincount(term, minlength=n_terms))
         self._term_maxima = np.zeros(n_terms)
         np.maximum.at(self._term_maxima, term, self.impacts)
@@ -57,6 +64,24 @@ class Bm25Index:
         self._blocks_of_term = np.bincount(term[starts], minlength=n_terms)
         self._first_block = offsets(self._blocks_of_term)
 
+    def weakest_scores(self, entry: np.ndarray, term: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        """Per entry, a lower bound on the score of any ``widths`` of its words in a row.
+
+        The occurrences are the indexed ones, in order. Runs of stop words alone do not count.
+        """
+        n_entries = len(widths)
+        postings = owners(np.diff(self.term_bounds)).astype(np.int64) * n_entries + self.entries
+        keys = term.astype(np.int64) * n_entries + entry
+        at = np.minimum(np.searchsorted(postings, keys), len(postings) - 1)
+        indexed = postings[at] == keys
+        each = self.impacts / np.bincount(at[indexed], minlength=len(postings))
+        sums = np.append(0, np.cumsum(each[at] * indexed))
+        stop = np.arange(len(entry)) + widths[entry]
+        start = np.flatnonzero(stop <= offsets(np.bincount(entry))[entry + 1])
+        scores, weakest = sums[stop[start]] - sums[start], np.ones(n_entries)
+        np.minimum.at(weakest, entry[start[scores > 0]], scores[scores > 0])
+        return weakest
+
     def search(
         self, query: np.ndarray, term: np.ndarray, threshold: float
     ) -> Iterator[tuple[int, int, float]]:

@@ -1,8 +1,9 @@
 """Finding test items in training text: BM25 retrieval for every passage, then a word-order check.
 
-Items are indexed in pieces of up to ``PIECE_WORDS`` words. Passages are twice as long and overlap
-by half, so a piece that occurs in a document lies wholly within one of its passages. Words are
-compared without case, punctuation or differences in Unicode form.
+Items are indexed in pieces of up to ``PIECE_WORDS`` words, and so are their questions and answers,
+as each of these can leak alone. Passages are twice as long and overlap by half, so a piece that
+occurs in a document lies wholly within one of its passages. Words are compared without case,
+punctuation or differences in Unicode form.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ PIECE_WORDS = 64
 
 _PHRASE_WORDS = 4
 _SHORTEST_ITEM = 5
+_ROUNDING = 1e-6
 _MEASURES = "bm25_share DOUBLE, question_overlap DOUBLE, answer_overlap DOUBLE"
 _SEPARATORS = r"[^\pL\pN\pM]+"
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
@@ -45,8 +47,9 @@ _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 class LeakRule:
     """When an item counts as present in a document.
 
-    A passage retrieves an item with ``min_bm25_share`` of the score that a copy would get. The
-    overlap of a question or an answer is the share of its words that lie in four-word phrases
+    A passage retrieves an item with ``min_bm25_share`` of the score that a copy of the item, of its
+    question or of its answer would get, or with less if an excerpt that counts would score less.
+    The overlap of a question or an answer is the share of its words that lie in four-word phrases
     found around that passage. One of the two must reach ``min_overlap``, and ``min_words`` words
     or the whole item must be found.
     """
@@ -95,7 +98,7 @@ def find_leaks(
     arrow_schema = to_arrow_schema(schema)
 
     def scan(shard: DataFrame) -> DataFrame:
-        shared = spark.sparkContext.broadcast(_Benchmark(shard.toArrow(), not answer_column))
+        shared = spark.sparkContext.broadcast(_Benchmark(shard.toArrow(), not answer_column, rule))
 
         def search(batches):
             for batch in small_batches(batches):
@@ -140,9 +143,9 @@ def drop_contaminated(
 
 
 class _Benchmark:
-    """Test items as sequences of term numbers, and the index of their pieces."""
+    """Test items as sequences of term numbers, indexed whole and by the parts that can leak."""
 
-    def __init__(self, items: pa.Table, ends_with_answer: bool):
+    def __init__(self, items: pa.Table, ends_with_answer: bool, rule: LeakRule):
         self.ids = items["item_id"].combine_chunks()
         parts = pa.concat_arrays([items[name].combine_chunks() for name in ("question", "answer")])
         item_by_item = np.arange(len(parts)).reshape(2, -1).T.ravel()
@@ -153,13 +156,34 @@ class _Benchmark:
         self.bounds = offsets(lengths)
         self.question_lengths = lengths - lengths // 3 if ends_with_answer else sizes[0::2]
 
-        pieces = np.where(lengths >= _SHORTEST_ITEM, -(-lengths // PIECE_WORDS), 0)
-        item = owners(lengths)
-        position = np.arange(len(item)) - self.bounds[item]
-        piece = offsets(pieces)[item] + position * pieces[item] // lengths[item]
-        self.item_of_piece, self.index = owners(pieces), None
-        if (usable := pieces[item] > 0).any():
-            self.index = Bm25Index(piece[usable], self.terms[usable], len(self.vocabulary))
+        usable, self.indexes = lengths >= _SHORTEST_ITEM, []
+        self._add_index(np.arange(len(lengths)), lengths, usable)
+        item = np.arange(len(lengths)).repeat(2)
+        sizes = np.column_stack([self.question_lengths, lengths - self.question_lengths]).ravel()
+        self._add_index(item, sizes, usable[item] & (sizes >= rule.min_words), rule)
+
+    def _add_index(
+        self, item: np.ndarray, sizes: np.ndarray, wanted: np.ndarray, rule: LeakRule | None = None
+    ):
+        """Cut the terms into stretches of these ``sizes``, and index the ``wanted`` in pieces.
+
+        With a ``rule``, a piece is boosted until the weakest excerpt that it accepts is retrieved.
+        """
+        pieces = np.where(wanted, -(-sizes // PIECE_WORDS), 0)
+        stretch = owners(sizes)
+        position = np.arange(len(stretch)) - offsets(sizes)[stretch]
+        piece = offsets(pieces)[stretch] + position * pieces[stretch] // sizes[stretch]
+        if not (usable := pieces[stretch] > 0).any():
+            return
+        piece, terms, boosts = piece[usable], self.terms[usable], np.ones(pieces.sum())
+        index = Bm25Index(piece, terms, len(self.vocabulary))
+        if rule:
+            fewest = np.where(pieces[owners(pieces)] == 1, rule.min_words, 1)
+            widths = np.maximum(fewest, (rule.min_overlap * np.bincount(piece)).astype(np.int64))
+            weakest = index.weakest_scores(piece, terms, widths) * (1 - _ROUNDING)
+            boosts = np.maximum(1, rule.min_bm25_share / weakest)
+            index = Bm25Index(piece, terms, len(self.vocabulary), boosts)
+        self.indexes.append((index, item[owners(pieces)], boosts))
 
     def leaks(self, documents: pa.RecordBatch, rule: LeakRule) -> list:
         """The columns of ``find_leaks``. Where an item occurs twice, the fuller copy counts."""
@@ -177,7 +201,7 @@ class _Benchmark:
 
     def _retrieve(self, texts: pa.Array, threshold: float) -> Iterator[tuple]:
         """Each hit's text, item and score, and the text's terms as far as the item can reach."""
-        if self.index is None:
+        if not self.indexes:
             return
         vocabulary, codes, sizes = _terms(texts)
         terms = pc.index_in(vocabulary, self.vocabulary).fill_null(-1).to_numpy()[codes]
@@ -188,8 +212,13 @@ class _Benchmark:
         half = (known - bounds[text]) // PIECE_WORDS
         both = [np.maximum(half - 1, 0), np.minimum(half, passages[text] - 1)]
         query = np.concatenate([first_passage[text] + passage for passage in both])
-        for passage, piece, share in self.index.search(query, np.tile(terms[known], 2), threshold):
-            row, item = text_of_passage[passage], self.item_of_piece[piece]
+        asked, hits = np.tile(terms[known], 2), {}
+        for index, item_of_piece, boosts in self.indexes:
+            for passage, piece, share in index.search(query, asked, threshold):
+                hit = passage, item_of_piece[piece]
+                hits[hit] = max(hits.get(hit, 0), share / boosts[piece])
+        for (passage, item), share in hits.items():
+            row = text_of_passage[passage]
             start = (passage - first_passage[row]) * PIECE_WORDS
             reach = self.bounds[item + 1] - self.bounds[item]
             whole = terms[bounds[row] : bounds[row + 1]]

@@ -73,6 +73,28 @@ def test_question_and_answer_are_measured_apart(spark):
     assert bag(drop_contaminated(rows, leaks)) == bag(rows.where("doc_id >= 4"))
 
 
+def test_the_last_third_of_an_item_is_a_leak_by_itself(spark):
+    words = {n: ITEMS[n].split() for n in range(41)}
+    answers = {n: item[-(len(item) // 3) :] for n, item in words.items()}
+    padding = ["filler"] * 100
+    rows = documents(spark, [(n, " ".join(padding + answers[n] + padding)) for n in answers])
+    leaks = find_leaks(rows, table(spark, "item_id BIGINT, text STRING", ITEMS.items()))
+    expected = [(n, n, 0, 1) for n, answer in answers.items() if len(answer) >= 10]
+    assert bag(leaks.drop("bm25_share")) == bag(expected)
+
+
+def test_half_an_answer_is_found_though_its_words_are_common(spark):
+    common = [f"common{n}" for n in range(9)]
+    answer = [*common, *(f"rare{n}" for n in range(11))]
+    other = [*common[::-1], "end"]
+    items = [(n, prose(n, 40), " ".join(other if n else answer)) for n in range(20)]
+    items = table(spark, "item_id BIGINT, text STRING, answer STRING", items)
+    rows = documents(spark, [(1, " ".join(answer[:10])), (2, " ".join(answer[1:10]))])
+    leaks = find_leaks(rows, items, answer_column="answer")
+    assert bag(leaks) == bag(leaks.where("bm25_share < 0.1"))
+    assert bag(leaks.drop("bm25_share")) == bag([(1, 0, 0, 0.5)])
+
+
 @pytest.mark.parametrize("rows, items", [([], ITEMS.items()), ([(1, "a")], []), ([], [])])
 def test_empty_tables(spark, rows, items):
     given = documents(spark, rows)
