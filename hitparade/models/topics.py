@@ -1,6 +1,6 @@
 """Explaining each day's new top entries as topics: titles that rose and faded together."""
 
-import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -11,6 +11,7 @@ from hitparade.analytics.trends import days_of_listed_pages
 from hitparade.functions.clock import view_date
 from hitparade.functions.vectors import dot
 from hitparade.operators.calendar import time_span
+from hitparade.operators.numbering import number_rows
 from hitparade.operators.pages import identified, sum_views, unblocked_totals, viewed
 from hitparade.operators.ranking import rank_in_group
 from hitparade.schemas import PAGE
@@ -21,8 +22,7 @@ from hitparade.storage import materialize
 DAYS_BEFORE, DAYS_AFTER = 1, 2
 HOURS = (DAYS_BEFORE + 1 + DAYS_AFTER) * 24
 
-# Alike curves have their mean hours close together, so they are sought in buckets this wide.
-BUCKET_HOURS = 12
+# A task places one block of so many curves. No result depends on the number.
 CURVES_PER_TASK = 5000
 
 TITLE_DAY = ["view_date", "page_title"]
@@ -54,7 +54,7 @@ def co_trending_topics(
     entries = materialize(_surging_entries(rows, blocklist, k, min_rise, first_day), "surges")
     curves = materialize(_curves(rows, entries, min_views), "title-curves")
 
-    leaders = _topic_leaders(curves, math.acos(min_similarity))
+    leaders = _topic_leaders(curves, min_similarity)
     centres = curves.selectExpr("view_date", "page_title AS topic_title", "vector AS centre")
     placed = (
         leaders.withColumnRenamed("leader", "topic_title")
@@ -107,7 +107,7 @@ def _surging_entries(
 
 
 def _curves(rows: DataFrame, entries: DataFrame, min_views: int) -> DataFrame:
-    """Per day and title: its ``views``, its ``mean_hour`` and the roots of its hours' shares."""
+    """Per day and title: its ``views`` and the roots of its hours' shares."""
     around = (
         entries.withColumn("views", F.sum("count_views").over(Window.partitionBy(*TITLE_DAY)))
         .where(F.col("views") >= min_views)
@@ -125,77 +125,65 @@ def _curves(rows: DataFrame, entries: DataFrame, min_views: int) -> DataFrame:
         .agg(
             F.expr("map_from_entries(collect_list((slot, n))) AS curve"),
             F.expr("sum(n) AS total"),
-            F.expr("sum(slot * n) / sum(n) AS mean_hour"),
         )
         .selectExpr(
             *TITLE_DAY,
             "views",
-            "mean_hour",
             f"transform(sequence(0, {HOURS - 1}), h -> sqrt(nvl(curve[h], 0) / total)) AS vector",
         )
     )
 
 
-def _topic_leaders(curves: DataFrame, max_angle: float) -> DataFrame:
+def _topic_leaders(curves: DataFrame, min_similarity: float) -> DataFrame:
     """Give each day's titles the ``leader`` of their topic.
 
-    Topics first form within the parts of a bucket. Their leaders then meet in buckets shifted by
-    half, to join what a border had parted. If such a bucket needs several parts, these are paired
-    in rounds, so that any two leaders of a bucket meet however large it is.
+    From the most viewed down, a curve joins the nearest leader so far if their cosine reaches
+    ``min_similarity``, and otherwise leads. A day is cut into blocks in that order. Each turn
+    settles one block and shows its leaders to all later ones, so the cuts change nothing.
     """
-    alone = _in_parts(curves.withColumn("radius", F.lit(0.0)), 0)
-    gathered = materialize(_gather(alone, max_angle), "topics")
-    members = gathered.select(*TITLE_DAY, "leader")
-    founders = curves.join(gathered.where("page_title = leader"), TITLE_DAY, "left_semi")
-    founders = materialize(_in_parts(founders, BUCKET_HOURS // 2), "topic-founders")
-    for turn in range(founders.agg(F.max("parts")).first()[0] or 0):
-        paired = (
-            founders.where(F.col("parts") > turn)
-            .join(gathered.where("page_title = leader").drop("leader"), TITLE_DAY)
-            .withColumn("part", F.least("part", F.pmod(turn - F.col("part"), "parts")))
-        )
-        gathered = materialize(_gather(paired, max_angle), "topics")
-        moves = gathered.selectExpr("view_date", "page_title AS leader", "leader AS new_leader")
-        moved = members.join(moves, ["view_date", "leader"], "left").select(
-            *TITLE_DAY, F.coalesce("new_leader", "leader").alias("leader")
-        )
-        members = materialize(moved, "topic-leaders")
-    return members
-
-
-def _in_parts(curves: DataFrame, shift: int) -> DataFrame:
-    """Add each curve's ``bucket``, the number of ``parts`` that this needs, and its ``part``."""
-    bucketed = curves.withColumn("bucket", F.floor((F.col("mean_hour") + shift) / BUCKET_HOURS))
-    parts = F.ceil(F.count("*") / CURVES_PER_TASK).alias("parts")
-    one_per_bucket = F.broadcast(bucketed.groupBy("view_date", "bucket").agg(parts))
-    return bucketed.join(one_per_bucket, ["view_date", "bucket"]).withColumn(
-        "part", F.pmod(F.xxhash64("page_title"), "parts")
+    by_views = F.asc("view_date"), F.desc("views"), F.asc("page_title")
+    ordered = number_rows(curves, *by_views, name="n")
+    one_per_day = F.broadcast(ordered.groupBy("view_date").agg(F.min("n").alias("first_n")))
+    waiting = ordered.join(one_per_day, "view_date").selectExpr(
+        *TITLE_DAY,
+        "vector",
+        "n AS place",
+        f"(n - first_n) DIV {CURVES_PER_TASK} AS block",
+        "string(NULL) AS leader",
+        "double('-inf') AS cosine",
     )
-
-
-def _gather(curves: DataFrame, max_angle: float) -> DataFrame:
-    """Give each curve the ``leader`` of its topic, and each leader its topic's new ``radius``.
-
-    From the most viewed down, a curve joins the nearest leader of its part if all within its own
-    radius stays inside ``max_angle``, and otherwise leads.
-    """
-
-    def follow_leaders(bucket: pd.DataFrame) -> pd.DataFrame:
-        bucket = bucket.sort_values(["views", "page_title"], ascending=[False, True])
-        vectors, radius = np.stack(bucket["vector"]), bucket["radius"].to_numpy(copy=True)
-        leaders, chosen = [], np.arange(len(bucket))
-        for row, vector in enumerate(vectors):
-            reach = np.arccos(np.minimum(1, vectors[leaders] @ vector)) + radius[row]
-            if reach.min(initial=np.inf) <= max_angle:
-                chosen[row] = leaders[reach.argmin()]
-                radius[chosen[row]] = max(radius[chosen[row]], reach.min())
-            else:
-                leaders.append(row)
-        leader = bucket["page_title"].to_numpy()[chosen]
-        return bucket[TITLE_DAY].assign(leader=leader, radius=radius)
-
-    schema = "view_date DATE, page_title STRING, leader STRING, radius DOUBLE"
-    return curves.groupBy("view_date", "bucket", "part").applyInPandas(follow_leaders, schema)
+    tasks = waiting.selectExpr("view_date", "block AS task").distinct()
+    settled = []
+    for turn in range((waiting.agg(F.max("block")).first()[0] or 0) + 1):
+        current = waiting.where(F.col("block") == turn)
+        shown = current.join(F.broadcast(tasks.where(F.col("task") >= turn)), "view_date")
+        later = waiting.where(F.col("block") > turn).withColumn("task", F.col("block"))
+        waiting = materialize(_gather(shown.unionByName(later), turn, min_similarity), "topics")
+        settled.append(waiting.where(F.col("block") == turn).select(*TITLE_DAY, "leader"))
+    return reduce(lambda found, more: found.unionByName(more), settled)
+
+
+def _gather(paired: DataFrame, turn: int, min_similarity: float) -> DataFrame:
+    """Each task's block, with every curve's nearest ``leader`` up to the block of this ``turn``."""
+
+    def follow_leaders(curves: pd.DataFrame) -> pd.DataFrame:
+        curves = curves.sort_values("place")
+        titles, may_lead = curves["page_title"].to_numpy(), (curves["block"] == turn).to_numpy()
+        leader, cosine = curves["leader"].tolist(), curves["cosine"].tolist()
+        leaders, centres = [], np.empty((may_lead.sum(), HOURS))
+        for row, vector in enumerate(curves["vector"]):
+            # The last bits of a product depend on the size of the matrix, and must not break ties.
+            cosines = (centres[: len(leaders)] @ vector).round(12)
+            if cosines.max(initial=-np.inf) > cosine[row]:
+                leader[row], cosine[row] = leaders[cosines.argmax()], cosines.max()
+            if may_lead[row] and cosine[row] < min_similarity:
+                leader[row], centres[len(leaders)] = titles[row], vector
+                leaders.append(titles[row])
+        placed = curves.assign(leader=leader, cosine=cosine)
+        return placed[placed["block"] == placed["task"]].drop(columns="task")
+
+    schema = paired.drop("task").schema.toNullable()
+    return paired.groupBy("view_date", "task").applyInPandas(follow_leaders, schema)
 
 
 def _shape(last_day: Column) -> Column:

@@ -225,3 +225,18 @@ def test_a_day_has_as_many_topics_as_it_has_events(spark, monkeypatch, curves_pe
     events = {f"{n}_{code}": f"{n}_a" for n in range(12) for code in "abc"}
     assert result.topic_title.to_dict() == events | {"Unrelated": "Unrelated", "Rare": "Rare"}
     assert result.topic_shape["Rare"] == "sparse"
+
+
+@pytest.mark.parametrize("curves_per_task", [5000, 4])
+def test_noisy_events_stay_whole_however_they_are_dealt_out(spark, monkeypatch, curves_per_task):
+    monkeypatch.setattr(topics, "CURVES_PER_TASK", curves_per_task)
+    rows = [(hour, "aa", "Steady", 50) for hour in range(96)]
+    # Each title has a twentieth of its views in an hour of its own, so all cosines are 0.95.
+    for n, own_hour in enumerate([25, 47, 26, 46, 27, 45, 28, 44]):
+        rows += [(36, "aa", f"Noon_{n}", 19 * (30 - n)), (own_hour, "aa", f"Noon_{n}", 30 - n)]
+    # This one is close to the second title, but not to the first.
+    rows += [(36, "aa", "Fringe", 75), (47, "aa", "Fringe", 25)]
+    result = table(co_trending_topics(counts(spark, rows), blocked(spark)), "page_title")
+    event = {f"Noon_{n}": "Noon_0" for n in range(8)}
+    assert result.topic_title.to_dict() == event | {"Fringe": "Fringe"}
+    assert result.similarity["Noon_7"] == pytest.approx(0.95)
