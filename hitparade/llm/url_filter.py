@@ -1,6 +1,6 @@
 """Judging URLs by explicit rules and by a tree of path templates learned per host.
 
-Numbers and identifiers in a path become wildcards at once. The tree then grows one level at a time
+Numbers and identifiers in a path become wildcards at once. The tree then grows from fork to fork
 over the counts of these *shapes*. A segment keeps a branch of its own if it is frequent and not
 known to behave like its siblings. All others merge into the branch ``*``, and so do their subtrees.
 A template is rejected if its labelled URLs are nearly all bad, after smoothing.
@@ -13,6 +13,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +58,7 @@ class TemplateTree:
     max_z: float = 2.0
     prior_labels: float = 2.0
     min_purity: float = 0.7
-    levels: int = 6
+    levels: int | None = None
 
 
 def url_host(url: Column | str) -> Column:
@@ -82,8 +83,8 @@ def judge_urls(
     """Per row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
 
     ``is_bad`` is a row's label, or null. The longest rule that fits decides, a block before an
-    allow of the same length, and otherwise the template does. The last of the tree's ``levels``
-    takes the whole rest of a longer path.
+    allow of the same length, and otherwise the template does. The tree is as deep as the paths,
+    unless it is given ``levels``: the last of these then takes the whole rest of a longer path.
 
     A null URL, or one without ``://``, has an empty host and path. Repeated rows all count and are
     all returned. Without labels no template is rejected. Other columns are ignored.
@@ -128,13 +129,14 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 
 def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each host and shape with its number of ``urls``, its ``template`` and that one's purity."""
-    segments = F.array_remove(F.split("shape", "/+", tree.levels), "")
-    shapes = materialize(shapes.withColumn("template", F.lit("")), "url-shapes")
-    totals = shapes.agg(F.max(F.size(segments)), F.sum("labelled"), F.sum("bad")).first()
-    depth, labelled, bad = (total or 0 for total in totals)
-    for level in range(depth):
-        grown = _grow(shapes.withColumn("segment", F.get(segments, level)), tree)
-        shapes = materialize(grown, "url-shapes")
+    segments = F.array_remove(F.split("shape", "/+", tree.levels or -1), "")
+    shapes = shapes.withColumns({"template": F.lit(""), "rest": segments})
+    steps = [materialize(shapes, "url-shapes")]
+    totals = steps[0].agg(F.sum("labelled"), F.sum("bad")).first()
+    labelled, bad = (total or 0 for total in totals)
+    while not (growing := steps[-1].where("size(rest) > 0")).isEmpty():
+        steps.append(materialize(_grow(growing, tree), "url-shapes"))
+    shapes = reduce(lambda found, more: found.unionByName(more), steps).where("size(rest) = 0")
 
     prior = tree.prior_labels * min(0.5, bad / max(1, labelled))
     purity = F.try_divide(F.sum("bad") + prior, F.sum("labelled") + tree.prior_labels)
@@ -148,29 +150,66 @@ def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _grow(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Extend each shape's template by its next ``segment``, or by ``*`` if that one merges."""
-    parent = ["host", "template"]
+    """Move segments from each shape's ``rest`` to its template, up to and with the next fork.
+
+    A segment that merges becomes ``*``. Before the fork, all shapes of a template take the same
+    steps, its ``stem``, so a long path costs no more passes than a short one.
+    """
+    shapes = shapes.withColumn("parent", F.unhex(F.sha2(F.concat("host", "template"), 256)))
+    branches = materialize(_branches(shapes, tree), "url-branches")
+    stems = materialize(_stems(branches), "url-stems")
+    kept = ["host", "shape", *_COUNTS]
+    walked = join_spread(shapes, stems, ["parent"], "all_shapes").selectExpr(
+        *kept,
+        "parent",
+        "concat_ws('/', template, slice(stem, 1, size(rest))) AS template",
+        "size(stem) AS level",
+        "get(rest, size(stem)) AS segment",
+        "slice(rest, size(stem) + 2, size(rest)) AS rest",
+    )
+    key = ["parent", "level", "segment"]
+    own_branches = branches.where("segment IS NOT NULL").select(*key, "shapes")
+    named = join_spread(walked.where("segment IS NOT NULL"), own_branches, key, "shapes", "left")
+    step = F.expr("if(shapes IS NULL, '*', segment)")
+    forked = named.select(*kept, F.concat_ws("/", "template", step).alias("template"), "rest")
+    return forked.unionByName(walked.where("segment IS NULL").select(*forked.columns))
+
+
+def _branches(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Every ``level`` below each parent, with any ``segment`` that keeps a branch there.
+
+    The parent's shapes are judged together, which holds down to its first fork.
+    """
+    place = ["parent", "level"]
     branches = (
-        shapes.where("segment IS NOT NULL")
-        .groupBy(*parent, "segment")
+        shapes.select("parent", *_COUNTS, F.posexplode("rest").alias("level", "segment"))
+        .groupBy(*place, "segment")
         .agg(F.count("*").alias("shapes"), *(F.sum(name).alias(name) for name in _COUNTS))
     )
-    families = branches.groupBy(*parent).agg(
-        F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad")
+    families = branches.groupBy(*place).agg(
+        *(F.sum(name).alias(f"all_{name}") for name in ("shapes", "labelled", "bad"))
     )
     # The two-proportion z-test of a branch against its siblings, multiplied out.
     rate = F.try_divide("all_bad", "all_labelled")
     others = 1 - F.try_divide("labelled", "all_labelled")
     variance = F.col("labelled") * rate * (1 - rate) * others
     differs = F.pow(F.col("bad") - F.col("labelled") * rate, 2) > tree.max_z**2 * variance + 1e-9
-    own_branches = (
-        join_null_safe(branches.where(F.col("urls") >= tree.min_urls), families, parent)
-        .where((F.col("labelled") < tree.min_labels) | (others == 0) | differs)
-        .select(*parent, "segment", "shapes")
+    is_own = (F.col("labelled") < tree.min_labels) | (others == 0) | differs
+    frequent = branches.where(F.col("urls") >= tree.min_urls)
+    return join_null_safe(families, frequent, place, "left").select(
+        *place, F.when(is_own, F.col("segment")).alias("segment"), "shapes", "all_shapes"
+    )
+
+
+def _stems(branches: DataFrame) -> DataFrame:
+    """Per parent, the steps before the first level at which a branch takes only some shapes."""
+    levels = branches.groupBy("parent", "level", "all_shapes").agg(
+        F.expr("nvl(max(segment), '*') AS step"),
+        F.expr("any(segment IS NOT NULL AND shapes < all_shapes) AS forks"),
     )
-    named = join_spread(
-        shapes, materialize(own_branches, "url-branches"), [*parent, "segment"], "shapes", "left"
+    parents = levels.groupBy("parent").agg(
+        F.expr("max(all_shapes) AS all_shapes"),
+        F.expr("sort_array(collect_list((level, step))).step AS steps"),
+        F.expr("int(nvl(min(level) FILTER (WHERE forks), count(*))) AS fork"),
     )
-    step = F.expr("CASE WHEN shapes IS NOT NULL THEN segment WHEN segment IS NOT NULL THEN '*' END")
-    extended = named.withColumn("template", F.concat_ws("/", "template", step))
-    return extended.select("host", "shape", *_COUNTS, "template")
+    return parents.selectExpr("parent", "all_shapes", "slice(steps, 1, fork) AS stem")

@@ -64,5 +64,20 @@ def test_templates_generalise_merge_and_reject(spark, monkeypatch, rows_per_salt
     assert judged["a.org/offer/99.html"].purity == pytest.approx((12 + 2 * 22 / 97) / (12 + 2))
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    cases = [("http://c.org" + "/a" * 50_000, None, "/*" * 50_000, "allow")]
+    for word in SYLLABLES:
+        for branch, spam, verdict in (("ads", True, "block"), ("news", False, "allow")):
+            for host, path, template in (
+                ("a.org", "/a/b/c/d/e", "/a/b/c/d/e"),
+                ("b.org", f"/{word}" + "/x" * 2000, "/*" + "/x" * 2000),
+            ):
+                url = f"http://{host}{path}/{branch}/{word}"
+                cases.append((url, spam, f"{template}/{branch}/*", verdict))
+    pages = table(spark, SCHEMA, [(n, *case[:2]) for n, case in enumerate(cases)])
+    result = judge_urls(pages, F.col("spam")).select("page_id", "template", "verdict")
+    assert bag(result) == bag((n, *case[2:]) for n, case in enumerate(cases))
+
+
 def test_an_empty_table(spark):
     assert judge_urls(table(spark, SCHEMA, []), F.col("spam"), URL_RULES).collect() == []
