@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hitparade import schemas
 from hitparade.functions import clock
 from hitparade.operators.calendar import delivered_hours, in_hours, under_both_grains
-from hitparade.operators.pages import sum_views, unblocked_totals
+from hitparade.operators.pages import combine_if_hot, sum_views, unblocked_by_page
 from hitparade.operators.ranking import top_k_with_ties
 from hitparade.plans.lake import CountLake
 from hitparade.settings import DEFAULT_TOP_RANK
@@ -85,21 +85,30 @@ class RankedLake:
         self._months.replace(sum_views(counts, month), months)
 
         all_months = [(day.replace(month=n),) for (day,) in months for n in range(1, 13)]
-        long_periods = self._months.read(all_months).select(
-            *schemas.PAGE, "count_views", clock.calendar_periods("month", "month", "year")
+        long_periods = (
+            self._unblocked(self._months.read(all_months))
+            .select("*", clock.calendar_periods("month", "month", "year"))
+            .where((F.col("grain") == "year") | F.col("month").isin([day for (day,) in months]))
+            .withColumn("period_start", F.col("period_start").cast("timestamp_ntz"))
         )
         day_hours = {hour.replace(hour=n) for hour in hours for n in range(24)}
-        short_periods = under_both_grains(in_hours(counts, day_hours)).select(long_periods.columns)
-        folder = F.concat_ws("/", "grain", F.to_date("period_start"), F.hour("period_start"))
-        rows = short_periods.union(
-            long_periods.withColumn("period_start", F.col("period_start").cast("timestamp_ntz"))
-        ).where(folder.isin(["/".join(map(str, period)) for period in periods]))
-
-        totals = unblocked_totals(rows, self._blocklist, *PERIOD)
-        ranked = top_k_with_ties(totals, [*PERIOD, "domain_code"], self._k)
+        is_touched = F.col("hour_ts").isin([clock.moment(hour) for hour in hours])
+        in_days = in_hours(counts, day_hours)
+        hourly = combine_if_hot(in_days, lambda rows: sum_views(rows, "hour_ts"))
+        short_periods = under_both_grains(self._unblocked(hourly))
+        short_periods = short_periods.where((F.col("grain") == "day") | is_touched)
+
+        ranked = self._top_pages(short_periods).unionByName(self._top_pages(long_periods))
         folders = {"day": F.to_date("period_start"), "hour": F.hour("period_start")}
         self._rankings.replace(ranked.withColumns(folders), periods)
 
+    def _unblocked(self, rows: DataFrame) -> DataFrame:
+        """Rows are shuffled before they are copied for each grain, and totalled where they land."""
+        return unblocked_by_page(rows, self._blocklist, rows.count())
+
+    def _top_pages(self, rows: DataFrame) -> DataFrame:
+        return top_k_with_ties(sum_views(rows, *PERIOD), [*PERIOD, "domain_code"], self._k)
+
 
 def _periods_of(hours: Iterable[datetime]) -> set[tuple]:
     """The grain, first day and first clock hour of each period that holds one of the hours."""

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from hitparade.analytics.blocklist import near_misses
+from hitparade.operators import pages
+from hitparade.plans.restate import RankedLake
 from tests.helpers import bag, blocked, counts
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -34,8 +36,32 @@ def written(spark, plan_of, monkeypatch):
     return plans
 
 
+def shuffles(*plans):
+    """The keys of every shuffle in some plans."""
+    return re.findall(r"- Exchange \w+partitioning\((.*), \d+\)", "\n".join(plans))
+
+
 def test_near_misses_broadcast_no_titles_or_variants(spark, plan_of):
     rows = counts(spark, [(0, "aa", title, 2) for title in ("Spam", "spam", "Spa", "Eggs")])
     result = near_misses(rows, blocked(spark, ("aa", "Spam")))
     assert "Broadcast" not in plan_of(result)
     assert bag(result) == bag([("aa", "spam", "Spam", 0, 2), ("aa", "Spa", "Spam", 1, 2)])
+
+
+def test_a_ranked_lake_shuffles_no_copy_of_the_rows_per_grain(spark, tmp_path, written):
+    lake = RankedLake(spark, str(tmp_path), blocked(spark, ("aa", "Spam")), k=1)
+    rows = [(0, "aa", "A", 2), (0, "aa", "A", 2), (0, "aa", "B", 3), (0, "aa", "Spam", 9)]
+    lake.store_archive(counts(spark, rows))
+    assert "domain_code, page_title" in shuffles(*written)
+    assert "grain, period_start, domain_code, page_title" not in shuffles(*written)
+    assert bag(lake.rankings().drop("period_start")) == bag(
+        (grain, "aa", 4, "A", 1) for grain in ("hour", "day", "month", "year")
+    )
+
+
+def test_rows_are_combined_early_only_if_a_page_is_hot(spark, monkeypatch):
+    rows = counts(spark, [(0, "aa", None, 1)] * 5 + [(0, "aa", "B", 1)])
+    assert pages.combine_if_hot(rows, pages.sum_views) is rows
+    monkeypatch.setattr(pages, "ROWS_PER_TASK", 4)
+    combined = pages.combine_if_hot(rows, pages.sum_views)
+    assert bag(combined) == bag([("aa", None, 5), ("aa", "B", 1)])
