@@ -112,7 +112,8 @@ def busy_hours(hourly: DataFrame, min_views: int = 100, factor: int = 10) -> Dat
     ``hourly`` has one total per hour and page. Only pages that ever reach ``min_views`` are sorted.
     """
     is_high = F.col("count_views") >= min_views
-    contenders = hourly.join(hourly.where(is_high).select(*PAGE), list(PAGE), "left_semi")
+    high_pages = hourly.where(is_high).select(*PAGE).distinct()
+    contenders = hourly.join(high_pages.hint("shuffle_hash"), list(PAGE), "left_semi")
     day_before = Window.partitionBy(*PAGE).orderBy(hour_number()).rangeBetween(-24, -1)
     return (
         contenders.withColumn("prior_views", F.zeroifnull(F.sum("count_views").over(day_before)))

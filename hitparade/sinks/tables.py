@@ -36,14 +36,17 @@ class PartitionedTable:
         """Add rows. After a stop they may be there twice, so their readers must not mind that."""
         self._writer(rows).parquet(self._folder.root, mode="append")
 
-    def replace(self, rows: DataFrame, partitions: Iterable[tuple] = ()) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Iterable[tuple] = (), in_ranges: bool = False
+    ) -> None:
         """Replace the folders that ``rows`` fall in and leave all others as they are.
 
         The innermost folders named in ``partitions`` are replaced even if no row falls in them.
+        ``in_ranges`` says that each task holds a range of folders already, so no row has to move.
         """
         names = [self._name(partition) for partition in partitions]
         before = in_parallel(self._data_files, names)
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, in_ranges).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._folder.root, mode="overwrite")
         for name, old, new in zip(names, before, in_parallel(self._data_files, names)):
             # Every write names its files anew, so an old name means that no row fell here.
@@ -51,9 +54,10 @@ class PartitionedTable:
                 nothing = self._empty.drop(*self._levels)
                 nothing.write.parquet(self._folder.path(name), mode="overwrite")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, in_ranges: bool = False) -> DataFrameWriter:
         """Rebalancing gathers a folder's rows in one task, and splits a task that gets too many."""
-        balanced = rows.select(self._empty.columns).hint("rebalance", *self._levels)
+        rows = rows.select(self._empty.columns)
+        balanced = rows if in_ranges else rows.hint("rebalance", *self._levels)
         return balanced.write.partitionBy(*self._levels)
 
     def _name(self, partition: tuple) -> str:

@@ -16,8 +16,8 @@ class BatchLog:
         schema = f"view_date DATE, {columns}, batch_id BIGINT"
         self._table = PartitionedTable(spark, path, schema, ["view_date", "batch_id"])
 
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        self._table.replace(rows.withColumn("batch_id", F.lit(batch_id)))
+    def record(self, rows: DataFrame, batch_id: int, in_ranges: bool = False) -> None:
+        self._table.replace(rows.withColumn("batch_id", F.lit(batch_id)), in_ranges=in_ranges)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of some or all days, each with its ``batch_id``."""

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hitparade import schemas
-from hitparade.functions.clock import view_date
 from hitparade.operators.calendar import arrival_batch
 from hitparade.storage import Folder, scratch_folder
 
@@ -58,15 +57,11 @@ def replay(job: StreamJob, counts: DataFrame, batches: int = 2) -> DataFrame:
     The job is stopped after each batch and restarted from its checkpoint for the next.
     """
     work = Folder(job.spark, scratch_folder(job.spark, "replay"))
-    (
-        counts.withColumns({"batch": arrival_batch(counts, batches), "day": view_date()})
-        .hint("rebalance", "day")
-        .drop("day")
-        .write.partitionBy("batch")
-        .parquet(work.path("waiting"))
-    )
+    batch_of_row = arrival_batch(counts, batches)
     for batch in range(batches):
-        if work.exists(f"waiting/batch={batch}"):
-            work.move_in(work.path(f"waiting/batch={batch}"), f"inbox/{batch}")
+        delivery = counts.where(batch_of_row == batch)
+        if not delivery.isEmpty():
+            delivery.write.parquet(work.path(f"waiting/{batch}"))
+            work.move_in(work.path(f"waiting/{batch}"), f"inbox/{batch}")
             job.catch_up(read_deliveries(job.spark, work.path("inbox")))
     return job.result()

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitparade import schemas
@@ -10,8 +10,13 @@ from hitparade.analytics.trends import busy_hours
 from hitparade.functions.clock import hour_of_day, view_date
 from hitparade.functions.deliveries import is_late
 from hitparade.operators.calendar import touched_days
-from hitparade.operators.joins import join_lookup
-from hitparade.operators.pages import identified, sum_views, unblocked_totals, viewed
+from hitparade.operators.pages import (
+    identified,
+    sum_in_ranges,
+    sum_views,
+    unblocked_by_page,
+    viewed,
+)
 from hitparade.sinks.tables import UpsertTable
 from hitparade.streaming.batch_log import BatchLog
 from hitparade.streaming.job import StreamJob
@@ -108,13 +113,14 @@ class SpikeAlerts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = identified(viewed(batch))
-        sums = unblocked_totals(rows, self._blocklist, "hour_ts")
-        self._sums.record(sums.withColumn("view_date", view_date()), batch_id)
+        sums = sum_in_ranges(rows, "hour_ts")
+        self._sums.record(sums.withColumn("view_date", view_date()), batch_id, in_ranges=True)
         days = touched_days(rows)
         renewed = {day + step * _DAY for day in days for step in (0, 1)}
-        pages = self._sums.read(days).where(F.col("batch_id") == batch_id).select(*schemas.PAGE)
         history = self._sums.read(renewed | {day - _DAY for day in days})
-        history = join_lookup(history, pages.distinct(), schemas.PAGE, "left_semi")
+        in_batch = F.bool_or(F.col("batch_id") == batch_id).over(Window.partitionBy(*schemas.PAGE))
+        history = unblocked_by_page(history, self._blocklist, history.count())
+        history = history.withColumn("in_batch", in_batch).where("in_batch")
         hours = busy_hours(sum_views(history, "hour_ts")).withColumn("view_date", view_date())
         self._alerts.upsert(hours.where(F.col("view_date").isin(renewed)), renewed, batch_id)
 

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from hitparade.analytics.blocklist import near_misses
-from hitparade.operators import pages
+from hitparade.operators import joins, pages
 from hitparade.plans.restate import RankedLake
-from tests.helpers import bag, blocked, counts
+from hitparade.streaming.job import replay
+from hitparade.streaming.monitors import SpikeAlerts
+from tests.helpers import at, bag, blocked, counts
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -65,3 +67,14 @@ def test_rows_are_combined_early_only_if_a_page_is_hot(spark, monkeypatch):
     monkeypatch.setattr(pages, "ROWS_PER_TASK", 4)
     combined = pages.combine_if_hot(rows, pages.sum_views)
     assert bag(combined) == bag([("aa", None, 5), ("aa", "B", 1)])
+
+
+def test_alerts_move_neither_deliveries_nor_copies_of_pages(spark, tmp_path, written, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    job = SpikeAlerts(spark, str(tmp_path), blocked(spark, ("aa", "Spam")))
+    rows = counts(spark, [(0, "aa", "A", 1), (1, "aa", "A", 100), (1, "aa", "Spam", 100)])
+    assert bag(replay(job, rows, batches=1)) == bag([(at(1), "aa", "A", 100, 1)])
+    delivery, sums, alerts, _ = written
+    assert shuffles(delivery) == []
+    assert len(shuffles(sums)) == 1
+    assert "explode" not in alerts
