@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from hitparade.functions import clock, settings
 from hitparade.functions.aggregates import sum_or_zero
 from hitparade.layout import Grain
-from hitparade.operators.calendar import period_table, under_both_grains
+from hitparade.operators.calendar import delivered_hours, in_hours, period_table, under_both_grains
 from hitparade.operators.joins import join_lookup
-from hitparade.operators.pages import unblocked_totals
+from hitparade.operators.pages import combine_if_hot, sum_views, unblocked_by_page
 from hitparade.operators.ranking import top_k_with_ties
 from hitparade.settings import Cut
 from hitparade.sinks.reports import mark_finished, write_reports
@@ -133,10 +133,16 @@ def _rank_snapshots(written: DataFrame, counts: DataFrame, blocklist: DataFrame)
     snapshot_hours = written.where("request_id = snapshot_id AND deepest_rank > 0").select(
         "snapshot_id", "deepest_rank", "as_of", F.explode(clock.period_hours()).alias("hour_ts")
     )
-    rows = join_lookup(counts, snapshot_hours, ["hour_ts"]).where("arrived_at <= as_of")
-    totals = unblocked_totals(rows, blocklist, "snapshot_id", "deepest_rank")
+    # Rows are shuffled before they are copied for each snapshot, and totalled where they land.
+    wanted = in_hours(counts, delivered_hours(snapshot_hours))
+    wanted = combine_if_hot(wanted, lambda rows: sum_views(rows, "hour_ts", "arrived_at"))
+    uses = wanted.groupBy("hour_ts").count().join(snapshot_hours, "hour_ts")
+    copies, deepest = uses.agg(sum_or_zero("count"), F.max("deepest_rank")).first()
+    rows = join_lookup(unblocked_by_page(wanted, blocklist, copies), snapshot_hours, ["hour_ts"])
+    totals = sum_views(rows.where("arrived_at <= as_of"), "snapshot_id", "deepest_rank")
     group = ["snapshot_id", "deepest_rank", "domain_code"]
-    return top_k_with_ties(totals, group, F.col("deepest_rank")).drop("deepest_rank")
+    ranked = top_k_with_ties(totals, group, F.col("deepest_rank"), largest_k=deepest)
+    return ranked.drop("deepest_rank")
 
 
 def _report_sizes(written: DataFrame, ranked: DataFrame) -> DataFrame:

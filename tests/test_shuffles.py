@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from hitparade import schemas
 from hitparade.analytics.blocklist import near_misses
 from hitparade.operators import joins, pages
+from hitparade.plans.requests import serve_requests
 from hitparade.plans.restate import RankedLake
 from hitparade.streaming.job import replay
 from hitparade.streaming.monitors import SpikeAlerts
-from tests.helpers import at, bag, blocked, counts
+from tests.helpers import at, bag, blocked, counts, frame
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -78,3 +80,16 @@ def test_alerts_move_neither_deliveries_nor_copies_of_pages(spark, tmp_path, wri
     assert shuffles(delivery) == []
     assert len(shuffles(sums)) == 1
     assert "explode" not in alerts
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 100])
+def test_requests_share_one_shuffle_of_pages(spark, tmp_path, written, monkeypatch, rows_per_task):
+    monkeypatch.setattr(pages, "ROWS_PER_TASK", rows_per_task)
+    views = [("Spam", 9), ("A", 2), ("A", 2), ("B", 3), (None, 3), ("C", 1), ("D", None)]
+    rows = counts(spark, [(hour, "aa", *page) for hour in range(3) for page in views])
+    asked = [(n, at(9), at(n).isoformat(), None, k, None) for n, k in enumerate(["1", "2", "2000"])]
+    requests = frame(spark, schemas.RUN_REQUESTS, asked)
+    log = serve_requests(requests, rows, blocked(spark, ("aa", "Spam")), str(tmp_path))
+    sizes = log.select("request_id", "report_rows", "report_views")
+    assert bag(sizes) == bag([(0, 1, 4), (1, 3, 10), (2, 5, 11)])
+    assert not re.search("xxhash64|snapshot_id.*page_title", "\n".join(shuffles(*written)))
