@@ -13,7 +13,7 @@ from hitparade import schemas
 from hitparade.functions import clock
 from hitparade.functions.aggregates import sum_or_zero, sums_by_slot
 from hitparade.operators.calendar import period_table, touched_days
-from hitparade.operators.pages import sum_views, unblocked_totals
+from hitparade.operators.pages import combine_if_hot, sum_views, unblocked_by_page
 from hitparade.operators.ranking import top_k_with_ties
 from hitparade.schemas import COUNT_FIELDS, PAGE
 from hitparade.settings import DEFAULT_TOP_RANK
@@ -178,7 +178,9 @@ def rank_months_and_years(
     counts: DataFrame, blocklist: DataFrame, k: int = DEFAULT_TOP_RANK
 ) -> DataFrame:
     """Each domain's top pages per month and per year. Years add up the uncut monthly totals."""
-    monthly = unblocked_totals(counts, blocklist, F.trunc(clock.view_date(), "month").alias("day"))
+    rows = counts.select(F.trunc(clock.view_date(), "month").alias("day"), *PAGE, "count_views")
+    rows = combine_if_hot(rows, lambda part: sum_views(part, "day"))
+    monthly = sum_views(unblocked_by_page(rows, blocklist, rows.count()), "day")
     periods = monthly.select("*", clock.calendar_periods("day", "month", "year"))
     totals = sum_views(periods, "grain", "period_start")
     ranked = top_k_with_ties(totals, ["grain", "period_start", "domain_code"], k)

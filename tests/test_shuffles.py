@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from hitparade import schemas
 from hitparade.analytics.blocklist import near_misses
 from hitparade.operators import joins, pages
+from hitparade.plans.lake import rank_months_and_years
 from hitparade.plans.requests import serve_requests
 from hitparade.plans.restate import RankedLake
 from hitparade.streaming.job import replay
@@ -93,3 +94,14 @@ def test_requests_share_one_shuffle_of_pages(spark, tmp_path, written, monkeypat
     sizes = log.select("request_id", "report_rows", "report_views")
     assert bag(sizes) == bag([(0, 1, 4), (1, 3, 10), (2, 5, 11)])
     assert not re.search("xxhash64|snapshot_id.*page_title", "\n".join(shuffles(*written)))
+
+
+def test_rollups_take_more_tasks_for_more_rows(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(pages, "ROWS_PER_TASK", 10)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    rows = counts(spark, [(0, "aa", str(n), -n) for n in range(10 * tasks)])
+    result = rank_months_and_years(rows, blocked(spark, ("aa", "0"), ("bb", "1")), k=1)
+    assert set(re.findall(r"\(domain_code, page_title, (\d+)\)", plan_of(result))) == {str(tasks)}
+    assert bag(result.drop("period_start")) == bag(
+        (grain, "aa", -1, "1", 1) for grain in ("month", "year")
+    )
