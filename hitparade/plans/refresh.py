@@ -146,8 +146,10 @@ def _rank_as_published(
         rows = in_hours(counts, [hour for period in top_ranks for hour in grain.hours_of(period)])
         deepest = max(top_ranks.values(), default=0)
         ranking = top_pages(rows, blocklist, clock.period_start(grain), k=deepest, ties=ties)
-        rankings.append(ranking.join(F.broadcast(one_per_period), "period_start"))
-    return reduce(DataFrame.unionByName, rankings).where("domain_rank <= top_rank").drop("top_rank")
+        rankings.append(ranking.join(F.broadcast(one_per_period), "period_start", "left"))
+    # An inner join would put a null filter under one side of the ranking and double its shuffle.
+    is_kept = F.col("domain_rank") <= F.zeroifnull("top_rank")
+    return reduce(DataFrame.unionByName, rankings).where(is_kept).drop("top_rank")
 
 
 def _hours_of_overtaken_reports(counts: DataFrame, listing: DataFrame) -> DataFrame:

@@ -5,15 +5,16 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from hitparade import schemas
+from hitparade import Publisher, schemas
 from hitparade.analytics.blocklist import near_misses
 from hitparade.operators import joins, pages
 from hitparade.plans.lake import rank_months_and_years
+from hitparade.plans.refresh import refresh_reports
 from hitparade.plans.requests import serve_requests
 from hitparade.plans.restate import RankedLake
 from hitparade.streaming.job import replay
 from hitparade.streaming.monitors import SpikeAlerts
-from tests.helpers import at, bag, blocked, counts, frame
+from tests.helpers import at, bag, blocked, configured, counts, frame
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -105,3 +106,17 @@ def test_rollups_take_more_tasks_for_more_rows(spark, plan_of, monkeypatch):
     assert bag(result.drop("period_start")) == bag(
         (grain, "aa", -1, "1", 1) for grain in ("month", "year")
     )
+
+
+def test_a_refresh_totals_once_and_joins_only_suspected_pages(spark, tmp_path, written):
+    source, out_root = str(tmp_path / "counts"), str(tmp_path / "reports")
+    counts(spark, [(0, "aa", "A", 2), (0, "aa", None, 1)]).write.parquet(source)
+    rows = spark.read.parquet(source)
+    publisher = Publisher(spark, blocked(spark), out_root, grain="day", allow_incomplete=True)
+    publisher.backfill_archive(rows)
+    written.clear()
+    with configured(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        changes = refresh_reports(rows, blocked(spark, ("aa", "A"), ("aa", None)), out_root)
+    assert written[0].count("partial_sum(count_views)") == 1
+    assert "bloom_bits" in written[0]
+    assert bag(changes.select("page_title", "change_kind")) == bag([("A", "left"), (None, "moved")])
