@@ -1,14 +1,18 @@
 """How much the daily reports depend on two choices: the quote rules and counting replays."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hitparade.functions.clock import view_date
 from hitparade.operators.changes import differences
-from hitparade.operators.pages import first_copies
+from hitparade.operators.pages import combine_if_hot, first_copies, unblocked_by_page
+from hitparade.operators.ranking import top_k_with_ties
 from hitparade.plans.top_pages import top_pages
+from hitparade.schemas import PAGE
 from hitparade.settings import DEFAULT_TOP_RANK
 from hitparade.sources.blocklist import parse_blocklist
 from hitparade.sources.landing import parse_counts
+from hitparade.storage import materialize
 
 
 def quote_rule_impact(
@@ -30,7 +34,23 @@ def quote_rule_impact(
 def replay_inflation(
     counts: DataFrame, blocklist: DataFrame, k: int = DEFAULT_TOP_RANK
 ) -> DataFrame:
-    """The rows of the daily top lists that change if every record counts once (``new``)."""
-    as_delivered = top_pages(counts, blocklist, view_date(), k=k)
-    once_only = top_pages(first_copies(counts), blocklist, view_date(), k=k)
-    return differences(as_delivered, once_only, "view_date")
+    """The rows of the daily top lists that change if every record counts once (``new``).
+
+    Copies share their page, so one shuffle by page finds them and gives both kinds of totals.
+    """
+
+    def merge_copies(rows: DataFrame) -> DataFrame:
+        return first_copies(rows, F.sum("delivered").alias("delivered"))
+
+    rows = combine_if_hot(counts.withColumn("delivered", F.col("count_views")), merge_copies)
+    records = merge_copies(unblocked_by_page(rows, blocklist, counts.count()))
+    totals = records.groupBy(view_date(), *PAGE).agg(
+        F.sum("delivered").alias("as_delivered"), F.sum("count_views").alias("once_only")
+    )
+    totals = materialize(totals, "daily-totals")
+
+    def ranking(views: str) -> DataFrame:
+        pages = totals.select("view_date", *PAGE, F.col(views).alias("count_views"))
+        return top_k_with_ties(pages, ["view_date", "domain_code"], k)
+
+    return differences(ranking("as_delivered"), ranking("once_only"), "view_date")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from hitparade import Publisher, schemas
 from hitparade.analytics.blocklist import near_misses
+from hitparade.analytics.sensitivity import replay_inflation
 from hitparade.operators import joins, pages
 from hitparade.plans.lake import rank_months_and_years
 from hitparade.plans.refresh import refresh_reports
@@ -120,3 +121,10 @@ def test_a_refresh_totals_once_and_joins_only_suspected_pages(spark, tmp_path, w
     assert written[0].count("partial_sum(count_views)") == 1
     assert "bloom_bits" in written[0]
     assert bag(changes.select("page_title", "change_kind")) == bag([("A", "left"), (None, "moved")])
+
+
+def test_replays_are_found_in_the_shuffle_that_totals_the_pages(spark, plan_of, written):
+    rows = counts(spark, [(0, "aa", "A", 2, 1), (0, "aa", "A", 2, 9), (0, "aa", "B", 3)])
+    result = replay_inflation(rows, blocked(spark, ("aa", "Spam")))
+    assert not any("total_response_size" in keys for keys in shuffles(*written, plan_of(result)))
+    assert bag(result.drop("view_date")) == bag([("aa", "A", 1, 2, 4, 2), ("aa", "B", 2, 1, 3, 3)])
