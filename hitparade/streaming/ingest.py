@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from hitparade.functions.clock import view_date
 from hitparade.operators.calendar import delivered_hours, in_hours
-from hitparade.operators.joins import join_null_safe
-from hitparade.operators.pages import first_copies
+from hitparade.operators.pages import combine_in_ranges, first_copies
 from hitparade.schemas import DELIVERED_COUNTS, RECORD
 from hitparade.sinks.tables import PartitionedTable
 from hitparade.streaming.job import StreamJob
@@ -33,9 +32,13 @@ class DropReplays(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         hours = delivered_hours(batch)
         seen = in_hours(self._records.read((hour.date(),) for hour in hours), hours)
-        new = join_null_safe(first_copies(batch), seen.select(*RECORD), RECORD, "left_anti")
+        stored = seen.select(*RECORD, F.lit(True).alias("is_stored"))
+        copies = batch.unionByName(stored, allowMissingColumns=True)
+        is_stored = F.bool_or("is_stored").alias("is_stored")
+        records = combine_in_ranges(copies, "hour_ts", lambda rows: first_copies(rows, is_stored))
+        new = records.where("is_stored IS NULL")
         folders = {"view_date": view_date(), "write_id": F.lit(uuid.uuid4().hex)}
-        self._records.replace(new.withColumns(folders))
+        self._records.replace(new.withColumns(folders), in_ranges=True)
 
     def result(self) -> DataFrame:
         return self._records.read().select(*RECORD, "arrived_at")

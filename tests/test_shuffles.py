@@ -13,6 +13,7 @@ from hitparade.plans.lake import rank_months_and_years
 from hitparade.plans.refresh import refresh_reports
 from hitparade.plans.requests import serve_requests
 from hitparade.plans.restate import RankedLake
+from hitparade.streaming.ingest import DropReplays
 from hitparade.streaming.job import replay
 from hitparade.streaming.monitors import SpikeAlerts
 from tests.helpers import at, bag, blocked, configured, counts, frame
@@ -128,3 +129,16 @@ def test_replays_are_found_in_the_shuffle_that_totals_the_pages(spark, plan_of,
     result = replay_inflation(rows, blocked(spark, ("aa", "Spam")))
     assert not any("total_response_size" in keys for keys in shuffles(*written, plan_of(result)))
     assert bag(result.drop("view_date")) == bag([("aa", "A", 1, 2, 4, 2), ("aa", "B", 2, 1, 3, 3)])
+
+
+@pytest.mark.parametrize("rows_per_task, moves", [(100, 1), (1, 2)])
+def test_records_move_once_unless_a_page_is_hot(
+    spark, tmp_path, written, monkeypatch, rows_per_task, moves
+):
+    monkeypatch.setattr(pages, "ROWS_PER_TASK", rows_per_task)
+    job = DropReplays(spark, str(tmp_path))
+    first, second = (0, "aa", None, None, 1), (0, "aa", "A", 1, 5)
+    job.process(counts(spark, [first]), 0)
+    job.process(counts(spark, [(0, "aa", None, None, 5), second, (0, "aa", "A", 1, 6)]), 1)
+    assert len(shuffles(written[-1])) == moves
+    assert bag(job.result()) == bag(counts(spark, [first, second]).select(job.result().columns))
