@@ -13,7 +13,12 @@ from hitparade import schemas
 from hitparade.functions import clock
 from hitparade.functions.aggregates import sum_or_zero, sums_by_slot
 from hitparade.operators.calendar import period_table, touched_days
-from hitparade.operators.pages import combine_if_hot, sum_views, unblocked_by_page
+from hitparade.operators.pages import (
+    combine_if_hot,
+    combine_in_ranges,
+    sum_views,
+    unblocked_by_page,
+)
 from hitparade.operators.ranking import top_k_with_ties
 from hitparade.schemas import COUNT_FIELDS, PAGE
 from hitparade.settings import DEFAULT_TOP_RANK
@@ -119,7 +124,7 @@ class DailyTotals:
     )
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = UpsertTable(spark, root, self.SCHEMA, self._add_up)
+        self._table = UpsertTable(spark, root, self.SCHEMA, self._merge, in_ranges=True)
 
     def apply(self, counts: DataFrame, batch_id: int) -> None:
         """Add a batch of count rows, rewriting only its days. A known ``batch_id`` is ignored."""
@@ -135,6 +140,9 @@ class DailyTotals:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return combine_in_ranges(rows, "view_date", self._add_up)
+
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("view_date", *PAGE).agg(

@@ -76,12 +76,21 @@ class UpsertTable:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, merge: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        in_ranges: bool = False,
     ):
-        """``merge`` reduces stored and new rows, all in ``schema``, to one row per key."""
+        """``merge`` reduces stored and new rows, all in ``schema``, to one row per key.
+
+        ``in_ranges`` says that it leaves each task a range of days, so the copy needs no shuffle.
+        """
         self._spark = spark
         self._schema = schema
         self._merge = merge
+        self._in_ranges = in_ranges
         self._folder = Folder(spark, root)
         self._days = PartitionedTable(spark, self._folder.path("days"), schema, ["view_date"])
 
@@ -103,5 +112,5 @@ class UpsertTable:
             receipt = "applied/" + marker.removeprefix("staging/_BATCH_")
             if not self._folder.exists(receipt):
                 staged = self._spark.read.schema(self._schema).parquet(self._folder.path("staging"))
-                self._days.replace(staged)
+                self._days.replace(staged, in_ranges=self._in_ranges)
                 self._folder.write_text(receipt)

@@ -11,7 +11,7 @@ from hitparade import schemas
 from hitparade.functions.clock import period_start, view_date
 from hitparade.layout import Grain
 from hitparade.operators.calendar import touched_days
-from hitparade.operators.pages import sum_views
+from hitparade.operators.pages import sum_in_ranges, sum_views
 from hitparade.plans.publish import Publisher
 from hitparade.plans.top_pages import top_pages
 from hitparade.settings import DEFAULT_TOP_RANK, Cut
@@ -64,7 +64,8 @@ class DailyLeaderboard(StreamJob):
             spark,
             f"{root}/page_sums",
             f"view_date DATE, {_PAGE_SUMS}",
-            lambda rows: sum_views(rows, "view_date"),
+            lambda rows: sum_in_ranges(rows, "view_date"),
+            in_ranges=True,
         )
         self._board = PartitionedTable(
             spark, f"{root}/leaderboard", f"view_date DATE, {schemas.REPORT}", ["view_date"]

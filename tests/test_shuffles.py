@@ -9,13 +9,14 @@ from hitparade import Publisher, schemas
 from hitparade.analytics.blocklist import near_misses
 from hitparade.analytics.sensitivity import replay_inflation
 from hitparade.operators import joins, pages
-from hitparade.plans.lake import rank_months_and_years
+from hitparade.plans.lake import DailyTotals, rank_months_and_years
 from hitparade.plans.refresh import refresh_reports
 from hitparade.plans.requests import serve_requests
 from hitparade.plans.restate import RankedLake
 from hitparade.streaming.ingest import DropReplays
 from hitparade.streaming.job import replay
 from hitparade.streaming.monitors import SpikeAlerts
+from hitparade.streaming.reports import DailyLeaderboard
 from tests.helpers import at, bag, blocked, configured, counts, frame
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -142,3 +143,15 @@ def test_records_move_once_unless_a_page_is_hot(
     job.process(counts(spark, [(0, "aa", None, None, 5), second, (0, "aa", "A", 1, 6)]), 1)
     assert len(shuffles(written[-1])) == moves
     assert bag(job.result()) == bag(counts(spark, [first, second]).select(job.result().columns))
+
+
+def test_daily_sums_are_merged_and_stored_in_one_shuffle(spark, tmp_path, written):
+    rows = counts(spark, [(0, "aa", "A", 1), (1, "aa", "A", 2)])
+    job = DailyLeaderboard(spark, str(tmp_path / "board"), blocked(spark))
+    job.process(rows, 0)
+    staged, copied, _ = written
+    assert len(shuffles(staged, copied)) == 1
+    assert bag(job.result().drop("view_date")) == bag([("aa", 3, "A", 1)])
+    written.clear()
+    DailyTotals(spark, str(tmp_path / "totals")).apply(rows, 0)
+    assert len(shuffles(*written)) == 1
