@@ -11,7 +11,7 @@ from hitparade import schemas
 from hitparade.functions.clock import period_start, view_date
 from hitparade.layout import Grain
 from hitparade.operators.calendar import touched_days
-from hitparade.operators.pages import sum_in_ranges, sum_views
+from hitparade.operators.pages import sum_in_ranges
 from hitparade.plans.publish import Publisher
 from hitparade.plans.top_pages import top_pages
 from hitparade.settings import DEFAULT_TOP_RANK, Cut
@@ -115,7 +115,7 @@ class DayClose(StreamJob):
         one_per_day = F.broadcast(self.spark.createDataFrame(closed, closings.schema))
         dated = batch.withColumn("view_date", view_date()).join(one_per_day, "view_date", "left")
         in_time = dated.where("closed_at IS NULL OR arrived_at <= closed_at")
-        self._sums.record(sum_views(in_time, "view_date"), batch_id)
+        self._sums.record(sum_in_ranges(in_time, "view_date"), batch_id, in_ranges=True)
         self._after_close.record(dated.where("arrived_at > closed_at"), batch_id)
         self._publish(closed["view_date"].to_pylist())
 

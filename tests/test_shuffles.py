@@ -16,7 +16,7 @@ from hitparade.plans.restate import RankedLake
 from hitparade.streaming.ingest import DropReplays
 from hitparade.streaming.job import replay
 from hitparade.streaming.monitors import SpikeAlerts
-from hitparade.streaming.reports import DailyLeaderboard
+from hitparade.streaming.reports import DailyLeaderboard, DayClose
 from tests.helpers import at, bag, blocked, configured, counts, frame
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -155,3 +155,11 @@ def test_daily_sums_are_merged_and_stored_in_one_shuffle(spark, tmp_path, writte
     written.clear()
     DailyTotals(spark, str(tmp_path / "totals")).apply(rows, 0)
     assert len(shuffles(*written)) == 1
+
+
+def test_an_open_day_is_summed_and_stored_in_one_shuffle(spark, tmp_path, written):
+    job = DayClose(spark, str(tmp_path), blocked(spark))
+    job.process(counts(spark, [(hour, "aa", "A", 1) for hour in range(24)]), 0)
+    _, sums, *_ = written
+    assert len(shuffles(sums)) == 1
+    assert bag(job.result().drop("view_date")) == bag([(at(24), "aa", 24, "A", 1)])
