@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 from hitparade.operators import ranking
-from hitparade.operators.pages import unblocked_totals
+from hitparade.operators.pages import sum_views, unblocked, unblocked_totals
 from hitparade.schemas import REPORT_FIELDS
 from hitparade.settings import DEFAULT_TOP_RANK
 
@@ -29,6 +29,10 @@ def top_pages(
     1, 2, 2, 4, ``dense`` for 1, 2, 2, 3 and ``break`` for 1, 2, 3, 4 in title order. Returns the
     ``by`` columns and then the report columns.
     """
-    totals = unblocked_totals(counts, blocklist, *by)
+    if ties == "break":
+        # An exact cut reads its totals once and needs no broadcast. A Bloom filter would end both.
+        totals = unblocked(sum_views(counts, *by), blocklist)
+    else:
+        totals = unblocked_totals(counts, blocklist, *by)
     names = totals.columns[: len(by)]
     return TIE_RULES[ties](totals, [*names, "domain_code"], k).select(*names, *REPORT_FIELDS)
