@@ -14,6 +14,7 @@ from hitparade.functions import clock
 from hitparade.functions.aggregates import sum_or_zero, sums_by_slot
 from hitparade.operators.calendar import period_table, touched_days
 from hitparade.operators.pages import (
+    Census,
     combine_if_hot,
     combine_in_ranges,
     sum_views,
@@ -40,10 +41,14 @@ class CountLake:
         )
         self._archived = PartitionedTable(spark, f"{root}/archived", "hour_ts TIMESTAMP_NTZ", [])
 
-    def store_archive(self, counts: DataFrame) -> None:
-        """Start the lake from a typed archive, and remember which hours that had."""
+    def store_archive(self, counts: DataFrame, census: Census | None = None) -> None:
+        """Start the lake from a typed archive, and remember which hours that had.
+
+        Given its ``census``, the archive is not read again for those hours.
+        """
         self._rows.replace(self._with_folders(counts, from_file=False))
-        self._archived.append(counts.select("hour_ts").distinct())
+        hours = counts.select("hour_ts").distinct() if census is None else census.hours
+        self._archived.append(hours)
 
     def load(self, landing: Landing, hours: Iterable[datetime] | None = None) -> list[datetime]:
         """Replace or add the hours of some or all files, touch no others, and return them.

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from hitparade import schemas
 from hitparade.functions import clock
 from hitparade.operators.calendar import delivered_hours, in_hours, under_both_grains
-from hitparade.operators.pages import combine_if_hot, sum_views, unblocked_by_page
+from hitparade.operators.pages import (
+    Census,
+    combine_if_hot,
+    sum_views,
+    take_census,
+    unblocked_by_page,
+)
 from hitparade.operators.ranking import top_k_with_ties
 from hitparade.plans.lake import CountLake
 from hitparade.settings import DEFAULT_TOP_RANK
@@ -45,8 +51,9 @@ class RankedLake:
 
     def store_archive(self, counts: DataFrame) -> None:
         """Start the lake and all its rankings from a typed archive."""
-        self._lake.store_archive(counts)
-        self._rank(delivered_hours(counts), counts)
+        census = take_census(counts)
+        self._lake.store_archive(counts, census)
+        self._rank(delivered_hours(census.hours), counts, census)
         self._folder.write_text("_PENDING")
 
     def restate(self, landing: Landing, hours: Iterable[datetime] | None = None) -> list[datetime]:
@@ -77,16 +84,22 @@ class RankedLake:
         stored = self._rankings.read() if hours is None else self._rankings.read(_periods_of(hours))
         return stored.select(*PERIOD, *schemas.REPORT_FIELDS)
 
-    def _rank(self, hours: Collection[datetime], counts: DataFrame) -> None:
-        """Replace the rankings that ``hours`` touch, from the ``counts`` of just their months."""
+    def _rank(
+        self, hours: Collection[datetime], counts: DataFrame, census: Census | None = None
+    ) -> None:
+        """Replace the rankings that ``hours`` touch, from the ``counts`` of just their months.
+
+        ``census`` is that of the rows of their days, if one has been taken already.
+        """
         periods = _periods_of(hours)
         month = F.trunc(clock.view_date(), "month").alias("month")
         months = [(day,) for grain, day, _ in periods if grain == "month"]
         self._months.replace(sum_views(counts, month), months)
 
         all_months = [(day.replace(month=n),) for (day,) in months for n in range(1, 13)]
+        monthly = self._months.read(all_months)
         long_periods = (
-            self._unblocked(self._months.read(all_months))
+            self._unblocked(monthly, monthly.count())
             .select("*", clock.calendar_periods("month", "month", "year"))
             .where((F.col("grain") == "year") | F.col("month").isin([day for (day,) in months]))
             .withColumn("period_start", F.col("period_start").cast("timestamp_ntz"))
@@ -94,17 +107,18 @@ class RankedLake:
         day_hours = {hour.replace(hour=n) for hour in hours for n in range(24)}
         is_touched = F.col("hour_ts").isin([clock.moment(hour) for hour in hours])
         in_days = in_hours(counts, day_hours)
-        hourly = combine_if_hot(in_days, lambda rows: sum_views(rows, "hour_ts"))
-        short_periods = under_both_grains(self._unblocked(hourly))
+        census = census or take_census(in_days)
+        hourly = combine_if_hot(in_days, lambda rows: sum_views(rows, "hour_ts"), census)
+        short_periods = under_both_grains(self._unblocked(hourly, census.row_count))
         short_periods = short_periods.where((F.col("grain") == "day") | is_touched)
 
         ranked = self._top_pages(short_periods).unionByName(self._top_pages(long_periods))
         folders = {"day": F.to_date("period_start"), "hour": F.hour("period_start")}
         self._rankings.replace(ranked.withColumns(folders), periods)
 
-    def _unblocked(self, rows: DataFrame) -> DataFrame:
+    def _unblocked(self, rows: DataFrame, row_count: int) -> DataFrame:
         """Rows are shuffled before they are copied for each grain, and totalled where they land."""
-        return unblocked_by_page(rows, self._blocklist, rows.count())
+        return unblocked_by_page(rows, self._blocklist, row_count)
 
     def _top_pages(self, rows: DataFrame) -> DataFrame:
         return top_k_with_ties(sum_views(rows, *PERIOD), [*PERIOD, "domain_code"], self._k)
