stream_spike_alerts: stop repeating passes over batch and history

Symptom: Every batch was scanned four times, and its stored history was scanned twice and then joined, sorted and totalled twice.
Evidence: With 10 million rows the job read 97,986,948 rows in 23 scans and 40 stages, and read back 869 MB of the 565 MB it shuffled. The self-join in busy_hours made its two costliest stages; the job took 1,293 CPU seconds a GB and up to 812 MB in a task.
Fix: One census gives a batch's days, size and hot-page answer. The history flows through once: a window drops the pages that cannot reach 100 views in an hour before they are totalled, and busy_hours uses a window in place of its self-join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1895 -> 1324 s, shuffle 6.04 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 10.66 -> 9.03 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 1107 -> 1107 MB; at 6 GB of input CPU 9736 -> 6244 s, shuffle 36.14 -> 36.16 GB, spill 0.00 -> 0.00 GB, read 63.37 -> 53.64 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 1080 -> 772 MB; with hot keys, at 1 GB of input CPU 2018 -> 1342 s, shuffle 6.17 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 10.96 -> 9.28 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 1107 -> 1107 MB.

@@ -15,6 +15,7 @@ from hitparade.settings import DEFAULT_TOP_RANK
 from hitparade.storage import materialize
 
 WEEK = 7
+BUSY_VIEWS = 100
 
 
 def rank_movers(counts: DataFrame, blocklist: DataFrame, k: int = DEFAULT_TOP_RANK) -> DataFrame:
@@ -106,18 +107,21 @@ def days_of_listed_pages(daily: DataFrame, k: int) -> DataFrame:
     return ever_listed.join(ranks, ["view_date", *PAGE], "left")
 
 
-def busy_hours(hourly: DataFrame, min_views: int = 100, factor: int = 10) -> DataFrame:
+def busy_hours(hourly: DataFrame, min_views: int = BUSY_VIEWS, factor: int = 10) -> DataFrame:
     """A page's hours with ``min_views``; a spike has ``factor`` times the mean of the 24 before.
 
-    ``hourly`` has one total per hour and page. Only pages that ever reach ``min_views`` are sorted.
+    ``hourly`` has one total per hour and page, and is computed and sorted once. The hours before
+    are added up only for pages that ever reach ``min_views``.
     """
-    is_high = F.col("count_views") >= min_views
-    high_pages = hourly.where(is_high).select(*PAGE).distinct()
-    contenders = hourly.join(high_pages.hint("shuffle_hash"), list(PAGE), "left_semi")
-    day_before = Window.partitionBy(*PAGE).orderBy(hour_number()).rangeBetween(-24, -1)
+    in_order = Window.partitionBy(*PAGE).orderBy("hour_number")
+    all_hours = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    day_before = in_order.rangeBetween(-24, -1)
     return (
-        contenders.withColumn("prior_views", F.zeroifnull(F.sum("count_views").over(day_before)))
-        .where(is_high)
+        hourly.withColumn("hour_number", hour_number())
+        .withColumn("peak_views", F.max("count_views").over(all_hours))
+        .where(F.col("peak_views") >= min_views)
+        .withColumn("prior_views", F.zeroifnull(F.sum("count_views").over(day_before)))
+        .where(F.col("count_views") >= min_views)
         .withColumn("is_spike", F.expr(f"count_views * 24BD >= prior_views * {factor:d}BD"))
         .select("hour_ts", *PAGE, "count_views", "prior_views", "is_spike")
     )

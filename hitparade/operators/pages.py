@@ -117,19 +117,23 @@ def unblocked_by_page(
 
 
 def combine_in_ranges(
-    rows: DataFrame, time: str, combine: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    time: str,
+    combine: Callable[[DataFrame], DataFrame],
+    census: Census | None = None,
 ) -> DataFrame:
     """``combine`` rows in tasks that each hold a range of the column ``time`` and the page.
 
     That one shuffle serves both the grouping and a write into folders by time. ``combine`` groups
-    by at least those columns, and must accept its own output.
+    by at least those columns, and must accept its own output. A ``census`` saves a pass over the
+    rows, as in ``combine_if_hot``.
     """
-    return combine(combine_if_hot(rows, combine).repartitionByRange(time, *PAGE))
+    return combine(combine_if_hot(rows, combine, census).repartitionByRange(time, *PAGE))
 
 
-def sum_in_ranges(counts: DataFrame, time: str) -> DataFrame:
+def sum_in_ranges(counts: DataFrame, time: str, census: Census | None = None) -> DataFrame:
     """``sum_views`` within the column ``time``, laid out as by ``combine_in_ranges``."""
-    return combine_in_ranges(counts, time, lambda rows: sum_views(rows, time))
+    return combine_in_ranges(counts, time, lambda rows: sum_views(rows, time), census)
 
 
 def sum_views(counts: DataFrame, *by: Column | str) -> DataFrame:

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitparade import schemas
-from hitparade.analytics.trends import busy_hours
+from hitparade.analytics.trends import BUSY_VIEWS, busy_hours
 from hitparade.functions.clock import hour_of_day, view_date
 from hitparade.functions.deliveries import is_late
 from hitparade.operators.calendar import touched_days
+from hitparade.operators.joins import key_hash
 from hitparade.operators.pages import (
     identified,
     sum_in_ranges,
     sum_views,
+    take_census,
     unblocked_by_page,
     viewed,
 )
@@ -113,20 +115,36 @@ class SpikeAlerts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = identified(viewed(batch))
-        sums = sum_in_ranges(rows, "hour_ts")
+        census = take_census(rows)
+        sums = sum_in_ranges(rows, "hour_ts", census)
         self._sums.record(sums.withColumn("view_date", view_date()), batch_id, in_ranges=True)
-        days = touched_days(rows)
+        days = touched_days(census.hours)
         renewed = {day + step * _DAY for day in days for step in (0, 1)}
         history = self._sums.read(renewed | {day - _DAY for day in days})
-        in_batch = F.bool_or(F.col("batch_id") == batch_id).over(Window.partitionBy(*schemas.PAGE))
-        history = unblocked_by_page(history, self._blocklist, history.count())
-        history = history.withColumn("in_batch", in_batch).where("in_batch")
+        row_count = census.row_count + history.where(F.col("batch_id") != batch_id).count()
+        history = self._contenders(unblocked_by_page(history, self._blocklist, row_count), batch_id)
         hours = busy_hours(sum_views(history, "hour_ts")).withColumn("view_date", view_date())
         self._alerts.upsert(hours.where(F.col("view_date").isin(renewed)), renewed, batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read().where("is_spike").drop("is_spike", "view_date")
 
+    @staticmethod
+    def _contenders(history: DataFrame, batch_id: int) -> DataFrame:
+        """All sums of the pages that are in the batch and may have a busy hour.
+
+        A batch has one sum per page and hour, so no hour's total is above the page's highest sum in
+        this batch plus all its sums in the others. That bound is null for a page not in the batch.
+        """
+        in_batch = F.col("batch_id") == batch_id
+        # Views beyond the threshold decide nothing here, and could make the bound overflow.
+        views = F.least("count_views", F.lit(BUSY_VIEWS))
+        # With a hash in front, the sort compares numbers instead of titles.
+        page = Window.partitionBy(key_hash(*schemas.PAGE), *schemas.PAGE)
+        highest = F.max(F.when(in_batch, views)).over(page)
+        others = F.sum(F.when(in_batch, 0).otherwise(views)).over(page)
+        return history.withColumn("bound", highest + others).where(F.col("bound") >= BUSY_VIEWS)
+
     @staticmethod
     def _latest(hours: DataFrame) -> DataFrame:
         """Views only ever rise, so the highest figures of an hour are its latest."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hitparade import Landing
 from hitparade.operators import pages
 from hitparade.plans.restate import RankedLake
+from hitparade.streaming.monitors import SpikeAlerts
 from tests.helpers import at, bag, blocked, counts, write_hour
 
 
@@ -77,3 +78,27 @@ def test_an_empty_archive_has_no_rankings(spark, tmp_path):
     lake = RankedLake(spark, str(tmp_path), blocked(spark))
     lake.store_archive(counts(spark, []))
     assert lake.rankings().isEmpty()
+
+
+def test_alerts_take_three_passes_over_a_batch(spark, tmp_path, metered):
+    rows, passes = metered([(0, "aa", "A", 1), (1, "aa", "A", 100)])
+    job = SpikeAlerts(spark, str(tmp_path), blocked(spark))
+    job.process(rows, 0)
+    assert passes() == 3
+    assert bag(job.result()) == bag([(at(1), "aa", "A", 100, 1)])
+
+
+def test_alerts_skip_nulls_and_add_up_repeats_across_batches(spark, tmp_path, any_task_size):
+    job = SpikeAlerts(spark, str(tmp_path), blocked(spark, ("aa", None)))
+    most = 2**63 - 1
+    unusable = [(5, None, "A", 500), (5, "aa", None, 500), (5, "aa", "A", None), (5, "aa", "A", -1)]
+    batches = [
+        [*unusable, *[(5, "aa", "A", 20)] * 2, (5, "aa", "B", 98), (0, "aa", "Huge", most)],
+        [],
+        [(5, "aa", "A", 59), (4, "aa", "B", 7)],
+        [(5, "aa", "A", 1), (5, "aa", "B", 1), (30, "aa", "Huge", most)],
+    ]
+    for batch_id, rows in enumerate(batches):
+        job.process(counts(spark, rows), batch_id)
+    huge = [(at(hour), "aa", "Huge", most, 0) for hour in (0, 30)]
+    assert bag(job.result()) == bag([(at(5), "aa", "A", 100, 0), *huge])

@@ -87,6 +87,15 @@ def test_alerts_move_neither_deliveries_nor_copies_of_pages(spark, tmp_path, wri
     assert "explode" not in alerts
 
 
+def test_alerts_read_and_total_their_history_once(spark, tmp_path, written):
+    job = SpikeAlerts(spark, str(tmp_path), blocked(spark, ("aa", "Spam")))
+    job.process(counts(spark, [(0, "aa", "A", 100)]), 0)
+    _, alerts, _ = written
+    assert alerts.count("FileScan parquet") == 1
+    assert alerts.count("partial_sum(count_views)") == 1
+    assert shuffles(alerts) == ["domain_code, page_title"] * 2
+
+
 @pytest.mark.parametrize("rows_per_task", [1, 100])
 def test_requests_share_one_shuffle_of_pages(spark, tmp_path, written, monkeypatch, rows_per_task):
     monkeypatch.setattr(pages, "ROWS_PER_TASK", rows_per_task)
