@@ -11,7 +11,7 @@ from hitparade import schemas
 from hitparade.functions.clock import period_start, view_date
 from hitparade.layout import Grain
 from hitparade.operators.calendar import touched_days
-from hitparade.operators.pages import sum_in_ranges
+from hitparade.operators.pages import sum_in_ranges, take_census
 from hitparade.plans.publish import Publisher
 from hitparade.plans.top_pages import top_pages
 from hitparade.settings import DEFAULT_TOP_RANK, Cut
@@ -104,20 +104,23 @@ class DayClose(StreamJob):
         self._after_close = BatchLog(spark, f"{root}/after_close", schemas.DELIVERED_COUNTS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = touched_days(batch)
+        census = take_census(batch, F.min("arrived_at").alias("arrived_at"))
+        days = touched_days(census.hours)
         # Only each hour's minimum is ever used, so appending a batch twice does no harm.
-        arrivals = self._first_arrivals(batch).withColumn("month", F.trunc(view_date(), "month"))
-        self._arrivals.append(arrivals)
+        arrivals = self._first_arrivals(census.hours)
+        self._arrivals.append(arrivals.withColumn("month", F.trunc(view_date(), "month")))
         stored = self._arrivals.read((day.replace(day=1),) for day in days)
         closings = self._closings(stored).where(F.col("view_date").isin(days))
 
         closed = closings.toArrow()
+        closed_days = closed["view_date"].to_pylist()
         one_per_day = F.broadcast(self.spark.createDataFrame(closed, closings.schema))
         dated = batch.withColumn("view_date", view_date()).join(one_per_day, "view_date", "left")
         in_time = dated.where("closed_at IS NULL OR arrived_at <= closed_at")
-        self._sums.record(sum_in_ranges(in_time, "view_date"), batch_id, in_ranges=True)
-        self._after_close.record(dated.where("arrived_at > closed_at"), batch_id)
-        self._publish(closed["view_date"].to_pylist())
+        self._sums.record(sum_in_ranges(in_time, "view_date", census), batch_id, in_ranges=True)
+        if closed_days:
+            self._after_close.record(dated.where("arrived_at > closed_at"), batch_id)
+            self._publish(closed_days)
 
     def result(self) -> DataFrame:
         """The published reports, with the time at which each day closed."""

@@ -7,6 +7,7 @@ from hitparade import Landing
 from hitparade.operators import pages
 from hitparade.plans.restate import RankedLake
 from hitparade.streaming.monitors import SpikeAlerts
+from hitparade.streaming.reports import DayClose
 from tests.helpers import at, bag, blocked, counts, write_hour
 
 
@@ -102,3 +103,26 @@ def test_alerts_skip_nulls_and_add_up_repeats_across_batches(spark, tmp_path, an
         job.process(counts(spark, rows), batch_id)
     huge = [(at(hour), "aa", "Huge", most, 0) for hour in (0, 30)]
     assert bag(job.result()) == bag([(at(5), "aa", "A", 100, 0), *huge])
+
+
+def test_a_batch_takes_three_passes_and_a_fourth_if_its_day_is_closed(spark, tmp_path, metered):
+    job = DayClose(spark, str(tmp_path), blocked(spark))
+    rows, passes = metered([(hour, "aa", "A", 1) for hour in range(23)])
+    job.process(rows, 0)
+    assert passes() == 3
+    assert job.rows_after_close().isEmpty()
+    rows, passes = metered([(23, "aa", "A", 1)])
+    job.process(rows, 1)
+    assert passes() == 4
+    assert bag(job.result().drop("view_date")) == bag([(at(24), "aa", 24, "A", 1)])
+
+
+def test_nulls_and_repeats_close_a_day_and_go_aside_after_it(spark, tmp_path, any_task_size):
+    job = DayClose(spark, str(tmp_path), blocked(spark, ("aa", None)))
+    unnamed = [(hour, None, None, None) for hour in range(24)]
+    late = [(23, None, None, None, 25)] * 2
+    job.process(counts(spark, []), 0)
+    job.process(counts(spark, [*unnamed, *[(0, "aa", None, 2)] * 2, *late]), 1)
+    report = [(at(24), None, None, None, 1), (at(24), "aa", 4, None, 1)]
+    assert bag(job.result().drop("view_date")) == bag(report)
+    assert bag(job.rows_after_close()) == bag(counts(spark, late))
